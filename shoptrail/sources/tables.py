@@ -1,4 +1,4 @@
-"""Input tables: ``<name>.parquet`` or ``<name>.csv`` in one folder, each a file or a folder."""
+"""The input tables, which lie together in one folder."""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptrail.sources import files
+from shoptrail.sources.folders import FOLDER_READERS
 from shoptrail.sources.schemas import TABLES
 
 
@@ -30,17 +31,21 @@ def check_columns(frame: DataFrame, declared: StructType, table: str) -> DataFra
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table and check it against its declared schema.
+    """Read an input table with its declared schema, in the first of these forms that exists.
 
-    A CSV table needs a header and one record per line, which keeps large files splittable. A
-    malformed line stops the job; ``ingest_event_csv`` is the way in for exports that have some.
+    - ``<name>.parquet``, a file or a folder. Its columns and types are checked.
+    - ``<name>.csv``, a file or a folder, with a header and one record per line. A malformed line
+      stops the job; ``ingest_event_csv`` is the way in for exports that have such lines.
+    - ``<name>``, a folder of loose files, for the tables that hold a file or a line per row.
     """
-    parquet_path, csv_path = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if files.exists(spark, csv_path) and not files.exists(spark, parquet_path):
-        return spark.read.csv(
-            csv_path, TABLES[name], header=True, enforceSchema=False, escape='"', mode="FAILFAST"
-        )
-    return check_columns(spark.read.parquet(parquet_path), TABLES[name], name)
+    path = f"{data_dir}/{name}"
+    if not files.exists(spark, f"{path}.parquet"):
+        if files.exists(spark, f"{path}.csv"):
+            options = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
+            return spark.read.csv(f"{path}.csv", TABLES[name], **options)
+        if name in FOLDER_READERS and files.is_folder(spark, path):
+            return FOLDER_READERS[name](spark, path)
+    return check_columns(spark.read.parquet(f"{path}.parquet"), TABLES[name], name)
 
 
 def read_table_stream(
