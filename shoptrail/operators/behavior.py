@@ -228,8 +228,10 @@ def approximate_data_scale(events: DataFrame) -> DataFrame:
     )
     periods = F.explode(F.array(F.col("event_date").cast("string"), F.lit("all")))
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in identities]
-    by_period = days.withColumn("period", periods).groupBy("period")
-    return by_period.agg(F.sum("events").alias("events"), *estimates)
+    # This row keeps the total in the result when there are no events.
+    nothing = events.sparkSession.sql("SELECT 'all' AS period, 0L AS events")
+    rows = days.withColumn("period", periods).unionByName(nothing, allowMissingColumns=True)
+    return rows.groupBy("period").agg(F.sum("events").alias("events"), *estimates)
 
 
 def summary(scale: DataFrame, hours: DataFrame, rankings: DataFrame) -> DataFrame:

@@ -154,7 +154,7 @@ def merge_changes(changes: DataFrame, fields: Sequence[str] = FIELDS) -> DataFra
     merged = changes.groupBy("file_name").agg(
         F.sum("saves").alias("saves"), *values, F.struct(*stamps).alias("set_by")
     )
-    return merged.fillna({"model": chat.DEFAULT_MODEL})
+    return merged.withColumn("model", first_filled(F.col("model"), default=chat.DEFAULT_MODEL))
 
 
 def updated_records(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ and a rule never gains or loses its place through floating-point error.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import (
@@ -16,10 +16,10 @@ from shoptrail.functions.numbers import (
     ratio_at_least,
     ratio_or_zero,
 )
+from shoptrail.operators.components import connected_components
 from shoptrail.operators.itemsets import frequent_itemsets
 from shoptrail.operators.joins import fits_broadcast, join_lookup
 from shoptrail.operators.ranking import top_rows
-from shoptrail.session import materialize
 
 MIN_LIFT = 1
 
@@ -162,34 +162,11 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
 def bundles(rules: DataFrame) -> DataFrame:
     """The groups of categories that chains of rules connect, each named after its first code."""
     members = F.concat(*SIDES)
-    spokes = rules.select(F.array_min(members).alias("node"), F.explode(members).alias("neighbour"))
-    labels = _component_labels(spokes.union(spokes.select("neighbour", "node")).distinct())
-    sizes = labels.groupBy("label").agg(F.count("*").cast("int").alias("bundle_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("category_code"), F.col("label").alias("bundle"), "bundle_size"
-    )
-
-
-def _component_labels(edges: DataFrame) -> DataFrame:
-    """The smallest node that each node of a symmetric (node, neighbour) table can reach.
-
-    In each pass a node takes the smallest label among its neighbours and its own label's node. That
-    shortcut lets a label travel twice as far with every pass.
-    """
-    edges = materialize(edges)
-    labels = materialize(
-        edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("label"))
-    )
-    while True:
-        offers = edges.union(labels).join(labels.toDF("neighbour", "offer"), "neighbour")
-        updated = materialize(
-            offers.unionByName(labels, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.min("offer").alias("offer"))
-        )
-        if updated.filter(F.col("offer") < F.col("label")).isEmpty():
-            return labels
-        labels = updated.select("node", F.col("offer").alias("label"))
+    links = rules.select(F.explode(members).alias("node"), F.array_min(members).alias("neighbour"))
+    labels = connected_components(links).toDF("category_code", "bundle")
+    # A bundle has at most as many members as there are frequent categories.
+    size = F.count("*").over(Window.partitionBy("bundle"))
+    return labels.withColumn("bundle_size", size.cast("int"))
 
 
 def drift(old_rules: DataFrame, new_rules: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Building input rows and tables, and staging failures."""
 
+import csv
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -43,6 +44,18 @@ def table_rows(folder, name: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 
 
+def stored_rows(folder) -> list[dict]:
+    """The rows of the Parquet or CSV files that a job wrote to ``folder``, in the files' order."""
+    rows = []
+    for path in sorted(Path(folder).glob("part-*")):
+        if path.suffix == ".csv":
+            with path.open(newline="", encoding="utf-8") as file:
+                rows += csv.DictReader(file)
+        else:
+            rows += pq.ParquetFile(path).read().to_pylist()
+    return rows
+
+
 @contextmanager
 def settings(spark, values: Mapping[str, str]):
     """Change session settings for the length of a block."""
