@@ -6,7 +6,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.plans import (
     baskets,
@@ -50,10 +50,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def _options(job: Callable) -> list[inspect.Parameter]:
-    """The parameters of ``job`` that are its own."""
-    common = ("spark", "data_dir", "output_dir", "pace")
-    return [each for each in inspect.signature(job).parameters.values() if each.name not in common]
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """Offer one parameter of a job on the command line."""
+    if parameter.name == "data_dir":
+        command.add_argument("data_dir", metavar="INPUT", help="folder of the input tables")
+    elif parameter.name == "pace":
+        command.add_argument("--files-per-batch", type=int, help="most files in a micro-batch")
+        command.add_argument("--interval", help="keep running and poll this often: '1 minute'")
+    elif parameter.name not in ("spark", "output_dir"):
+        value_type = (*typing.get_args(parameter.annotation), parameter.annotation)[0]
+        flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+        command.add_argument(flag, type=value_type, default=default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -61,37 +68,38 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoptrail", description="Web shop analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        text = inspect.getdoc(job)
+        text, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
-        command.add_argument("input", help="folder of the input tables")
-        command.add_argument("output", nargs="?", help="folder to store the results in")
+        for parameter in parameters.values():
+            _add_argument(command, parameter)
+        command.add_argument(
+            "output_dir",
+            metavar="OUTPUT",
+            nargs="?" if "data_dir" in parameters else None,
+            help="folder of the stored results",
+        )
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")
-        for option in _options(job):
-            value_type = (*typing.get_args(option.annotation), option.annotation)[0]
-            flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, type=value_type, default=option.default)
-        if "pace" in inspect.signature(job).parameters:
-            command.add_argument("--files-per-batch", type=int, help="most files in a micro-batch")
-            command.add_argument("--interval", help="keep running and poll this often: '1 minute'")
     return parser
 
 
+def run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run the job that ``args`` name. A query's result is stored too, if they name a folder."""
+    job = JOBS[args.job]
+    parameters = inspect.signature(job).parameters
+    keywords = {name: value for name, value in vars(args).items() if name in parameters}
+    if "pace" in parameters:
+        keywords["pace"] = Pace(args.files_per_batch, args.interval)
+    result = job(spark, **keywords)
+    if args.output_dir and "output_dir" not in parameters:
+        return store_result(args.job, args.job, result, args.output_dir)
+    return result
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the first rows of its result."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
-
-    job = JOBS[args.job]
-    accepted = inspect.signature(job).parameters
-    keywords = {option.name: getattr(args, option.name) for option in _options(job)}
-    if "pace" in accepted:
-        keywords["pace"] = Pace(args.files_per_batch, args.interval)
-    if "output_dir" in accepted:
-        keywords["output_dir"] = args.output
-
-    result = job(session_builder(f"shoptrail {args.job}").getOrCreate(), args.input, **keywords)
-    if args.output and "output_dir" not in accepted:
-        result = store_result(args.job, args.job, result, args.output)
-    result.show(args.show, truncate=60)
+    with session_builder(f"shoptrail {args.job}").getOrCreate() as spark:
+        run_job(spark, args).show(args.show, truncate=60)

@@ -17,7 +17,7 @@ UNNAMED_CHAT = "未命名历史对话"
 
 
 def valid_chat_id(raw_id: Column) -> Column:
-    """``raw_id`` less one trailing ``.json`` if the rest is safe as a file name, else empty text."""
+    """``raw_id`` less one trailing ``.json`` if the rest is a safe file name, else empty text."""
     return F.regexp_extract(raw_id, r"\A([A-Za-z0-9_-]++)(?:\.json)?\z", 1)
 
 

@@ -40,7 +40,8 @@ def parse_object(text: Column, declared: StructType) -> Column:
     # Spark's parsers stop at the end of the first value. Listing a marker after the text makes them
     # read on, and no text can forge the marker, because it is that text's hash.
     marker_field, marker = declared.names[0], F.md5(text)
-    listed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{marker_field}":"'), marker, F.lit('"}]}'))
+    marker_object = F.concat(F.lit(f'{{"{marker_field}":"'), marker, F.lit('"}'))
+    listed = F.concat(F.lit('{"values":['), text, F.lit(","), marker_object, F.lit("]}"))
     shape = StructType().add("values", ArrayType(_untyped(declared))).add("unparsed", "string")
     # The first parser copes with values of the wrong shape and the second with repeated keys.
     parsed = F.coalesce(
@@ -50,7 +51,8 @@ def parse_object(text: Column, declared: StructType) -> Column:
     def sole_object(result: Column) -> Column:
         values = result["values"]
         ends_in_marker = F.get(values, 1)[marker_field].try_cast("string") == marker
-        return F.when(result["unparsed"].isNull() & ends_in_marker, _typed(F.get(values, 0), declared))
+        is_whole = result["unparsed"].isNull() & ends_in_marker
+        return F.when(is_whole, _typed(F.get(values, 0), declared))
 
     # As the argument of a function, the document is parsed once for all of its fields.
     return F.get(F.transform(F.array(parsed), sole_object), 0)

@@ -67,7 +67,7 @@ def unreadable_saved_baskets(saved: DataFrame) -> DataFrame:
 
 
 def item_vocabulary(baskets: DataFrame) -> DataFrame:
-    """The categories found in baskets, numbered from 0 in sorted order, with their basket counts."""
+    """The categories found in baskets, numbered from 0 in sorted order, with basket counts."""
     counts = (
         baskets.select(F.explode("categories").alias("category_code"))
         .groupBy("category_code")
@@ -78,7 +78,9 @@ def item_vocabulary(baskets: DataFrame) -> DataFrame:
     )
 
 
-def basket_matrix(baskets: DataFrame, vocabulary: DataFrame, key: str = "user_session") -> DataFrame:
+def basket_matrix(
+    baskets: DataFrame, vocabulary: DataFrame, key: str = "user_session"
+) -> DataFrame:
     """The basket-by-category matrix in sparse form: its width and each row's true columns."""
     cells = join_lookup(
         baskets.select(key, F.explode("categories").alias("category_code")),

@@ -1,8 +1,8 @@
 """Chat records: reading them from files, listing them, and applying save requests.
 
 A save and a stored record have the same shape, called a *change*: field values, and in ``set_by``
-the time and id of the save that set each. Merging keeps the earliest ``created_at`` and the latest of
-every other field. That is an ordinary aggregate, so it gives the same record in any order of
+the time and id of the save that set each. Merging keeps the earliest ``created_at`` and the latest
+of every other field. That is an ordinary aggregate, so it gives the same record in any order of
 arrival, and a chat with millions of saves is reduced in every task before the shuffle.
 """
 
@@ -28,8 +28,8 @@ GENERATED_ID = "history_%04d%02d%02d_%02d%02d%02d_%06d"
 def parse_chat_files(files: DataFrame) -> DataFrame:
     """Give each history file a ``status``, and each readable one its normalised ``FIELDS``.
 
-    Hidden files and other endings are ``ignored``. A file that is not one JSON object is ``invalid``
-    and keeps its ``body`` for inspection.
+    Hidden files and other endings are ``ignored``. A file that is not one JSON object is
+    ``invalid`` and keeps its ``body`` for inspection.
     """
     name, record = F.col("file_name"), F.col("record")
     is_history = name.endswith(".json") & ~name.startswith(".")
@@ -43,7 +43,8 @@ def parse_chat_files(files: DataFrame) -> DataFrame:
         "selected_results": chat.normalized_attachments(record["selected_results"]),
         "messages": chat.normalized_messages(record["messages"]),
     }
-    parsed = files.withColumn("record", F.when(is_history, parse_object(F.col("body"), CHAT_RECORD)))
+    content = parse_object(F.col("body"), CHAT_RECORD)
+    parsed = files.withColumn("record", F.when(is_history, content))
     return parsed.select(
         "file_name",
         "modified_at",
@@ -56,11 +57,12 @@ def parse_chat_files(files: DataFrame) -> DataFrame:
 def history_summaries(parsed: DataFrame) -> DataFrame:
     """Reduce each parsed file to its first question, message count and attachment names."""
     questions = F.filter("messages", lambda message: message["role"] == "user")
+    first_question = first_filled(F.get(questions, 0)["content"], default=chat.UNNAMED_CHAT)
     return parsed.select(
         "file_name",
         "modified_at",
         "status",
-        F.coalesce(F.get(questions, 0)["content"], F.lit(chat.UNNAMED_CHAT)).alias("first_question"),
+        first_question.alias("first_question"),
         F.size("messages").alias("message_count"),
         F.col("selected_results.name").alias("file_names"),
     )
@@ -121,7 +123,8 @@ def records_of_files(parsed: DataFrame) -> DataFrame:
 
 def with_target(saves: DataFrame) -> DataFrame:
     """Add the ``chat_id`` and ``file_name`` that each save is meant for."""
-    chat_id = first_filled(chat.valid_chat_id(_raw_id()), utc_text(F.col("received_at"), GENERATED_ID))
+    generated_id = utc_text(F.col("received_at"), GENERATED_ID)
+    chat_id = first_filled(chat.valid_chat_id(_raw_id()), generated_id)
     named = saves.withColumn("chat_id", chat_id)
     return named.withColumn("file_name", F.concat("chat_id", F.lit(".json")))
 

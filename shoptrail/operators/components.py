@@ -11,7 +11,7 @@ from shoptrail.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` that is linked to another ``neighbour``, with the smallest node it can reach."""
+    """Each ``node`` that is linked to another ``neighbour``, with the smallest node it reaches."""
     ends = "node", "neighbour"
     edges = links.select(F.greatest(*ends), F.least(*ends)).toDF(*ends)
     edges = edges.filter(F.col("node") != F.col("neighbour"))
@@ -44,4 +44,5 @@ def _small_star(downward: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     neighbour = F.col("neighbour")
     moved = F.when(neighbour == F.col("smallest"), F.col("node")).otherwise(neighbour)
-    return downward.select("*", _smallest_around()).select(moved, "smallest").toDF(*downward.columns)
+    rewired = downward.select("*", _smallest_around()).select(moved, "smallest")
+    return rewired.toDF("node", "neighbour")

@@ -10,6 +10,12 @@ from shoptrail.functions.text import first_filled, has_unclosed_quote, split_fie
 NUMBER_FORMATS = {LongType(): r"\A-?\d++\z", DoubleType(): r"\A-?\d++(?:\.\d++)?\z"}
 
 
+def unexpected_headers(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The first lines of the files whose header does not name the schema's columns in order."""
+    is_expected = split_fields(F.col("line_text")) == F.lit(schema.names)
+    return lines.filter((F.col("line_no") == 1) & ~is_expected)
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Parse (file_name, line_no, line_text) rows against ``schema``.
 

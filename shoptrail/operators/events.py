@@ -1,14 +1,16 @@
 """Cleaning and enriching the event log."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import times
-from shoptrail.operators.joins import fits_broadcast
+from shoptrail.operators.joins import narrowed_to
 from shoptrail.operators.ranking import with_position
+from shoptrail.operators.skew import Step, hot_keys, is_hot, summarize_by, with_salt_count
+from shoptrail.session import concurrently
 from shoptrail.sources.schemas import EVENT_COLUMNS
 
 VIEW, CART, PURCHASE = "view", "cart", "purchase"
@@ -39,16 +41,21 @@ def has_readable_time() -> Column:
     return times.is_event_time(F.col("event_time"))
 
 
+def is_valid() -> Column:
+    """Whether a raw event is complete and has a readable time."""
+    return is_complete() & has_readable_time()
+
+
 def valid_events(raw: DataFrame) -> DataFrame:
     """The complete rows with a readable time, which becomes a timestamp. Copies stay."""
-    valid = raw.filter(is_complete() & has_readable_time())
-    return valid.withColumn("event_time", F.col("event_time").try_cast("timestamp"))
+    time = F.col("event_time").try_cast("timestamp")
+    return raw.filter(is_valid()).withColumn("event_time", time)
 
 
 def rejected_events(raw: DataFrame) -> DataFrame:
     """The rows that ``valid_events`` leaves out, unchanged, with the ``reason``."""
     reason = F.when(is_complete(), "unreadable time").otherwise("missing value")
-    return raw.filter(~(is_complete() & has_readable_time())).withColumn("reason", reason)
+    return raw.filter(~is_valid()).withColumn("reason", reason)
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
@@ -60,6 +67,16 @@ def clean_events(raw: DataFrame) -> DataFrame:
     return valid_events(raw).select(*EVENT_COLUMNS).distinct()
 
 
+def summarize_clean(raw: DataFrame, key: str, summarize: Step) -> DataFrame:
+    """``summarize(clean_events(raw))`` for a summary by ``key``, such as the session or the user.
+
+    Copies of an event share their key, so one shuffle serves both cleaning and summary.
+    """
+    return summarize_by(
+        raw.select(*EVENT_COLUMNS), key, lambda valid: summarize(valid.distinct()), valid_events
+    )
+
+
 def with_time_columns(events: DataFrame) -> DataFrame:
     """Add the UTC calendar columns, ending with ``event_date``, by which events are stored."""
     date, hour = times.utc_date(F.col("event_time")), times.utc_hour(F.col("event_time"))
@@ -76,6 +93,35 @@ def with_time_columns(events: DataFrame) -> DataFrame:
     )
 
 
+def prepared_events(raw: DataFrame) -> DataFrame:
+    """The clean events with their calendar columns, arranged for being stored by date.
+
+    One shuffle both brings copies together and leaves each task with few dates, and so with few,
+    large files. A day that is too large for a task is split by session. Hot sessions, which include
+    any flood of copies, are cleaned apart.
+    """
+    days = raw.select(F.substring("event_time", 1, 10).try_cast("date").alias("event_date"))
+    hot_days, hot_sessions = concurrently(
+        raw.sparkSession,
+        partial(hot_keys, days, "event_date"),
+        partial(hot_keys, raw, "user_session"),
+    )
+    in_hot_session = is_hot(hot_sessions, "user_session")
+    date = times.utc_date(F.col("event_time")).alias("event_date")
+    ordinary = valid_events(raw.filter(~in_hot_session)).select(*EVENT_COLUMNS, date)
+    clean = (
+        with_salt_count(ordinary, hot_days, "event_date")
+        .select(*ordinary.columns, F.pmod(F.hash("user_session"), "_salts").alias("_salt"))
+        .repartition("event_date", "_salt")
+        .distinct()
+        .drop("_salt")
+    )
+    if hot_sessions:
+        hot = valid_events(raw.filter(in_hot_session)).select(*EVENT_COLUMNS, date)
+        clean = clean.union(hot.distinct().hint("rebalance", "event_date"))
+    return with_time_columns(clean.drop("event_date"))
+
+
 def purchase_records(events: DataFrame) -> DataFrame:
     """Product, category and session of every purchase, ordered by session."""
     purchases = events.filter(is_type(PURCHASE))
@@ -84,11 +130,12 @@ def purchase_records(events: DataFrame) -> DataFrame:
 
 def strided_sample(raw: DataFrame, step: int, stop: int) -> DataFrame:
     """Every ``step``-th of the first ``stop`` clean events in time order, counted from 0."""
-    valid = valid_events(raw).select(*EVENT_COLUMNS)
-    # Each second in the log holds an event, so nothing after the first `stop` of them can matter.
-    first_seconds = valid.select("event_time").distinct().orderBy("event_time").limit(stop)
-    early = valid.filter(F.col("event_time") <= first_seconds.agg(F.max("event_time")).scalar())
-    numbered = with_position(early.distinct(), EVENT_COLUMNS, start=0)
+    # Each of these seconds holds a clean event, so nothing after the first `stop` of them matters.
+    # They sort correctly as text, which lets the second scan skip later parts of the files.
+    seconds = raw.filter(is_valid()).select("event_time").distinct()
+    [last_second] = seconds.orderBy("event_time").limit(stop).agg(F.max("event_time")).first()
+    early = clean_events(raw.filter(F.col("event_time") <= F.lit(last_second)))
+    numbered = with_position(early, EVENT_COLUMNS, start=0)
     is_picked = (F.col("position") < stop) & (F.col("position") % step == 0)
     return numbered.filter(is_picked).select("position", *EVENT_COLUMNS)
 
@@ -100,14 +147,9 @@ def on_days_of(stored: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def unseen_events(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The enriched ``candidates`` that equal no stored event. They should be materialized.
+    """The enriched, materialized ``candidates`` that equal no stored event.
 
-    Only the days that the candidates touch are read. If their 8-byte fingerprints fit a broadcast,
-    these weed out nearly all stored events at the scan, so the history is not shuffled either.
+    Only the days that the candidates touch are read.
     """
-    stored = on_days_of(stored, candidates)
-    fingerprint = F.xxhash64(*EVENT_COLUMNS)
-    fingerprints = candidates.select(fingerprint.alias("fingerprint"))
-    if fits_broadcast(fingerprints):
-        stored = stored.join(F.broadcast(fingerprints), fingerprint == F.col("fingerprint"), "semi")
-    return candidates.join(stored, EVENT_COLUMNS, "anti")
+    similar = narrowed_to(on_days_of(stored, candidates), candidates, EVENT_COLUMNS)
+    return candidates.join(similar, EVENT_COLUMNS, "anti")

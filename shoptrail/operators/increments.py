@@ -9,66 +9,70 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import behavior
 from shoptrail.operators.events import on_days_of
-from shoptrail.operators.joins import fits_broadcast, join_lookup
-from shoptrail.operators.sessions import session_measures
+from shoptrail.operators.joins import join_lookup, narrowed_to
+from shoptrail.operators.sessions import session_features
+from shoptrail.operators.skew import summarize_by
 from shoptrail.session import materialize
 
 
-def touched_session_events(events: DataFrame, since_run: int) -> DataFrame:
-    """All events, old and new, of the sessions that gained an event after ``since_run``."""
-    touched = materialize(events.filter(F.col("run") > since_run).select("user_session").distinct())
-    needed = events.select(
-        "run", "user_session", "event_time", "event_type", "product_id", "category_code", "price"
-    )
-    return join_lookup(needed, touched, ["user_session"], "semi")
+def starting_sessions(events: DataFrame) -> DataFrame:
+    """The features of all sessions before any later run, with the ``outcome`` ``unchanged``."""
+    features = summarize_by(events, "user_session", session_features)
+    return features.withColumn("outcome", F.lit("unchanged"))
 
 
-def session_changes(events: DataFrame, run: int, first_run: int) -> DataFrame:
-    """The features, as of ``run``, of the sessions that it added events to.
+def session_changes(events: DataFrame, since_run: int, first_run: int) -> DataFrame:
+    """For each run ``as_of`` after ``since_run``, the features of the sessions that it added to.
 
-    ``outcome`` relates a session to ``first_run``: ``unchanged`` since, ``updated`` or ``inserted``.
+    ``outcome`` is ``updated`` for a session that has events from ``first_run``, else ``inserted``.
     """
-    outcome = (
-        F.when(F.max("run") == first_run, "unchanged")
-        .when(F.min("run") == first_run, "updated")
-        .otherwise("inserted")
+    additions = events.filter(F.col("run") > since_run)
+    touched = materialize(additions.select("user_session", F.col("run").alias("as_of")).distinct())
+    needed = events.select(
+        "run", "user_session", "event_time", "event_type", "product_id", "category_code", "price"
     )
-    return (
-        events.filter(F.col("run") <= run)
-        .groupBy("user_session")
-        .agg(*session_measures(), outcome.alias("outcome"), F.max("run").alias("last_run"))
-        .filter(F.col("last_run") == run)
-        .drop("last_run")
+    known = join_lookup(needed, touched, ["user_session"]).filter(F.col("run") <= F.col("as_of"))
+    features = session_features(known, ["as_of", "user_session"], [F.min("run").alias("run")])
+    outcome = F.when(F.col("run") == first_run, "updated").otherwise("inserted")
+    return features.withColumn("outcome", outcome).drop("run")
+
+
+def starting_days(events: DataFrame) -> DataFrame:
+    """The counts, revenue and distinct users of all days before any later run has revised them."""
+    return behavior.activity(events).groupBy("event_date").agg(
+        *behavior.totals(),
+        F.count_distinct("user_id").alias("users"),
+        F.lit(None).cast("date").alias("last_revised"),
     )
 
 
 def daily_additions(events: DataFrame, since_run: int) -> DataFrame:
     """What each run after ``since_run`` adds to each day's counts, revenue and distinct users."""
-    fresh = events.filter(F.col("run") > since_run)
-    visits = materialize(behavior.roll_up(behavior.activity(fresh), "event_date", "user_id", "run"))
-    visitors = visits.select("event_date", "user_id", "run")
-    earlier = on_days_of(events.filter(F.col("run") <= since_run), visits).select(visitors.columns)
-    if fits_broadcast(visitors):
-        earlier = earlier.join(F.broadcast(visitors), ["event_date", "user_id"], "semi")
+    key, run = ["event_date", "user_id"], F.col("run")
+    fresh = behavior.activity(events.filter(run > since_run))
+    visits = materialize(behavior.roll_up(fresh, *key, "run"))
+    earlier = narrowed_to(on_days_of(events.filter(run <= since_run), visits), visits, key)
     new_users = (
-        visitors.union(earlier)
-        .groupBy("event_date", "user_id")
+        visits.select(*key, "run")
+        .union(earlier.select(*key, "run"))
+        .groupBy(*key)
         .agg(F.min("run").alias("run"), F.lit(1).alias("users"))
-        .filter(F.col("run") > since_run)
+        .filter(run > since_run)
     )
     by_day = visits.unionByName(new_users, allowMissingColumns=True).groupBy("run", "event_date")
     return by_day.agg(*behavior.totals(), F.count("users").alias("users"))
 
 
-def revised_days(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    """The rows of the days in ``additions``: the stored figures, if any, plus what is added."""
-    touched = stored.join(additions, "event_date", "semi")
+def day_changes(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    """For each run ``as_of`` in the materialized ``additions``, the totals of the days it added to.
+
+    Both inputs have at most one row per day and run, however many events there are.
+    """
+    touched = additions.select("event_date", F.col("run").alias("as_of"))
+    summands = additions.unionByName(stored.withColumn("run", F.lit(0)))
     return (
-        touched.unionByName(additions)
-        .groupBy("event_date")
-        .agg(
-            *behavior.totals(),
-            F.sum("users").alias("users"),
-            F.max("last_revised").alias("last_revised"),
-        )
+        summands.join(touched, "event_date")
+        .filter(F.col("run") <= F.col("as_of"))
+        .groupBy("as_of", "event_date")
+        .agg(*behavior.totals(), F.sum("users").alias("users"))
     )

@@ -78,7 +78,9 @@ def _distinct_baskets(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
     return distinct.withColumn("total_baskets", F.lit(totals.first()[0]).cast("long"))
 
 
-def _frequent_extensions(projections: DataFrame, min_support: float, by: Sequence[str]) -> DataFrame:
+def _frequent_extensions(
+    projections: DataFrame, min_support: float, by: Sequence[str]
+) -> DataFrame:
     """For each prefix, the items that extend it to a frequent set, with that set's basket count."""
     return (
         projections.withColumn("item", F.explode("rest"))

@@ -1,10 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from shoptrail.session import materialize, shuffle_partitions
+from shoptrail.operators.skew import hot_keys, with_salt_count
 
 BROADCAST_BYTES_SETTING = "spark.shoptrail.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -62,30 +64,30 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     The salt is a hash of the whole fact row, so a retried task sends its rows the same way again.
     Only the lookup rows of hot keys are copied.
     """
-    key_hash = F.xxhash64(*on)
-    sizes = materialize(facts.groupBy(key_hash.alias("_key")).count())
-    rows = sizes.agg(F.sum("count")).first()[0] or 1
-    rows_per_task = rows / shuffle_partitions(facts.sparkSession)
-    # Fewer keys than tasks can each hold more than a task's share, which bounds this broadcast.
-    hot_keys = F.broadcast(
-        sizes.filter(F.col("count") > rows_per_task).select(
-            "_key", F.ceil(F.col("count") / rows_per_task * 4).alias("_salts")
-        )
-    )
-    salts = F.coalesce(F.col("_salts"), F.lit(1))
-
-    def with_salts(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_key", key_hash).join(hot_keys, "_key", "left")
-
-    spread = with_salts(facts).select(
-        *facts.columns, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
-    )
-    copied = with_salts(lookup).select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
+    hot, salts = hot_keys(facts, *on), F.col("_salts")
+    if not hot:
+        return facts.join(lookup.hint("merge"), on, how)
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        return with_salt_count(frame, hot, *on).select(*frame.columns, salt.alias("_salt"))
+
+    spread = salted(facts, F.pmod(F.hash(*facts.columns), salts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def narrowed_to(history: DataFrame, news: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the rows of ``history`` whose ``key`` occurs in the materialized ``news``.
+
+    If the 8-byte hashes of the new keys fit a broadcast, they weed out nearly all other rows at the
+    scan, so that an exact join after this does not shuffle the history. Otherwise all rows stay.
+    """
+    hashes = news.select(F.xxhash64(*key).alias("_hash"))
+    if not fits_broadcast(hashes):
+        return history
+    return history.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "semi")
+
+
 def side_by_side(*frames: DataFrame) -> DataFrame:
     """One row with the columns of several frames of at most one row each; null for an empty one."""
     stacked = frames[0]

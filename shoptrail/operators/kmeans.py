@@ -28,7 +28,7 @@ SETTLED_SHARE = 0.003
 
 @dataclass(frozen=True)
 class Clustering:
-    """Centres, with the size, squared-distance sum and mean of the rows that are nearest to each."""
+    """Centres, with the size, squared-distance sum and mean of the rows nearest to each."""
 
     centres: np.ndarray
     sizes: np.ndarray
@@ -95,9 +95,10 @@ def fit(points: Points, cluster_counts: Iterable[int], starts: int = STARTS) ->
         counts = [count for count in counts if not _has_settled(fits[count], points)]
         if not counts:
             break
-        fits.update(zip(counts, evaluate(points, [_moved(fits[count], points) for count in counts])))
+        moved = [_moved(fits[count], points) for count in counts]
+        fits.update(zip(counts, evaluate(points, moved)))
     else:
-        logger.warning("K-Means had not settled after %d passes for K in %s", MAX_ITERATIONS, counts)
+        logger.warning("K in %s had not settled after %d passes", counts, MAX_ITERATIONS)
     return [_largest_first(clustering) for clustering in fits.values()]
 
 
@@ -109,7 +110,8 @@ def _rank(clustering: Clustering) -> float:
 def _has_settled(clustering: Clustering, points: Points) -> bool:
     coordinates, weights = points.sample
     shift = np.linalg.norm(clustering.means - clustering.centres, axis=1).max()
-    before, after = (nearest_centre(coordinates, at) for at in (clustering.centres, clustering.means))
+    before = nearest_centre(coordinates, clustering.centres)
+    after = nearest_centre(coordinates, clustering.means)
     moving_share = np.average(before != after, weights=weights)
     return clustering.sizes.all() and shift <= SETTLED_SHIFT and moving_share <= SETTLED_SHARE
 
@@ -138,11 +140,13 @@ def _starting_centres(points: Points, counts: Sequence[int], starts: int) -> lis
                 start, place = divmod(attempt, len(counts))
                 random = np.random.default_rng([seed, counts[place], start])
                 centres = _spread_centres(coordinates, weights, counts[place], random)
-                yield pa.record_batch({"centres": [_settle(coordinates, weights, centres).tolist()]})
+                settled = _settle(coordinates, weights, centres)
+                yield pa.record_batch({"centres": [settled.tolist()]})
 
     spark, attempts = points.frame.sparkSession, len(counts) * starts
     tasks = min(attempts, spark.sparkContext.defaultParallelism)
-    prepared = spark.range(0, attempts, 1, tasks).mapInArrow(prepare, "centres array<array<double>>")
+    numbers = spark.range(attempts, numPartitions=tasks)
+    prepared = numbers.mapInArrow(prepare, "centres array<array<double>>")
     return [np.array(row.centres) for row in prepared.collect()]
 
 
@@ -163,8 +167,16 @@ def _spread_centres(
 
 
 def _settle(coordinates: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's iteration on the sample."""
+    count, moments = len(centres), coordinates.T * weights
     for _ in range(MAX_ITERATIONS):
-        previous, centres = centres, _means(_cluster_sums(coordinates, weights, centres), centres)
+        # A point's own length is the same for every centre, so it is left out of the comparison.
+        closeness = coordinates @ centres.T
+        closeness -= np.square(centres).sum(axis=1) / 2
+        labels = closeness.argmax(axis=1)
+        sizes = np.bincount(labels, weights, count)[:, None]
+        sums = np.column_stack([np.bincount(labels, axis, count) for axis in moments])
+        previous, centres = centres, np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
         if np.linalg.norm(centres - previous) <= SETTLED_SHIFT:
             break
     return centres

@@ -106,7 +106,7 @@ def code_books(lines: DataFrame) -> DataFrame:
 
 
 def with_codes(lines: DataFrame, books: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Look up each of ``columns`` in the stored code ``books`` and add its code under a new name."""
+    """Look up each of ``columns`` in the stored code ``books``; add its code under a new name."""
     is_small = fits_broadcast(books)
     for column, code_name in columns.items():
         book = books.filter(F.col("column_name") == column).select(
@@ -125,9 +125,10 @@ def with_encodings(lines: DataFrame, books: DataFrame) -> DataFrame:
     """
     methods = books.filter(F.col("column_name") == FLAGGED_COLUMN).count()
     coded = with_codes(lines, books, {**CODED_COLUMNS, FLAGGED_COLUMN: "payment_code"})
-    flags = F.transform(
+    others = F.array_repeat(F.lit(False), methods - 1)
+    flags = F.coalesce(
+        F.array_insert(others, F.col("payment_code") + 1, True),
         F.array_repeat(F.lit(False), methods),
-        lambda _, code: code.eqNullSafe(F.col("payment_code")),
     )
     return coded.withColumn("payment_flags", flags).drop("payment_code")
 

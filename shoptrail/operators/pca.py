@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.scaling import Scaler
-from shoptrail.sources.tables import small_frame
+from shoptrail.session import small_frame
 
 
 @dataclass(frozen=True, eq=False)

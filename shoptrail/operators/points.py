@@ -66,7 +66,7 @@ class Points:
 
     def __init__(self, frame: DataFrame, scaler: Scaler, seed: int = SEED):
         features = [F.col(name) for name in scaler.features]
-        values = frame.select(*(finite_or_zero(F.col(name)).alias(name) for name in scaler.features))
+        values = frame.select(*map(finite_or_zero, features)).toDF(*scaler.features)
         distinct = values.groupBy(*features).agg(F.count("*").alias("weight"))
         drawn = distinct.withColumn("draw", uniform_draw(seed, *features))
         self.seed = seed
@@ -88,7 +88,8 @@ class Points:
             importance = (F.col("weight") / self.rows + self._spread / self._total_spread) / 2
             chance = F.least(importance * SAMPLE_SIZE, chance)
         drawn = self.frame.filter(F.col("draw") < chance)
-        return _unpack(drawn.withColumn("weight", F.col("weight") / chance).toArrow().sort_by("draw"))
+        weighted = drawn.withColumn("weight", F.col("weight") / chance)
+        return _unpack(weighted.toArrow().sort_by("draw"))
 
     def total(self, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
         """The flattened sum of ``measure(coordinates, weights)`` over all batches of points.
@@ -105,7 +106,8 @@ class Points:
         partials = self.frame.mapInArrow(task_total, _PARTIAL)
         tasks = self.frame.rdd.getNumPartitions()
         while tasks > _FAN_IN:
-            grouped = partials.withColumn("group", F.floor(F.col("task") / _FAN_IN)).groupBy("group")
+            group = F.floor(F.col("task") / _FAN_IN)
+            grouped = partials.withColumn("group", group).groupBy("group")
             partials = grouped.applyInArrow(_merge, _PARTIAL)
             tasks = math.ceil(tasks / _FAN_IN)
         return _add_up(partials.toArrow())

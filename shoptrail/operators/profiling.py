@@ -23,7 +23,8 @@ def missing_counts(frame: DataFrame) -> list[Column]:
 
 def column_profile(frame: DataFrame, table_name: str) -> DataFrame:
     """One row per column: its place and type, the table's shape, and its missing values."""
-    counted = frame.agg(F.count("*").alias("rows"), F.struct(*missing_counts(frame)).alias("missing"))
+    missing = F.struct(*missing_counts(frame)).alias("missing")
+    counted = frame.agg(F.count("*").alias("rows"), missing)
     columns = [
         F.struct(
             F.lit(table_name).alias("table_name"),

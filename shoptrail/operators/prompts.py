@@ -19,10 +19,10 @@ OK, NO_QUESTION, UNSUPPORTED_MODEL = "ok", "question is required", "unsupported
 
 SYSTEM_TEXT = (
     "You help the staff of a web shop to understand its analytics results. Base each answer on the "
-    "files attached to the question and on nothing else. Where they do not settle the question, say "
-    "so and name the data that would. Keep what the files show apart from what you conclude or "
-    "advise, and never invent a figure. Reply in Markdown, in the language of the question, and end "
-    "with steps that the shop can take."
+    "files attached to the question and on nothing else. Where they do not settle the question, "
+    "say so and name the data that would. Keep what the files show apart from what you conclude or "
+    "advise, and never invent a figure. Reply in Markdown, in the language of the question, and "
+    "end with steps that the shop can take."
 )
 NO_FILES_NOTE = "No files are attached."
 MISSING_FILE_NOTE = "This file was not found, so its content is not included."
@@ -66,7 +66,7 @@ def text_excerpts(files: DataFrame) -> DataFrame:
 
 
 def _with_table_preview(files: DataFrame) -> DataFrame:
-    """Add the struct ``preview`` of column names and first rows; null for other than table files."""
+    """Add the struct ``preview`` of column names and first rows; null unless a table file."""
     by_type = [
         F.when(
             has_extension(F.col("file_path"), [extension]),
@@ -93,7 +93,8 @@ def table_previews(files: DataFrame) -> DataFrame:
 def _attachments(requests: DataFrame) -> DataFrame:
     """One row per non-null ``attachment`` of a request, with its place and the path it names."""
     attachment = F.col("attachment")
-    listed = requests.select("request_id", F.posexplode("selected_results").alias("at", "attachment"))
+    elements = F.posexplode("selected_results").alias("at", "attachment")
+    listed = requests.select("request_id", elements)
     return listed.filter(attachment.isNotNull()).select(
         "request_id",
         (F.col("at") + 1).alias("position"),
@@ -114,7 +115,9 @@ def _fill_budget(
     how = "inner" if if_missing is None else "left"
     sizes = materialize(
         contents.select(
-            "file_path", F.length("content").alias("chars"), F.octet_length("content").alias("bytes")
+            "file_path",
+            F.length("content").alias("chars"),
+            F.octet_length("content").alias("bytes"),
         )
     )
     index_bytes, limit = measured_bytes(sizes), broadcast_limit(sizes)
@@ -142,7 +145,9 @@ def _fill_budget(
     )
 
 
-def pack_file_context(requests: DataFrame, files: DataFrame, budget: int = CONTEXT_CHARS) -> DataFrame:
+def pack_file_context(
+    requests: DataFrame, files: DataFrame, budget: int = CONTEXT_CHARS
+) -> DataFrame:
     """The excerpts of each request's files, in order, as far as ``budget`` characters reach."""
     contents = files.select("file_path", _excerpt().alias("content"))
     return _fill_budget(_attachments(requests).withColumn("heading", F.lit("")), contents, budget)
@@ -174,7 +179,10 @@ def _heading() -> Column:
 
 
 def render_prompts(
-    requests: DataFrame, files: DataFrame, system_text: str = SYSTEM_TEXT, budget: int = CONTEXT_CHARS
+    requests: DataFrame,
+    files: DataFrame,
+    system_text: str = SYSTEM_TEXT,
+    budget: int = CONTEXT_CHARS,
 ) -> DataFrame:
     """The message list for each valid request: system text, recent history, question and files."""
     accepted = validate_requests(requests).filter(F.col("status") == OK)
@@ -192,7 +200,8 @@ def render_prompts(
     )
     files_included = F.coalesce("files", F.lit(0))
     is_truncated = F.coalesce(
-        F.col("is_cut") | (files_included < F.size(F.array_compact("selected_results"))), F.lit(False)
+        F.col("is_cut") | (files_included < F.size(F.array_compact("selected_results"))),
+        F.lit(False),
     )
     prompt = F.concat(
         F.lit("# Question\n"),

@@ -1,10 +1,10 @@
 """Positions, top rows and exact quantiles without sending a table or a group through one task."""
 
 import json
-import math
-from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,64 +81,37 @@ def exact_quantiles(
     a column without values gets ``None`` for every fraction.
     """
     values = frame.select(*(F.col(name).cast("double") for name in columns))
-    counts = values.unpivot([], list(columns), "column", "value").filter(F.col("value").isNotNull())
-    ordered = materialize(
-        counts.groupBy("column", "value")
+    counts = materialize(
+        values.unpivot([], list(columns), "column", "value")
+        .filter(F.isnotnull("value"))
+        .groupBy("column", "value")
         .count()
         .repartitionByRange("column", "value")
         .withColumn("slice", F.spark_partition_id())
     )
-    slices = defaultdict(list)
-    for column, slice_no, size in sorted(ordered.groupBy("column", "slice").sum("count").collect()):
-        slices[column].append((slice_no, size))
-
-    positions = {
-        column: [fraction * (sum(size for _, size in sizes) - 1) for fraction in fractions]
-        for column, sizes in slices.items()
-    }
-    places = {
-        (column, rank): (column, *_locate(rank, slices[column]))
-        for column in positions
-        for position in positions[column]
-        for rank in (math.floor(position), math.ceil(position))
-    }
-    found = _values_at(ordered, sorted(set(places.values())))
-
-    def interpolate(column: str, position: float) -> float:
-        low = found[places[column, math.floor(position)]]
-        high = found[places[column, math.ceil(position)]]
-        return low if low == high else low + (high - low) * (position % 1)
-
-    return {
-        column: [interpolate(column, position) for position in positions[column]]
-        if column in positions
-        else [None] * len(fractions)
-        for column in columns
-    }
-
-
-def _locate(rank: int, sizes: Sequence[tuple[int, int]]) -> tuple[int, int]:
-    """The slice that holds a 0-based rank, and the rank within that slice."""
-    for slice_no, size in sizes:
-        if rank < size:
-            return slice_no, rank
-        rank -= size
-    raise ValueError("quantile fractions must lie between 0 and 1")
-
-
-def _values_at(ordered: DataFrame, places: Sequence[tuple[str, int, int]]) -> dict[tuple, float]:
-    """The value at each (column, slice, rank within the slice) of the sorted value counts."""
-    ranks = defaultdict(list)
-    for column, slice_no, rank in places:
-        ranks[f"{slice_no}:{column}"].append(rank)
-    wanted = F.from_json(F.lit(json.dumps(ranks)), "map<string, array<bigint>>")
-    up_to_here = F.sum("count").over(Window.partitionBy("column", "slice").orderBy("value"))
-    hits = (
-        ordered.withColumn("ranks", F.try_element_at(wanted, F.concat_ws(":", "slice", "column")))
-        .filter(F.col("ranks").isNotNull())
-        .withColumn("end", up_to_here)
-        .withColumn("rank", F.explode("ranks"))
-        .filter(F.col("rank").between(F.col("end") - F.col("count"), F.col("end") - 1))
-        .select("column", "slice", "rank", "value")
+    positions = [fraction * (F.col("rows") - 1) for fraction in fractions]
+    size, whole_column = F.sum("count"), Window.partitionBy("column")
+    end = F.sum(size).over(whole_column.orderBy("slice"))
+    slices = counts.groupBy("column", "slice").agg(
+        (end - size).alias("start"), end.alias("end"), F.sum(size).over(whole_column).alias("rows")
     )
-    return {tuple(place): value for *place, value in hits.collect()}
+    is_near = [at.between(F.col("start") - 1, F.col("end")) for at in positions]
+    # At most three slices lie at or beside each wanted position, which bounds the broadcast.
+    wanted = F.broadcast(slices.filter(reduce(or_, is_near)))
+    in_slice = F.sum("count").over(Window.partitionBy("column", "slice").orderBy("value"))
+    found = (
+        counts.join(wanted, ["column", "slice"])
+        .withColumn("up_to_here", F.col("start") + in_slice)
+        .groupBy("column", "rows")
+        .agg(F.array(*map(_interpolated, positions)))
+    )
+    return dict.fromkeys(columns, [None] * len(fractions)) | dict(found.drop("rows").collect())
+
+
+def _interpolated(position: Column) -> Column:
+    """Aggregate: the value at a fractional 0-based position, from the counts up to each value."""
+    low, high = (
+        F.min(F.when(F.col("up_to_here") > rank, F.col("value")))
+        for rank in (F.floor(position), F.ceil(position))
+    )
+    return F.when(low == high, low).otherwise(low + (high - low) * (position % 1))

@@ -1,6 +1,6 @@
 """Putting associations to use: recommendations, coupons and products bought together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.baskets import category_sets
@@ -15,28 +15,43 @@ PRODUCTS_PER_BLOCK = 256
 
 
 def recommend_categories(sessions: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each session's ``categories``, the further ones that rules suggest, strongest first.
+    """For each materialized session, the categories that rules suggest for it, strongest first.
 
-    A rule applies if the session has all of its antecedents and none of its consequents. Rules are
-    looked up by their first antecedent, so a session meets only those that stand a chance.
+    Sessions with the same ``categories`` get the same suggestions, so the rules are applied once to
+    each distinct set, and the sessions only look theirs up.
+    """
+    suggestions = materialize(_suggestions(sessions.select("categories").distinct(), rules))
+    return (
+        join_lookup(sessions, suggestions, ["categories"])
+        .select("user_session", F.posexplode("offers").alias("place", "offer"))
+        .withColumn("position", F.col("place") + 1)
+        .select("user_session", "offer.category_code", "offer.lift", "position")
+    )
+
+
+def _suggestions(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ranked ``offers`` for each set of ``categories``, at most one per frequent category.
+
+    A rule applies if the set has all of its antecedents and none of its consequents. Rules are
+    looked up by their first antecedent, so a set meets only those that stand a chance.
     """
     offers = with_position(
         rules.select(*SIDES, "lift", "lift_key", F.explode("consequents").alias("category_code")),
         [F.desc("lift_key"), "category_code"],
         "preference",
-    ).select(F.get("antecedents", 0).alias("anchor"), *SIDES, "category_code", "lift", "preference")
+    )
+    anchored = offers.drop("lift_key").withColumn("anchor", F.get("antecedents", 0))
+    candidates = sets.withColumn("anchor", F.explode("categories"))
     has_antecedents = F.size(F.array_except("antecedents", "categories")) == 0
-    applies = has_antecedents & ~F.arrays_overlap("consequents", "categories")
-    candidates = sessions.withColumn("anchor", F.explode("categories"))
-    best = (
-        join_lookup(candidates, offers, ["anchor"])
-        .filter(applies)
-        .groupBy("user_session", "category_code")
+    ranked = F.sort_array(F.collect_list(F.struct("preference", "category_code", "lift")))
+    return (
+        join_lookup(candidates, anchored, ["anchor"])
+        .filter(has_antecedents & ~F.arrays_overlap("consequents", "categories"))
+        .groupBy("categories", "category_code")
         .agg(F.max("lift").alias("lift"), F.min("preference").alias("preference"))
+        .groupBy("categories")
+        .agg(ranked.alias("offers"))
     )
-    # A session has at most one row for each frequent category.
-    position = F.row_number().over(Window.partitionBy("user_session").orderBy("preference"))
-    return best.select("user_session", "category_code", "lift", position.alias("position"))
 
 
 def coupon_targets(events: DataFrame, single_category_rules: DataFrame) -> DataFrame:
@@ -81,7 +96,8 @@ def copurchased_products(events: DataFrame, block_size: int = PRODUCTS_PER_BLOCK
         .groupBy("product_id", "other_product_id")
         .agg(F.sum("copies").alias("sessions"))
     )
-    ranked = with_position_in_group(partners, "product_id", [F.desc("sessions"), "other_product_id"])
+    commonest_first = [F.desc("sessions"), "other_product_id"]
+    ranked = with_position_in_group(partners, "product_id", commonest_first)
     is_small = fits_broadcast(buyers)
     ranked = join_lookup(ranked, buyers, ["product_id"], is_small=is_small)
     other_buyers = buyers.toDF("other_product_id", "other_buyers")
@@ -110,17 +126,20 @@ def _product_tiles(bought: DataFrame, session_sizes: DataFrame, block_size: int)
     blocks = (
         join_lookup(bought, bulk, ["user_session"], "left")
         .fillna({"blocks": 1})
-        .groupBy("user_session", "blocks", F.pmod(F.xxhash64("product_id"), "blocks").alias("block"))
+        .withColumn("block", F.pmod(F.xxhash64("product_id"), "blocks"))
+        .groupBy("user_session", "blocks", "block")
         .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
     )
     whole = blocks.filter((F.col("blocks") == 1) & (F.size("products") > 1))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    strips = blocks.filter(F.col("blocks") > 1).select("user_session", "block", every_block, "products")
+    split = blocks.filter(F.col("blocks") > 1)
+    strips = split.select("user_session", "block", every_block, "products")
     across = strips.toDF("user_session", "row", "column", "products")
     down = strips.toDF("user_session", "column", "row", "others")
-    tiles = whole.select("products", F.col("products").alias("others")).union(
-        across.join(down.hint("merge"), ["user_session", "row", "column"]).select("products", "others")
-    )
+    combined = across.join(down.hint("merge"), ["user_session", "row", "column"])
+    tiles = combined.select("products", "others").union(whole.select("products", "products"))
     merged = tiles.groupBy("products", "others").agg(F.count("*").alias("copies"))
-    # Tiles are small until they are expanded, so Spark must not pack them into a few tasks.
-    return merged.repartition(shuffle_partitions(bought.sparkSession), "products", "others")
+    # Tiles are small until they are expanded, so Spark must not pack them into a few tasks. It
+    # would skip a repartitioning by the very columns that it has just grouped by, hence the hash.
+    tasks = shuffle_partitions(bought.sparkSession)
+    return merged.repartition(tasks, F.xxhash64("products", "others"))

@@ -17,7 +17,7 @@ from shoptrail.functions.numbers import (
     ratio_or_zero,
 )
 from shoptrail.operators.components import connected_components
-from shoptrail.operators.itemsets import frequent_itemsets
+from shoptrail.operators.itemsets import MIN_SUPPORT, frequent_itemsets
 from shoptrail.operators.joins import fits_broadcast, join_lookup
 from shoptrail.operators.ranking import top_rows
 
@@ -76,7 +76,7 @@ def association_rules(
 
 
 def _metrics(excess: Column) -> dict[str, Column]:
-    """The rule metrics in terms of basket counts. ``excess`` is leverage times the total squared."""
+    """The rule metrics from basket counts. ``excess`` is leverage times the total squared."""
     both, left, right, total = (
         F.col(name).cast("double")
         for name in ("baskets", "antecedent_baskets", "consequent_baskets", "total_baskets")
@@ -100,9 +100,11 @@ def _metrics(excess: Column) -> dict[str, Column]:
     }
 
 
-def mine_rules(baskets: DataFrame) -> DataFrame:
-    """The rules of ``baskets`` at the default thresholds."""
-    return association_rules(frequent_itemsets(baskets))
+def mine_rules(
+    baskets: DataFrame, min_support: float = MIN_SUPPORT, min_lift: float = MIN_LIFT
+) -> DataFrame:
+    """The rules of the frequent itemsets of ``baskets``."""
+    return association_rules(frequent_itemsets(baskets, min_support), min_lift)
 
 
 def single_category_rules(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -177,5 +179,7 @@ def drift(old_rules: DataFrame, new_rules: DataFrame) -> DataFrame:
         return rules.select(*SIDES, *metrics)
 
     both = of_period(old_rules, "old").join(of_period(new_rules, "new"), list(SIDES), "full")
-    status = F.when(F.isnull("old_lift"), "new").when(F.isnull("new_lift"), "gone").otherwise("kept")
+    status = (
+        F.when(F.isnull("old_lift"), "new").when(F.isnull("new_lift"), "gone").otherwise("kept")
+    )
     return both.select(*SIDES, status.alias("status"), *both.columns[len(SIDES) :])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import finite_or_zero
-from shoptrail.sources.tables import small_frame
+from shoptrail.session import small_frame
 
 
 @dataclass(frozen=True)
@@ -36,8 +36,9 @@ class Scaler:
 
     def columns(self) -> dict[str, Column]:
         """The standardised value of each feature."""
+        # Spark takes every quotient as nullable; the coalesce spares each later term a null check.
         return {
-            name: (finite_or_zero(F.col(name)) - mean) / scale
+            name: F.coalesce((finite_or_zero(F.col(name)) - mean) / scale, F.lit(0.0))
             for name, mean, scale in zip(self.features, self.means, self.scales)
         }
 

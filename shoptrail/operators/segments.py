@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import finite_or_zero, money_sum, percentage
+from shoptrail.functions.numbers import INFINITY, finite_or_zero, money_sum, percentage
 from shoptrail.operators import behavior
 from shoptrail.operators.events import purchase_price
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.scaling import Scaler
-from shoptrail.session import materialize
+from shoptrail.operators.sessions import session_features
+from shoptrail.session import materialize, small_frame
 from shoptrail.sources.schemas import SEGMENT_MODEL
-from shoptrail.sources.tables import small_frame
 
 # A model becomes part of the query plan, so a table with more coordinates than this is refused.
 MAX_MODEL_ROWS = 10_000
@@ -72,19 +73,14 @@ class SegmentModel:
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add each row's nearest ``cluster_id``, the smallest on ties, and its ``distance``."""
         scaled = {f"_scaled_{name}": value for name, value in self.scaler.columns().items()}
-        options = F.array(
-            *(
-                F.struct(squared_distance(scaled, centre).alias("squared"), F.lit(cluster).alias("id"))
-                for cluster, centre in zip(self.cluster_ids, self.centres.tolist())
-            )
-        )
-        nearest = F.array_min(options.cast("array<struct<squared: double, id: bigint>>"))
-        return (
-            frame.withColumns(scaled)
-            .withColumn("_nearest", nearest)
-            .withColumns({"cluster_id": F.col("_nearest.id"), "distance": F.sqrt("_nearest.squared")})
-            .drop("_nearest", *scaled)
-        )
+        distances = [squared_distance(scaled, centre) for centre in self.centres.tolist()]
+        # Each distance is used twice, so Spark compiles it into a method of its own. One method for
+        # all clusters would soon be too long for the JVM to optimise.
+        least = reduce(F.least, distances, F.lit(INFINITY))
+        place = F.array_position(F.array(*distances), least).cast("int") - 1
+        ids = F.lit(list(self.cluster_ids)).cast("array<bigint>")
+        nearest = {"cluster_id": F.get(ids, place), "distance": F.sqrt(least)}
+        return frame.withColumns(scaled).withColumns(nearest).drop(*scaled)
 
 
 def squared_distance(columns: Sequence[str], point: Sequence[float]) -> Column:
@@ -92,10 +88,13 @@ def squared_distance(columns: Sequence[str], point: Sequence[float]) -> Column:
     return F.expr(" + ".join(f"pow(`{name}` - ({at!r}D), 2)" for name, at in zip(columns, point)))
 
 
-def profiles(labelled: DataFrame, features: Sequence[str], count_name: str = "sessions") -> DataFrame:
+def profiles(
+    labelled: DataFrame, features: Sequence[str], count_name: str = "sessions"
+) -> DataFrame:
     """The size, share and mean features, in their own units, of each cluster that has rows."""
     means = [F.avg(finite_or_zero(F.col(name))).alias(name) for name in features]
-    clusters = materialize(labelled.groupBy("cluster_id").agg(F.count("*").alias(count_name), *means))
+    size = F.count("*").alias(count_name)
+    clusters = materialize(labelled.groupBy("cluster_id").agg(size, *means))
     share = percentage(F.col(count_name), clusters.agg(F.sum(count_name)).scalar())
     return clusters.select("cluster_id", count_name, share.alias("share_pct"), *features)
 
@@ -145,8 +144,8 @@ def top_spending_audience(events: DataFrame, sessions: DataFrame) -> DataFrame:
     ``sessions`` are the materialized, labelled features of the clean ``events``.
     """
     mean_amount = money_sum(F.col("purchase_amount")) / F.count("*")
-    clusters = sessions.groupBy("cluster_id").agg(mean_amount.alias("amount"))
-    target = clusters.agg(F.min_by("cluster_id", F.struct(-F.col("amount"), "cluster_id"))).first()[0]
+    clusters = sessions.groupBy("cluster_id").agg(mean_amount.alias("mean"))
+    [target] = clusters.agg(F.min_by("cluster_id", F.struct(-F.col("mean"), "cluster_id"))).first()
     members = sessions.filter(F.col("cluster_id") == F.lit(target)).select("user_session")
     visits = join_lookup(events, members, ["user_session"], "semi")
     return visits.groupBy("user_id").agg(
@@ -156,13 +155,20 @@ def top_spending_audience(events: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def top_categories(events: DataFrame, sessions: DataFrame, count: int) -> DataFrame:
-    """The most viewed categories of each cluster, from clean events and their labelled sessions.
+def category_visits(events: DataFrame, model: SegmentModel) -> DataFrame:
+    """The activity of each session of the clean ``events`` in each category, with its cluster.
 
     Events are summed per session and category before the join, so that no session brings more rows
     to it than the shop has categories.
     """
+    clusters = model.assign(session_features(events)).select("user_session", "cluster_id")
     visits = behavior.roll_up(behavior.activity(events), "user_session", "category_code")
-    labelled = visits.join(sessions.select("user_session", "cluster_id"), "user_session")
-    totals = behavior.roll_up(labelled, "cluster_id", "category_code")
+    return visits.join(clusters.hint("merge"), "user_session")
+
+
+def top_categories(visits: DataFrame, count: int) -> DataFrame:
+    """The most viewed categories of each cluster, from ``category_visits``."""
+    # Otherwise the ranking's filter is pushed into one side of the join, and the two sides no
+    # longer share their scan and shuffle.
+    totals = materialize(behavior.roll_up(visits, "cluster_id", "category_code"))
     return behavior.most_viewed(totals, "cluster_id", count)

@@ -1,9 +1,12 @@
 """Features of sessions and users.
 
-Everything here is a plain aggregate. The order of carts and purchases is read from their earliest
-times and distinct values are counted across tasks, so no session is ever gathered or sorted.
+Each event is turned into *tallies*: counts, an amount and times, which merge by sum, minimum and
+maximum. The order of carts and purchases is read from their earliest times and distinct values are
+counted by grouping, so no session is ever gathered into a list or sorted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,54 +25,114 @@ CLUSTERING_FEATURES = (
     "unique_categories",
 )
 
+# The columns whose distinct values a session counts.
+SESSION_FACETS = ("product_id", "category_code")
+
+
+def with_tallies(events: DataFrame) -> DataFrame:
+    """Add the tallies of each event. A row without an ``event_type`` adds to no count."""
+    time = F.col("event_time")
+    return events.withColumns(
+        {
+            "event_count": F.isnotnull("event_type").cast("int"),
+            "cart_count": is_type(CART).cast("int"),
+            "purchase_count": is_type(PURCHASE).cast("int"),
+            "purchase_amount": purchase_price(),
+            "first_seen": time,
+            "last_seen": time,
+            "first_cart": F.when(is_type(CART), time),
+            "first_purchase": F.when(is_type(PURCHASE), time),
+        }
+    )
+
 
-def cart_before_purchase() -> Column:
-    """Aggregate: whether some cart is strictly earlier than the first purchase."""
-    first_cart = F.min(F.when(is_type(CART), F.col("event_time")))
-    first_purchase = F.min(F.when(is_type(PURCHASE), F.col("event_time")))
-    return F.coalesce(first_cart < first_purchase, F.lit(False))
+def _merged_tallies() -> list[Column]:
+    merges = {
+        "event_count": F.sum,
+        "cart_count": F.sum,
+        "purchase_count": F.sum,
+        "purchase_amount": money_sum,
+        "first_seen": F.min,
+        "last_seen": F.max,
+        "first_cart": F.min,
+        "first_purchase": F.min,
+    }
+    return [merge(F.col(name)).alias(name) for name, merge in merges.items()]
 
 
-def session_measures(
-    unique_products: Column | None = None, unique_categories: Column | None = None
-) -> list[Column]:
-    """Aggregates: the features of a session. A stream passes its own distinct counts."""
-    if unique_products is None:
-        unique_products = F.count_distinct("product_id")
-    if unique_categories is None:
-        unique_categories = F.count_distinct("category_code")
-    purchases = F.count_if(is_type(PURCHASE))
-    duration = times.minutes_between(F.min("event_time"), F.max("event_time"))
+def _distinct_counts() -> list[Column]:
     return [
-        F.count("event_type").alias("event_count"),
-        unique_products.alias("unique_products"),
-        (purchases > 0).alias("has_purchase"),
-        F.count_if(is_type(CART)).alias("cart_count"),
-        purchases.alias("purchase_count"),
-        duration.alias("session_duration_min"),
-        money_sum(purchase_price()).alias("purchase_amount"),
-        cart_before_purchase().alias("cart_to_purchase"),
-        unique_categories.alias("unique_categories"),
+        F.count("product_id").alias("unique_products"),
+        F.count("category_code").alias("unique_categories"),
     ]
 
 
-def session_features(events: DataFrame) -> DataFrame:
-    """One feature row per session of the clean ``events``."""
-    return events.groupBy("user_session").agg(*session_measures())
+def _cart_before_purchase() -> Column:
+    return F.coalesce(F.col("first_cart") < F.col("first_purchase"), F.lit(False))
 
 
-def daily_session_funnel(events: DataFrame) -> DataFrame:
-    """How many sessions cart, buy, buy after carting or abandon a cart, by the day they start."""
-    sessions = events.groupBy("user_session").agg(
-        times.utc_date(F.min("event_time")).alias("start_date"), *session_measures()
+def _facet_tallies(
+    events: DataFrame, key: Sequence[str], facets: Sequence[str], carried: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per ``key`` and value of each facet, with null for the other facets.
+
+    The events are tallied under the first facet. Grouping sets would give such rows too, but after
+    them Spark no longer knows how its input was partitioned and shuffles it again.
+    """
+    facet = F.col("facet")
+    repeated = events.withColumn("facet", F.explode(F.lit(list(facets)))).withColumns(
+        {
+            "event_type": F.when(facet == facets[0], F.col("event_type")),
+            **{name: F.when(facet == name, F.col(name)) for name in facets},
+        }
+    )
+    return with_tallies(repeated).groupBy(*key, *facets).agg(*_merged_tallies(), *carried)
+
+
+def features_of_tallies(
+    tallies: DataFrame, key: Sequence[str] = ("user_session",), carried: Sequence[Column] = ()
+) -> DataFrame:
+    """Session features from tallies that name each product and category of a session once."""
+    merged = tallies.groupBy(*key).agg(*carried, *_merged_tallies(), *_distinct_counts())
+    duration = times.minutes_between(F.col("first_seen"), F.col("last_seen"))
+    return merged.select(
+        *merged.columns[: len(key) + len(carried)],
+        "event_count",
+        "unique_products",
+        (F.col("purchase_count") > 0).alias("has_purchase"),
+        "cart_count",
+        "purchase_count",
+        duration.alias("session_duration_min"),
+        "purchase_amount",
+        _cart_before_purchase().alias("cart_to_purchase"),
+        "unique_categories",
     )
-    has_cart = F.col("cart_count") > 0
-    return sessions.groupBy("start_date").agg(
+
+
+def session_features(
+    events: DataFrame, key: Sequence[str] = ("user_session",), carried: Sequence[Column] = ()
+) -> DataFrame:
+    """One feature row per session of the clean ``events``.
+
+    ``carried`` are further aggregates that can be applied to their own results, like a minimum.
+    """
+    return features_of_tallies(_facet_tallies(events, key, SESSION_FACETS, carried), key, carried)
+
+
+def session_tallies(events: DataFrame) -> DataFrame:
+    """The merged tallies of each session of the clean ``events``."""
+    return with_tallies(events).groupBy("user_session").agg(*_merged_tallies())
+
+
+def daily_session_funnel(sessions: DataFrame) -> DataFrame:
+    """How many tallied sessions cart, buy, buy after carting or abandon a cart, by starting day."""
+    has_cart, has_purchase = F.col("cart_count") > 0, F.col("purchase_count") > 0
+    return sessions.groupBy(times.utc_date(F.col("first_seen")).alias("start_date")).agg(
         F.count("*").alias("sessions"),
         F.count_if(has_cart).alias("with_cart"),
-        F.count_if("has_purchase").alias("with_purchase"),
-        F.count_if("cart_to_purchase").alias("cart_to_purchase"),
-        F.count_if(has_cart & ~F.col("has_purchase")).alias("abandoned"),
+        F.count_if(has_purchase).alias("with_purchase"),
+        F.count_if(_cart_before_purchase()).alias("cart_to_purchase"),
+        F.count_if(has_cart & ~has_purchase).alias("abandoned"),
         money_sum(F.col("purchase_amount")).alias("revenue"),
     )
 
@@ -80,29 +143,23 @@ def user_features(events: DataFrame) -> DataFrame:
     Events are first reduced per user and session, product or category. That spreads a shared guest
     id over the whole cluster, and leaves only sums and counts for the step per user.
     """
-    facets = ["user_session", "product_id", "category_code"]
-    parts = events.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(
-        F.count("*").alias("events"),
-        F.count_if(is_type(CART)).alias("carts"),
-        F.count_if(is_type(PURCHASE)).alias("purchases"),
-        money_sum(purchase_price()).alias("amount"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
-        cart_before_purchase().alias("converted"),
-    )
-
-    def per_session(name: str) -> Column:
-        return F.when(F.col("user_session").isNotNull(), F.col(name))
-
-    return parts.groupBy("user_id").agg(
+    tallies = _facet_tallies(events, ["user_id"], ["user_session", *SESSION_FACETS])
+    users = tallies.groupBy("user_id").agg(
+        *_merged_tallies(),
+        *_distinct_counts(),
         F.count("user_session").alias("sessions"),
-        F.sum(per_session("events")).alias("event_count"),
-        F.count("product_id").alias("unique_products"),
-        F.count("category_code").alias("unique_categories"),
-        F.sum(per_session("carts")).alias("cart_count"),
-        F.sum(per_session("purchases")).alias("purchase_count"),
-        money_sum(per_session("amount")).alias("purchase_amount"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.count_if(per_session("converted")).alias("cart_to_purchase_sessions"),
+        F.count_if(_cart_before_purchase()).alias("cart_to_purchase_sessions"),
+    )
+    return users.select(
+        "user_id",
+        "sessions",
+        "event_count",
+        "unique_products",
+        "unique_categories",
+        "cart_count",
+        "purchase_count",
+        "purchase_amount",
+        "first_seen",
+        "last_seen",
+        "cart_to_purchase_sessions",
     )

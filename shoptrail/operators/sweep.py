@@ -12,11 +12,11 @@ from shoptrail.operators.points import Points
 from shoptrail.operators.scaling import Scaler
 from shoptrail.operators.segments import SegmentModel
 from shoptrail.operators.silhouette import euclidean_silhouettes
-from shoptrail.sources.tables import small_frame
+from shoptrail.session import small_frame
 
 logger = logging.getLogger(__name__)
 
-CLUSTER_COUNTS = range(2, 11)
+MIN_K, MAX_K = 2, 10
 
 
 def as_model(scaler: Scaler, clustering: kmeans.Clustering | None) -> SegmentModel:
@@ -41,14 +41,16 @@ class Sweep:
 
     @classmethod
     def run(
-        cls, frame: DataFrame, features: Sequence[str], cluster_counts: Sequence[int] = CLUSTER_COUNTS
+        cls, frame: DataFrame, features: Sequence[str], min_k: int = MIN_K, max_k: int = MAX_K
     ) -> "Sweep":
-        """Standardise the features of a stored table, and fit and score every cluster count."""
+        """Standardise the features of a stored table, and fit and score every K in a range."""
+        if not 1 <= min_k <= max_k:
+            raise ValueError(f"there is no number of clusters from {min_k} to {max_k}")
         scaler = Scaler.fit(frame, features)
         points = Points(frame, scaler)
-        fits = kmeans.fit(points, cluster_counts)
+        fits = kmeans.fit(points, range(min_k, max_k + 1))
         sweep = cls(scaler, fits, euclidean_silhouettes(points, [fit.centres for fit in fits]))
-        if sweep.best and len(sweep.best.centres) in (min(cluster_counts), max(cluster_counts)):
+        if sweep.best and len(sweep.best.centres) in (min_k, max_k):
             logger.warning(
                 "the best K, %d, is at an end of the range; a better one may lie outside it",
                 len(sweep.best.centres),
@@ -75,5 +77,6 @@ class Sweep:
         return small_frame(
             spark,
             rows,
-            "k int, centres array<array<double>>, inertia double, silhouette double, is_best boolean",
+            "k int, centres array<array<double>>, inertia double, silhouette double, "
+            "is_best boolean",
         )

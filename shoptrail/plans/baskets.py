@@ -21,7 +21,8 @@ __all__ = [
 
 def session_baskets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sorted, distinct categories of each session that touched at least two."""
-    return store_result("session_baskets", SESSION_BASKETS, shop_baskets(spark, data_dir), output_dir)
+    rows = shop_baskets(spark, data_dir)
+    return store_result("session_baskets", SESSION_BASKETS, rows, output_dir)
 
 
 def item_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,9 @@ def basket_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return run.read("basket_matrix")
 
 
-def export_baskets_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_baskets_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the baskets as CSV with list text, and return them as read from the files.
 
     A basket with a category that list text cannot hold is quarantined instead.

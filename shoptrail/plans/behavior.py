@@ -1,12 +1,13 @@
 """What visitors do: the funnel, and activity by time, category and price."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail.operators import behavior, sessions
+from shoptrail.operators.events import summarize_clean
 from shoptrail.plans.common import PREPARED_EVENTS, enriched_events, ensure_prepared_events
 from shoptrail.session import materialize
 from shoptrail.sources.outputs import OutputFolder
+from shoptrail.sources.tables import read_table
 
 __all__ = [
     "analyze_behavior",
@@ -26,7 +27,9 @@ __all__ = [
 ]
 
 
-def analyze_behavior(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def analyze_behavior(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the funnel, time, category and price tables, and return one row of headline figures.
 
     Works on the prepared events in the output folder, and stores those first if there are none.
@@ -44,7 +47,7 @@ def analyze_behavior(spark: SparkSession, data_dir: str, output_dir: str | None
                 "weekday_activity": behavior.weekday_activity(cube),
                 "weekend_split": behavior.weekend_split(cube),
                 "top_categories": behavior.top_categories(cube),
-                "top_category_conversion": behavior.category_conversion(cube).filter(F.col("is_top")),
+                "top_category_conversion": behavior.category_conversion(cube).filter("is_top"),
                 "price_band_conversion": behavior.price_band_conversion(cube),
             }
         )
@@ -107,7 +110,9 @@ def category_price_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel counted in sessions instead of events, for each day on which sessions start."""
-    return sessions.daily_session_funnel(enriched_events(spark, data_dir))
+    raw = read_table(spark, data_dir, "shop_events")
+    tallies = summarize_clean(raw, "user_session", sessions.session_tallies)
+    return sessions.daily_session_funnel(tallies)
 
 
 def data_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,9 @@ def _load_history(folder: OutputFolder, data_dir: str) -> DataFrame:
     return parsed
 
 
-def load_chat_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_chat_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the assistant's JSON history files as a table of records, and quarantine broken ones.
 
     Returns every file's status, with the id, times and model of those that were loaded.
@@ -51,7 +53,9 @@ def load_chat_history(spark: SparkSession, data_dir: str, output_dir: str | None
     return parsed.select("file_name", "status", "chat_id", "created_at", "updated_at", "model")
 
 
-def chat_history_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def chat_history_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the list of readable chats, newest first, with first question, size and attachments."""
     parsed = chats.parse_chat_files(read_table(spark, data_dir, "chat_files"))
     index = chats.history_index(materialize(chats.history_summaries(parsed)))

@@ -69,7 +69,8 @@ sections AS (
                PARTITION BY request_id ORDER BY position
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
            ), 0)::INTEGER AS chars_before
-    FROM attachments JOIN attached_files ON file_path = coalesce(nullif(a.path, ''), nullif(a.name, ''))
+    FROM attachments
+    JOIN attached_files ON file_path = coalesce(nullif(a.path, ''), nullif(a.name, ''))
 )
 SELECT request_id, position, file_path, chars_before,
        left(section, 60000 - chars_before) AS section_text, section_text <> section AS truncated

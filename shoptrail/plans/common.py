@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import baskets, events, sessions
 from shoptrail.operators.segments import SegmentModel
 from shoptrail.sources.outputs import OutputFolder
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.schemas import SEGMENT_MODEL
+from shoptrail.sources.tables import check_columns, read_table
 
 PREPARED_EVENTS = "prepared_events"
 PURCHASE_RECORDS = "purchase_records"
@@ -20,12 +21,14 @@ ASSOCIATION_RULES = "association_rules"
 
 def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean shop events with their calendar columns, straight from the raw table."""
-    return events.with_time_columns(events.clean_events(read_table(spark, data_dir, "shop_events")))
+    raw = read_table(spark, data_dir, "shop_events")
+    return events.with_time_columns(events.clean_events(raw))
 
 
 def shop_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session features, straight from the raw table."""
-    return sessions.session_features(events.clean_events(read_table(spark, data_dir, "shop_events")))
+    raw = read_table(spark, data_dir, "shop_events")
+    return events.summarize_clean(raw, "user_session", sessions.session_features)
 
 
 def shop_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +36,18 @@ def shop_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.session_baskets(read_table(spark, data_dir, "shop_events"))
 
 
-def stored_model(spark: SparkSession, data_dir: str) -> SegmentModel:
-    """The session segmentation model that comes with the input tables."""
-    table = read_table(spark, data_dir, "segment_model")
+def stored_model(spark: SparkSession, data_dir: str, path: str | None = None) -> SegmentModel:
+    """The session segmentation model at ``path``, or else the one among the input tables."""
+    if path is None:
+        table = read_table(spark, data_dir, "segment_model")
+    else:
+        table = check_columns(spark.read.parquet(path), SEGMENT_MODEL, path)
     return SegmentModel.from_frame(table, sessions.CLUSTERING_FEATURES)
 
 
 def ensure_prepared_events(folder: OutputFolder, data_dir: str) -> None:
     """Store the prepared events in ``folder``, unless an earlier job has."""
     if not folder.has(PREPARED_EVENTS):
+        raw = read_table(folder.spark, data_dir, "shop_events")
         with folder.run("store_events") as run:
-            run.write(PREPARED_EVENTS, enriched_events(folder.spark, data_dir), "event_date")
+            run.write(PREPARED_EVENTS, events.prepared_events(raw), "event_date")

@@ -78,7 +78,8 @@ FEATURE_VALUES = f"""feature_values AS (
 LABELLED = f"""{FEATURE_VALUES},
 labels AS (
     SELECT user_session, cluster_id,
-           sqrt(sum(((x - feature_mean) / feature_scale - centre) ** 2 ORDER BY feature)) AS distance
+           sqrt(sum(((x - feature_mean) / feature_scale - centre) ** 2 ORDER BY feature))
+               AS distance
     FROM feature_values JOIN segment_model USING (feature)
     GROUP BY user_session, cluster_id
     QUALIFY row_number() OVER (PARTITION BY user_session ORDER BY distance, cluster_id) = 1

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import events, increments
+from shoptrail.operators.skew import Step
 from shoptrail.plans.common import PREPARED_EVENTS, ensure_prepared_events
-from shoptrail.session import concurrently, materialize
+from shoptrail.session import concurrently, materialize, small_frame
 from shoptrail.sources.outputs import OutputFolder, RunRecord
 from shoptrail.sources.schemas import EVENT_COLUMNS
-from shoptrail.sources.tables import read_table, small_frame
+from shoptrail.sources.tables import read_table
 
 __all__ = ["merge_event_deliveries", "upsert_session_features", "refresh_daily_funnel"]
 
@@ -50,12 +51,12 @@ def _merge_deliveries(folder: OutputFolder, data_dir: str) -> list[RunRecord]:
     merged = [date.fromisoformat(run.label) for run in folder.runs_of(PREPARED_EVENTS)[1:]]
     delivery = F.col("delivery_date")
     pending = read_table(folder.spark, data_dir, "event_deliveries").filter(~delivery.isin(merged))
-    is_rejected = ~(events.is_complete() & events.has_readable_time())
+    is_rejected = ~events.is_valid()
     sizes = sorted(pending.groupBy(delivery).agg(F.count("*"), F.count_if(is_rejected)).collect())
     if not sizes:
         return folder.runs_of(PREPARED_EVENTS)
 
-    # An event belongs to the first delivery that has it, so one look at the history serves them all.
+    # An event belongs to the first delivery that has it, so one look at the history serves all.
     stored = folder.read(PREPARED_EVENTS)
     first_sent = events.valid_events(pending).groupBy(*EVENT_COLUMNS)
     candidates = events.with_time_columns(first_sent.agg(F.min(delivery).alias("delivery_date")))
@@ -66,7 +67,8 @@ def _merge_deliveries(folder: OutputFolder, data_dir: str) -> list[RunRecord]:
     for day, rows_read, rejected in sizes:
         inserted = insertions.get(day, 0)
         stored_rows += inserted
-        new_events = arrivals.filter(delivery == day).drop("delivery_date")
+        # Rebalancing gives each date few, full files and still splits an oversized one.
+        new_events = arrivals.filter(delivery == day).drop(delivery).hint("rebalance", "event_date")
         with folder.run("merge_event_deliveries", day.isoformat()) as run:
             concurrently(
                 folder.spark,
@@ -84,36 +86,43 @@ def _merge_deliveries(folder: OutputFolder, data_dir: str) -> list[RunRecord]:
     return folder.runs_of(PREPARED_EVENTS)
 
 
-def _applied_through(folder: OutputFolder, job: str) -> int:
-    """The number of the last event run that ``job`` has applied; 0 if none."""
+def _unapplied_merges(
+    folder: OutputFolder, job: str, table: str, starting_rows: Step
+) -> tuple[int, list[RunRecord]]:
+    """The number of the last event run that ``job`` has applied, and the merges after it.
+
+    If ``table`` is missing, or older than the prepared events, its starting rows are stored first.
+    """
+    first, *merges = folder.runs_of(PREPARED_EVENTS)
     last = folder.last_run(job)
-    return int(last.label) if last else 0
+    if last is None or int(last.label) < first.number:
+        with folder.run(job, str(first.number)) as run:
+            run.write(table, starting_rows(folder.read_runs(PREPARED_EVENTS, [first])))
+    applied = int(folder.last_run(job).label)
+    return applied, [merge for merge in merges if merge.number > applied]
+
+
+def _changed_by(changes: DataFrame, merge: RunRecord) -> DataFrame:
+    return changes.filter(F.col("as_of") == merge.number).drop("as_of")
 
 
 def upsert_session_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge pending deliveries, and rewrite the features of just the sessions that each one touches.
+    """Merge pending deliveries, and rewrite the features of just the sessions that each touches.
 
     Returns the whole table, in which ``outcome`` tells what the deliveries did to a session.
     """
     folder, job = OutputFolder(spark, output_dir), "upsert_session_features"
-    first, *merges = _merge_deliveries(folder, data_dir)
-    history = folder.read_runs(PREPARED_EVENTS, [first, *merges])
-    if _applied_through(folder, job) < first.number:
-        with folder.run(job, str(first.number)) as run:
-            starting = increments.session_changes(history, first.number, first.number)
-            run.write(CURRENT_SESSION_FEATURES, starting)
-
-    applied = _applied_through(folder, job)
-    pending = [merge.number for merge in merges if merge.number > applied]
+    table, sources = CURRENT_SESSION_FEATURES, _merge_deliveries(folder, data_dir)
+    applied, pending = _unapplied_merges(folder, job, table, increments.starting_sessions)
     if pending:
-        touched = materialize(increments.touched_session_events(history, applied))
-        for number in pending:
-            with folder.run(job, str(number)) as run:
-                changes = increments.session_changes(touched, number, first.number)
-                run.upsert(CURRENT_SESSION_FEATURES, changes, ["user_session"])
-    return folder.read(CURRENT_SESSION_FEATURES)
+        history = folder.read_runs(PREPARED_EVENTS, sources)
+        changes = materialize(increments.session_changes(history, applied, sources[0].number))
+        for merge in pending:
+            with folder.run(job, str(merge.number)) as run:
+                run.upsert(table, _changed_by(changes, merge), ["user_session"])
+    return folder.read(table)
 
 
 def refresh_daily_funnel(
@@ -124,19 +133,15 @@ def refresh_daily_funnel(
     Returns the whole table, in which ``last_revised`` is the last delivery to change a day.
     """
     folder, job = OutputFolder(spark, output_dir), "refresh_daily_funnel"
-    sources = _merge_deliveries(folder, data_dir)
-    applied = _applied_through(folder, job)
-    pending = [source for source in sources if source.number > applied]
+    table, sources = DAILY_FUNNEL, _merge_deliveries(folder, data_dir)
+    applied, pending = _unapplied_merges(folder, job, table, increments.starting_days)
     if pending:
         history = folder.read_runs(PREPARED_EVENTS, sources)
         additions = materialize(increments.daily_additions(history, applied))
-        for source in pending:
-            added = additions.filter(F.col("run") == source.number).drop("run")
-            added = added.withColumn("last_revised", F.lit(source.label).cast("date"))
-            with folder.run(job, str(source.number)) as run:
-                if source is sources[0]:
-                    run.write(DAILY_FUNNEL, added)
-                else:
-                    days = increments.revised_days(folder.read(DAILY_FUNNEL), added)
-                    run.upsert(DAILY_FUNNEL, days, ["event_date"])
-    return folder.read(DAILY_FUNNEL)
+        stored = folder.read(table).drop("last_revised")
+        changes = materialize(increments.day_changes(stored, additions))
+        for merge in pending:
+            revised = F.lit(date.fromisoformat(merge.label)).alias("last_revised")
+            with folder.run(job, str(merge.number)) as run:
+                run.upsert(table, _changed_by(changes, merge).select("*", revised), ["event_date"])
+    return folder.read(table)

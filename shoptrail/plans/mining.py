@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import baskets, events, itemsets, recommendations, rules
-from shoptrail.operators.rules import CORE_METRICS, METRICS, SIDE_TEXTS, SIDES
+from shoptrail.operators.itemsets import MIN_SUPPORT
+from shoptrail.operators.rules import CORE_METRICS, METRICS, MIN_LIFT, SIDE_TEXTS, SIDES
 from shoptrail.plans.baskets import parse_saved_baskets
 from shoptrail.plans.common import (
     ASSOCIATION_RULES,
@@ -45,41 +46,42 @@ logger = logging.getLogger(__name__)
 
 NETWORK_RULES = 20
 
-# With this many baskets, 0.002 or a twentieth of a support, whichever is more, is six standard errors.
+# With this many baskets, six standard errors of a support are within 0.002 or a twentieth of it.
 SAMPLED_BASKETS = 350_000
 
 
 def mine_association_rules(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_support: float = MIN_SUPPORT,
+    min_lift: float = MIN_LIFT,
 ) -> DataFrame:
-    """Store session baskets, frequent itemsets, and all rules with a lift of at least 1.
+    """Store session baskets, frequent itemsets, and all rules that reach the least lift.
 
     Rules carry twelve metrics and are stored strongest first, also as CSV. Returns the rules.
     """
     raw = read_table(spark, data_dir, "shop_events")
-    with OutputFolder(spark, output_dir).run("mine_association_rules") as run:
-        run.write(SESSION_BASKETS, baskets.session_baskets(raw))
-        frequent = itemsets.frequent_itemsets(run.read(SESSION_BASKETS))
-        found = materialize(rules.association_rules(frequent)).orderBy(*rules.strongest_first())
-        concurrently(
+    with OutputFolder(spark, output_dir).run("mine_association_rules", data_dir) as run:
+        _, (raw_rows, rows_with_category) = concurrently(
             spark,
-            partial(run.write, FREQUENT_ITEMSETS, itemsets.by_falling_support(frequent)),
-            partial(run.write, ASSOCIATION_RULES, found),
-            partial(run.export_csv, "association_rules_csv", found.select(*SIDE_TEXTS, *METRICS)),
+            partial(run.write, SESSION_BASKETS, baskets.session_baskets(raw)),
+            raw.agg(F.count("*"), F.count_if(events.has_category())).first,
         )
-        scanned, basket_count, itemset_count, rule_count = concurrently(
+        frequent = itemsets.frequent_itemsets(run.read(SESSION_BASKETS), min_support)
+        found = materialize(rules.association_rules(frequent, min_lift))
+        ranked = found.orderBy(*rules.strongest_first())
+        concurrently(
             spark,
-            raw.agg(F.count("*"), F.count_if(events.has_category())).first,
-            *(run.read(name).count for name in (SESSION_BASKETS, FREQUENT_ITEMSETS, ASSOCIATION_RULES)),
+            partial(run.write, FREQUENT_ITEMSETS, itemsets.by_falling_support(frequent)),
+            partial(run.write, ASSOCIATION_RULES, ranked),
+            partial(run.export_csv, "association_rules_csv", ranked.select(*SIDE_TEXTS, *METRICS)),
         )
-        run.report(
-            raw_rows=scanned[0],
-            rows_with_category=scanned[1],
-            baskets=basket_count,
-            itemsets=itemset_count,
-            rules=rule_count,
+        run.report(raw_rows=raw_rows, rows_with_category=rows_with_category)
+        run.report_rows(
+            baskets=SESSION_BASKETS, itemsets=FREQUENT_ITEMSETS, rules=ASSOCIATION_RULES
         )
-        if itemset_count == 0:
+        if run.record.figures["itemsets"] == 0:
             logger.warning("no set of categories is frequent, so the itemsets and rules are empty")
     return run.read(ASSOCIATION_RULES).select(*SIDES, *METRICS, *SIDE_TEXTS)
 
@@ -89,9 +91,13 @@ def _strongest_first(found: DataFrame) -> DataFrame:
 
 
 def remine_saved_baskets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_support: float = MIN_SUPPORT,
+    min_lift: float = MIN_LIFT,
 ) -> DataFrame:
-    """Parse a saved basket file, quarantine its unreadable rows, and store its baskets and rules."""
+    """Parse a saved basket file, quarantine unreadable rows, and store its baskets and rules."""
     saved = read_table(spark, data_dir, "saved_baskets")
     with OutputFolder(spark, output_dir).run("remine_saved_baskets") as run:
         run.write_all(
@@ -100,38 +106,49 @@ def remine_saved_baskets(
                 "quarantined_saved_baskets": baskets.unreadable_saved_baskets(saved),
             }
         )
-        found = rules.mine_rules(run.read("parsed_saved_baskets"))
+        found = rules.mine_rules(run.read("parsed_saved_baskets"), min_support, min_lift)
         run.write("saved_basket_rules", _strongest_first(found))
     return run.read("saved_basket_rules")
 
 
 def order_category_rules(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_support: float = MIN_SUPPORT,
+    min_lift: float = MIN_LIFT,
 ) -> DataFrame:
     """Store the frequent itemsets and rules among the product categories of single orders."""
     lines = read_table(spark, data_dir, "shop_orders")
-    frequent = itemsets.frequent_itemsets(baskets.order_baskets(lines))
+    frequent = itemsets.frequent_itemsets(baskets.order_baskets(lines), min_support)
     with OutputFolder(spark, output_dir).run("order_category_rules") as run:
         run.write_all(
             {
                 "order_itemsets": itemsets.by_falling_support(frequent),
-                "order_rules": _strongest_first(rules.association_rules(frequent)),
+                "order_rules": _strongest_first(rules.association_rules(frequent, min_lift)),
             }
         )
     return run.read("order_rules")
 
 
-def frequent_itemsets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every set of categories that is in at least 1% of the session baskets."""
-    frequent = itemsets.by_falling_support(itemsets.frequent_itemsets(shop_baskets(spark, data_dir)))
-    return store_result("frequent_itemsets", FREQUENT_ITEMSETS, frequent, output_dir)
+def frequent_itemsets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_support: float = MIN_SUPPORT,
+) -> DataFrame:
+    """Store every set of categories that is in enough session baskets, by default in 1%."""
+    frequent = itemsets.frequent_itemsets(shop_baskets(spark, data_dir), min_support)
+    ranked = itemsets.by_falling_support(frequent)
+    return store_result("frequent_itemsets", FREQUENT_ITEMSETS, ranked, output_dir)
 
 
 def approx_frequent_itemsets(
     spark: SparkSession, data_dir: str, sample_size: int = SAMPLED_BASKETS
 ) -> DataFrame:
     """The frequent category sets of a sample of sessions: a quick look before mining everything."""
-    sample = baskets.sampled_session_baskets(read_table(spark, data_dir, "shop_events"), sample_size)
+    raw = read_table(spark, data_dir, "shop_events")
+    sample = baskets.sampled_session_baskets(raw, sample_size)
     return itemsets.frequent_itemsets(sample).select("itemset", "support")
 
 
@@ -163,7 +180,9 @@ def high_confidence_rules(spark: SparkSession, data_dir: str, threshold: float =
     return rules.rules_above(found, "confidence", threshold).select(*SIDES, *CORE_METRICS)
 
 
-def rules_for_category(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
+def rules_for_category(
+    spark: SparkSession, data_dir: str, category: str | None = None
+) -> DataFrame:
     """The rules that involve a category; by default the one that is in the most baskets."""
     frequent = itemsets.frequent_itemsets(shop_baskets(spark, data_dir))
     if category is None:
@@ -179,7 +198,7 @@ def category_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which rules of the saved, earlier baskets still hold today, which are gone and which are new."""
+    """Which rules of the saved, earlier baskets still hold, which are gone and which are new."""
     periods = parse_saved_baskets(spark, data_dir), shop_baskets(spark, data_dir)
     return rules.drift(*concurrently(spark, *(partial(rules.mine_rules, each) for each in periods)))
 

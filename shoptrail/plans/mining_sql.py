@@ -170,7 +170,8 @@ visits AS (
 ),
 fired AS (
     SELECT user_session, unnest(consequents) AS category_code, lift
-    FROM visits JOIN rules ON list_has_all(seen, antecedents) AND NOT list_has_any(seen, consequents)
+    FROM visits
+    JOIN rules ON list_has_all(seen, antecedents) AND NOT list_has_any(seen, consequents)
 )
 SELECT user_session, category_code, max(lift) AS lift,
        row_number() OVER (PARTITION BY user_session ORDER BY max(lift) DESC, category_code)::INTEGER
@@ -203,6 +204,7 @@ SELECT a.product_id, b.product_id AS other_product_id, count(*) AS sessions,
        confidence / (b.buyers / (SELECT count(DISTINCT user_session) FROM bought)) AS lift,
        row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id)::INTEGER
            AS position
-FROM bought AS a JOIN bought AS b ON a.user_session = b.user_session AND a.product_id <> b.product_id
+FROM bought AS a
+JOIN bought AS b ON a.user_session = b.user_session AND a.product_id <> b.product_id
 GROUP BY a.product_id, b.product_id, a.buyers, b.buyers
 """

@@ -1,10 +1,10 @@
 """The order export: prepared lines, customer features, spending levels and item lists."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import orders, profiling
-from shoptrail.session import materialize
+from shoptrail.session import concurrently, materialize
 from shoptrail.sources.outputs import OutputFolder, store_result
 from shoptrail.sources.tables import read_table
 
@@ -43,29 +43,36 @@ def prepare_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
     No line is dropped. Returns the added columns of every line, by ``row_no``.
     """
     lines = _lines(spark, data_dir)
-    profile = Observation()
-    unreadable_dates = F.count_if(F.isnotnull("order_date") & F.isnull("year"))
     with OutputFolder(spark, output_dir).run("prepare_orders") as run:
         run.write(CODE_BOOKS, orders.code_books(lines))
-        encoded = orders.with_encodings(orders.with_derived_columns(lines), run.read(CODE_BOOKS))
-        figures = F.count("*").alias("lines"), unreadable_dates.alias("unreadable_dates")
-        run.write(PREPARED_LINES, encoded.observe(profile, *figures, *profiling.missing_counts(lines)))
-
+        derived = orders.with_derived_columns(lines)
+        run.write(PREPARED_LINES, orders.with_encodings(derived, run.read(CODE_BOOKS)))
         prepared = run.read(PREPARED_LINES)
-        customers = orders.with_spending_level(materialize(orders.customer_features(prepared)))
-        run.write_all({CUSTOMER_FEATURES: customers, ITEM_LISTS: orders.order_item_lists(prepared)})
-        counts = profile.get
-        run.report(
-            lines=counts.pop("lines"),
-            unreadable_dates=counts.pop("unreadable_dates"),
-            missing_values=counts,
-            customers=run.read(CUSTOMER_FEATURES).count(),
-            orders=run.read(ITEM_LISTS).count(),
-        )
+
+        def store_customers() -> None:
+            customers = materialize(orders.customer_features(prepared))
+            run.write(CUSTOMER_FEATURES, orders.with_spending_level(customers))
+            run.report(customers=customers.count())
+
+        def store_orders() -> None:
+            run.write(ITEM_LISTS, orders.order_item_lists(prepared))
+            run.report(orders=run.read(ITEM_LISTS).count())
+
+        def report_quality() -> None:
+            quality = prepared.agg(
+                F.count("*").alias("lines"),
+                F.count_if(F.isnotnull("order_date") & F.isnull("year")).alias("unreadable_dates"),
+                F.struct(*profiling.missing_counts(lines)).alias("missing_values"),
+            )
+            run.report(**quality.first().asDict(recursive=True))
+
+        concurrently(spark, store_customers, store_orders, report_quality)
     return prepared.drop(*(name for name in lines.columns if name != "row_no"))
 
 
-def customer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one feature row per customer, with a spending level by exact quartiles.
 
     Raises ``IndistinctQuartiles`` if the totals cannot be split into four levels.
@@ -74,13 +81,17 @@ def customer_features(spark: SparkSession, data_dir: str, output_dir: str | None
     return store_result("customer_features", CUSTOMER_FEATURES, customers, output_dir)
 
 
-def order_item_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_item_lists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each order as the list of its lines' product categories."""
     lists = orders.order_item_lists(_lines(spark, data_dir))
     return store_result("order_item_lists", ITEM_LISTS, lists, output_dir)
 
 
-def order_code_books(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_code_books(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store what each label code and payment flag of the prepared order lines stands for."""
     books = orders.code_books(_lines(spark, data_dir))
     return store_result("order_code_books", CODE_BOOKS, books, output_dir)

@@ -110,7 +110,8 @@ ORDER_PREVIEW = "SELECT * FROM shop_orders ORDER BY row_no LIMIT 5"
 IMPUTED_MEASURES = f"""
 SELECT row_no,
        {", ".join(f"coalesce({_finite(name)}, 0)::DOUBLE AS {name}" for name in MEASURES)},
-       {" + ".join(f"({_finite('line.' + name)} IS NULL)::INTEGER" for name in MEASURES)} AS replaced
+       {" + ".join(f"({_finite('line.' + name)} IS NULL)::INTEGER" for name in MEASURES)}
+           AS replaced
 FROM shop_orders AS line
 """
 

@@ -1,12 +1,14 @@
 """From raw events to the tables that all analyses start from, and checks of the raw data."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import events, profiling, sessions
-from shoptrail.operators.csv_lines import parse_lines
+from shoptrail.operators.csv_lines import parse_lines, unexpected_headers
+from shoptrail.operators.skew import summarize_by
 from shoptrail.plans.common import (
     PREPARED_EVENTS,
     PURCHASE_RECORDS,
@@ -30,12 +32,16 @@ __all__ = [
     "strided_event_sample",
 ]
 
+logger = logging.getLogger(__name__)
+
 INGESTED_EVENTS = "ingested_events"
 QUARANTINED_LINES = "quarantined_csv_lines"
 QUARANTINED_EVENTS = "quarantined_events"
 
 
-def ingest_event_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_event_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the well-formed lines of CSV exports as raw events, and quarantine the other lines.
 
     A line that an earlier run has handled is not loaded again. Returns every line handled so far,
@@ -44,16 +50,26 @@ def ingest_event_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = OutputFolder(spark, output_dir)
 
     def handled() -> DataFrame:
-        refused = folder.read(QUARANTINED_LINES)
-        return folder.read(INGESTED_EVENTS).unionByName(refused, allowMissingColumns=True)
+        quarantined = folder.read(QUARANTINED_LINES)
+        return folder.read(INGESTED_EVENTS).unionByName(quarantined, allowMissingColumns=True)
 
-    lines = read_table(spark, data_dir, "event_csv_lines")
+    lines, place = read_table(spark, data_dir, "event_csv_lines"), ["file_name", "line_no"]
+    odd_headers = unexpected_headers(lines, EVENT).count()
+    if odd_headers:
+        logger.warning("%d files have another header; fields are read by position", odd_headers)
     if folder.has(INGESTED_EVENTS):
-        lines = lines.join(handled(), ["file_name", "line_no"], "anti")
+        lines = lines.join(handled().select(place), place, "anti")
+
     parsed, accepted = materialize(parse_lines(lines, EVENT)), F.isnull("reason")
+    loaded = parsed.filter(accepted).drop("line_text", "reason")
+    refused = parsed.filter(~accepted).drop(*EVENT_COLUMNS)
     with folder.run("ingest_event_csv") as run:
-        run.append(INGESTED_EVENTS, parsed.filter(accepted).drop("line_text", "reason"))
-        run.append(QUARANTINED_LINES, parsed.filter(~accepted).drop(*EVENT_COLUMNS))
+        concurrently(
+            spark,
+            partial(run.append, INGESTED_EVENTS, loaded),
+            partial(run.append, QUARANTINED_LINES, refused),
+        )
+        run.report_rows(loaded_lines=INGESTED_EVENTS, refused_lines=QUARANTINED_LINES)
     return handled().select(
         "file_name", "line_no", accepted.alias("accepted"), "reason", *EVENT_COLUMNS
     )
@@ -62,47 +78,43 @@ def ingest_event_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 def prepare_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw events, add calendar columns, and store events, purchases and session features.
 
-    Incomplete rows are dropped, rows with an unreadable time are quarantined, and copies count once.
-    Events are stored by date. Returns them as stored.
+    Incomplete rows are dropped, rows with an unreadable time are quarantined, and copies count
+    once. Events are stored by date. Returns them as stored.
     """
     raw = read_table(spark, data_dir, "shop_events")
     # The scan for unreadable times also takes the counts that the run reports.
     profile = Observation()
     observed = raw.observe(profile, F.count("*").alias("raw_rows"), *profiling.missing_counts(raw))
     unreadable = observed.filter(events.is_complete() & ~events.has_readable_time())
-    enriched = events.with_time_columns(events.clean_events(raw))
 
-    with OutputFolder(spark, output_dir).run("prepare_events") as run:
+    with OutputFolder(spark, output_dir).run("prepare_events", data_dir) as run:
         concurrently(
             spark,
-            partial(run.write, PREPARED_EVENTS, enriched, "event_date"),
+            partial(run.write, PREPARED_EVENTS, events.prepared_events(raw), "event_date"),
             partial(run.write, QUARANTINED_EVENTS, unreadable),
         )
         prepared = run.read(PREPARED_EVENTS)
-        run.write_all(
-            {
-                PURCHASE_RECORDS: events.purchase_records(prepared),
-                SESSION_FEATURES: sessions.session_features(prepared),
-            }
-        )
+        purchases = events.purchase_records(prepared)
+        features = summarize_by(prepared, "user_session", sessions.session_features)
+        run.write_all({PURCHASE_RECORDS: purchases, SESSION_FEATURES: features})
         counts = profile.get
-        run.report(
-            raw_rows=counts.pop("raw_rows"),
-            missing_values=counts,
-            unreadable_times=run.read(QUARANTINED_EVENTS).count(),
-            clean_rows=prepared.count(),
-        )
+        run.report(raw_rows=counts.pop("raw_rows"), missing_values=counts)
+        run.report_rows(unreadable_times=QUARANTINED_EVENTS, clean_rows=PREPARED_EVENTS)
     return prepared.drop("event_date")
 
 
-def purchase_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def purchase_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export all purchases as CSV, ordered by session, and return them as read from the files."""
     purchases = events.purchase_records(enriched_events(spark, data_dir))
     with OutputFolder(spark, output_dir).run("purchase_records") as run:
         return run.export_csv("purchase_records_csv", purchases)
 
 
-def session_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def session_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one row per session: its size, variety, length, spending and cart-to-purchase flag."""
     features = shop_sessions(spark, data_dir)
     return store_result("session_features", SESSION_FEATURES, features, output_dir)
@@ -110,7 +122,8 @@ def session_features(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def user_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one row per user that sums up all their sessions, for targeted marketing."""
-    features = sessions.user_features(enriched_events(spark, data_dir))
+    raw = read_table(spark, data_dir, "shop_events")
+    features = events.summarize_clean(raw, "user_id", sessions.user_features)
     return store_result("user_features", "user_features", features, output_dir)
 
 

@@ -1,9 +1,10 @@
 """The written report, which brings behaviour, segments and rules together.
 
-Spark reduces the stored tables to the few dozen rows that the report shows; only those are collected.
+Spark reduces the stored tables to the few dozen rows of the report, and only those are collected.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,22 +22,22 @@ from shoptrail.plans.common import (
 )
 from shoptrail.plans.mining import mine_association_rules
 from shoptrail.plans.segments import segment_profiles
-from shoptrail.session import concurrently, materialize
+from shoptrail.session import concurrently, materialize, small_frame
 from shoptrail.sources.outputs import OutputFolder
-from shoptrail.sources.tables import small_frame
 
-__all__ = ["analysis_report"]
+__all__ = ["analysis_report", "write_report"]
 
 REPORT_CATEGORIES = 5
 REPORT_RULES = 10
 
 # How the report writes each kind of number.
-TEXT, COUNT, AMOUNT, RATE, SHARE, METRIC = "{}", "{:,.0f}", "{:,.2f}", "{:.2f}%", "{:.1f}%", "{:.4f}"
+TEXT, COUNT, AMOUNT = "{}", "{:,.0f}", "{:,.2f}"
+RATE, SHARE, METRIC = "{:.2f}%", "{:.1f}%", "{:.4f}"
 
 _HEADLINE = (
-    "events bigint, users bigint, sessions bigint, cart_to_purchase_pct double, weekend_pct double, "
-    "best_price_range string, worst_price_range string, clusters bigint, itemsets bigint, "
-    "rules bigint, top_antecedents string, top_consequents string, top_lift double"
+    "events bigint, users bigint, sessions bigint, cart_to_purchase_pct double, "
+    "weekend_pct double, best_price_range string, worst_price_range string, clusters bigint, "
+    "itemsets bigint, rules bigint, top_antecedents string, top_consequents string, top_lift double"
 )
 
 Findings = Mapping[str, list[Row]]
@@ -48,16 +49,19 @@ def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     Any table that the report needs and the output folder lacks is produced first.
     """
     folder = OutputFolder(spark, output_dir)
-    ensure_prepared_events(folder, data_dir)
-    if not folder.has(STORED_MODEL_PROFILES):
-        segment_profiles(spark, data_dir, folder.path)
-    if not folder.has(ASSOCIATION_RULES):
-        mine_association_rules(spark, data_dir, folder.path)
+    producers = {
+        PREPARED_EVENTS: partial(ensure_prepared_events, folder, data_dir),
+        STORED_MODEL_PROFILES: partial(segment_profiles, spark, data_dir, folder.path),
+        ASSOCIATION_RULES: partial(mine_association_rules, spark, data_dir, folder.path),
+    }
+    concurrently(spark, *(job for table, job in producers.items() if not folder.has(table)))
     return write_report(spark, folder.path, STORED_MODEL_PROFILES)
 
 
-def write_report(spark: SparkSession, output_dir: str, profiles: str = FITTED_PROFILES) -> DataFrame:
-    """Write ``report.md`` and ``index.md`` from stored tables alone, and return the headline figures.
+def write_report(
+    spark: SparkSession, output_dir: str, profiles: str = FITTED_PROFILES
+) -> DataFrame:
+    """Write ``report.md`` and ``index.md`` from stored tables alone; return the headline figures.
 
     Raises ``MissingOutput`` unless events, segment ``profiles``, itemsets and rules are all stored.
     """
@@ -214,7 +218,7 @@ def _report_text(findings: Findings) -> str:
 
 def _price_finding(headline: dict) -> str:
     best, worst = _cell(headline["best_price_range"]), _cell(headline["worst_price_range"])
-    return f"The price band that converts best is {best}, and the one that converts worst is {worst}."
+    return f"The price band that converts best is {best}, and the worst is {worst}."
 
 
 def _rule_finding(headline: dict) -> str:

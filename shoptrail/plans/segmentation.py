@@ -13,7 +13,7 @@ from shoptrail.operators.points import Points
 from shoptrail.operators.scaling import Scaler
 from shoptrail.operators.segments import InvalidModel, SegmentModel
 from shoptrail.operators.sessions import CLUSTERING_FEATURES
-from shoptrail.operators.sweep import Sweep, fit_model
+from shoptrail.operators.sweep import MAX_K, MIN_K, Sweep, fit_model
 from shoptrail.plans.common import (
     FITTED_PROFILES,
     SESSION_FEATURES,
@@ -22,9 +22,8 @@ from shoptrail.plans.common import (
     stored_model,
 )
 from shoptrail.plans.orders import shop_customers
-from shoptrail.session import materialize
+from shoptrail.session import materialize, small_frame
 from shoptrail.sources.outputs import OutputFolder, store_result
-from shoptrail.sources.tables import small_frame
 
 __all__ = [
     "describe_session_features",
@@ -85,7 +84,13 @@ def _memberships(labelled: DataFrame, key: str, model: SegmentModel) -> DataFram
     return labelled.select(key, k, F.col("cluster_id").cast("int"))
 
 
-def segment_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_k: int = MIN_K,
+    max_k: int = MAX_K,
+) -> DataFrame:
     """Segment the sessions with the K that has the best silhouette, and store model and results.
 
     Works on the session features in the output folder, and stores those first if there are none.
@@ -96,7 +101,7 @@ def segment_sessions(spark: SparkSession, data_dir: str, output_dir: str | None
         with folder.run("session_features") as run:
             run.write(SESSION_FEATURES, shop_sessions(spark, data_dir))
     sessions = folder.read(SESSION_FEATURES)
-    sweep = Sweep.run(sessions, CLUSTERING_FEATURES)
+    sweep = Sweep.run(sessions, CLUSTERING_FEATURES, min_k, max_k)
     labelled = sweep.model.assign(sessions)
     with folder.run("segment_sessions") as run:
         run.write_all(
@@ -112,10 +117,16 @@ def segment_sessions(spark: SparkSession, data_dir: str, output_dir: str | None
     return run.read(SESSION_SEGMENTS)
 
 
-def segment_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_customers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_k: int = MIN_K,
+    max_k: int = MAX_K,
+) -> DataFrame:
     """Segment the customers by their order features, and store model, labels and profiles."""
     customers = shop_customers(spark, data_dir)
-    sweep = Sweep.run(customers, CUSTOMER_FEATURES)
+    sweep = Sweep.run(customers, CUSTOMER_FEATURES, min_k, max_k)
     labelled = sweep.model.assign(customers)
     profiles = segments.profiles(labelled, CUSTOMER_FEATURES, "customers")
     with OutputFolder(spark, output_dir).run("segment_customers") as run:
@@ -131,9 +142,15 @@ def segment_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     return run.read("customer_segments")
 
 
-def k_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store centres, inertia and silhouette for 2 to 10 session segments, and mark the best K."""
-    sweep = Sweep.run(_session_table(spark, data_dir), CLUSTERING_FEATURES)
+def k_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_k: int = MIN_K,
+    max_k: int = MAX_K,
+) -> DataFrame:
+    """Store centres, inertia and silhouette for each number K of segments, and mark the best."""
+    sweep = Sweep.run(_session_table(spark, data_dir), CLUSTERING_FEATURES, min_k, max_k)
     return store_result("k_sweep", "k_sweep", sweep.to_frame(spark), output_dir)
 
 
@@ -206,6 +223,7 @@ def segment_map(spark: SparkSession, data_dir: str, cell_size: float = 0.25) ->
     A cell is given by its middle.
     """
     labelled = stored_model(spark, data_dir).assign(_projected_sessions(spark, data_dir))
-    middles = {axis: (F.floor(F.col(axis) / cell_size) + 0.5) * cell_size for axis in ("pc1", "pc2")}
+    axes = ("pc1", "pc2")
+    middles = {axis: (F.floor(F.col(axis) / cell_size) + 0.5) * cell_size for axis in axes}
     cells = labelled.withColumns(middles).groupBy("cluster_id", *middles)
     return cells.agg(F.count("*").alias("sessions"))

@@ -10,7 +10,8 @@ scaler AS (
     GROUP BY feature
 ),
 scaled AS (
-    SELECT *, (x - feature_mean) / feature_scale AS z FROM feature_values JOIN scaler USING (feature)
+    SELECT *, (x - feature_mean) / feature_scale AS z
+    FROM feature_values JOIN scaler USING (feature)
 )"""
 
 SESSION_FEATURE_DESCRIPTION = f"""

@@ -1,15 +1,18 @@
 """Using the stored segmentation model: scoring, profiles, audiences and quality."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import events, kmeans, segments, sessions, silhouette
+from shoptrail.operators.joins import narrowed_to
 from shoptrail.operators.points import Points
 from shoptrail.operators.sessions import CLUSTERING_FEATURES
 from shoptrail.plans.common import STORED_MODEL_PROFILES, shop_sessions, stored_model
-from shoptrail.session import materialize
+from shoptrail.session import materialize, small_frame
 from shoptrail.sources.outputs import OutputFolder, store_result
-from shoptrail.sources.tables import read_table, small_frame
+from shoptrail.sources.tables import read_table
 
 __all__ = [
     "score_new_sessions",
@@ -32,26 +35,34 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.profiles(_labelled_sessions(spark, data_dir), CLUSTERING_FEATURES)
 
 
-def score_new_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_new_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Store the segment of each delivered session that the main event log does not know.
 
-    Raises ``InvalidModel`` if the stored model names a feature that sessions do not have.
+    ``model_path`` names a model that a training job has stored, in place of the input folder's.
+    Raises ``InvalidModel`` if the model names a feature that sessions do not have.
     """
-    model = stored_model(spark, data_dir)
-    delivered = events.clean_events(read_table(spark, data_dir, "event_deliveries"))
-    known = read_table(spark, data_dir, "shop_events").select("user_session").distinct()
-    new = materialize(sessions.session_features(delivered)).join(known, "user_session", "anti")
+    model = stored_model(spark, data_dir, model_path)
+    delivered = read_table(spark, data_dir, "event_deliveries")
+    features = materialize(
+        events.summarize_clean(delivered, "user_session", sessions.session_features)
+    )
+    known = narrowed_to(read_table(spark, data_dir, "shop_events"), features, ["user_session"])
+    new = features.join(known.select("user_session").distinct(), "user_session", "anti")
     scored = model.assign(new).select("user_session", "cluster_id", "distance")
     return store_result("score_new_sessions", "scored_sessions", scored, output_dir)
 
 
-def segment_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each segment's size, share and mean features: as a table, as CSV and in long form."""
     profiles = _profiles(spark, data_dir)
     long_form = segments.long_form(profiles, CLUSTERING_FEATURES)
     with OutputFolder(spark, output_dir).run("segment_profiles") as run:
         run.write_all({STORED_MODEL_PROFILES: profiles, "segment_feature_means": long_form})
-        run.export_csv("segment_profiles_csv", run.read(STORED_MODEL_PROFILES).orderBy("cluster_id"))
+        run.export_csv("segment_profiles_csv", profiles.orderBy("cluster_id"))
     return run.read(STORED_MODEL_PROFILES)
 
 
@@ -84,9 +95,9 @@ def target_segment_users(
 
 def segment_top_categories(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each segment's most viewed categories, with their purchases and revenue."""
-    clean = events.clean_events(read_table(spark, data_dir, "shop_events"))
-    labelled = stored_model(spark, data_dir).assign(sessions.session_features(clean))
-    return segments.top_categories(clean, labelled, count)
+    raw = read_table(spark, data_dir, "shop_events")
+    visits = partial(segments.category_visits, model=stored_model(spark, data_dir))
+    return segments.top_categories(events.summarize_clean(raw, "user_session", visits), count)
 
 
 def silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +105,8 @@ def silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:
     model = stored_model(spark, data_dir)
     scaled = model.scaler.transform(model.assign(shop_sessions(spark, data_dir)))
     features = model.scaler.features
-    return silhouette.squared_silhouettes(materialize(scaled.select("cluster_id", *features)), features)
+    labelled = materialize(scaled.select("cluster_id", *features))
+    return silhouette.squared_silhouettes(labelled, features)
 
 
 def silhouette_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,8 @@ SQUARED_SILHOUETTES = f"""
 {_SHOP_SEGMENTS},
 scaled AS (
     SELECT user_session, cluster_id, feature, (x - feature_mean) / feature_scale AS z
-    FROM feature_values JOIN labels USING (user_session) JOIN segment_model USING (cluster_id, feature)
+    FROM feature_values
+    JOIN labels USING (user_session) JOIN segment_model USING (cluster_id, feature)
 ),
 moments AS (
     SELECT cluster_id AS other_id, feature, count(*) AS n, sum(z) AS linear, sum(z * z) AS square

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from shoptrail.plans.mining import mine_association_rules
 from shoptrail.plans.preparation import prepare_events
 from shoptrail.plans.report import write_report
 from shoptrail.plans.segmentation import segment_sessions
+from shoptrail.session import concurrently
 from shoptrail.sources.outputs import OutputFolder
 
 __all__ = ["run_all_stages"]
@@ -28,22 +29,42 @@ class Stage(NamedTuple):
     job: Callable[[SparkSession, str, str], DataFrame]
     reads: tuple[str, ...] = ()
 
-    def is_finished(self, folder: OutputFolder) -> bool:
-        """Whether the stage has run to its end since the tables that it reads last changed."""
+    def is_finished(self, folder: OutputFolder, data_dir: str) -> bool:
+        """Whether the stage has run to its end on what it would read now.
+
+        A stage that reads the input folder, and no stored table, labels its runs with that folder.
+        """
         last = folder.last_run(self.name)
-        inputs = (run for table in self.reads for run in folder.runs_of(table))
-        return last is not None and all(run.number < last.number for run in inputs)
-
-
-STAGES = (
-    Stage("prepare_events", prepare_events),
-    Stage("analyze_behavior", analyze_behavior, (common.PREPARED_EVENTS,)),
-    Stage("segment_sessions", segment_sessions, (common.SESSION_FEATURES,)),
-    Stage("mine_association_rules", mine_association_rules),
-    Stage(
-        "write_report",
-        lambda spark, _, output_dir: write_report(spark, output_dir),
-        (common.PREPARED_EVENTS, common.FITTED_PROFILES, common.ASSOCIATION_RULES),
+        if last is None:
+            return False
+        if not self.reads:
+            return last.label == data_dir
+        return all(run.number < last.number for name in self.reads for run in folder.runs_of(name))
+
+    def resume(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
+        """Run the stage unless it is finished."""
+        if self.is_finished(OutputFolder(spark, output_dir), data_dir):
+            logger.info("%s has finished before and is skipped", self.name)
+        else:
+            self.job(spark, data_dir, output_dir)
+
+
+# A stage reads only what earlier waves have stored, so the stages of a wave run side by side.
+WAVES = (
+    (
+        Stage("prepare_events", prepare_events),
+        Stage("mine_association_rules", mine_association_rules),
+    ),
+    (
+        Stage("analyze_behavior", analyze_behavior, (common.PREPARED_EVENTS,)),
+        Stage("segment_sessions", segment_sessions, (common.SESSION_FEATURES,)),
+    ),
+    (
+        Stage(
+            "write_report",
+            lambda spark, _, output_dir: write_report(spark, output_dir),
+            (common.PREPARED_EVENTS, common.FITTED_PROFILES, common.ASSOCIATION_RULES),
+        ),
     ),
 )
 
@@ -65,11 +86,8 @@ def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None =
     resumes the work. Returns the row count of each main output as stored.
     """
     path = OutputFolder(spark, output_dir).path
-    for stage in STAGES:
-        if stage.is_finished(OutputFolder(spark, path)):
-            logger.info("%s has finished before and is skipped", stage.name)
-        else:
-            stage.job(spark, data_dir, path)
+    for wave in WAVES:
+        concurrently(spark, *(partial(stage.resume, spark, data_dir, path) for stage in wave))
     folder = OutputFolder(spark, path)
     counts = (
         folder.read(name).agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))

@@ -1,12 +1,15 @@
 """Spark settings, the cluster's shared working folder, and running actions side by side."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # These tune speed and housekeeping only; no result depends on a session setting.
 RECOMMENDED_SETTINGS = {
@@ -43,7 +46,20 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    # A small result already is one partition. Told so, Spark sorts and groups it without shuffles.
+    return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
+
+
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A DataFrame of a few computed rows, such as a model's centres or a job's counts."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema=to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -12,7 +12,9 @@ leaves nothing that could be mistaken for a result, and nothing is ever overwrit
 
 import json
 import logging
+import threading
 import uuid
+from bisect import insort
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -44,6 +46,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Jobs that run side by side take their run numbers one at a time.
+_CLAIMING = threading.Lock()
+
 
 class MissingOutput(LookupError):
     """No finished run has written a table that a job needs."""
@@ -67,36 +72,59 @@ class OutputFolder:
         self.spark = spark
         self.path = str(path or f"{shared_folder(spark)}/shoptrail-{uuid.uuid4().hex}")
         self._log = f"{self.path}/_runs"
-        self.runs = [
-            RunRecord(**json.loads(files.read_text(spark, f"{self._log}/{stem}.json")))
-            for stem in self._log_entries(".finished")
-        ]
-
-    def _log_entries(self, ending: str) -> list[str]:
-        names = files.list_names(self.spark, self._log)
-        return [name.removesuffix(ending) for name in names if name.endswith(ending)]
+        entries = (name.partition(".") for name in files.list_names(spark, self._log))
+        self._finished = [int(number) for number, _, state in entries if state == "finished"]
+        self._records: dict[int, RunRecord] = {}
+
+    def _log_file(self, number: int, ending: str) -> str:
+        return f"{self._log}/{number:08d}.{ending}"
+
+    def _newest_first(self) -> Iterator[RunRecord]:
+        """The finished runs. Each is read when first needed, as a stream leaves very many."""
+        for number in reversed(self._finished):
+            if number not in self._records:
+                text = files.read_text(self.spark, self._log_file(number, "json"))
+                self._records[number] = RunRecord(**json.loads(text))
+            yield self._records[number]
+
+    def _claim_number(self, job: str) -> int:
+        number = max(self._finished, default=0) + 1
+        with _CLAIMING:
+            while files.exists(self.spark, self._log_file(number, "started")):
+                number += 1
+            files.create_text(self.spark, self._log_file(number, "started"), job)
+        return number
 
     @contextmanager
     def run(self, job: str, label: str | None = None) -> Iterator["Run"]:
         """Open a run. What it writes becomes visible when the block ends without an error."""
-        number = max(map(int, self._log_entries(".started")), default=0) + 1
-        entry = f"{self._log}/{number:08d}"
-        files.create_text(self.spark, f"{entry}.started", job)
+        number = self._claim_number(job)
         record = RunRecord(number, job, label)
         yield Run(self, record)
-        files.create_text(self.spark, f"{entry}.json", json.dumps(asdict(record), indent=1))
-        files.create_text(self.spark, f"{entry}.finished", "")
-        self.runs.append(record)
+        text = json.dumps(asdict(record), indent=1)
+        files.create_text(self.spark, self._log_file(number, "json"), text)
+        files.create_text(self.spark, self._log_file(number, "finished"), "")
+        self._records[number] = record
+        insort(self._finished, number)
+
+    @property
+    def runs(self) -> list[RunRecord]:
+        """All finished runs, oldest first."""
+        return list(self._newest_first())[::-1]
 
     def last_run(self, job: str) -> RunRecord | None:
         """The newest finished run of ``job``."""
-        return next((run for run in reversed(self.runs) if run.job == job), None)
+        return next((run for run in self._newest_first() if run.job == job), None)
 
     def runs_of(self, table: str) -> list[RunRecord]:
-        """The runs that make up ``table``: the last to write it whole and those that added to it."""
-        writers = [run for run in self.runs if table in run.tables]
-        whole = [place for place, run in enumerate(writers) if run.tables[table]["whole"]]
-        return writers[max(whole, default=0) :]
+        """The runs that make up ``table``: the last to write it whole and those that add to it."""
+        writers = []
+        for run in self._newest_first():
+            if table in run.tables:
+                writers.append(run)
+                if run.tables[table]["whole"]:
+                    break
+        return writers[::-1]
 
     def has(self, table: str) -> bool:
         """Whether a finished run has written ``table``."""
@@ -147,12 +175,7 @@ class Run:
         key: Sequence[str] = (),
         partition_by: str | None = None,
     ) -> None:
-        if partition_by is None:
-            writer = rows.write
-        else:
-            # Rebalancing gives each partition few, full files and still splits an oversized one.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer.parquet(self.folder.location(table, self.record))
+        rows.write.parquet(self.folder.location(table, self.record), partitionBy=partition_by)
         schema = rows.schema.simpleString()
         self.record.tables[table] = {"schema": schema, "whole": whole, "key": list(key)}
 
@@ -205,6 +228,11 @@ class Run:
         for name, value in figures.items():
             logger.info("%s: %s = %s", self.record.job, name, value)
 
+    def report_rows(self, **tables: str) -> None:
+        """Report how many rows this run wrote to each table, under the name of its keyword."""
+        counts = (self.read(table).count for table in tables.values())
+        self.report(**dict(zip(tables, concurrently(self.folder.spark, *counts))))
+
 
 def store_result(job: str, table: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
     """Run a job whose only output is one table, and return that table as stored."""

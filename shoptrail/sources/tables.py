@@ -1,10 +1,6 @@
 """The input tables, which lie together in one folder."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptrail.sources import files
@@ -58,14 +54,7 @@ def read_table_stream(
     # By default Spark passes over a file that is dated a week before the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     path = f"{data_dir}/{name}.parquet"
+    if files.is_folder(spark, path):
+        return reader.parquet(path)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-    return reader.parquet(path if files.is_folder(spark, path) else f"{data_dir}/{{{name}}}.parquet")
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A DataFrame of a few computed rows, such as a model's centres or a job's counts."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, schema=to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema).coalesce(1)
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -22,7 +22,7 @@ def _growing_baskets(raw: DataFrame) -> DataFrame:
 
     A session's first category is not counted until a second one makes the session a basket.
     """
-    # In a stream, the current time is that of the micro-batch, and stays so if the batch is repeated.
+    # In a stream, the current time is that of the micro-batch, even when the batch is repeated.
     this_batch = F.current_timestamp()
     usable = raw.filter(F.isnotnull("user_session") & has_category())
     sessions = (
@@ -36,7 +36,7 @@ def _growing_baskets(raw: DataFrame) -> DataFrame:
     earlier = F.filter("seen", lambda entry: entry["batch"] != F.col("batch"))["category_code"]
     counted = F.when(F.size(earlier) > 1, earlier).otherwise(F.array())
     added = F.array_except("seen.category_code", counted)
-    return sessions.select(F.sort_array(counted).alias("counted"), F.sort_array(added).alias("added"))
+    return sessions.select(F.sort_array(counted), F.sort_array(added)).toDF("counted", "added")
 
 
 def _additions(baskets: DataFrame) -> DataFrame:
@@ -68,13 +68,14 @@ def stream_pair_support(
 ) -> DataFrame:
     """Keep the category pairs that are in at least 1% of all baskets current, with their lift.
 
-    A batch only adds to stored counts, whose number depends on the categories and not on the events.
+    A batch only adds to stored counts, whose number depends on the categories, not on the events.
     """
     job = StreamJob("stream_pair_support", spark, output_dir, pace)
 
     def store(run: Run, batch: DataFrame) -> None:
         summands = _additions(batch).union(job.current("itemset_counts", _COUNTS))
-        run.write("itemset_counts", summands.groupBy("itemset").agg(F.sum("baskets").alias("baskets")))
+        counts = summands.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
+        run.write("itemset_counts", counts)
         run.write("frequent_pairs", _frequent_pairs(run.read("itemset_counts")))
 
     job.apply(_growing_baskets(job.read(data_dir, "shop_events")), store)

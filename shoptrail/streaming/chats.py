@@ -21,5 +21,7 @@ def stream_chat_saves(
         ("chat_id", "created_at", "updated_at", "model", "messages"),
     )
     message_count = F.coalesce("messages", F.lit(0)).alias("message_count")
-    summaries = merged.select("chat_id", "saves", "created_at", "updated_at", "model", message_count)
+    summaries = merged.select(
+        "chat_id", "saves", "created_at", "updated_at", "model", message_count
+    )
     return job.upsert("chat_summaries", summaries, ["chat_id"])

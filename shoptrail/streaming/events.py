@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_hour_start
 from shoptrail.operators import behavior, events
-from shoptrail.operators.sessions import session_measures
+from shoptrail.operators.sessions import SESSION_FACETS, features_of_tallies, with_tallies
 from shoptrail.plans.common import stored_model
 from shoptrail.sources.outputs import Run
 from shoptrail.sources.schemas import EVENT_COLUMNS
@@ -101,18 +101,13 @@ def _session_features(raw: DataFrame) -> DataFrame:
     """
 
     def fact(*kept: str) -> Column:
-        fields = (F.col(name) if name in kept else F.lit(None).alias(name) for name in EVENT_COLUMNS)
+        fields = (name if name in kept else F.lit(None).alias(name) for name in EVENT_COLUMNS)
         return F.struct(*fields)
 
-    def distinct_count(name: str) -> Column:
-        return F.count_if(F.isnull("event_type") & F.isnotnull(name))
-
-    facts = F.array(
-        fact(*EVENT_COLUMNS), fact("user_session", "product_id"), fact("user_session", "category_code")
-    )
+    facts = F.array(fact(*EVENT_COLUMNS), *(fact("user_session", name) for name in SESSION_FACETS))
     new_facts = first_arrivals(_with_plain_zero(events.valid_events(raw)).select(F.inline(facts)))
-    measures = session_measures(distinct_count("product_id"), distinct_count("category_code"))
-    return new_facts.groupBy("user_session").agg(*measures)
+    named_once = {name: F.when(F.isnull("event_type"), F.col(name)) for name in SESSION_FACETS}
+    return features_of_tallies(with_tallies(new_facts).withColumns(named_once))
 
 
 def stream_session_features(
@@ -125,11 +120,15 @@ def stream_session_features(
 
 
 def stream_segment_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    model_path: str | None = None,
 ) -> DataFrame:
     """Keep every delivered session in the stored model's segment that fits its behaviour so far."""
     job = StreamJob("stream_segment_scoring", spark, output_dir, pace)
     features = _session_features(job.read(data_dir, "event_deliveries"))
-    scored = stored_model(spark, data_dir).assign(features)
+    scored = stored_model(spark, data_dir, model_path).assign(features)
     segments = scored.select("user_session", "event_count", "cluster_id", "distance")
     return job.upsert("session_segments", segments, ["user_session"])

@@ -24,8 +24,8 @@ STATE_DEFAULTS = {
 class Pace:
     """How a stream takes its input.
 
-    ``files_per_batch`` bounds a micro-batch. With an ``interval`` such as ``"1 minute"``, the stream
-    looks for new files that often until it is stopped.
+    ``files_per_batch`` bounds a micro-batch. With an ``interval`` such as ``"1 minute"``, the
+    stream looks for new files that often until it is stopped.
     """
 
     files_per_batch: int | None = None

@@ -69,13 +69,21 @@ def settings(spark, values: Mapping[str, str]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def _job_of(marker: Path) -> str:
+    return marker.with_suffix(".started").read_text()
+
+
 @contextmanager
-def stopping_at_run(ordinal: int):
-    """Expect the block to stop when its ``ordinal``-th run has written all but its last marker."""
+def stopping_at_run(ordinal: int = 1, job: str | None = None):
+    """Expect the block to stop when its ``ordinal``-th run has written all but its last marker.
+
+    With ``job``, only the runs of that job are counted.
+    """
     create_text, finishing = files.create_text, []
 
     def failing(spark, path, text):
-        if path.endswith(".finished"):
+        marker = Path(path)
+        if marker.suffix == ".finished" and job in (None, _job_of(marker)):
             finishing.append(path)
             if len(finishing) == ordinal:
                 raise OSError("staged stop")

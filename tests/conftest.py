@@ -5,11 +5,15 @@ import os
 import pytest
 
 from shoptrail.operators.joins import BROADCAST_BYTES_SETTING
+from shoptrail.operators.skew import HOT_KEY_ROWS_SETTING
 from shoptrail.session import session_builder
 from shoptrail.sources.schemas import TABLES
 from tests import odd_tables
 from tests.builders import settings, write_table
 
+# The tests run thousands of tiny jobs, which end before the optimising compiler could pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +23,7 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.codegen.cache.maxEntries", "2000")
@@ -74,8 +79,9 @@ def filled_dir(request):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
+    """Make small tables take the paths of large ones: hot keys, no broadcasts, many tasks."""
     large = {
+        HOT_KEY_ROWS_SETTING: "1",
         BROADCAST_BYTES_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -53,7 +53,7 @@ def _visits(dice: random.Random, sessions: range) -> list[dict]:
             rows.append(
                 event(
                     f"s{number}",
-                    dice.choice(["view"] * 5 + ["cart", "cart", "purchase", "purchase", "View", ""]),
+                    dice.choice(["view"] * 5 + ["cart"] * 2 + ["purchase"] * 2 + ["View", ""]),
                     start + timedelta(minutes=dice.randrange(4) ** 3),
                     product_id=dice.randrange(12),
                     category_code=dice.choice(theme * 6 + COMMON_CODES),
@@ -70,7 +70,8 @@ def shop_events() -> list[dict]:
     rows += [event("holes", "purchase", **{name: None}) for name in EVENT_COLUMNS]
     rows += [event("bad time", event_time=text, category_code=text[:1]) for text in BAD_TIMES]
     rows += [event(f"at {time}", at=time) for time in EDGE_TIMES]
-    rows += [event("prices", kind, price=price) for price in EDGE_PRICES for kind in ("view", "purchase")]
+    for price in EDGE_PRICES:
+        rows += [event("prices", kind, price=price) for kind in ("view", "purchase")]
     rows += [event("prices", price=price) for price in (INF, -INF)]
     for code in RARE_CODES:
         rows += [event(code, "purchase", category_code=code), event(code, category_code="a.b")]
@@ -99,9 +100,11 @@ def event_csv_lines() -> list[dict]:
         return f"2025-03-10 12:00:00 UTC,view,{product},2,{code},acme,{price},3,{session}"
 
     texts = [header, "", header, line(), line(), ",,,,,,,,", ",,,,,,,", " ", line() + ","]
-    products = ["", '""', '"7"', "-7", "007", " 7", "7.0", "1e3", str(2**63 - 1), str(2**63), "seven"]
+    products = ["", '""', '"7"', "-7", "007", " 7", "7.0", "1e3"]
+    products += [str(2**63 - 1), str(2**63), "seven"]
     prices = ["", "-3", "3.", ".5", "1e3", "NaN", "Infinity", "9.5 ", "9.5d", '"1,5"']
-    codes = ['"a,b"', '"say ""hi"""', '""""', " pad ", 'in"side', "back\\", '"back\\"', '"open', "#"]
+    codes = ['"a,b"', '"say ""hi"""', '""""', " pad ", 'in"side']
+    codes += ["back\\", '"back\\"', '"open', "#"]
     texts += [line(product=text) for text in products] + [line(price=text) for text in prices]
     texts += [line(code=text) for text in [*codes, '"' + 'long ""text"", ' * 3000 + '"']]
     texts += [line(session='"open'), line(session='"open""'), line(session=GIFT)]
@@ -118,7 +121,15 @@ def shop_orders() -> list[dict]:
     choices = {
         "order_id": [None, 0, 0, 0, *range(150)],
         "customer_id": [None, *[0] * 20, *range(45)],
-        "order_date": [None, "", "2025-03-15", "2025-03-17", "2024-02-29", "2025-02-29", "2025-3-1"],
+        "order_date": [
+            None,
+            "",
+            "2025-03-15",
+            "2025-03-17",
+            "2024-02-29",
+            "2025-02-29",
+            "2025-3-1",
+        ],
         "age": [None, -1, 0, 17, 18, 24, 25, 35, 45, 59, 60, 99, 100],
         "gender": [None, "", "Female", "female", "Male", "Male "],
         "product_category": [None, "", *COMMON_CODES[:5]],
@@ -135,7 +146,7 @@ def shop_orders() -> list[dict]:
         "customer_rating": [None, 1, 5],
     }
     rows = [
-        {"row_no": 3 * number - 7, **{name: dice.choice(values) for name, values in choices.items()}}
+        {"row_no": 3 * number - 7, **{name: dice.choice(pool) for name, pool in choices.items()}}
         for number in range(500)
     ]
     rows += [{**rows[0], "row_no": 9000}, {"row_no": 9001}, {"row_no": 9002, "customer_id": 99}]
@@ -146,7 +157,8 @@ def shop_orders() -> list[dict]:
 def saved_baskets() -> list[dict]:
     dice = random.Random(4)
     texts = [repr(dice.choices(COMMON_CODES[n % 2 * 2 :][:4], k=n % 5)) for n in range(150)]
-    texts += [None, "", "[]", "[ ]", "['a'", "[a]", "['a',]", "['a' 'b']", "['a'] ", "['a']\n", " ['a']"]
+    texts += [None, "", "[]", "[ ]", "['a'", "[a]", "['a',]", "['a' 'b']"]
+    texts += ["['a'] ", "['a']\n", " ['a']"]
     texts += ["[ 'a' ,'b' ]", "['']", "['a], [b', \"', '\"]", "['a\\'b']", "['a'] + ['b']", "[1]"]
     texts += [repr([f"code {number}" for number in range(3000)])]
     return [{"user_session": f"old{n}", "items_text": text} for n, text in enumerate(texts)]
@@ -162,9 +174,10 @@ def segment_model() -> list[dict]:
         21: [60.0, 90.0, 0.0, 0.0, 0.0, 0.0, 0.0],
         2**40: [-1e3] * 7,
     }
-    scaling = [(3.1, 3.3), (2.3, 2.1), (0.6, 0.9), (0.6, 0.9), (9.0, 11.0), (41.0, 97.0), (1.7, 0.9)]
+    means, scales = [3.1, 2.3, 0.6, 0.6, 9.0, 41.0, 1.7], [3.3, 2.1, 0.9, 0.9, 11.0, 97.0, 0.9]
+    scaling = list(zip(means, scales))
     return [
-        {"cluster_id": cluster, "feature": name, "feature_mean": mean, "feature_scale": scale, "centre": at}
+        dict(cluster_id=cluster, feature=name, feature_mean=mean, feature_scale=scale, centre=at)
         for cluster, centre in centres.items()
         for name, (mean, scale), at in zip(CLUSTERING_FEATURES, scaling, centre)
     ][::-1]
@@ -172,7 +185,8 @@ def segment_model() -> list[dict]:
 
 def _moment(minutes: int, microseconds: int = 0) -> datetime:
     """A time in the night in which Californian clocks skip an hour."""
-    return datetime(2025, 3, 9, 2, tzinfo=UTC) + timedelta(minutes=minutes, microseconds=microseconds)
+    start = datetime(2025, 3, 9, 2, tzinfo=UTC)
+    return start + timedelta(minutes=minutes, microseconds=microseconds)
 
 
 def _messages(dice: random.Random, most: int = 4) -> list | None:
@@ -204,7 +218,9 @@ def chat_files() -> list[dict]:
     bodies = [
         json.dumps(
             {
-                "id": dice.choice([f"c{number}", "c0.json", "a.json.json", "no good", "x\n", "", None]),
+                "id": dice.choice(
+                    [f"c{number}", "c0.json", "a.json.json", "no good", "x\n", "", None]
+                ),
                 "created_at": dice.choice(["early", "", None]),
                 "updated_at": dice.choice(["late", "", None]),
                 "model": dice.choice(["helper-quick", "", None]),
@@ -223,14 +239,22 @@ def chat_files() -> list[dict]:
         {"messages": "none", "selected_results": {"name": "n"}, "model": "m"},
         {"messages": json.dumps([question]), "selected_results": ["a.csv", [], 3, {"name": 4}]},
         {"messages": [json.dumps(question), [question], {"role": "user", "content": 5}, question]},
-        {"messages": [{**question, "is_error": "yes", "reasoning": 1}], "values": [], "unparsed": "x"},
+        {
+            "messages": [{**question, "is_error": "yes", "reasoning": 1}],
+            "values": [],
+            "unparsed": "x",
+        },
     ]
     bodies += [json.dumps(record) for record in oddly_typed]
-    bodies += ['{"id": "one", "id": "two", "messages": [{"role": "x", "role": "user", "content": "?"}]}']
+    bodies += [
+        '{"id": "one", "id": "two", "messages": [{"role": "x", "role": "user", "content": "?"}]}'
+    ]
     bodies += [" {}\n", "", "null", "[{}]", '"{}"', '{"id": "cut', "{} {}", "{},{}", "{} x", "{}]}"]
-    bodies += ["{'id': 'single'}", '{"id": "a",}', '{"id": "raw\ttab"}', '{"model": NaN}', '{"a": 01}']
+    bodies += ["{'id': 'single'}", '{"id": "a",}', '{"id": "raw\ttab"}']
+    bodies += ['{"model": NaN}', '{"a": 01}']
     names = [f"c{number}.json" for number in range(len(bodies))]
-    others = [".hidden.json", "c1.JSON", "c1.json.bak", "c1 (copy).json", "twice.json.json", ".json"]
+    others = [".hidden.json", "c1.JSON", "c1.json.bak"]
+    others += ["c1 (copy).json", "twice.json.json", ".json"]
     return [
         {"file_name": name, "modified_at": _moment(dice.randrange(12) * 50, 999_999), "body": body}
         for name, body in zip(names + others, bodies + ["{}"] * len(others))
@@ -269,7 +293,9 @@ def attached_files() -> list[dict]:
         "blank.csv": "\n",
         "header.CSV": "a,b",
         "ragged.csv": 'a,b\r\n\r\n1\n1,2,3,\n,\n" x ", y \n"",back\\\n\n',
-        "quoted.csv": 'a,"b,c"\n"two\nlines","say ""hi"""\n"cr\r\nlf",in"side,"and"after\n"open,\nend',
+        "quoted.csv": (
+            'a,"b,c"\n"two\nlines","say ""hi"""\n"cr\r\nlf",in"side,"and"after\n"open,\nend'
+        ),
         "tabs.tsv": 'a,b\tc\n"x\ty"\t\n',
         "many.csv": "n\n" + "".join(f'"{number}\n"\n' for number in range(40)),
         "wide.csv": ",".join(['"a ""b"""'] * 5000) + "\n" + "z" * 30000,
@@ -279,8 +305,10 @@ def attached_files() -> list[dict]:
 
 def chat_requests() -> list[dict]:
     dice = random.Random(7)
-    paths = [row["file_path"] for row in attached_files()] + ["long.md", "most.log"] * 9 + ["gone.md"]
-    questions = ["Why?", "How so?", f"{WIDE_SPACE}\t a b\xa0\n", "\N{ZERO WIDTH SPACE}", " \n", "", None]
+    paths = [row["file_path"] for row in attached_files()]
+    paths += ["long.md", "most.log"] * 9 + ["gone.md"]
+    questions = ["Why?", "How so?", f"{WIDE_SPACE}\t a b\xa0\n", "\N{ZERO WIDTH SPACE}"]
+    questions += [" \n", "", None]
     rows = [
         {
             "request_id": number,

@@ -26,7 +26,8 @@ def _object(body: str) -> dict | None:
 
 
 def _text(holder: dict, *names: str) -> str:
-    return next((holder[name] for name in names if isinstance(holder.get(name), str) and holder[name]), "")
+    values = (holder.get(name) for name in names)
+    return next((value for value in values if isinstance(value, str) and value), "")
 
 
 def _objects(values) -> list[dict]:

@@ -41,7 +41,8 @@ def test_stops_and_reruns_do_not_change_the_result(spark, tmp_path, job, stopped
 def _two_days_and_a_late_event(folder) -> str:
     stored = [event("a", at="2025-03-10 09:00:00"), event("b", at="2025-03-11 09:00:00")]
     delivered = [stored[0], event("b", "cart", at="2025-03-11 09:05:00"), event("c", price=None)]
-    write_table(folder, "event_deliveries", [{"delivery_date": date(2025, 4, 1), **row} for row in delivered])
+    dated = [{"delivery_date": date(2025, 4, 1), **row} for row in delivered]
+    write_table(folder, "event_deliveries", dated)
     return write_table(folder, "shop_events", stored)
 
 
@@ -56,8 +57,9 @@ def test_a_delivery_rewrites_only_what_it_changes(spark, tmp_path):
 
     assert_same_rows(last_written(deliveries.DAILY_FUNNEL, "event_date"), [(date(2025, 3, 11),)])
     assert_same_rows(last_written(deliveries.CURRENT_SESSION_FEATURES, "user_session"), [("b",)])
+    quarantined = folder.read(deliveries.QUARANTINED_DELIVERIES)
     assert_same_rows(
-        folder.read(deliveries.QUARANTINED_DELIVERIES).select("delivery_date", "user_session", "reason"),
+        quarantined.select("delivery_date", "user_session", "reason"),
         [(date(2025, 4, 1), "c", "missing value")],
     )
 

@@ -5,7 +5,15 @@ import pytest
 
 from shoptrail.functions.bands import SPENDING_LEVELS
 from shoptrail.operators import baskets
-from shoptrail.plans import behavior, mining, mining_sql, orders, orders_sql, preparation_sql, segmentation
+from shoptrail.plans import (
+    behavior,
+    mining,
+    mining_sql,
+    orders,
+    orders_sql,
+    preparation_sql,
+    segmentation,
+)
 from shoptrail.plans.baskets_sql import SESSION_BASKETS
 from shoptrail.plans.common_sql import CLEAN
 from shoptrail.sources.tables import read_table
@@ -44,7 +52,8 @@ def test_feature_quartiles_are_within_half_a_percent_in_rank(spark, any_dir):
     assert len({row[:2] for row in estimates}) == len(estimates) == (21 if len(sessions) else 0)
     for feature, percentile, count, estimate in estimates:
         assert count == len(sessions)
-        _assert_near_quantile(sessions[feature].to_numpy().round(6), round(estimate, 6), percentile / 100)
+        values = sessions[feature].to_numpy().round(6)
+        _assert_near_quantile(values, round(estimate, 6), percentile / 100)
 
 
 def test_spending_levels_split_near_the_quartiles(spark, any_dir):
@@ -74,7 +83,9 @@ def test_supports_from_a_sample_are_within_six_standard_errors(spark, large_shop
         assert estimates.get(itemset, 0.01) == pytest.approx(support, abs=margin)
 
 
-def test_a_basket_sample_holds_whole_baskets_and_is_widened_until_it_suffices(spark, large_shop_dir):
+def test_a_basket_sample_holds_whole_baskets_and_is_widened_until_it_suffices(
+    spark, large_shop_dir
+):
     raw = read_table(spark, large_shop_dir, "shop_events")
     padding = spark.range(2_000_000).selectExpr("'crawler' AS user_session")
     diluted = raw.unionByName(padding, allowMissingColumns=True)

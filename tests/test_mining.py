@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from shoptrail.operators import itemsets, recommendations, rules
 from shoptrail.plans import mining, mining_sql
 from shoptrail.plans.common import ASSOCIATION_RULES, FREQUENT_ITEMSETS
+from shoptrail.session import small_frame
 from shoptrail.sources.outputs import OutputFolder
-from shoptrail.sources.tables import small_frame
 from tests.builders import stored_rows
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
@@ -87,7 +87,8 @@ def test_rule_filters(spark):
     found = rules.mine_rules(_baskets(spark, [["a", "b"], ["a.x", "b"]]))
     mentioning = rules.rules_mentioning(found, "a").select(*rules.SIDE_TEXTS, "side")
     assert_same_rows(mentioning, [("a", "b", "antecedents"), ("b", "a", "consequents")])
-    assert_same_rows(rules.rules_above(found, "confidence", 0.5).select("consequents_str"), [("b",)] * 2)
+    confident = rules.rules_above(found, "confidence", 0.5)
+    assert_same_rows(confident.select("consequents_str"), [("b",)] * 2)
     with pytest.raises(ValueError, match="unknown metric"):
         rules.rules_above(found, "charm", 0)
 
@@ -96,14 +97,15 @@ def test_bundles_follow_chains_of_any_length(spark):
     chain = [f"c{number:03d}" for number in range(60)]
     random.Random(1).shuffle(chain)
     links = [([left], [right]) for left, right in pairwise(chain)] + [(["x", "z"], ["y"])]
-    found = rules.bundles(small_frame(spark, links, "antecedents array<string>, consequents array<string>"))
-    assert_same_rows(found, [(code, "c000", 60) for code in chain] + [(code, "x", 3) for code in "xyz"])
+    sides = small_frame(spark, links, "antecedents array<string>, consequents array<string>")
+    expected = [(code, "c000", 60) for code in chain] + [(code, "x", 3) for code in "xyz"]
+    assert_same_rows(rules.bundles(sides), expected)
 
 
 def test_bulk_purchases_lose_no_partner_when_cut_into_blocks(spark):
     dice = random.Random(2)
     sessions = [dice.sample(range(40), size) for size in (1, 2, 3, 4, 5, 9, 40, 23)] + [[1, 2]] * 3
-    rows = [(f"s{n}", "purchase", product) for n, bought in enumerate(sessions) for product in bought]
+    rows = [(f"s{n}", "purchase", item) for n, bought in enumerate(sessions) for item in bought]
     events = small_frame(spark, rows * 2, "user_session string, event_type string, product_id long")
     found = recommendations.copurchased_products(events, block_size=4)
     together = Counter(pair for bought in sessions for pair in permutations(bought, 2))

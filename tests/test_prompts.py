@@ -23,8 +23,9 @@ def test_table_previews_agree_with_the_csv_module(spark, any_dir):
 
 
 def test_a_lone_carriage_return_does_not_end_a_record(spark, tmp_path):
-    data_dir = write_table(tmp_path, "attached_files", [{"file_path": "a.csv", "body": "a\rb,c\r\r\nd\r"}])
-    assert_same_rows(chats.table_file_preview(spark, data_dir), [("a.csv", ["a\rb", "c\r"], [["d\r"]], 1)])
+    file = {"file_path": "a.csv", "body": "a\rb,c\r\r\nd\r"}
+    previews = chats.table_file_preview(spark, write_table(tmp_path, "attached_files", [file]))
+    assert_same_rows(previews, [("a.csv", ["a\rb", "c\r"], [["d\r"]], 1)])
 
 
 def test_every_valid_request_becomes_system_text_history_and_question(spark, any_dir):

@@ -12,9 +12,9 @@ from shoptrail.operators.segments import InvalidModel, SegmentModel
 from shoptrail.operators.sessions import CLUSTERING_FEATURES
 from shoptrail.plans import orders_sql, preparation_sql, segmentation
 from shoptrail.plans import segments as segment_jobs
-from shoptrail.plans.common import FITTED_PROFILES, shop_sessions, stored_model
+from shoptrail.plans.common import FITTED_PROFILES, stored_model
+from shoptrail.session import small_frame
 from shoptrail.sources.outputs import OutputFolder
-from shoptrail.sources.tables import small_frame
 from tests import odd_tables
 from tests.builders import event, settings, write_table
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -123,7 +123,8 @@ def test_session_segments_are_stored_with_their_model(spark, filled_dir, tmp_pat
     labels = _assert_good_segments(result, keys, raw)
 
     folder = OutputFolder(spark, str(tmp_path))
-    assert rows_of(folder.read("session_k_sweep").filter("is_best").select("k")) == [(max(labels) + 1,)]
+    [best] = folder.read("session_k_sweep").filter("is_best").collect()
+    assert best.k == max(labels) + 1
     model = SegmentModel.from_frame(folder.read("session_segment_model"), CLUSTERING_FEATURES)
     assert (_gaps(_scaled_by(model, filled_dir), model.centres).argmin(1) == labels).all()
     for cluster, size, _, *means in rows_of(folder.read(FITTED_PROFILES)):
@@ -222,7 +223,8 @@ def test_silhouettes_of_the_stored_model_equal_those_from_all_pairs(spark, fille
     assert rows_of(segment_jobs.silhouette_euclidean(spark, filled_dir)) == [
         (len(values), len(set(labels)), pytest.approx(euclidean, abs=1e-6))
     ]
-    assert segment_jobs.silhouette_squared(spark, filled_dir).first().overall == pytest.approx(squared)
+    overall = segment_jobs.silhouette_squared(spark, filled_dir).first().overall
+    assert overall == pytest.approx(squared)
 
 
 @pytest.mark.parametrize("sessions", [0, 2])
@@ -230,8 +232,10 @@ def test_fewer_than_two_clusters_have_no_silhouette(spark, tmp_path, sessions):
     write_table(tmp_path, "segment_model", odd_tables.segment_model())
     data_dir = write_table(tmp_path, "shop_events", [event(f"s{n}") for n in range(sessions)])
     clusters = min(sessions, 1)
-    assert rows_of(segment_jobs.silhouette_euclidean(spark, data_dir)) == [(sessions, clusters, None)]
-    assert rows_of(segment_jobs.silhouette_squared(spark, data_dir)) == [(2, 2, None, None)] * clusters
+    euclidean = segment_jobs.silhouette_euclidean(spark, data_dir)
+    squared = segment_jobs.silhouette_squared(spark, data_dir)
+    assert rows_of(euclidean) == [(sessions, clusters, None)]
+    assert rows_of(squared) == [(2, 2, None, None)] * clusters
 
 
 def test_components_and_projection_agree_with_the_singular_values(spark, filled_dir):
@@ -253,7 +257,8 @@ def test_components_and_projection_agree_with_the_singular_values(spark, filled_
     assert_same_rows(segmentation.pca_projection(spark, filled_dir), expected)
 
     model = stored_model(spark, filled_dir)
-    labels = np.array(model.cluster_ids)[_gaps(_scaled_by(model, filled_dir), model.centres).argmin(1)]
+    nearest = _gaps(_scaled_by(model, filled_dir), model.centres).argmin(1)
+    labels = np.array(model.cluster_ids)[nearest]
     middles = np.column_stack([labels, (places // 0.25 + 0.5) * 0.25])
     cells, counts = (each.tolist() for each in np.unique(middles, axis=0, return_counts=True))
     assert_same_rows(
@@ -265,7 +270,10 @@ def test_components_and_projection_agree_with_the_singular_values(spark, filled_
 @pytest.mark.parametrize(
     ("damage", "complaint"),
     [
-        (lambda rows: [{**rows[0], "feature": "shoe_size"}, *rows[1:]], "unknown features: shoe_size"),
+        (
+            lambda rows: [{**rows[0], "feature": "shoe_size"}, *rows[1:]],
+            "unknown features: shoe_size",
+        ),
         (lambda rows: rows[1:], "every feature exactly once"),
         (lambda rows: [{**row, "feature_scale": 0.0} for row in rows], "must be positive"),
     ],

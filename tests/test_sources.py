@@ -9,11 +9,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shoptrail.session import shared_folder
+from shoptrail.session import shared_folder, small_frame
 from shoptrail.sources import outputs
 from shoptrail.sources.outputs import MissingOutput, OutputFolder
 from shoptrail.sources.schemas import EVENT_COLUMNS
-from shoptrail.sources.tables import SchemaMismatch, read_table, small_frame
+from shoptrail.sources.tables import SchemaMismatch, read_table
 from tests.builders import event, settings
 from tests.comparison import assert_same_rows
 
@@ -37,14 +37,17 @@ def test_a_table_can_be_a_csv_file(spark, tmp_path):
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    exports = {"big.csv": [f"line {n}" if n % 7 else "" for n in range(300)], "may/a+b c.csv": ["é", "y"]}
+    exports = {
+        "big.csv": [f"line {n}" if n % 7 else "" for n in range(300)],
+        "may/a+b c.csv": ["é", "y"],
+    }
     for name, lines in exports.items():
         path = tmp_path / "event_csv_lines" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes("\r\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
         table = read_table(spark, str(tmp_path), "event_csv_lines")
-    expected = [(name, *line) for name, lines in exports.items() for line in enumerate(lines, start=1)]
+    expected = [(name, *line) for name in exports for line in enumerate(exports[name], start=1)]
     assert_same_rows(table, expected)
 
 
@@ -55,7 +58,8 @@ def test_folders_of_chats_and_attachments_are_read_whole(spark, tmp_path):
         path.write_bytes(b"{\n}\xff")
         os.utime(path, (86400, 86400))
     body = "{\n}\N{REPLACEMENT CHARACTER}"
-    chats, attached = (read_table(spark, str(tmp_path), name) for name in ("chat_files", "attached_files"))
+    chats = read_table(spark, str(tmp_path), "chat_files")
+    attached = read_table(spark, str(tmp_path), "attached_files")
     assert_same_rows(chats, [("草稿 1.json", datetime(1970, 1, 2), body)])
     assert_same_rows(attached, [("result/100%.md", body)])
 
@@ -93,7 +97,13 @@ def test_replacing_a_table_removes_no_file(spark, tmp_path):
 def test_upserts_replace_whole_keys_and_are_folded_in_time(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(outputs, "MAX_UPSERT_RUNS", 3)
     folder, expected = OutputFolder(spark, str(tmp_path)), []
-    batches = [[("a", 1), ("a", 2), ("b", 1)], [("a", 3)], [], [("c", 1), ("a", 4)], [("b", 5), ("b", 6)]]
+    batches = [
+        [("a", 1), ("a", 2), ("b", 1)],
+        [("a", 3)],
+        [],
+        [("c", 1), ("a", 4)],
+        [("b", 5), ("b", 6)],
+    ]
     for batch in batches:
         with folder.run("job") as run:
             run.upsert("table", _pairs(spark, *batch), ["key"])
@@ -103,14 +113,16 @@ def test_upserts_replace_whole_keys_and_are_folded_in_time(spark, tmp_path, monk
 
 
 def test_any_text_survives_the_csv_export(spark, tmp_path):
-    texts = ["", " a ", '"', '""', "a,b", "\\", '\\"', "\n", "a\r\nb", "a\rb", "#", "\0", "key", "null", "茶🎁"]
+    texts = ["", " a ", '"', '""', "a,b", "\\", '\\"', "\n", "a\r\nb", "a\rb"]
+    texts += ["#", "\0", "key", "null", "茶🎁"]
     rows = [(text, number) for number, text in enumerate(texts)]
     with OutputFolder(spark, str(tmp_path)).run("job") as run:
         assert_same_rows(run.export_csv("export", _pairs(spark, *rows)), rows)
 
 
 def test_outputs_default_to_the_shared_folder(spark, tmp_path):
-    session = SimpleNamespace(conf={"spark.checkpoint.dir": str(tmp_path)}, sparkContext=spark.sparkContext)
+    conf = {"spark.checkpoint.dir": str(tmp_path)}
+    session = SimpleNamespace(conf=conf, sparkContext=spark.sparkContext)
     assert shared_folder(session) == str(tmp_path)
     assert OutputFolder(spark).path.startswith(shared_folder(spark))
 

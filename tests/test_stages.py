@@ -6,7 +6,16 @@ from pathlib import Path
 import pytest
 
 from shoptrail.operators.orders import IndistinctQuartiles
-from shoptrail.plans import baskets_sql, common, mining_sql, orders, preparation, preparation_sql, report, stages
+from shoptrail.plans import (
+    baskets_sql,
+    common,
+    mining_sql,
+    orders,
+    preparation,
+    preparation_sql,
+    report,
+    stages,
+)
 from shoptrail.sources.outputs import MissingOutput, OutputFolder
 from tests.builders import event, stopping_at_run, stored_rows, write_table
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -32,22 +41,30 @@ def test_a_stopped_analysis_resumes_and_repeats_only_outdated_stages(spark, odd_
     def finished_jobs() -> list[str]:
         return [run.job for run in OutputFolder(spark, output_dir).runs]
 
-    with stopping_at_run(3):
+    with stopping_at_run(job="segment_sessions"):
         stages.run_all_stages(spark, odd_dir, output_dir)
     assert (tmp_path / common.SESSION_SEGMENTS).exists()
     assert not OutputFolder(spark, output_dir).has(common.SESSION_SEGMENTS)
 
     for _ in range(2):
-        assert_same_rows(stages.run_all_stages(spark, odd_dir, output_dir), _expected_counts(odd_dir))
-        assert finished_jobs() == [stage.name for stage in stages.STAGES]
+        counts = stages.run_all_stages(spark, odd_dir, output_dir)
+        assert_same_rows(counts, _expected_counts(odd_dir))
+        jobs = iter(finished_jobs())
+        for wave in stages.WAVES:
+            assert {next(jobs) for _ in wave} == {stage.name for stage in wave}
+        assert not list(jobs)
 
     preparation.session_features(spark, odd_dir, output_dir)
     stages.run_all_stages(spark, odd_dir, output_dir)
     assert finished_jobs()[5:] == ["session_features", "segment_sessions", "write_report"]
 
 
-def test_an_analysis_of_nothing_has_empty_outputs(spark, empty_dir):
-    assert_same_rows(stages.run_all_stages(spark, empty_dir), [(name, 0) for name in OUTPUT_SQL])
+def test_an_analysis_of_nothing_is_empty_even_where_other_input_was_prepared(
+    spark, odd_dir, empty_dir, tmp_path
+):
+    preparation.prepare_events(spark, odd_dir, str(tmp_path))
+    counts = stages.run_all_stages(spark, empty_dir, str(tmp_path))
+    assert_same_rows(counts, [(name, 0) for name in OUTPUT_SQL])
 
 
 def test_preparation_reports_quarantines_and_is_replaced_by_a_rerun(spark, tmp_path):
@@ -64,10 +81,12 @@ def test_preparation_reports_quarantines_and_is_replaced_by_a_rerun(spark, tmp_p
     for table in (common.PURCHASE_RECORDS, common.SESSION_FEATURES):
         assert_matches_sql(folder.read(table), data_dir, OUTPUT_SQL[table])
 
-    other_dir = write_table(tmp_path / "second", "shop_events", [event("new", at="2025-04-01 00:00:00")])
+    newer = event("new", at="2025-04-01 00:00:00")
+    other_dir = write_table(tmp_path / "second", "shop_events", [newer])
     preparation.prepare_events(spark, other_dir, output_dir)
     for table in (common.PREPARED_EVENTS, common.SESSION_FEATURES):
-        assert rows_of(OutputFolder(spark, output_dir).read(table).select("user_session")) == [("new",)]
+        stored = OutputFolder(spark, output_dir).read(table)
+        assert rows_of(stored.select("user_session")) == [("new",)]
 
 
 def test_the_order_job_stores_its_tables_beside_those_of_the_events(spark, odd_dir, tmp_path):
@@ -76,7 +95,8 @@ def test_the_order_job_stores_its_tables_beside_those_of_the_events(spark, odd_d
     folder = OutputFolder(spark, str(tmp_path))
     event_run, order_run = folder.runs
     assert not set(event_run.tables) & set(order_run.tables)
-    assert_same_rows(folder.read(orders.CUSTOMER_FEATURES), orders.customer_features(spark, odd_dir))
+    customers = orders.customer_features(spark, odd_dir)
+    assert_same_rows(folder.read(orders.CUSTOMER_FEATURES), customers)
     assert_same_rows(folder.read(orders.ITEM_LISTS), orders.order_item_lists(spark, odd_dir))
     assert {"gender", "gender_code"} <= set(folder.read(orders.PREPARED_LINES).columns)
 
@@ -84,7 +104,8 @@ def test_the_order_job_stores_its_tables_beside_those_of_the_events(spark, odd_d
         odd_dir,
         """SELECT count(*) AS lines, count(DISTINCT customer_id) AS customers,
                   count(DISTINCT order_id) AS orders,
-                  count(*) FILTER (order_date IN ('', '2025-02-29', '2025-3-1')) AS unreadable_dates,
+                  count(*) FILTER (order_date IN ('', '2025-02-29', '2025-3-1'))
+                      AS unreadable_dates,
                   count(*) FILTER (unit_price IS NULL OR isnan(unit_price)) AS missing_prices
            FROM shop_orders""",
     ).to_pylist()
@@ -128,6 +149,7 @@ def test_the_report_shows_the_computed_figures(spark, odd_dir, tmp_path):
     assert sections["Leading categories"].count("\n| 5 |") == 3
     assert f"converts best is {figures.best_price_range}" in sections["Price bands"]
     assert sections["Session segments"].count("%") == figures.clusters
-    assert f"| 1 | {figures.top_antecedents} | {figures.top_consequents} |" in sections["Association rules"]
+    strongest = f"| 1 | {figures.top_antecedents} | {figures.top_consequents} |"
+    assert strongest in sections["Association rules"]
     assert sections["Association rules"].splitlines()[-1].startswith("| 10 |")
     assert f"lift of {figures.top_lift:.2f}" in index and "| association_rules |" in index

@@ -87,7 +87,8 @@ def test_late_events_turn_the_cart_flag_either_way(spark, tmp_path):
 
 
 def test_an_overtaken_category_leaves_the_ranking(spark, tmp_path):
-    early = [event(category_code=code) for code in "abcdef"] + [event("t", at="2025-03-11 00:00:00")]
+    early = [event(category_code=code) for code in "abcdef"]
+    early.append(event("t", at="2025-03-11 00:00:00"))
     for part, rows in {"early": early, "late": [event("other", category_code="f")]}.items():
         data_dir = write_table(tmp_path, "shop_events", rows, part=part)
         result = events.stream_top_categories(spark, data_dir, f"{tmp_path}/out")
