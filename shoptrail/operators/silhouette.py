@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import ratio_or_zero
+from shoptrail.functions.numbers import INFINITY, ratio_or_zero
 from shoptrail.operators.points import Points, nearest_centre
 from shoptrail.operators.segments import squared_distance
 from shoptrail.session import materialize
@@ -36,14 +36,16 @@ def squared_silhouettes(scaled: DataFrame, features: Sequence[str]) -> DataFrame
     )
     score = F.lit(None).cast("double")
     if len(clusters) > 1:
-        within, between = [], []
-        for cluster in clusters:
-            is_member = F.col("cluster_id") == cluster.cluster_id
-            mean_distance = squared_distance(features, cluster.mean) + cluster.variance
-            without_self = F.try_divide(mean_distance * cluster.size, F.lit(cluster.size - 1))
-            within.append(F.when(is_member, without_self))
-            between.append(F.when(~is_member, mean_distance))
-        scaled = scaled.withColumns({"_a": F.coalesce(*within), "_b": F.least(*between)})
+        ids, sizes, means, variances = map(list, zip(*clusters))
+        distances = [squared_distance(features, at) + extra for at, extra in zip(means, variances)]
+        own = F.array_position(F.lit(ids), F.col("cluster_id")).cast("int") - 1
+        size = F.get(F.lit(sizes), own)
+        within = F.try_divide(F.get(F.array(*distances), own) * size, size - 1)
+        to_others = (
+            distance + F.when(F.col("cluster_id") == cluster, INFINITY).otherwise(0.0)
+            for cluster, distance in zip(ids, distances)
+        )
+        scaled = scaled.withColumns({"_a": within, "_b": F.least(*to_others)})
         score = ratio_or_zero(F.col("_b") - F.col("_a"), F.greatest("_a", "_b"))
 
     scores = materialize(
@@ -59,8 +61,8 @@ def euclidean_silhouettes(points: Points, centre_sets: Sequence[np.ndarray]) ->
     """The mean Euclidean silhouette of the grouping around each set of centres.
 
     The points of the bounded sample serve as probes. One pass over all points gives every probe its
-    exact score under every grouping, so the only error is that of averaging over a sample, and there
-    is none if the sample holds all points. Fewer than two occupied clusters give ``None``.
+    exact score under every grouping, so the only error is that of averaging over a sample, and
+    there is none if the sample holds all points. Fewer than two occupied clusters give ``None``.
     """
     if not points.count or not centre_sets:
         return [None] * len(centre_sets)
@@ -74,7 +76,10 @@ def euclidean_silhouettes(points: Points, centre_sets: Sequence[np.ndarray]) ->
 
 
 def _distance_sums(
-    coordinates: np.ndarray, weights: np.ndarray, probes: np.ndarray, centre_sets: Sequence[np.ndarray]
+    coordinates: np.ndarray,
+    weights: np.ndarray,
+    probes: np.ndarray,
+    centre_sets: Sequence[np.ndarray],
 ) -> np.ndarray:
     """One row per cluster: its points' summed distance to each probe, and then their weight."""
     membership = weights * np.vstack(
@@ -102,7 +107,8 @@ def _mean_score(
     if np.count_nonzero(sizes) < 2:
         return None
     own = labels, np.arange(len(labels))
-    means = np.divide(sums, sizes[:, None], out=np.full_like(sums, np.inf), where=sizes[:, None] > 0)
+    is_occupied = sizes[:, None] > 0
+    means = np.divide(sums, sizes[:, None], out=np.full_like(sums, np.inf), where=is_occupied)
     means[own] = np.inf
     within, between = sums[own] / np.maximum(sizes[labels] - 1, 1), means.min(axis=0)
     larger = np.maximum(within, between)
