@@ -47,20 +47,16 @@ def utc_hour_start(time: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(time) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
-def utc_text(time: Column, template: str = "%04d-%02d-%02d %02d:%02d:%02d") -> Column:
-    """Fill ``template`` with year, month, day, hour, minute, second and microsecond, in order."""
-    day, seconds = utc_date(time), F.unix_seconds(time)
-    text = F.format_string(
-        template,
-        F.year(day),
-        F.month(day),
-        F.dayofmonth(day),
-        utc_hour(time),
-        (F.pmod(seconds, F.lit(SECONDS_PER_HOUR)) / 60).cast("int"),
-        F.pmod(seconds, F.lit(60)),
-        F.pmod(F.unix_micros(time), F.lit(1_000_000)),
-    )
-    return F.when(time.isNotNull(), text)
+def utc_text(time: Column) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss``."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
+
+
+def utc_file_stamp(time: Column) -> Column:
+    """A timestamp as ``yyyyMMdd_HHmmss_SSSSSS``, for use in a file name."""
+    microseconds = F.pmod(F.unix_micros(time), F.lit(1_000_000))
+    return F.format_string("%s_%06d", F.translate(utc_text(time), " -:", "_"), microseconds)
 
 
 def minutes_between(start: Column, end: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions import chat
 from shoptrail.functions.json_text import parse_object
 from shoptrail.functions.text import first_filled
-from shoptrail.functions.times import utc_text
+from shoptrail.functions.times import utc_file_stamp, utc_text
 from shoptrail.operators.ranking import with_position
 from shoptrail.sources.schemas import CHAT_RECORD
 
@@ -22,7 +22,7 @@ OK, INVALID, IGNORED = "ok", "invalid", "ignored"
 FIELDS = ("chat_id", "created_at", "updated_at", "model", "selected_results", "messages")
 
 # A save without a valid id opens a chat that is named after its time of arrival.
-GENERATED_ID = "history_%04d%02d%02d_%02d%02d%02d_%06d"
+GENERATED_ID_PREFIX = "history_"
 
 
 def parse_chat_files(files: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def records_of_files(parsed: DataFrame) -> DataFrame:
 
 def with_target(saves: DataFrame) -> DataFrame:
     """Add the ``chat_id`` and ``file_name`` that each save is meant for."""
-    generated_id = utc_text(F.col("received_at"), GENERATED_ID)
+    generated_id = F.concat(F.lit(GENERATED_ID_PREFIX), utc_file_stamp(F.col("received_at")))
     chat_id = first_filled(chat.valid_chat_id(_raw_id()), generated_id)
     named = saves.withColumn("chat_id", chat_id)
     return named.withColumn("file_name", F.concat("chat_id", F.lit(".json")))

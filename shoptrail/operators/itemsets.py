@@ -106,8 +106,8 @@ def _extend(projections: DataFrame) -> DataFrame:
 
 
 def by_falling_support(itemsets: DataFrame) -> DataFrame:
-    """The itemset table as it is published, most frequent first."""
-    return itemsets.select("itemset", "baskets", "support").orderBy(F.desc("baskets"), "itemset")
+    """The itemsets, most frequent first."""
+    return itemsets.orderBy(F.desc("baskets"), "itemset")
 
 
 def top_itemsets(itemsets: DataFrame, count: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Order lines: derived columns, encodings, and the customer and order tables built from them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +20,12 @@ from shoptrail.session import materialize
 
 logger = logging.getLogger(__name__)
 
-# The columns that get a label code, with the name of the code, and the one that gets flags.
-CODED_COLUMNS = {
+# The categorical columns with the names of their label codes. The last one is turned into flags.
+CODE_NAMES = {
     "gender": "gender_code",
     "is_returning_customer": "returning_code",
     "device_type": "device_code",
+    "payment_method": "payment_code",
 }
 FLAGGED_COLUMN, FLAG_PREFIX = "payment_method", "Payment_"
 
@@ -87,7 +88,7 @@ def with_derived_columns(lines: DataFrame) -> DataFrame:
 
 def code_books(lines: DataFrame) -> DataFrame:
     """The labels of each categorical column, numbered from 0 in code-point order."""
-    columns = [*CODED_COLUMNS, FLAGGED_COLUMN]
+    columns = list(CODE_NAMES)
     labels = (
         lines.select(*(F.col(name).cast("string") for name in columns))
         .unpivot([], columns, "column_name", "label")
@@ -105,12 +106,12 @@ def code_books(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_codes(lines: DataFrame, books: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Look up each of ``columns`` in the stored code ``books``; add its code under a new name."""
+def with_codes(lines: DataFrame, books: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Look up each of ``columns`` in the stored code ``books`` and add its code."""
     is_small = fits_broadcast(books)
-    for column, code_name in columns.items():
+    for column in columns:
         book = books.filter(F.col("column_name") == column).select(
-            "label", F.col("code").alias(code_name)
+            "label", F.col("code").alias(CODE_NAMES[column])
         )
         labelled = lines.withColumn("label", F.col(column).cast("string"))
         lines = join_lookup(labelled, book, ["label"], "left", is_small).drop("label")
@@ -124,7 +125,7 @@ def with_encodings(lines: DataFrame, books: DataFrame) -> DataFrame:
     labels may differ in case alone and column names may not.
     """
     methods = books.filter(F.col("column_name") == FLAGGED_COLUMN).count()
-    coded = with_codes(lines, books, {**CODED_COLUMNS, FLAGGED_COLUMN: "payment_code"})
+    coded = with_codes(lines, books, CODE_NAMES)
     others = F.array_repeat(F.lit(False), methods - 1)
     flags = F.coalesce(
         F.array_insert(others, F.col("payment_code") + 1, True),

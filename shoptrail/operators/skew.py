@@ -34,18 +34,10 @@ def hot_keys(rows: DataFrame, *key: str) -> dict[int, float]:
     most = 2 * shuffle_partitions(spark)
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sample = rows.select(*key).sample(min(_SIGHTINGS / least_rows, 1.0), seed=0)
-    # The roll-up adds a row without a hash that counts the whole sample.
-    leaders = dict(
-        sample.select(F.xxhash64(*key).alias("hash"))
-        .rollup("hash")
-        .count()
-        .filter(F.col("count") >= _SIGHTINGS)
-        .orderBy(F.desc("count"))
-        .limit(most + 1)
-        .collect()
-    )
-    sampled = leaders.pop(None, 0)
-    return {value: seen / sampled for value, seen in leaders.items() if seen * most > sampled}
+    counts = sample.groupBy(F.xxhash64(*key).alias("hash")).count()
+    share = F.try_divide("count", counts.agg(F.sum("count")).scalar())
+    hot = counts.filter((F.col("count") >= _SIGHTINGS) & (share * most > 1))
+    return dict(hot.select("hash", share).collect())
 
 
 def is_hot(hot: Collection[int], *key: str) -> Column:

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import behavior, sessions
-from shoptrail.operators.events import summarize_clean
-from shoptrail.plans.common import PREPARED_EVENTS, enriched_events, ensure_prepared_events
+from shoptrail.plans.common import (
+    PREPARED_EVENTS,
+    enriched_events,
+    ensure_prepared_events,
+    summarize_events,
+)
 from shoptrail.session import materialize
 from shoptrail.sources.outputs import OutputFolder
-from shoptrail.sources.tables import read_table
 
 __all__ = [
     "analyze_behavior",
@@ -110,8 +113,7 @@ def category_price_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel counted in sessions instead of events, for each day on which sessions start."""
-    raw = read_table(spark, data_dir, "shop_events")
-    tallies = summarize_clean(raw, "user_session", sessions.session_tallies)
+    tallies = summarize_events(spark, data_dir, "user_session", sessions.session_tallies)
     return sessions.daily_session_funnel(tallies)
 
 

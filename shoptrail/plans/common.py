@@ -1,17 +1,23 @@
-"""The inputs that many jobs start from, and the names of the tables they hand to each other."""
+"""The inputs that many jobs start from, and the names of the tables they hand to each other.
+
+Each input is derived from the raw events in ``data_dir``. If that is an output folder instead, it
+is read from what earlier jobs have stored there, so that nothing is cleaned, mined or fitted twice.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import baskets, events, sessions
+from shoptrail.operators import baskets, events, itemsets, rules, sessions
 from shoptrail.operators.segments import SegmentModel
+from shoptrail.operators.skew import Step, summarize_by
 from shoptrail.sources.outputs import OutputFolder
 from shoptrail.sources.schemas import SEGMENT_MODEL
-from shoptrail.sources.tables import check_columns, read_table
+from shoptrail.sources.tables import check_columns, has_table, read_table
 
 PREPARED_EVENTS = "prepared_events"
 PURCHASE_RECORDS = "purchase_records"
 SESSION_FEATURES = "session_features"
 SESSION_SEGMENTS = "session_segments"
+FITTED_MODEL = "session_segment_model"
 FITTED_PROFILES = "session_segment_profiles"
 STORED_MODEL_PROFILES = "segment_profiles"
 SESSION_BASKETS = "session_baskets"
@@ -19,29 +25,71 @@ FREQUENT_ITEMSETS = "frequent_itemsets"
 ASSOCIATION_RULES = "association_rules"
 
 
+def _as_output_folder(spark: SparkSession, data_dir: str) -> OutputFolder | None:
+    """``data_dir`` as an output folder, if it has finished runs and no raw events."""
+    if has_table(spark, data_dir, "shop_events"):
+        return None
+    folder = OutputFolder(spark, data_dir)
+    return None if folder.is_empty else folder
+
+
 def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean shop events with their calendar columns, straight from the raw table."""
-    raw = read_table(spark, data_dir, "shop_events")
-    return events.with_time_columns(events.clean_events(raw))
+    """The clean shop events with their calendar columns."""
+    if folder := _as_output_folder(spark, data_dir):
+        return folder.read(PREPARED_EVENTS)
+    return events.with_time_columns(events.clean_events(read_table(spark, data_dir, "shop_events")))
+
+
+def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid shop events, for results that copies cannot change. This saves a shuffle."""
+    if folder := _as_output_folder(spark, data_dir):
+        return folder.read(PREPARED_EVENTS)
+    return events.valid_events(read_table(spark, data_dir, "shop_events"))
+
+
+def summarize_events(spark: SparkSession, data_dir: str, key: str, summarize: Step) -> DataFrame:
+    """A summary of the clean shop events by ``key``, such as the session or the user."""
+    if folder := _as_output_folder(spark, data_dir):
+        return summarize_by(folder.read(PREPARED_EVENTS), key, summarize)
+    return events.summarize_clean(read_table(spark, data_dir, "shop_events"), key, summarize)
 
 
 def shop_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session features, straight from the raw table."""
-    raw = read_table(spark, data_dir, "shop_events")
-    return events.summarize_clean(raw, "user_session", sessions.session_features)
+    """The session features."""
+    if folder := _as_output_folder(spark, data_dir):
+        return folder.read(SESSION_FEATURES).drop("outcome")
+    return summarize_events(spark, data_dir, "user_session", sessions.session_features)
 
 
 def shop_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session baskets. Events are not cleaned, as one without a brand still shows interest."""
+    if folder := _as_output_folder(spark, data_dir):
+        return folder.read(SESSION_BASKETS)
     return baskets.session_baskets(read_table(spark, data_dir, "shop_events"))
 
 
+def shop_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent itemsets of the session baskets."""
+    if folder := _as_output_folder(spark, data_dir):
+        return folder.read(FREQUENT_ITEMSETS)
+    return itemsets.frequent_itemsets(shop_baskets(spark, data_dir))
+
+
+def shop_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The association rules of the session baskets."""
+    if folder := _as_output_folder(spark, data_dir):
+        return folder.read(ASSOCIATION_RULES)
+    return rules.association_rules(shop_itemsets(spark, data_dir))
+
+
 def stored_model(spark: SparkSession, data_dir: str, path: str | None = None) -> SegmentModel:
-    """The session segmentation model at ``path``, or else the one among the input tables."""
-    if path is None:
-        table = read_table(spark, data_dir, "segment_model")
-    else:
+    """The session segmentation model at ``path``, or else the one in ``data_dir``."""
+    if path is not None:
         table = check_columns(spark.read.parquet(path), SEGMENT_MODEL, path)
+    elif folder := _as_output_folder(spark, data_dir):
+        table = folder.read(FITTED_MODEL)
+    else:
+        table = read_table(spark, data_dir, "segment_model")
     return SegmentModel.from_frame(table, sessions.CLUSTERING_FEATURES)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import events, increments
 from shoptrail.operators.skew import Step
-from shoptrail.plans.common import PREPARED_EVENTS, ensure_prepared_events
+from shoptrail.plans.common import PREPARED_EVENTS, SESSION_FEATURES, ensure_prepared_events
 from shoptrail.session import concurrently, materialize, small_frame
 from shoptrail.sources.outputs import OutputFolder, RunRecord
 from shoptrail.sources.schemas import EVENT_COLUMNS
@@ -22,7 +22,6 @@ from shoptrail.sources.tables import read_table
 __all__ = ["merge_event_deliveries", "upsert_session_features", "refresh_daily_funnel"]
 
 QUARANTINED_DELIVERIES = "quarantined_deliveries"
-CURRENT_SESSION_FEATURES = "current_session_features"
 DAILY_FUNNEL = "daily_funnel"
 
 _MERGE_FIGURES = ("rows_read", "rejected", "duplicates", "inserted", "stored_rows")
@@ -91,11 +90,12 @@ def _unapplied_merges(
 ) -> tuple[int, list[RunRecord]]:
     """The number of the last event run that ``job`` has applied, and the merges after it.
 
-    If ``table`` is missing, or older than the prepared events, its starting rows are stored first.
+    Its runs are labelled with those numbers. Unless it was the last to write ``table``, and did so
+    from the events as they are now prepared, the table's starting rows are stored first.
     """
     first, *merges = folder.runs_of(PREPARED_EVENTS)
-    last = folder.last_run(job)
-    if last is None or int(last.label) < first.number:
+    writers = folder.runs_of(table)
+    if not writers or writers[-1].job != job or int(writers[-1].label) < first.number:
         with folder.run(job, str(first.number)) as run:
             run.write(table, starting_rows(folder.read_runs(PREPARED_EVENTS, [first])))
     applied = int(folder.last_run(job).label)
@@ -114,7 +114,7 @@ def upsert_session_features(
     Returns the whole table, in which ``outcome`` tells what the deliveries did to a session.
     """
     folder, job = OutputFolder(spark, output_dir), "upsert_session_features"
-    table, sources = CURRENT_SESSION_FEATURES, _merge_deliveries(folder, data_dir)
+    table, sources = SESSION_FEATURES, _merge_deliveries(folder, data_dir)
     applied, pending = _unapplied_merges(folder, job, table, increments.starting_sessions)
     if pending:
         history = folder.read_runs(PREPARED_EVENTS, sources)

@@ -15,8 +15,11 @@ from shoptrail.plans.common import (
     FREQUENT_ITEMSETS,
     SESSION_BASKETS,
     shop_baskets,
+    shop_itemsets,
+    shop_rules,
     shop_sessions,
     stored_model,
+    valid_events,
 )
 from shoptrail.session import concurrently, materialize
 from shoptrail.sources.outputs import OutputFolder, store_result
@@ -140,7 +143,8 @@ def frequent_itemsets(
     """Store every set of categories that is in enough session baskets, by default in 1%."""
     frequent = itemsets.frequent_itemsets(shop_baskets(spark, data_dir), min_support)
     ranked = itemsets.by_falling_support(frequent)
-    return store_result("frequent_itemsets", FREQUENT_ITEMSETS, ranked, output_dir)
+    stored = store_result("frequent_itemsets", FREQUENT_ITEMSETS, ranked, output_dir)
+    return stored.drop("total_baskets")
 
 
 def approx_frequent_itemsets(
@@ -154,8 +158,8 @@ def approx_frequent_itemsets(
 
 def top_itemsets(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The most frequent category sets."""
-    frequent = itemsets.frequent_itemsets(shop_baskets(spark, data_dir))
-    return itemsets.top_itemsets(frequent, count).select("position", "itemset", "support")
+    leaders = itemsets.top_itemsets(shop_itemsets(spark, data_dir), count)
+    return leaders.select("position", "itemset", "support")
 
 
 def pair_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +170,7 @@ def pair_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_rules(spark: SparkSession, data_dir: str, count: int = NETWORK_RULES) -> DataFrame:
     """The rules with the highest lift, which are the weighted edges of the rule network."""
-    return rules.top_rules(rules.mine_rules(shop_baskets(spark, data_dir)), count)
+    return rules.top_rules(shop_rules(spark, data_dir), count)
 
 
 def rule_graph_nodes(spark: SparkSession, data_dir: str, count: int = NETWORK_RULES) -> DataFrame:
@@ -176,7 +180,7 @@ def rule_graph_nodes(spark: SparkSession, data_dir: str, count: int = NETWORK_RU
 
 def high_confidence_rules(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """The rules that hold in more than half of the baskets they apply to."""
-    found = rules.mine_rules(shop_baskets(spark, data_dir))
+    found = shop_rules(spark, data_dir)
     return rules.rules_above(found, "confidence", threshold).select(*SIDES, *CORE_METRICS)
 
 
@@ -184,7 +188,7 @@ def rules_for_category(
     spark: SparkSession, data_dir: str, category: str | None = None
 ) -> DataFrame:
     """The rules that involve a category; by default the one that is in the most baskets."""
-    frequent = itemsets.frequent_itemsets(shop_baskets(spark, data_dir))
+    frequent = shop_itemsets(spark, data_dir)
     if category is None:
         leader = itemsets.by_falling_support(frequent.filter(F.size("itemset") == 1)).first()
         category = leader.itemset[0] if leader else None
@@ -194,13 +198,17 @@ def rules_for_category(
 
 def category_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of categories that rules link directly or in a chain: candidates for joint offers."""
-    return rules.bundles(rules.mine_rules(shop_baskets(spark, data_dir)))
+    return rules.bundles(shop_rules(spark, data_dir))
 
 
 def rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rules of the saved, earlier baskets still hold, which are gone and which are new."""
-    periods = parse_saved_baskets(spark, data_dir), shop_baskets(spark, data_dir)
-    return rules.drift(*concurrently(spark, *(partial(rules.mine_rules, each) for each in periods)))
+    old_rules, new_rules = concurrently(
+        spark,
+        partial(rules.mine_rules, parse_saved_baskets(spark, data_dir)),
+        partial(shop_rules, spark, data_dir),
+    )
+    return rules.drift(old_rules, new_rules)
 
 
 def rules_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,13 +233,11 @@ def recommend_categories(
 
 def coupon_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store which buyers should get a coupon for a category that goes with one they have bought."""
-    raw = read_table(spark, data_dir, "shop_events")
-    found = rules.single_category_rules(baskets.session_baskets(raw))
-    targets = recommendations.coupon_targets(events.valid_events(raw), found)
+    found = rules.single_category_rules(shop_baskets(spark, data_dir))
+    targets = recommendations.coupon_targets(valid_events(spark, data_dir), found)
     return store_result("coupon_targets", "coupon_targets", targets, output_dir)
 
 
 def copurchased_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the ranked products bought in the same sessions, for its product page."""
-    raw = read_table(spark, data_dir, "shop_events")
-    return recommendations.copurchased_products(events.valid_events(raw))
+    return recommendations.copurchased_products(valid_events(spark, data_dir))

@@ -33,7 +33,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The materialized numeric features of all customers, straight from the raw order lines."""
     lines = _lines(spark, data_dir)
-    coded = orders.with_codes(lines, materialize(orders.code_books(lines)), orders.CODED_COLUMNS)
+    books = materialize(orders.code_books(lines))
+    coded = orders.with_codes(lines, books, ["gender", "is_returning_customer"])
     return materialize(orders.customer_features(orders.with_derived_columns(coded)))
 
 

@@ -15,6 +15,7 @@ from shoptrail.plans.common import (
     SESSION_FEATURES,
     enriched_events,
     shop_sessions,
+    summarize_events,
 )
 from shoptrail.session import concurrently, materialize
 from shoptrail.sources.outputs import OutputFolder, store_result
@@ -122,8 +123,7 @@ def session_features(
 
 def user_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one row per user that sums up all their sessions, for targeted marketing."""
-    raw = read_table(spark, data_dir, "shop_events")
-    features = events.summarize_clean(raw, "user_id", sessions.user_features)
+    features = summarize_events(spark, data_dir, "user_id", sessions.user_features)
     return store_result("user_features", "user_features", features, output_dir)
 
 

@@ -15,6 +15,7 @@ from shoptrail.operators.segments import InvalidModel, SegmentModel
 from shoptrail.operators.sessions import CLUSTERING_FEATURES
 from shoptrail.operators.sweep import MAX_K, MIN_K, Sweep, fit_model
 from shoptrail.plans.common import (
+    FITTED_MODEL,
     FITTED_PROFILES,
     SESSION_FEATURES,
     SESSION_SEGMENTS,
@@ -107,7 +108,7 @@ def segment_sessions(
         run.write_all(
             {
                 "session_k_sweep": sweep.to_frame(spark),
-                "session_segment_model": sweep.model.to_frame(spark),
+                FITTED_MODEL: sweep.model.to_frame(spark),
                 SESSION_SEGMENTS: _memberships(labelled, "user_session", sweep.model),
                 FITTED_PROFILES: segments.profiles(labelled, CLUSTERING_FEATURES),
                 "session_segment_funnel": segments.funnel(labelled),

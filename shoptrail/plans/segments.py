@@ -9,7 +9,13 @@ from shoptrail.operators import events, kmeans, segments, sessions, silhouette
 from shoptrail.operators.joins import narrowed_to
 from shoptrail.operators.points import Points
 from shoptrail.operators.sessions import CLUSTERING_FEATURES
-from shoptrail.plans.common import STORED_MODEL_PROFILES, shop_sessions, stored_model
+from shoptrail.plans.common import (
+    STORED_MODEL_PROFILES,
+    enriched_events,
+    shop_sessions,
+    stored_model,
+    summarize_events,
+)
 from shoptrail.session import materialize, small_frame
 from shoptrail.sources.outputs import OutputFolder, store_result
 from shoptrail.sources.tables import read_table
@@ -87,7 +93,7 @@ def target_segment_users(
     """Store the users of the segment that spends most per session, as a marketing audience."""
     labelled = _labelled_sessions(spark, data_dir)
     audience = segments.top_spending_audience(
-        events.clean_events(read_table(spark, data_dir, "shop_events")),
+        enriched_events(spark, data_dir),
         materialize(labelled.select("user_session", "cluster_id", "purchase_amount")),
     )
     return store_result("target_segment_users", "target_audience", audience, output_dir)
@@ -95,9 +101,9 @@ def target_segment_users(
 
 def segment_top_categories(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each segment's most viewed categories, with their purchases and revenue."""
-    raw = read_table(spark, data_dir, "shop_events")
-    visits = partial(segments.category_visits, model=stored_model(spark, data_dir))
-    return segments.top_categories(events.summarize_clean(raw, "user_session", visits), count)
+    summarize = partial(segments.category_visits, model=stored_model(spark, data_dir))
+    visits = summarize_events(spark, data_dir, "user_session", summarize)
+    return segments.top_categories(visits, count)
 
 
 def silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:

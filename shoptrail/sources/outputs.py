@@ -107,6 +107,11 @@ class OutputFolder:
         self._records[number] = record
         insort(self._finished, number)
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether no run has finished here."""
+        return not self._finished
+
     @property
     def runs(self) -> list[RunRecord]:
         """All finished runs, oldest first."""

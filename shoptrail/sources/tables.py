@@ -26,6 +26,11 @@ def check_columns(frame: DataFrame, declared: StructType, table: str) -> DataFra
     return frame.select(*declared.fieldNames())
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``data_dir`` holds this input table as Parquet or CSV."""
+    return any(files.exists(spark, f"{data_dir}/{name}.{form}") for form in ("parquet", "csv"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, in the first of these forms that exists.
 

@@ -1,12 +1,15 @@
 """Starting streams, and writing each micro-batch exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from shoptrail.session import small_frame
 from shoptrail.sources.outputs import OutputFolder, Run
 from shoptrail.sources.tables import read_table_stream
 
@@ -18,6 +21,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -34,14 +38,16 @@ class Pace:
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
+    """Lend the session the defaults while queries start, which is when they copy its settings."""
+    with _STARTING:
+        unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, STATE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 class StreamJob:
@@ -95,8 +101,8 @@ class StreamJob:
         self.apply(updates, lambda run, batch: run.upsert(table, batch, key))
         return self.current(table, updates.schema)
 
-    def current(self, table: str, schema) -> DataFrame:
+    def current(self, table: str, schema: StructType | str) -> DataFrame:
         """The stored ``table``, or no rows of ``schema`` before the first batch."""
         if self.folder.has(table):
             return self.folder.read(table)
-        return self.spark.createDataFrame([], schema).limit(0)
+        return small_frame(self.spark, [], schema)

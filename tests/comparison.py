@@ -1,14 +1,16 @@
 """Comparing Spark results with DuckDB's and with rows computed in plain Python."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shoptrail.session import concurrently
 from shoptrail.sources.schemas import TABLES
 
 
@@ -76,3 +78,16 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     got, wanted = (_shape(pa.struct(table.schema)) for table in (actual, expected))
     assert got == wanted, f"got columns {got}\nexpected {wanted}"
     assert_same_rows(actual, expected)
+
+
+def check_side_by_side(spark, check: Callable, cases: Iterable) -> None:
+    """Run ``check`` on all cases at once, since small jobs leave most cores idle."""
+
+    def named(case) -> None:
+        try:
+            check(case)
+        except Exception as error:
+            error.add_note(f"while checking {case}")
+            raise
+
+    concurrently(spark, *(partial(named, case) for case in cases))

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from shoptrail.plans import deliveries, preparation
+from shoptrail.plans import common, deliveries, preparation
 from shoptrail.sources.outputs import OutputFolder
 from tests import odd_tables
 from tests.builders import event, stopping_at_run, write_table
@@ -56,7 +56,7 @@ def test_a_delivery_rewrites_only_what_it_changes(spark, tmp_path):
         return folder.read_runs(table, folder.runs_of(table)[-1:]).select(column)
 
     assert_same_rows(last_written(deliveries.DAILY_FUNNEL, "event_date"), [(date(2025, 3, 11),)])
-    assert_same_rows(last_written(deliveries.CURRENT_SESSION_FEATURES, "user_session"), [("b",)])
+    assert_same_rows(last_written(common.SESSION_FEATURES, "user_session"), [("b",)])
     quarantined = folder.read(deliveries.QUARANTINED_DELIVERIES)
     assert_same_rows(
         quarantined.select("delivery_date", "user_session", "reason"),
@@ -71,3 +71,11 @@ def test_deliveries_are_applied_again_after_a_fresh_preparation(spark, tmp_path)
     preparation.prepare_events(spark, data_dir, output_dir)
     assert_matches_sql(job(spark, data_dir, output_dir), data_dir, SQL_OF[job])
     assert OutputFolder(spark, output_dir).read(deliveries.QUARANTINED_DELIVERIES).count() == 1
+
+
+def test_deliveries_are_applied_again_after_the_features_were_rebuilt(spark, tmp_path):
+    data_dir, output_dir = _two_days_and_a_late_event(tmp_path), f"{tmp_path}/out"
+    job = deliveries.upsert_session_features
+    job(spark, data_dir, output_dir)
+    preparation.session_features(spark, data_dir, output_dir)
+    assert_matches_sql(job(spark, data_dir, output_dir), data_dir, SQL_OF[job])

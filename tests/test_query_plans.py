@@ -8,7 +8,7 @@ import pytest
 from shoptrail.operators import events
 from shoptrail.operators.segments import SegmentModel
 from shoptrail.plans import behavior, chats, common, orders, segments
-from shoptrail.session import materialize
+from shoptrail.session import materialize, shared_folder
 from shoptrail.sources import files
 from shoptrail.sources.tables import read_table
 from tests.builders import settings
@@ -69,7 +69,10 @@ def test_scoring_with_a_large_model_is_compiled(spark, shop_dir, plan_of):
 
 
 def test_a_materialized_frame_lies_in_the_shared_folder_and_keeps_its_partitions(spark):
+    shared = files.absolute_path(spark, shared_folder(spark))
+    folder = files.absolute_path(spark, spark.sparkContext.getCheckpointDir())
+    before = set(files.list_names(spark, folder))
     stored = materialize(spark.range(100, numPartitions=4))
-    folder = spark.sparkContext.getCheckpointDir()
-    newest = max(files.list_names(spark, folder), key=lambda name: int(name.removeprefix("rdd-")))
-    assert len(files.list_names(spark, f"{folder}/{newest}")) == stored.rdd.getNumPartitions() == 4
+    [added] = set(files.list_names(spark, folder)) - before
+    assert folder.startswith(shared)
+    assert len(files.list_names(spark, f"{folder}/{added}")) == stored.rdd.getNumPartitions() == 4

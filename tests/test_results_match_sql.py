@@ -3,7 +3,7 @@
 import pytest
 
 from shoptrail.plans import baskets, chats, deliveries, mining, orders, segmentation, segments
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, check_side_by_side
 from tests.sql_definitions import SQL_OF
 
 # The jobs that choose between a broadcast and a shuffle, or that number rows across partitions.
@@ -24,8 +24,11 @@ SIZE_DEPENDENT = [
 
 
 @pytest.mark.parametrize("job", SQL_OF)
-def test_result_matches_sql(spark, any_dir, job):
-    assert_matches_sql(job(spark, any_dir), any_dir, SQL_OF[job])
+def test_result_matches_sql(spark, shop_dir, odd_dir, empty_dir, job):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(job(spark, data_dir), data_dir, SQL_OF[job])
+
+    check_side_by_side(spark, check, [shop_dir, odd_dir, empty_dir])
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT)
