@@ -22,7 +22,7 @@ from shoptrail.plans import (
     stages,
 )
 from shoptrail.session import session_builder
-from shoptrail.sources.outputs import store_result
+from shoptrail.sources.outputs import OutputFolder, Run, store_result
 from shoptrail.streaming import baskets as live_baskets
 from shoptrail.streaming import chats as live_chats
 from shoptrail.streaming import events as live_events
@@ -49,6 +49,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in MODULES for name in module.__all__
 }
 
+EXPORTS = {"csv": Run.export_csv, "json": Run.export_json}
+
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer one parameter of a job on the command line."""
@@ -79,6 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
             nargs="?" if "data_dir" in parameters else None,
             help="folder of the stored results",
         )
+        command.add_argument("--export", choices=EXPORTS, help="also write the result in this form")
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")
     return parser
 
@@ -92,13 +95,19 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         keywords["pace"] = Pace(args.files_per_batch, args.interval)
     result = job(spark, **keywords)
     if args.output_dir and "output_dir" not in parameters:
-        return store_result(args.job, args.job, result, args.output_dir)
+        result = store_result(args.job, args.job, result, args.output_dir)
+    if args.export:
+        with OutputFolder(spark, args.output_dir).run("export") as run:
+            result = EXPORTS[args.export](run, f"{args.job}_{args.export}", result)
     return result
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the first rows of its result."""
-    args = build_parser().parse_args(arguments)
+    parser = build_parser()
+    args = parser.parse_args(arguments)
+    if args.export and not args.output_dir:
+        parser.error("--export needs an OUTPUT folder")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     with session_builder(f"shoptrail {args.job}").getOrCreate() as spark:

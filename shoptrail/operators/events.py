@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions import times
 from shoptrail.operators.joins import narrowed_to
 from shoptrail.operators.ranking import with_position
-from shoptrail.operators.skew import Step, hot_keys, is_hot, summarize_by, with_salt_count
+from shoptrail.operators.skew import KeySample, Step, summarize_by
 from shoptrail.session import concurrently
 from shoptrail.sources.schemas import EVENT_COLUMNS
 
@@ -100,24 +100,23 @@ def prepared_events(raw: DataFrame) -> DataFrame:
     large files. A day that is too large for a task is split by session. Hot sessions, which include
     any flood of copies, are cleaned apart.
     """
-    days = raw.select(F.substring("event_time", 1, 10).try_cast("date").alias("event_date"))
-    hot_days, hot_sessions = concurrently(
+    dates = raw.select(F.substring("event_time", 1, 10).try_cast("date").alias("event_date"))
+    days, sessions = concurrently(
         raw.sparkSession,
-        partial(hot_keys, days, "event_date"),
-        partial(hot_keys, raw, "user_session"),
+        partial(KeySample.take, dates, "event_date"),
+        partial(KeySample.take, raw, "user_session"),
     )
-    in_hot_session = is_hot(hot_sessions, "user_session")
     date = times.utc_date(F.col("event_time")).alias("event_date")
-    ordinary = valid_events(raw.filter(~in_hot_session)).select(*EVENT_COLUMNS, date)
+    ordinary = valid_events(raw.filter(~sessions.is_hot)).select(*EVENT_COLUMNS, date)
     clean = (
-        with_salt_count(ordinary, hot_days, "event_date")
+        days.with_salt_count(ordinary)
         .select(*ordinary.columns, F.pmod(F.hash("user_session"), "_salts").alias("_salt"))
         .repartition("event_date", "_salt")
         .distinct()
         .drop("_salt")
     )
-    if hot_sessions:
-        hot = valid_events(raw.filter(in_hot_session)).select(*EVENT_COLUMNS, date)
+    if sessions.hot:
+        hot = valid_events(raw.filter(sessions.is_hot)).select(*EVENT_COLUMNS, date)
         clean = clean.union(hot.distinct().hint("rebalance", "event_date"))
     return with_time_columns(clean.drop("event_date"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from shoptrail.operators.skew import hot_keys, with_salt_count
+from shoptrail.operators.skew import KeySample
 
 BROADCAST_BYTES_SETTING = "spark.shoptrail.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -38,6 +38,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return measured_bytes(frame) <= broadcast_limit(frame)
 
 
+def _check_key_types(left: DataFrame, right: DataFrame, key: Sequence[str]) -> None:
+    """Keys are matched by their hashes, and equal values of different types hash differently."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for name in key:
+        if left_types[name] != right_types[name]:
+            raise TypeError(f"join key {name} is both {left_types[name]} and {right_types[name]}")
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -47,29 +55,30 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``facts``, whose keys may be hot, to ``lookup``, which has few rows for each key.
 
-    A lookup that is measured to be small is broadcast; a larger one is joined by
-    ``salted_join``. Pass ``is_small`` to reuse a measurement. ``how`` is any join that keeps or
-    filters the rows of ``facts``: inner, left, semi or anti.
+    A lookup that is measured to be small is broadcast; a larger one takes a salted shuffle.
+    Pass ``is_small`` to reuse a measurement. ``how`` is any join that keeps or filters the rows of
+    ``facts``: inner, left, semi or anti.
     """
+    _check_key_types(facts, lookup, on)
     if is_small is None:
         is_small = fits_broadcast(lookup)
     if is_small:
         return facts.join(F.broadcast(lookup), on, how)
-    return salted_join(facts, lookup, on, how)
+    return _salted_join(facts, lookup, on, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     """A shuffle join that spreads each hot key of ``facts`` over as many tasks as it can fill.
 
     The salt is a hash of the whole fact row, so a retried task sends its rows the same way again.
     Only the lookup rows of hot keys are copied.
     """
-    hot, salts = hot_keys(facts, *on), F.col("_salts")
-    if not hot:
+    sample, salts = KeySample.take(facts, *on), F.col("_salts")
+    if not sample.hot:
         return facts.join(lookup.hint("merge"), on, how)
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        return with_salt_count(frame, hot, *on).select(*frame.columns, salt.alias("_salt"))
+        return sample.with_salt_count(frame).select(*frame.columns, salt.alias("_salt"))
 
     spread = salted(facts, F.pmod(F.hash(*facts.columns), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -82,6 +91,7 @@ def narrowed_to(history: DataFrame, news: DataFrame, key: Sequence[str]) -> Data
     If the 8-byte hashes of the new keys fit a broadcast, they weed out nearly all other rows at the
     scan, so that an exact join after this does not shuffle the history. Otherwise all rows stay.
     """
+    _check_key_types(history, news, key)
     hashes = news.select(F.xxhash64(*key).alias("_hash"))
     if not fits_broadcast(hashes):
         return history

@@ -16,6 +16,7 @@ from shoptrail.operators.ranking import (
     exact_quantiles,
     with_position_in_group,
 )
+from shoptrail.operators.skew import KeySample
 from shoptrail.session import materialize
 
 logger = logging.getLogger(__name__)
@@ -29,6 +30,9 @@ CODE_NAMES = {
 }
 FLAGGED_COLUMN, FLAG_PREFIX = "payment_method", "Payment_"
 
+# The lines of a hot order are sorted in stretches of this many row numbers.
+ROWS_PER_STRETCH = 20_000
+
 MEASURES = (
     "age",
     "unit_price",
@@ -241,8 +245,25 @@ def age_group_spend(lines: DataFrame) -> DataFrame:
     return cells.join(F.broadcast(groups), "age_group").select(*cells.columns, share)
 
 
-def order_item_lists(lines: DataFrame) -> DataFrame:
-    """The categories of each order's lines in export order, with repeats and nulls in place."""
-    in_order = F.sort_array(F.collect_list(F.struct("row_no", "product_category")))
-    by_order = lines.filter(F.col("order_id").isNotNull()).groupBy("order_id")
-    return by_order.agg(in_order["product_category"].alias("item_categories"))
+def order_item_lists(lines: DataFrame, rows_per_stretch: int = ROWS_PER_STRETCH) -> DataFrame:
+    """The categories of each order's lines in export order, with repeats and nulls in place.
+
+    A hot order is listed stretch by stretch across the cluster. All that is left for one task is to
+    join those finished lists into the order's row.
+    """
+    known = lines.filter(F.col("order_id").isNotNull())
+    in_hot_order = KeySample.take(known, "order_id").is_hot
+    items = _in_export_order("product_category").alias("item_categories")
+    ordinary = known.filter(~in_hot_order).groupBy("order_id").agg(items)
+    hot = (
+        known.filter(in_hot_order)
+        .groupBy("order_id", F.floor(F.col("row_no") / rows_per_stretch))
+        .agg(F.min("row_no").alias("row_no"), items)
+        .groupBy("order_id")
+        .agg(F.flatten(_in_export_order("item_categories")))
+    )
+    return ordinary.union(hot)
+
+
+def _in_export_order(name: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("row_no", name)))[name]

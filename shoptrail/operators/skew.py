@@ -5,7 +5,8 @@ that is judged wrongly costs time and never changes a result.
 """
 
 import math
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,39 +23,69 @@ _SIGHTINGS = 20
 # The parts of a split key land on tasks by hash, so it takes several each to fill them evenly.
 _PARTS_PER_TASK = 8
 
+# A task of a summary gets this many rows, as long as that takes no more tasks than this or than
+# the session's shuffle partitions.
+SUMMARY_ROWS_PER_TASK = 150_000
+_MOST_SUMMARY_TASKS = 2000
+
 Step = Callable[[DataFrame], DataFrame]
 
 
-def hot_keys(rows: DataFrame, *key: str) -> dict[int, float]:
-    """The keys with more than half a task's share of ``rows``: their ``xxhash64`` and their share.
+@dataclass(frozen=True)
+class KeySample:
+    """The estimated number of ``rows`` of a table, and the shares of its ``hot`` keys by hash.
 
-    There can be at most twice as many of them as there are tasks, which bounds the result.
+    A key is hot if it has more than half a task's share of the rows. So there are at most twice as
+    many hot keys as tasks, which bounds all that is collected or broadcast here.
     """
-    spark = rows.sparkSession
-    most = 2 * shuffle_partitions(spark)
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sample = rows.select(*key).sample(min(_SIGHTINGS / least_rows, 1.0), seed=0)
-    counts = sample.groupBy(F.xxhash64(*key).alias("hash")).count()
-    share = F.try_divide("count", counts.agg(F.sum("count")).scalar())
-    hot = counts.filter((F.col("count") >= _SIGHTINGS) & (share * most > 1))
-    return dict(hot.select("hash", share).collect())
-
-
-def is_hot(hot: Collection[int], *key: str) -> Column:
-    """Whether a row's ``key`` is one of those that ``hot_keys`` found."""
-    return F.xxhash64(*key).isin(list(hot))
-
 
-def with_salt_count(rows: DataFrame, hot: Mapping[int, float], *key: str) -> DataFrame:
-    """Add ``_salts``: into how many parts a row's ``key`` should be split. It is 1 unless hot."""
-    if not hot:
-        return rows.withColumn("_salts", F.lit(1))
-    parts = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    counts = [(value, math.ceil(share * parts)) for value, share in hot.items()]
-    # The number of tasks bounds the number of hot keys, and with it this broadcast.
-    salts = F.broadcast(small_frame(rows.sparkSession, counts, "_hash bigint, _salts int"))
-    counted = rows.withColumn("_hash", F.xxhash64(*key)).join(salts, "_hash", "left")
-    return counted.drop("_hash").fillna({"_salts": 1})
+    key: tuple[str, ...]
+    rows: int
+    hot: dict[int, float]
+
+    @classmethod
+    def take(cls, frame: DataFrame, *key: str) -> "KeySample":
+        """Sample the ``key`` columns of ``frame``."""
+        spark = frame.sparkSession
+        least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        fraction = min(_SIGHTINGS / least_rows, 1.0)
+        counts = frame.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key)).count()
+        total, seen = counts.agg(F.sum("count").alias("count")), F.col("count")
+        half_a_task = total.scalar() / shuffle_partitions(spark) / 2
+        hot = counts.filter((seen >= _SIGHTINGS) & (seen > half_a_task))
+        # The total comes back as the row without a hash.
+        found = dict(hot.unionByName(total, allowMissingColumns=True).collect())
+        sampled = found.pop(None) or 0
+        shares = {value: count / sampled for value, count in found.items()}
+        return cls(key, round(sampled / fraction), shares)
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return F.xxhash64(*self.key).isin(list(self.hot))
+
+    def with_salt_count(self, frame: DataFrame) -> DataFrame:
+        """Add ``_salts``: into how many parts a row's key should be split. It is 1 unless hot."""
+        if not self.hot:
+            return frame.withColumn("_salts", F.lit(1))
+        parts = _PARTS_PER_TASK * shuffle_partitions(frame.sparkSession)
+        counts = [(value, math.ceil(share * parts)) for value, share in self.hot.items()]
+        salts = F.broadcast(small_frame(frame.sparkSession, counts, "_hash bigint, _salts int"))
+        counted = frame.withColumn("_hash", F.xxhash64(*self.key)).join(salts, "_hash", "left")
+        return counted.drop("_hash").fillna({"_salts": 1})
+
+    def gather(self, frame: DataFrame) -> DataFrame:
+        """Shuffle the rows of each key to one task.
+
+        Spark sizes tasks by compressed bytes, which leaves too many rows in a task that holds the
+        hash tables of several aggregations at once. A large table is therefore cut by its rows.
+        """
+        spark = frame.sparkSession
+        most = max(_MOST_SUMMARY_TASKS, shuffle_partitions(spark))
+        tasks = min(self.rows // SUMMARY_ROWS_PER_TASK, most)
+        if tasks < spark.sparkContext.defaultParallelism:
+            return frame.repartition(*self.key)
+        return frame.repartition(tasks, *self.key)
 
 
 def summarize_by(
@@ -66,6 +97,8 @@ def summarize_by(
     step of the chain. Rows of hot keys go through the chain's own shuffles instead, which are keyed
     more finely and aggregate on the map side. ``prepare`` works row by row, before any shuffle.
     """
-    hot = hot_keys(rows, key)
-    ordinary = summarize(prepare(rows.filter(~is_hot(hot, key))).repartition(key))
-    return ordinary.union(summarize(prepare(rows.filter(is_hot(hot, key))))) if hot else ordinary
+    sample = KeySample.take(rows, key)
+    ordinary = summarize(sample.gather(prepare(rows.filter(~sample.is_hot))))
+    if not sample.hot:
+        return ordinary
+    return ordinary.union(summarize(prepare(rows.filter(sample.is_hot))))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import behavior, sessions
 from shoptrail.plans.common import (
+    ACTIVITY_CUBE,
+    DATA_SCALE,
     PREPARED_EVENTS,
     enriched_events,
     ensure_prepared_events,
@@ -30,6 +32,14 @@ __all__ = [
 ]
 
 
+def event_sums(events: DataFrame) -> dict[str, DataFrame]:
+    """The two small tables from which all behaviour figures follow, by their stored names."""
+    return {
+        ACTIVITY_CUBE: behavior.activity_cube(events),
+        DATA_SCALE: behavior.data_scale(events).drop("products"),
+    }
+
+
 def analyze_behavior(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -39,12 +49,11 @@ def analyze_behavior(
     """
     folder = OutputFolder(spark, output_dir)
     ensure_prepared_events(folder, data_dir)
-    events = folder.read(PREPARED_EVENTS)
-    cube = materialize(behavior.activity_cube(events))
     with folder.run("analyze_behavior") as run:
+        run.write_all(event_sums(folder.read(PREPARED_EVENTS)))
+        cube = materialize(run.read(ACTIVITY_CUBE))
         run.write_all(
             {
-                "data_scale": behavior.data_scale(events).drop("products"),
                 "funnel": behavior.funnel(cube),
                 "hourly_activity": behavior.hourly_activity(cube),
                 "weekday_activity": behavior.weekday_activity(cube),
@@ -54,7 +63,7 @@ def analyze_behavior(
                 "price_band_conversion": behavior.price_band_conversion(cube),
             }
         )
-    return behavior.summary(*map(run.read, ("data_scale", "hourly_activity", "top_categories")))
+    return behavior.summary(*map(run.read, (DATA_SCALE, "hourly_activity", "top_categories")))
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:

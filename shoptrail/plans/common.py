@@ -16,6 +16,8 @@ from shoptrail.sources.tables import check_columns, has_table, read_table
 PREPARED_EVENTS = "prepared_events"
 PURCHASE_RECORDS = "purchase_records"
 SESSION_FEATURES = "session_features"
+ACTIVITY_CUBE = "activity_cube"
+DATA_SCALE = "data_scale"
 SESSION_SEGMENTS = "session_segments"
 FITTED_MODEL = "session_segment_model"
 FITTED_PROFILES = "session_segment_profiles"

@@ -32,7 +32,8 @@ def merge_event_deliveries(
 ) -> DataFrame:
     """Add the unseen events of each delivery to the prepared events, oldest delivery first.
 
-    Invalid rows are quarantined. Returns the log of all merged deliveries with their counts.
+    A delivery is merged once, so it must be complete when it appears in the input. Invalid rows are
+    quarantined. Returns the log of all merged deliveries with their counts.
     """
     folder = OutputFolder(spark, output_dir)
     _, *merges = _merge_deliveries(folder, data_dir)

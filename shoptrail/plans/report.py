@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import WEEKDAY_NAMES
 from shoptrail.operators import behavior, rules, segments
 from shoptrail.operators.sessions import CLUSTERING_FEATURES
+from shoptrail.plans.behavior import event_sums
 from shoptrail.plans.common import (
+    ACTIVITY_CUBE,
     ASSOCIATION_RULES,
+    DATA_SCALE,
     FITTED_PROFILES,
     FREQUENT_ITEMSETS,
     PREPARED_EVENTS,
@@ -76,11 +79,19 @@ def write_report(
     return small_frame(spark, [headline.values()], _HEADLINE)
 
 
+def _current_sums(folder: OutputFolder) -> dict[str, DataFrame]:
+    """The sums that the behaviour job has stored, or fresh ones if the events are newer."""
+    fresh = event_sums(folder.read(PREPARED_EVENTS))
+    if folder.has_run_since("analyze_behavior", PREPARED_EVENTS):
+        return {name: folder.read(name) for name in fresh}
+    return fresh
+
+
 def _gather(folder: OutputFolder, profiles: str) -> Findings:
-    events, found = folder.read(PREPARED_EVENTS), folder.read(ASSOCIATION_RULES)
-    cube = materialize(behavior.activity_cube(events))
+    sums, found = _current_sums(folder), folder.read(ASSOCIATION_RULES)
+    cube = materialize(sums[ACTIVITY_CUBE])
     tables = {
-        "scale": behavior.data_scale(events).drop("products"),
+        "scale": sums[DATA_SCALE],
         "funnel": behavior.funnel(cube),
         "extremes": behavior.extremes(cube),
         "weekend": behavior.weekend_split(cube),

@@ -34,12 +34,10 @@ class Stage(NamedTuple):
 
         A stage that reads the input folder, and no stored table, labels its runs with that folder.
         """
+        if self.reads:
+            return folder.has_run_since(self.name, *self.reads)
         last = folder.last_run(self.name)
-        if last is None:
-            return False
-        if not self.reads:
-            return last.label == data_dir
-        return all(run.number < last.number for name in self.reads for run in folder.runs_of(name))
+        return last is not None and last.label == data_dir
 
     def resume(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
         """Run the stage unless it is finished."""

@@ -135,6 +135,12 @@ class OutputFolder:
         """Whether a finished run has written ``table``."""
         return bool(self.runs_of(table))
 
+    def has_run_since(self, job: str, *tables: str) -> bool:
+        """Whether ``job`` has a finished run that began after the last change to ``tables``."""
+        last = self.last_run(job)
+        changes = (run.number for table in tables for run in self.runs_of(table))
+        return last is not None and last.number > max(changes, default=0)
+
     def require(self, *tables: str) -> None:
         """Raise one error that names all of ``tables`` that are not stored."""
         missing = [table for table in tables if not self.has(table)]
@@ -215,13 +221,21 @@ class Run:
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as CSV with a header and return them as read back from the files.
 
-        CSV cannot tell null from empty text; both come back as empty text.
+        Lists and structs become JSON text. Null and empty text both come back as empty text.
         """
+        nested = (column for column, kind in rows.dtypes if kind.startswith(("array", "struct")))
+        rows = rows.withColumns({column: F.to_json(column) for column in nested})
         path = self.folder.location(name, self.record)
         rows.write.options(**CSV_DIALECT).csv(path)
         reader = self.folder.spark.read.schema(rows.schema).options(**CSV_DIALECT, multiLine=True)
         return reader.csv(path).fillna("")
 
+    def export_json(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as one JSON object per line and return them as read from the files."""
+        path = self.folder.location(name, self.record)
+        rows.write.json(path, ignoreNullFields=False)
+        return self.folder.spark.read.json(path, rows.schema)
+
     def write_document(self, name: str, text: str) -> None:
         """Write a text file that is meant for people."""
         path = f"{self.folder.location('documents', self.record)}/{name}"

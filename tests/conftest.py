@@ -11,8 +11,8 @@ from shoptrail.sources.schemas import TABLES
 from tests import odd_tables
 from tests.builders import settings, write_table
 
-# The tests run thousands of tiny jobs, which end before the optimising compiler could pay off.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests run thousands of tiny jobs, each with generated code of its own.
+QUICK_JVM = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")

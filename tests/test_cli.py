@@ -1,10 +1,13 @@
 """Running jobs from the command line."""
 
+import json
+
 import pytest
 
 from shoptrail.cli import JOBS, build_parser, run_job
 from shoptrail.sources.outputs import MissingOutput, OutputFolder
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.builders import stored_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.sql_definitions import SQL_OF
 
 
@@ -27,6 +30,16 @@ def test_a_query_takes_its_options_and_is_stored_on_request(spark, odd_dir, tmp_
     assert_same_rows(OutputFolder(spark, str(tmp_path)).read("order_preview"), result)
 
 
+def test_a_result_with_lists_is_exported_as_csv_or_json(spark, odd_dir, tmp_path):
+    job = "order_item_lists"
+    expected = run_sql(odd_dir, SQL_OF[JOBS[job]])
+    assert_same_rows(_run(spark, job, odd_dir, tmp_path, "--export", "json"), expected)
+    _run(spark, job, odd_dir, tmp_path, "--export", "csv")
+    [exported] = (tmp_path / f"{job}_csv").iterdir()
+    rows = (row.values() for row in stored_rows(exported))
+    assert_same_rows([(int(order), json.loads(items)) for order, items in rows], expected)
+
+
 def test_mining_thresholds_can_be_raised(spark, shop_dir):
     job = "mine_association_rules"
     result = _run(spark, job, shop_dir, "--min-support", 0.02, "--min-lift", 2)

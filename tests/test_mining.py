@@ -59,6 +59,23 @@ def test_independent_categories_keep_their_rule_at_a_lift_of_exactly_one(spark):
     assert rows_of(found.select("lift", "leverage", "zhangs_metric")) == [(1.0, 0.0, 0.0)] * 2
 
 
+def test_metrics_of_a_rare_but_strong_rule(spark):
+    baskets = ["ab"] * 8 + ["a"] * 6 + ["b"] * 3 + [""] * 677
+    [rule] = rules.mine_rules(_baskets(spark, baskets)).filter("antecedents_str = 'a'").collect()
+    expected = {
+        "support": 0.011527,
+        "confidence": 0.571429,
+        "lift": 36.051948,
+        "leverage": 0.011208,
+        "conviction": 2.296350,
+        "zhangs_metric": 0.992279,
+        "jaccard": 0.470588,
+        "certainty": 0.564526,
+        "kulczynski": 0.649351,
+    }
+    assert {name: rule[name] for name in expected} == pytest.approx(expected, abs=1e-6)
+
+
 def test_metrics_of_a_rule_that_always_holds(spark):
     found = rules.mine_rules(_baskets(spark, ["ab", "b", "b", "b"]))
     assert_same_rows(

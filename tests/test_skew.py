@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators import events, joins, recommendations, skew
+from shoptrail.operators.orders import order_item_lists
 from shoptrail.plans import behavior, deliveries, mining, orders, preparation, segments
 from shoptrail.session import materialize
 from shoptrail.sources.tables import read_table
@@ -46,6 +47,7 @@ def skewed_dir(tmp_path_factory):
         behavior.daily_session_funnel,
         deliveries.upsert_session_features,
         mining.copurchased_products,
+        orders.order_item_lists,
         orders.spend_tier_profile,
         segments.segment_top_categories,
         segments.target_segment_users,
@@ -55,6 +57,11 @@ def test_hot_keys_do_not_change_a_result(spark, skewed_dir, as_if_large, job):
     assert_matches_sql(job(spark, skewed_dir), skewed_dir, SQL_OF[job])
 
 
+def test_the_stretches_of_a_hot_order_are_joined_in_export_order(spark, skewed_dir, as_if_large):
+    lists = order_item_lists(read_table(spark, skewed_dir, "shop_orders"), rows_per_stretch=50)
+    assert_matches_sql(lists, skewed_dir, SQL_OF[orders.order_item_lists])
+
+
 def _skewed_keys(spark, rows: int = 90_000):
     """A third of the rows have key 0, a sixth have no key, and each other row has its own."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 6 != 1, F.col("id"))
@@ -67,12 +74,13 @@ def _largest_task_share(frame) -> float:
 
 
 def test_hot_keys_are_found_with_their_shares(spark):
-    shares = skew.hot_keys(_skewed_keys(spark, 600_000), "key").values()
-    assert sorted(shares) == pytest.approx([1 / 6, 1 / 3], abs=0.05)
+    sample = skew.KeySample.take(_skewed_keys(spark, 600_000), "key")
+    assert sorted(sample.hot.values()) == pytest.approx([1 / 6, 1 / 3], abs=0.05)
+    assert sample.rows == pytest.approx(600_000, rel=0.15)
 
 
 def test_a_large_share_of_few_rows_is_not_hot(spark):
-    assert skew.hot_keys(_skewed_keys(spark, 900), "key") == {}
+    assert skew.KeySample.take(_skewed_keys(spark, 900), "key").hot == {}
 
 
 def test_a_summary_spreads_hot_keys_and_keeps_every_row(spark, as_if_large):
@@ -82,18 +90,32 @@ def test_a_summary_spreads_hot_keys_and_keeps_every_row(spark, as_if_large):
     assert distinct.count() == rows.count()
 
 
+def test_a_large_summary_gets_tasks_by_its_rows_however_well_they_compress(spark):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    rows = spark.range(tasks * skew.SUMMARY_ROWS_PER_TASK).select((F.col("id") % 999).alias("key"))
+    summary = skew.summarize_by(rows, "key", lambda part: part.distinct())
+    assert summary.rdd.getNumPartitions() == pytest.approx(tasks, rel=0.1, abs=1)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     facts = _skewed_keys(spark, 900)
     lookup = spark.range(600).select(F.floor(F.col("id") / 2).alias("key"), "id").toDF("key", "tag")
-    assert_same_rows(joins.salted_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
+    assert_same_rows(joins.join_lookup(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
 def test_a_salted_join_spreads_hot_keys(spark, as_if_large):
-    joined = joins.salted_join(_skewed_keys(spark), spark.range(9000).toDF("key"), ["key"], "left")
+    joined = joins.join_lookup(_skewed_keys(spark), spark.range(9000).toDF("key"), ["key"], "left")
     assert _largest_task_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("join", [joins.join_lookup, joins.narrowed_to])
+def test_keys_that_would_hash_differently_are_refused(spark, join):
+    longs = spark.range(3)
+    with pytest.raises(TypeError, match="id is both bigint and int"):
+        join(longs, longs.select(F.col("id").cast("int")), ["id"])
+
+
 def test_a_broadcast_is_judged_by_bytes_and_not_by_rows(spark):
     assert joins.fits_broadcast(spark.range(100_000))
     assert not joins.fits_broadcast(spark.range(100).select(F.repeat(F.lit("x"), 2**20).alias("x")))

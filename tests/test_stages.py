@@ -1,6 +1,7 @@
 """What the preparation jobs store and report, the report itself, and the run of all stages."""
 
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,9 @@ import pytest
 from shoptrail.operators.orders import IndistinctQuartiles
 from shoptrail.plans import (
     baskets_sql,
+    behavior,
     common,
+    deliveries,
     mining_sql,
     orders,
     preparation,
@@ -17,6 +20,7 @@ from shoptrail.plans import (
     stages,
 )
 from shoptrail.sources.outputs import MissingOutput, OutputFolder
+from tests import odd_tables
 from tests.builders import event, stopping_at_run, stored_rows, write_table
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -136,6 +140,17 @@ def test_the_report_names_every_missing_table(spark, tmp_path):
         report.write_report(spark, str(tmp_path))
 
 
+def test_the_report_does_not_use_sums_that_a_delivery_has_outdated(spark, tmp_path):
+    output_dir = f"{tmp_path}/out"
+    write_table(tmp_path, "segment_model", odd_tables.segment_model())
+    write_table(tmp_path, "event_deliveries", [{"delivery_date": date(2025, 4, 1), **event("new")}])
+    data_dir = write_table(tmp_path, "shop_events", [event("old")])
+    behavior.analyze_behavior(spark, data_dir, output_dir)
+    assert report.analysis_report(spark, data_dir, output_dir).first().sessions == 1
+    deliveries.merge_event_deliveries(spark, data_dir, output_dir)
+    assert report.analysis_report(spark, data_dir, output_dir).first().sessions == 2
+
+
 def test_the_report_shows_the_computed_figures(spark, odd_dir, tmp_path):
     figures = report.analysis_report(spark, odd_dir, str(tmp_path)).first()
     folder = OutputFolder(spark, str(tmp_path))
