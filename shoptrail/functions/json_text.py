@@ -35,7 +35,8 @@ def parse_object(text: Column, declared: StructType) -> Column:
     """``text`` as a struct of the ``declared`` strings, booleans, lists and structs.
 
     The result is null unless the text is exactly one JSON object. Inside it, whatever has another
-    type than declared becomes null and leaves its neighbours intact.
+    type than declared becomes null and leaves its neighbours intact. The exception is an object
+    that both repeats a key and has a misshapen list: neither of Spark's parsers reads it.
     """
     # Spark's parsers stop at the end of the first value. Listing a marker after the text makes them
     # read on, and no text can forge the marker, because it is that text's hash.

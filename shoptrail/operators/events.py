@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import times
-from shoptrail.operators.joins import narrowed_to
 from shoptrail.operators.ranking import with_position
 from shoptrail.operators.skew import KeySample, Step, summarize_by
 from shoptrail.session import concurrently
@@ -137,18 +136,3 @@ def strided_sample(raw: DataFrame, step: int, stop: int) -> DataFrame:
     numbered = with_position(early, EVENT_COLUMNS, start=0)
     is_picked = (F.col("position") < stop) & (F.col("position") % step == 0)
     return numbered.filter(is_picked).select("position", *EVENT_COLUMNS)
-
-
-def on_days_of(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The partitions of ``stored`` for the dates in ``events``, which the calendar keeps few."""
-    days = [row.event_date for row in events.select("event_date").distinct().collect()]
-    return stored.filter(F.col("event_date").isin(days))
-
-
-def unseen_events(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The enriched, materialized ``candidates`` that equal no stored event.
-
-    Only the days that the candidates touch are read.
-    """
-    similar = narrowed_to(on_days_of(stored, candidates), candidates, EVENT_COLUMNS)
-    return candidates.join(similar, EVENT_COLUMNS, "anti")

@@ -1,18 +1,39 @@
-"""What newly stored events change in the tables that are derived from all events.
+"""Which delivered events are new, and what they change in the tables derived from all events.
 
-The events passed in are clean, enriched and distinct, and carry in ``run`` the rising number of the
-run that stored them. Each function looks at the history once, however many runs are new.
+Stored ``events`` are clean, enriched and distinct, and carry in ``run`` the rising number of the
+run that stored them. Each function looks at the history once, however many deliveries are new.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators import behavior
-from shoptrail.operators.events import on_days_of
+from shoptrail.operators.events import valid_events, with_time_columns
 from shoptrail.operators.joins import join_lookup, narrowed_to
 from shoptrail.operators.sessions import session_features
 from shoptrail.operators.skew import summarize_by
 from shoptrail.session import materialize
+from shoptrail.sources.schemas import EVENT_COLUMNS
+
+
+def _on_days_of(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The partitions of ``stored`` for the dates in ``events``, which the calendar keeps few."""
+    # Day numbers reach the JVM unchanged, whereas dates before 1583 are shifted or refused.
+    day = F.unix_date("event_date")
+    days = [number for (number,) in events.select(day).distinct().collect()]
+    return stored.filter(day.isin(days))
+
+
+def unseen_events(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The valid ``delivered`` events that equal no stored one, each with its first delivery's date.
+
+    Only the days that the delivered events touch are read.
+    """
+    first_delivery = F.min("delivery_date").alias("delivery_date")
+    distinct = valid_events(delivered).groupBy(*EVENT_COLUMNS).agg(first_delivery)
+    candidates = materialize(with_time_columns(distinct))
+    similar = narrowed_to(_on_days_of(stored, candidates), candidates, EVENT_COLUMNS)
+    return candidates.join(similar, EVENT_COLUMNS, "anti")
 
 
 def starting_sessions(events: DataFrame) -> DataFrame:
@@ -51,7 +72,7 @@ def daily_additions(events: DataFrame, since_run: int) -> DataFrame:
     key, run = ["event_date", "user_id"], F.col("run")
     fresh = behavior.activity(events.filter(run > since_run))
     visits = materialize(behavior.roll_up(fresh, *key, "run"))
-    earlier = narrowed_to(on_days_of(events.filter(run <= since_run), visits), visits, key)
+    earlier = narrowed_to(_on_days_of(events.filter(run <= since_run), visits), visits, key)
     new_users = (
         visits.select(*key, "run")
         .union(earlier.select(*key, "run"))

@@ -65,10 +65,8 @@ def top_per_group(
 
 def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of the whole frame, with their ``position`` from 1."""
-    leaders = frame.orderBy(*order).limit(count)
-    # The limit has left its few rows in one partition, so the window sees all of them.
-    position = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order))
-    return leaders.withColumn("position", position)
+    leaders = frame.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return leaders.withColumn("position", F.monotonically_increasing_id().cast("int") + 1)
 
 
 def exact_quantiles(

@@ -18,11 +18,15 @@ from shoptrail.functions.numbers import (
 )
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.itemsets import MIN_SUPPORT, frequent_itemsets
-from shoptrail.operators.joins import fits_broadcast, join_lookup
+from shoptrail.operators.joins import broadcast_limit, join_lookup, measured_bytes
 from shoptrail.operators.ranking import top_rows
+from shoptrail.session import shuffle_partitions
 
 MIN_LIFT = 1
 
+# A set of n items has 2**n - 2 splits, so even a modest table of sets is spread over all tasks.
+_ONE_TASK_BYTES = 2**16
+
 SIDES = ("antecedents", "consequents")
 SIDE_TEXTS = ("antecedents_str", "consequents_str")
 CORE_METRICS = ("support", "confidence", "lift")
@@ -48,17 +52,19 @@ def association_rules(
     Both sides of a split are frequent themselves, so their counts are looked up in ``itemsets``.
     The result has all ``METRICS``, the sides as text, and exact sort keys for lift and confidence.
     """
+    splittable, size = itemsets.filter(F.size("itemset") > 1), measured_bytes(itemsets)
+    if size > _ONE_TASK_BYTES:
+        splittable = splittable.repartition(shuffle_partitions(itemsets.sparkSession), "itemset")
     # Each bit of a mask says whether one item goes to the antecedents.
     last_mask = F.pow(2, F.size("itemset")).cast("long") - 2
     antecedents = F.filter("itemset", lambda _, place: F.getbit("mask", place) == 1)
     rules = (
-        itemsets.filter(F.size("itemset") > 1)
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), last_mask)))
+        splittable.withColumn("mask", F.explode(F.sequence(F.lit(1), last_mask)))
         .withColumn("antecedents", antecedents)
         .withColumn("consequents", F.array_except("itemset", "antecedents"))
         .select(*by, *SIDES, "baskets", "total_baskets")
     )
-    is_small = fits_broadcast(itemsets)
+    is_small = size <= broadcast_limit(itemsets)
     for side, count_name in zip(SIDES, ("antecedent_baskets", "consequent_baskets")):
         counts = itemsets.select(*by, "itemset", "baskets").toDF(*by, side, count_name)
         rules = join_lookup(rules, counts, [*by, side], is_small=is_small)

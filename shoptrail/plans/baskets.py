@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.text import fits_list_text, to_list_text
 from shoptrail.operators import baskets
-from shoptrail.plans.common import SESSION_BASKETS, shop_baskets
+from shoptrail.plans.common import SESSION_BASKETS, raw_events, shop_baskets
 from shoptrail.session import materialize
 from shoptrail.sources.outputs import OutputFolder, store_result
 from shoptrail.sources.tables import read_table
@@ -21,7 +21,7 @@ __all__ = [
 
 def session_baskets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sorted, distinct categories of each session that touched at least two."""
-    rows = shop_baskets(spark, data_dir)
+    rows = baskets.session_baskets(raw_events(spark, data_dir))
     return store_result("session_baskets", SESSION_BASKETS, rows, output_dir)
 
 

@@ -1,7 +1,7 @@
 """The inputs that many jobs start from, and the names of the tables they hand to each other.
 
-Each input is derived from the raw events in ``data_dir``. If that is an output folder instead, it
-is read from what earlier jobs have stored there, so that nothing is cleaned, mined or fitted twice.
+Each input is derived from the raw events in ``data_dir``. If that is an output folder instead, the
+work starts from what earlier jobs have stored there, so that nothing is cleaned or mined twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,10 @@ from shoptrail.operators import baskets, events, itemsets, rules, sessions
 from shoptrail.operators.segments import SegmentModel
 from shoptrail.operators.skew import Step, summarize_by
 from shoptrail.sources.outputs import OutputFolder
-from shoptrail.sources.schemas import SEGMENT_MODEL
+from shoptrail.sources.schemas import EVENT_COLUMNS, SEGMENT_MODEL
 from shoptrail.sources.tables import check_columns, has_table, read_table
 
+INGESTED_EVENTS = "ingested_events"
 PREPARED_EVENTS = "prepared_events"
 PURCHASE_RECORDS = "purchase_records"
 SESSION_FEATURES = "session_features"
@@ -27,59 +28,66 @@ FREQUENT_ITEMSETS = "frequent_itemsets"
 ASSOCIATION_RULES = "association_rules"
 
 
-def _as_output_folder(spark: SparkSession, data_dir: str) -> OutputFolder | None:
-    """``data_dir`` as an output folder, if it has finished runs and no raw events."""
+def _folder_with(spark: SparkSession, data_dir: str, table: str) -> OutputFolder | None:
+    """``data_dir`` as an output folder, if it has ``table`` stored and is no input folder."""
     if has_table(spark, data_dir, "shop_events"):
         return None
     folder = OutputFolder(spark, data_dir)
-    return None if folder.is_empty else folder
+    return folder if folder.has(table) else None
+
+
+def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's events as they were logged, or as they were loaded from CSV exports."""
+    if folder := _folder_with(spark, data_dir, INGESTED_EVENTS):
+        return folder.read(INGESTED_EVENTS).select(*EVENT_COLUMNS)
+    return read_table(spark, data_dir, "shop_events")
 
 
 def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean shop events with their calendar columns."""
-    if folder := _as_output_folder(spark, data_dir):
+    if folder := _folder_with(spark, data_dir, PREPARED_EVENTS):
         return folder.read(PREPARED_EVENTS)
-    return events.with_time_columns(events.clean_events(read_table(spark, data_dir, "shop_events")))
+    return events.with_time_columns(events.clean_events(raw_events(spark, data_dir)))
 
 
 def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid shop events, for results that copies cannot change. This saves a shuffle."""
-    if folder := _as_output_folder(spark, data_dir):
+    if folder := _folder_with(spark, data_dir, PREPARED_EVENTS):
         return folder.read(PREPARED_EVENTS)
-    return events.valid_events(read_table(spark, data_dir, "shop_events"))
+    return events.valid_events(raw_events(spark, data_dir))
 
 
 def summarize_events(spark: SparkSession, data_dir: str, key: str, summarize: Step) -> DataFrame:
     """A summary of the clean shop events by ``key``, such as the session or the user."""
-    if folder := _as_output_folder(spark, data_dir):
+    if folder := _folder_with(spark, data_dir, PREPARED_EVENTS):
         return summarize_by(folder.read(PREPARED_EVENTS), key, summarize)
-    return events.summarize_clean(read_table(spark, data_dir, "shop_events"), key, summarize)
+    return events.summarize_clean(raw_events(spark, data_dir), key, summarize)
 
 
 def shop_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session features."""
-    if folder := _as_output_folder(spark, data_dir):
+    if folder := _folder_with(spark, data_dir, SESSION_FEATURES):
         return folder.read(SESSION_FEATURES).drop("outcome")
     return summarize_events(spark, data_dir, "user_session", sessions.session_features)
 
 
 def shop_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session baskets. Events are not cleaned, as one without a brand still shows interest."""
-    if folder := _as_output_folder(spark, data_dir):
+    if folder := _folder_with(spark, data_dir, SESSION_BASKETS):
         return folder.read(SESSION_BASKETS)
-    return baskets.session_baskets(read_table(spark, data_dir, "shop_events"))
+    return baskets.session_baskets(raw_events(spark, data_dir))
 
 
 def shop_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent itemsets of the session baskets."""
-    if folder := _as_output_folder(spark, data_dir):
+    if folder := _folder_with(spark, data_dir, FREQUENT_ITEMSETS):
         return folder.read(FREQUENT_ITEMSETS)
     return itemsets.frequent_itemsets(shop_baskets(spark, data_dir))
 
 
 def shop_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The association rules of the session baskets."""
-    if folder := _as_output_folder(spark, data_dir):
+    if folder := _folder_with(spark, data_dir, ASSOCIATION_RULES):
         return folder.read(ASSOCIATION_RULES)
     return rules.association_rules(shop_itemsets(spark, data_dir))
 
@@ -88,7 +96,7 @@ def stored_model(spark: SparkSession, data_dir: str, path: str | None = None) ->
     """The session segmentation model at ``path``, or else the one in ``data_dir``."""
     if path is not None:
         table = check_columns(spark.read.parquet(path), SEGMENT_MODEL, path)
-    elif folder := _as_output_folder(spark, data_dir):
+    elif folder := _folder_with(spark, data_dir, FITTED_MODEL):
         table = folder.read(FITTED_MODEL)
     else:
         table = read_table(spark, data_dir, "segment_model")
@@ -98,6 +106,6 @@ def stored_model(spark: SparkSession, data_dir: str, path: str | None = None) ->
 def ensure_prepared_events(folder: OutputFolder, data_dir: str) -> None:
     """Store the prepared events in ``folder``, unless an earlier job has."""
     if not folder.has(PREPARED_EVENTS):
-        raw = read_table(folder.spark, data_dir, "shop_events")
+        raw = raw_events(folder.spark, data_dir)
         with folder.run("store_events") as run:
             run.write(PREPARED_EVENTS, events.prepared_events(raw), "event_date")

@@ -15,8 +15,7 @@ from shoptrail.operators import events, increments
 from shoptrail.operators.skew import Step
 from shoptrail.plans.common import PREPARED_EVENTS, SESSION_FEATURES, ensure_prepared_events
 from shoptrail.session import concurrently, materialize, small_frame
-from shoptrail.sources.outputs import OutputFolder, RunRecord
-from shoptrail.sources.schemas import EVENT_COLUMNS
+from shoptrail.sources.outputs import OutputFolder, Run, RunRecord
 from shoptrail.sources.tables import read_table
 
 __all__ = ["merge_event_deliveries", "upsert_session_features", "refresh_daily_funnel"]
@@ -51,41 +50,40 @@ def _merge_deliveries(folder: OutputFolder, data_dir: str) -> list[RunRecord]:
     merged = [date.fromisoformat(run.label) for run in folder.runs_of(PREPARED_EVENTS)[1:]]
     delivery = F.col("delivery_date")
     pending = read_table(folder.spark, data_dir, "event_deliveries").filter(~delivery.isin(merged))
-    is_rejected = ~events.is_valid()
-    sizes = sorted(pending.groupBy(delivery).agg(F.count("*"), F.count_if(is_rejected)).collect())
+    sizes = pending.groupBy(delivery).agg(F.count("*"), F.count_if(~events.is_valid())).collect()
     if not sizes:
         return folder.runs_of(PREPARED_EVENTS)
 
-    # An event belongs to the first delivery that has it, so one look at the history serves all.
     stored = folder.read(PREPARED_EVENTS)
-    first_sent = events.valid_events(pending).groupBy(*EVENT_COLUMNS)
-    candidates = events.with_time_columns(first_sent.agg(F.min(delivery).alias("delivery_date")))
-    arrivals = materialize(events.unseen_events(materialize(candidates), stored))
+    arrivals = materialize(increments.unseen_events(pending, stored))
     insertions, stored_rows = dict(arrivals.groupBy(delivery).count().collect()), stored.count()
-    rejects = events.rejected_events(pending)
-
-    for day, rows_read, rejected in sizes:
+    for day, rows_read, rejected in sorted(sizes):
         inserted = insertions.get(day, 0)
         stored_rows += inserted
-        # Rebalancing gives each date few, full files and still splits an oversized one.
-        new_events = arrivals.filter(delivery == day).drop(delivery).hint("rebalance", "event_date")
         with folder.run("merge_event_deliveries", day.isoformat()) as run:
-            concurrently(
-                folder.spark,
-                partial(run.append, PREPARED_EVENTS, new_events, "event_date"),
-                # The first delivery after a fresh preparation starts the quarantine afresh too.
-                partial(
-                    run.append if merged else run.write,
-                    QUARANTINED_DELIVERIES,
-                    rejects.filter(delivery == day),
-                ),
+            _store_delivery(run, pending.filter(delivery == day), arrivals.filter(delivery == day))
+            run.report(
+                rows_read=rows_read,
+                rejected=rejected,
+                duplicates=rows_read - rejected - inserted,
+                inserted=inserted,
+                stored_rows=stored_rows,
             )
-            figures = rows_read, rejected, rows_read - rejected - inserted, inserted, stored_rows
-            run.report(**dict(zip(_MERGE_FIGURES, figures)))
-        merged.append(day)
     return folder.runs_of(PREPARED_EVENTS)
 
 
+def _store_delivery(run: Run, delivered: DataFrame, arrivals: DataFrame) -> None:
+    # Rebalancing gives each date few, full files and still splits an oversized one.
+    new_events = arrivals.drop("delivery_date").hint("rebalance", "event_date")
+    # The first delivery after a fresh preparation starts the quarantine afresh too.
+    quarantine = run.write if len(run.folder.runs_of(PREPARED_EVENTS)) == 1 else run.append
+    concurrently(
+        run.folder.spark,
+        partial(run.append, PREPARED_EVENTS, new_events, "event_date"),
+        partial(quarantine, QUARANTINED_DELIVERIES, events.rejected_events(delivered)),
+    )
+
+
 def _unapplied_merges(
     folder: OutputFolder, job: str, table: str, starting_rows: Step
 ) -> tuple[int, list[RunRecord]]:

@@ -14,6 +14,7 @@ from shoptrail.plans.common import (
     ASSOCIATION_RULES,
     FREQUENT_ITEMSETS,
     SESSION_BASKETS,
+    raw_events,
     shop_baskets,
     shop_itemsets,
     shop_rules,
@@ -64,7 +65,7 @@ def mine_association_rules(
 
     Rules carry twelve metrics and are stored strongest first, also as CSV. Returns the rules.
     """
-    raw = read_table(spark, data_dir, "shop_events")
+    raw = raw_events(spark, data_dir)
     with OutputFolder(spark, output_dir).run("mine_association_rules", data_dir) as run:
         _, (raw_rows, rows_with_category) = concurrently(
             spark,
@@ -151,8 +152,7 @@ def approx_frequent_itemsets(
     spark: SparkSession, data_dir: str, sample_size: int = SAMPLED_BASKETS
 ) -> DataFrame:
     """The frequent category sets of a sample of sessions: a quick look before mining everything."""
-    raw = read_table(spark, data_dir, "shop_events")
-    sample = baskets.sampled_session_baskets(raw, sample_size)
+    sample = baskets.sampled_session_baskets(raw_events(spark, data_dir), sample_size)
     return itemsets.frequent_itemsets(sample).select("itemset", "support")
 
 
@@ -224,7 +224,7 @@ def recommend_categories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store, for every session, the untouched categories that the rules point it to."""
-    raw = read_table(spark, data_dir, "shop_events")
+    raw = raw_events(spark, data_dir)
     sessions = materialize(baskets.category_sets(raw, "user_session", "category_code"))
     found = rules.mine_rules(baskets.with_several_categories(sessions))
     suggested = recommendations.recommend_categories(sessions, found)

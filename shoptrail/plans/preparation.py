@@ -10,11 +10,12 @@ from shoptrail.operators import events, profiling, sessions
 from shoptrail.operators.csv_lines import parse_lines, unexpected_headers
 from shoptrail.operators.skew import summarize_by
 from shoptrail.plans.common import (
+    INGESTED_EVENTS,
     PREPARED_EVENTS,
     PURCHASE_RECORDS,
     SESSION_FEATURES,
     enriched_events,
-    shop_sessions,
+    raw_events,
     summarize_events,
 )
 from shoptrail.session import concurrently, materialize
@@ -35,7 +36,6 @@ __all__ = [
 
 logger = logging.getLogger(__name__)
 
-INGESTED_EVENTS = "ingested_events"
 QUARANTINED_LINES = "quarantined_csv_lines"
 QUARANTINED_EVENTS = "quarantined_events"
 
@@ -45,8 +45,9 @@ def ingest_event_csv(
 ) -> DataFrame:
     """Load the well-formed lines of CSV exports as raw events, and quarantine the other lines.
 
-    A line that an earlier run has handled is not loaded again. Returns every line handled so far,
-    with its values or with the reason for refusing it.
+    A line that an earlier run has handled is not loaded again. Other jobs find the events if they
+    are given the output folder as their input. Returns every line handled so far, with its values
+    or with the reason for refusing it.
     """
     folder = OutputFolder(spark, output_dir)
 
@@ -82,7 +83,7 @@ def prepare_events(spark: SparkSession, data_dir: str, output_dir: str | None =
     Incomplete rows are dropped, rows with an unreadable time are quarantined, and copies count
     once. Events are stored by date. Returns them as stored.
     """
-    raw = read_table(spark, data_dir, "shop_events")
+    raw = raw_events(spark, data_dir)
     # The scan for unreadable times also takes the counts that the run reports.
     profile = Observation()
     observed = raw.observe(profile, F.count("*").alias("raw_rows"), *profiling.missing_counts(raw))
@@ -117,7 +118,7 @@ def session_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one row per session: its size, variety, length, spending and cart-to-purchase flag."""
-    features = shop_sessions(spark, data_dir)
+    features = summarize_events(spark, data_dir, "user_session", sessions.session_features)
     return store_result("session_features", SESSION_FEATURES, features, output_dir)
 
 
@@ -138,11 +139,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows survive each step of event cleaning and of basket building."""
-    return profiling.cleaning_audit(read_table(spark, data_dir, "shop_events"))
+    return profiling.cleaning_audit(raw_events(spark, data_dir))
 
 
 def strided_event_sample(
     spark: SparkSession, data_dir: str, step: int = 5000, stop: int = 30000
 ) -> DataFrame:
     """Evenly spaced clean events from the start of the log, for a check by eye."""
-    return events.strided_sample(read_table(spark, data_dir, "shop_events"), step, stop)
+    return events.strided_sample(raw_events(spark, data_dir), step, stop)

@@ -12,6 +12,7 @@ from shoptrail.operators.sessions import CLUSTERING_FEATURES
 from shoptrail.plans.common import (
     STORED_MODEL_PROFILES,
     enriched_events,
+    raw_events,
     shop_sessions,
     stored_model,
     summarize_events,
@@ -54,7 +55,7 @@ def score_new_sessions(
     features = materialize(
         events.summarize_clean(delivered, "user_session", sessions.session_features)
     )
-    known = narrowed_to(read_table(spark, data_dir, "shop_events"), features, ["user_session"])
+    known = narrowed_to(raw_events(spark, data_dir), features, ["user_session"])
     new = features.join(known.select("user_session").distinct(), "user_session", "anti")
     scored = model.assign(new).select("user_session", "cluster_id", "distance")
     return store_result("score_new_sessions", "scored_sessions", scored, output_dir)

@@ -27,17 +27,15 @@ class Stage(NamedTuple):
 
     name: str
     job: Callable[[SparkSession, str, str], DataFrame]
-    reads: tuple[str, ...] = ()
+    reads: tuple[str, ...]
 
     def is_finished(self, folder: OutputFolder, data_dir: str) -> bool:
         """Whether the stage has run to its end on what it would read now.
 
-        A stage that reads the input folder, and no stored table, labels its runs with that folder.
+        A stage that reads the input folder labels its runs with that folder.
         """
-        if self.reads:
-            return folder.has_run_since(self.name, *self.reads)
-        last = folder.last_run(self.name)
-        return last is not None and last.label == data_dir
+        is_current = folder.has_run_since(self.name, *self.reads)
+        return is_current and folder.last_run(self.name).label in (None, data_dir)
 
     def resume(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
         """Run the stage unless it is finished."""
@@ -50,8 +48,8 @@ class Stage(NamedTuple):
 # A stage reads only what earlier waves have stored, so the stages of a wave run side by side.
 WAVES = (
     (
-        Stage("prepare_events", prepare_events),
-        Stage("mine_association_rules", mine_association_rules),
+        Stage("prepare_events", prepare_events, (common.INGESTED_EVENTS,)),
+        Stage("mine_association_rules", mine_association_rules, (common.INGESTED_EVENTS,)),
     ),
     (
         Stage("analyze_behavior", analyze_behavior, (common.PREPARED_EVENTS,)),

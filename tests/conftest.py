@@ -26,7 +26,6 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

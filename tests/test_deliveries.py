@@ -79,3 +79,11 @@ def test_deliveries_are_applied_again_after_the_features_were_rebuilt(spark, tmp
     job(spark, data_dir, output_dir)
     preparation.session_features(spark, data_dir, output_dir)
     assert_matches_sql(job(spark, data_dir, output_dir), data_dir, SQL_OF[job])
+
+
+def test_copies_are_recognised_on_any_day_of_the_calendar(spark, tmp_path):
+    stored = [event(at=f"{day} 12:00:00") for day in ("0025-03-10", "1582-10-10", "9999-12-31")]
+    resent = [{"delivery_date": date(2025, 4, 1), **row} for row in stored]
+    write_table(tmp_path, "event_deliveries", resent)
+    log = deliveries.merge_event_deliveries(spark, write_table(tmp_path, "shop_events", stored))
+    assert_same_rows(log.select("duplicates", "inserted", "stored_rows"), [(3, 0, 3)])

@@ -47,6 +47,12 @@ def test_long_itemsets_and_all_their_splits_equal_brute_force(spark):
     assert_same_rows(rules.association_rules(found).select(*rules.SIDES, "confidence"), expected)
 
 
+def test_the_splits_of_many_itemsets_are_spread_over_all_tasks(spark):
+    found = rules.mine_rules(_baskets(spark, ["abcdefghij"]))
+    tasks = dict(rows_of(found.groupBy(F.spark_partition_id()).count()))
+    assert len(tasks) == 8 and sum(tasks.values()) == 3**10 - 2 * 2**10 + 1
+
+
 def test_a_set_exactly_on_the_support_threshold_is_frequent(spark):
     baskets = _baskets(spark, ["ab"] * 7 + ["cd"] * 6 + [""] * 87)
     found = itemsets.frequent_itemsets(baskets, min_support=0.07)

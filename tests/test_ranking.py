@@ -31,6 +31,12 @@ def test_positions_start_again_in_each_group_however_large(spark):
     assert_same_rows(numbered, [(group, value, value + 1) for group, value in rows])
 
 
+@pytest.mark.parametrize("count", [3, 100])
+def test_top_rows_are_numbered_through_whether_or_not_the_limit_cuts(spark, count):
+    leaders = ranking.top_rows(spark.range(40, numPartitions=4), [F.desc("id")], count)
+    assert_same_rows(leaders, [(40 - place, place) for place in range(1, 41)][:count])
+
+
 @pytest.mark.parametrize("size", [1, 2, 8, 9, 1002])
 def test_quantiles_equal_those_of_numpy(spark, size):
     dice, fractions = random.Random(size), [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]

@@ -4,9 +4,10 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from shoptrail.plans import baskets, behavior, common, mining, preparation, segments, stages
-from shoptrail.sources.outputs import MissingOutput, OutputFolder
+from shoptrail.sources.outputs import OutputFolder
 from tests.builders import event, stored_rows, write_table
 from tests.comparison import assert_matches_sql, rows_of
 from tests.sql_definitions import SQL_OF
@@ -48,10 +49,23 @@ def test_stored_tables_give_the_same_result(spark, analysed_dir, equivalent_dir,
     assert_matches_sql(job(spark, analysed_dir), equivalent_dir, SQL_OF[job])
 
 
-def test_a_table_that_was_never_stored_is_named(spark, odd_dir, tmp_path):
+def test_what_is_not_stored_is_derived_from_what_is(spark, odd_dir, tmp_path):
     baskets.session_baskets(spark, odd_dir, str(tmp_path))
-    with pytest.raises(MissingOutput, match=common.ASSOCIATION_RULES):
-        mining.top_rules(spark, str(tmp_path))
+    assert_matches_sql(mining.top_rules(spark, str(tmp_path)), odd_dir, SQL_OF[mining.top_rules])
+    with pytest.raises(AnalysisException, match="shop_events"):
+        behavior.funnel(spark, str(tmp_path))
+
+
+def test_the_analysis_follows_the_csv_exports_that_are_loaded(spark, tmp_path):
+    output_dir = f"{tmp_path}/out"
+    for count in (1, 2):
+        row = event(f"s{count}")
+        texts = enumerate([",".join(row), ",".join(map(str, row.values()))], start=1)
+        lines = [{"file_name": str(count), "line_no": n, "line_text": text} for n, text in texts]
+        data_dir = write_table(tmp_path, "event_csv_lines", lines, part=str(count))
+        preparation.ingest_event_csv(spark, data_dir, output_dir)
+        counts = dict(rows_of(stages.run_all_stages(spark, output_dir, output_dir)))
+        assert counts[common.PREPARED_EVENTS] == counts[common.SESSION_SEGMENTS] == count
 
 
 def test_raw_events_come_first_in_a_folder_that_holds_both(spark, tmp_path):
