@@ -107,13 +107,9 @@ def prepared_events(raw: DataFrame) -> DataFrame:
     )
     date = times.utc_date(F.col("event_time")).alias("event_date")
     ordinary = valid_events(raw.filter(~sessions.is_hot)).select(*EVENT_COLUMNS, date)
-    clean = (
-        days.with_salt_count(ordinary)
-        .select(*ordinary.columns, F.pmod(F.hash("user_session"), "_salts").alias("_salt"))
-        .repartition("event_date", "_salt")
-        .distinct()
-        .drop("_salt")
-    )
+    salt = F.pmod(F.hash("user_session"), "_salts").alias("_salt")
+    salted = days.with_salt_count(ordinary).select(*ordinary.columns, salt)
+    clean = days.gather(salted, "_salt").distinct().drop("_salt")
     if sessions.hot:
         hot = valid_events(raw.filter(sessions.is_hot)).select(*EVENT_COLUMNS, date)
         clean = clean.union(hot.distinct().hint("rebalance", "event_date"))

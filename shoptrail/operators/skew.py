@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.session import shuffle_partitions, small_frame
@@ -20,8 +20,10 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 # The sample is just large enough to hold this many rows of the smallest key that can be hot.
 _SIGHTINGS = 20
 
-# The parts of a split key land on tasks by hash, so it takes several each to fill them evenly.
+# The parts of a split key land on tasks by hash, so it takes several each to fill them evenly. But
+# a part may become a file, so it should be several times as large as the smallest hot key.
 _PARTS_PER_TASK = 8
+_LEAST_PART_SIZE = 4
 
 # A task of a summary gets this many rows, as long as that takes no more tasks than this or than
 # the session's shuffle partitions.
@@ -31,6 +33,10 @@ _MOST_SUMMARY_TASKS = 2000
 Step = Callable[[DataFrame], DataFrame]
 
 
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 @dataclass(frozen=True)
 class KeySample:
     """The estimated number of ``rows`` of a table, and the shares of its ``hot`` keys by hash.
@@ -47,8 +53,7 @@ class KeySample:
     def take(cls, frame: DataFrame, *key: str) -> "KeySample":
         """Sample the ``key`` columns of ``frame``."""
         spark = frame.sparkSession
-        least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(_SIGHTINGS / least_rows, 1.0)
+        fraction = min(_SIGHTINGS / _hot_key_rows(spark), 1.0)
         counts = frame.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key)).count()
         total, seen = counts.agg(F.sum("count").alias("count")), F.col("count")
         half_a_task = total.scalar() / shuffle_partitions(spark) / 2
@@ -68,14 +73,18 @@ class KeySample:
         """Add ``_salts``: into how many parts a row's key should be split. It is 1 unless hot."""
         if not self.hot:
             return frame.withColumn("_salts", F.lit(1))
-        parts = _PARTS_PER_TASK * shuffle_partitions(frame.sparkSession)
+        spark = frame.sparkSession
+        parts = min(
+            _PARTS_PER_TASK * shuffle_partitions(spark),
+            self.rows / (_LEAST_PART_SIZE * _hot_key_rows(spark)),
+        )
         counts = [(value, math.ceil(share * parts)) for value, share in self.hot.items()]
-        salts = F.broadcast(small_frame(frame.sparkSession, counts, "_hash bigint, _salts int"))
+        salts = F.broadcast(small_frame(spark, counts, "_hash bigint, _salts int"))
         counted = frame.withColumn("_hash", F.xxhash64(*self.key)).join(salts, "_hash", "left")
         return counted.drop("_hash").fillna({"_salts": 1})
 
-    def gather(self, frame: DataFrame) -> DataFrame:
-        """Shuffle the rows of each key to one task.
+    def gather(self, frame: DataFrame, *salt: str) -> DataFrame:
+        """Shuffle the rows of each key, or of each key and ``salt``, to one task.
 
         Spark sizes tasks by compressed bytes, which leaves too many rows in a task that holds the
         hash tables of several aggregations at once. A large table is therefore cut by its rows.
@@ -84,8 +93,8 @@ class KeySample:
         most = max(_MOST_SUMMARY_TASKS, shuffle_partitions(spark))
         tasks = min(self.rows // SUMMARY_ROWS_PER_TASK, most)
         if tasks < spark.sparkContext.defaultParallelism:
-            return frame.repartition(*self.key)
-        return frame.repartition(tasks, *self.key)
+            return frame.repartition(*self.key, *salt)
+        return frame.repartition(tasks, *self.key, *salt)
 
 
 def summarize_by(

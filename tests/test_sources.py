@@ -55,6 +55,7 @@ def test_folders_of_chats_and_attachments_are_read_whole(spark, tmp_path):
     for name in ("chat_files/草稿 1.json", "attached_files/result/100%.md"):
         path = tmp_path / name
         path.parent.mkdir(parents=True)
+        # Made up for the test, with a last byte that is deliberately not UTF-8.
         path.write_bytes(b"{\n}\xff")
         os.utime(path, (86400, 86400))
     body = "{\n}\N{REPLACEMENT CHARACTER}"
