@@ -16,11 +16,23 @@ from shoptrail.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
 from shoptrail.llm.decontamination import find_benchmark_passages
 from shoptrail.llm.html_text import extract_main_text
 from shoptrail.llm.language_id import fit_language_filters, identify_languages
+from shoptrail.llm.language_model import fit_language_model, score_texts
+from shoptrail.llm.near_duplicates import near_duplicate_groups
+from shoptrail.llm.neighbours import nearest_neighbours
 from shoptrail.llm.token_counts import PieceCounter, count_tokens, read_piece_scores
+from shoptrail.llm.toxicity import fit_toxicity, score_toxicity
+from shoptrail.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, label_by_words
 
 BYTE_BPE_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_BPE_FILE = "piece_bpe_32k.model"
 
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of a corpus folder."""
@@ -37,6 +49,19 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
+def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Learn toxicity from four of five folds, and add ``held_out``, ``score``, ``predicted``."""
+    held_out = in_fold(0, 5)
+    model = fit_toxicity(docs.filter(~held_out), labels.filter(~held_out))
+    return score_toxicity(docs, model).withColumn("held_out", held_out)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic."""
+    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return with_toxicity(docs, labels).select("doc_id", "held_out", "score", "predicted")
+
+
 def with_language(docs: DataFrame) -> DataFrame:
     """Learn languages from three of four folds, and add ``held_out``, ``lang_pred``, ``score``."""
     held_out = in_fold(2, 4)
@@ -77,12 +102,38 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, linking those that share 80% of their four-word shingles."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, shingle_words=4, threshold=0.8)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``, or else by the template of its path."""
+    judged = judge_urls(corpus_table(spark, data_dir, "pages"), URL_RULES, label_by_words())
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner products."""
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 20 == 0), k=20)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     pages = extract_main_text(corpus_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", "n_chars")
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of six of seven folds."""
+    docs, held_out = corpus_table(spark, data_dir, "documents"), in_fold(2, 7)
+    scored = score_texts(docs, fit_language_model(docs.filter(~held_out)))
+    counts = "n_tokens", "n_known", "train_tokens"
+    return scored.select("doc_id", held_out, *counts, "base_score", "score", "perplexity")
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
