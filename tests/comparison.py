@@ -11,17 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoptrail.session import concurrently
-from shoptrail.sources.schemas import TABLES
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of ``sql`` over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{source}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
         return connection.sql(sql).arrow().read_all()
 
 

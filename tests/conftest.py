@@ -34,16 +34,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _generated_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def shop_dir():
     """Generated tables of some 26,000 events."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop_dir():
     """Generated tables of some 260,000 events."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _generated_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
