@@ -164,18 +164,22 @@ class _Sampler:
         return (seated_weight + unseated) / (self.parent.strength + totals.customers)
 
     def seat_children(self, rows: list[dict]) -> Iterator[tuple]:
+        """Seat the shard's pairs anew, if it has any."""
+        for row in rows:
+            if row["sweep"] is None:
+                yield row["shard"], pack(*self._reseated(_Pairs.read(row["data"]), rows))
+
+    def _reseated(self, pairs: _Pairs, rows: list[dict]) -> _Pairs:
         sweep = len(self.history) - 1
-        (pairs,) = (_Pairs.read(row["data"]) for row in rows if row["sweep"] is None)
         customers, tables, own_tables = self._replied(pairs, rows, sweep)
         weights = gamma(customers - self.parent.discount * tables, self._keys(pairs.keys, 2))
         openness = self.children.draw_openness(own_tables, self._keys(pairs.keys, 3))
         rates = openness[pairs.contexts] * self.parent_chance(weights, sweep)[pairs.words]
         keys = self._keys(pairs.keys, 4)[pairs.contexts] + self._keys(pairs.keys, 5)[pairs.words]
-        seated = pairs._replace(
+        return pairs._replace(
             tables=self.children.draw_tables(pairs.customers, rates, keys),
             table_sums=pairs.table_sums + pairs.tables * (sweep >= self.burn_in),
         )
-        yield rows[0]["shard"], pack(*seated)
 
     @property
     def kept_sweeps(self) -> range:
