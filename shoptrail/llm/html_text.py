@@ -2,8 +2,8 @@
 
 Parser events cut a page into lines, one per block of text. Each line's ratio of text to tags is
 smoothed with its neighbours', and two-means clustering finds the threshold between dense and sparse
-lines. The containers of the dense lines are the content regions. They are kept whole, so that an
-article does not lose its short paragraphs.
+lines. The containers of the dense lines are candidate regions, and those of one kind that hold the
+most text are the article. They are kept whole, so that it does not lose its short paragraphs.
 """
 
 import re
@@ -47,6 +47,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _SIGMA_LINES = 1.0
 _RADIUS_LINES = 3
+# Beyond this many characters per tag a line is plainly prose, and must not raise the threshold.
+_FULL_RATIO = 400
+# The text that follows the title counts this many times when regions are compared.
+_TITLE_BONUS = 4
 
 
 class _Scope(NamedTuple):
@@ -61,6 +65,14 @@ class _Scope(NamedTuple):
     is_unseen: bool = False
 
 
+class _Kind(NamedTuple):
+    """What containers have in common if they are parts of one thing, such as sections."""
+
+    parent: int
+    tag: str
+    classes: str | None
+
+
 @dataclass(frozen=True, slots=True)
 class _Line:
     text: str
@@ -87,6 +99,7 @@ class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.lines: list[_Line] = []
+        self.containers = {0: _Kind(-1, "", None)}
         self._scope, self._open, self._open_counts = _Scope(), [], Counter()
         self._parts, self._line_scope = [], self._scope
         self._elements = self._tags = self._link_chars = 0
@@ -112,10 +125,9 @@ class _LineReader(HTMLParser):
                 furniture = number
         if tag in _BLOCKS:
             block = tag
-        if tag == "article":
-            container = article = number
-        elif tag in _CONTAINERS and not article:
-            container = number
+        if tag == "article" or tag in _CONTAINERS and not article:
+            self.containers[number] = _Kind(container, tag, attributes.get("class"))
+            container, article = number, number if tag == "article" else 0
         in_main, in_link = in_main or is_main, in_link or tag == "a" and "href" in attributes
         is_unseen = is_unseen or tag in _UNSEEN
         return _Scope(block, container, article, furniture, in_main, in_link, is_unseen)
@@ -181,10 +193,9 @@ def _counts_as_text(lines: list[_Line]) -> np.ndarray:
 
 
 def gaussian_smoothed(values: np.ndarray) -> np.ndarray:
-    """Each value averaged with its neighbours. The first and last values continue outwards."""
+    """Each value averaged with its neighbours, which beyond both ends are 0."""
     weights = np.exp(-0.5 * (np.arange(-_RADIUS_LINES, _RADIUS_LINES + 1) / _SIGMA_LINES) ** 2)
-    extended = values.take(np.arange(-_RADIUS_LINES, len(values) + _RADIUS_LINES), mode="clip")
-    return np.convolve(extended, weights / weights.sum(), "valid")
+    return np.convolve(values, weights / weights.sum())[_RADIUS_LINES:-_RADIUS_LINES]
 
 
 def two_means_threshold(values: np.ndarray) -> float:
@@ -199,7 +210,8 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 def _dense_lines(lines: list[_Line], is_text: np.ndarray) -> np.ndarray:
     """The lines whose own and smoothed ratios lie in the upper cluster, or else the best one."""
-    ratios = np.log1p([(len(line.text) - line.link_chars) / line.tags for line in lines]) * is_text
+    ratios = [(len(line.text) - line.link_chars) / line.tags for line in lines]
+    ratios = np.sqrt(np.minimum(ratios, _FULL_RATIO)) * is_text
     smoothed = gaussian_smoothed(ratios)
     # The 0 stands for the page's head, so that a page of nothing but content is not cut in two.
     threshold = two_means_threshold(np.append(smoothed, 0))
@@ -207,9 +219,33 @@ def _dense_lines(lines: list[_Line], is_text: np.ndarray) -> np.ndarray:
     return np.flatnonzero((density >= min(threshold, density.max())) & (density > 0))
 
 
-def _content_lines(lines: list[_Line]) -> list[_Line]:
+def _content_regions(lines: list[_Line], is_text: np.ndarray, kinds: dict[int, _Kind]) -> set[int]:
+    """The containers with dense lines that are of the weightiest kind, or lie inside those."""
+    dense, weights = _dense_lines(lines, is_text).tolist(), Counter()
+    if not dense:
+        return set()
+    titles = [at for at in np.flatnonzero(is_text) if lines[at].scope.block == "h1"]
+    titled = {lines[at].scope.container for at in titles}
+
+    def kind_of(at: int) -> tuple:
+        scope = lines[at].scope
+        return kinds[scope.container], scope.block in _CONTAINERS, scope.article in titled - {0}
+
+    for at in dense:
+        weights[kind_of(at)] += len(lines[at].text)
+    for at in [at for at in dense if titles and at > titles[0]][:1]:
+        weights[kind_of(at)] *= _TITLE_BONUS
+    best = max(weights, key=weights.get)
+    inside = {lines[at].scope.container for at in dense if kind_of(at) == best}
+    for container, kind in kinds.items():
+        if kind.parent in inside and kind.tag != "article":
+            inside.add(container)
+    return (inside | titled) & {lines[at].scope.container for at in dense}
+
+
+def _content_lines(lines: list[_Line], kinds: dict[int, _Kind]) -> list[_Line]:
     is_text = _counts_as_text(lines)
-    regions = {lines[number].scope.container for number in _dense_lines(lines, is_text)}
+    regions = _content_regions(lines, is_text, kinds)
     last_lines = {line.scope.container: at for at, line in enumerate(lines) if is_text[at]}
     kept, headings, region_end = [], [], -1
     for number in np.flatnonzero(is_text).tolist():
@@ -235,7 +271,8 @@ def main_text(html: str) -> str:
     reader = _LineReader()
     reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
-    return "\n".join(line.text for line in _content_lines(reader.lines)) if reader.lines else ""
+    kept = _content_lines(reader.lines, reader.containers) if reader.lines else []
+    return "\n".join(line.text for line in kept)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -244,8 +281,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
     are left out. Character references are decoded, and white space within a block becomes one
     space. A page that is null, empty or without an article gives the empty text. Broken markup is
-    read as far as it goes. Regions of equal density are all kept, repeated rows get equal texts,
-    and other columns may hold anything. Nothing is shuffled.
+    read as far as it goes. Of equally weighty regions the first is taken. Repeated rows get equal
+    texts, and other columns may hold anything. Nothing is shuffled.
     """
 
     def extracted(sources: pa.Array) -> list:
