@@ -25,16 +25,18 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def _rows_passing(docs: DataFrame, passing: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``passing`` lets through, as they were before it added its columns."""
-    known = [name for name in ("doc_id", "text", "lang") if name in docs.columns]
-    others = [docs[at] for at, name in enumerate(docs.columns) if name not in known]
-    kept = passing(docs.select(*known, F.struct(*others).alias("others")))
-    return kept.select(*known, "others.*").select(*(f"`{name}`" for name in docs.columns))
+    read = [name for name in ("doc_id", "text", "lang") if name in docs.columns]
+    quoted = {name: f"`{name.replace('`', '``')}`" for name in docs.columns}
+    others = F.struct(*(quoted[name] for name in docs.columns if name not in read))
+    kept = passing(docs.select(*read, others.alias("others")))
+    return kept.select(*read, "others.*").select(*quoted.values())
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. A null text counts as empty."""
     labels = jobs.corpus_table(spark, sf_dir, "labels")
-    return _rows_passing(docs, lambda rows: jobs.with_toxicity(rows, labels).filter("predicted = 0"))
+    is_clean = F.col("predicted") == 0
+    return _rows_passing(docs, lambda rows: jobs.with_toxicity(rows, labels).filter(is_clean))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

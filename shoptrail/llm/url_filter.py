@@ -172,14 +172,14 @@ def judge_urls(
     known = rule[1] if label is None else F.coalesce(rule[1], label)
     templates = learn_templates(parsed.select("host", "path", known.alias("label")), tree)
 
-    shape, leaf = unused_name(parsed, "_shape"), unused_name(parsed, "_leaf")
-    leaves = templates.select("host", "shape", F.struct("template", "purity", "rejected"))
-    shaped = parsed.withColumn(shape, _shape(F.col("path")))
-    placed = join_lookup(shaped, leaves.toDF("host", shape, leaf), ["host", shape], "left")
+    key, leaf = unused_name(parsed, "_shape"), unused_name(parsed, "_leaf")
+    findings = F.struct("template", "purity", "rejected")
+    leaves = templates.select(F.concat_ws("/", "host", "shape").alias(key), findings.alias(leaf))
+    shaped = parsed.withColumn(key, F.concat_ws("/", "host", _shape(F.col("path"))))
     judgement = {
         "rule": rule[0],
         "verdict": F.coalesce(rule[1], F.when(F.col(leaf).rejected, BLOCK), F.lit(ALLOW)),
         "template": F.col(leaf).template,
         "purity": F.col(leaf).purity,
     }
-    return placed.withColumns(judgement).drop(shape, leaf)
+    return join_lookup(shaped, leaves, [key], "left").withColumns(judgement).drop(key, leaf)
