@@ -13,7 +13,9 @@ import numpy as np
 from shoptrail.llm import arrays
 
 _EM_ROUNDS = 30
-_PSEUDO_COUNT = 0.25
+_PSEUDO_COUNT = 0.05
+# A voter is taken to be independent of its parent with the force of this many documents.
+_INDEPENDENCE = 10
 _NEWTON_STEPS = 50
 _TOLERANCE = 1e-6
 
@@ -62,7 +64,7 @@ def _most_likely_model(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     total = own.sum(3, keepdims=True)
     information = (together * np.log(together * total / (own * other))).sum(axis=(0, 3, 4))
     parents = _strongest_tree(information)
-    rates = (together / other)[:, voters, parents]
+    rates = ((together + _INDEPENDENCE * own / total) / (other + _INDEPENDENCE))[:, voters, parents]
     rates[:, 0] = (own / total)[:, 0, 0]
     sizes, alarms = total[:, 0, 0, 0, 0], own[:, :, 0, 1, 0]
     return LabelModel(sizes[1] / sizes.sum(), parents, rates, alarms[1] / alarms.sum(axis=0))
