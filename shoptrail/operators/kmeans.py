@@ -1,38 +1,43 @@
 """K-Means for many cluster counts and starts at once.
 
 Choosing K takes ninety fits, and with MLlib each would scan the data dozens of times. Here all fits
-share their scans. The starts are prepared on a bounded sample, one pass over all points picks the
-best start for each K, and Lloyd's iteration over all points then settles the winners together.
+share their scans. Every start is seeded from all points and iterated on all points until it has
+settled, and only then is the best start of each K picked. A pass returns a few sums per centre.
 """
 
 import logging
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import zip_longest
 
 import numpy as np
-import pyarrow as pa
 
-from shoptrail.operators.points import Points, nearest_centre, squared_distances
+from shoptrail.operators.points import Batch, Points, nearest_centre, squared_distances
 
 logger = logging.getLogger(__name__)
 
 STARTS = 10
 MAX_ITERATIONS = 300
 
-# A fit has settled when moving its centres to their means would shift none of them further than
-# this, in standard deviations, and would hand at most this share of the rows to another cluster.
+# A fit has settled when neither its last step nor its next moves a centre further than this, in
+# standard deviations, and the last handed at most this share of the rows to another cluster.
 SETTLED_SHIFT = 0.01
 SETTLED_SHARE = 0.003
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Centres, with the size, squared-distance sum and mean of the rows nearest to each."""
+    """Centres, with the size, squared-distance sum and mean of the rows nearest to each.
+
+    ``arrivals`` counts the rows that the last step brought to each cluster, if it was a small one.
+    """
 
     centres: np.ndarray
     sizes: np.ndarray
     inertias: np.ndarray
+    arrivals: np.ndarray
     means: np.ndarray
 
     @property
@@ -40,30 +45,51 @@ class Clustering:
         """The sum of all rows' squared distances to their centres."""
         return float(self.inertias.sum())
 
+    @property
+    def is_at_rest(self) -> bool:
+        """Whether every cluster has rows, and its centre lies close to their mean."""
+        shifts = np.linalg.norm(self.means - self.centres, axis=1)
+        return self.sizes.all() and shifts.max() <= SETTLED_SHIFT
+
+    @property
+    def has_settled(self) -> bool:
+        """Whether the centres are at rest and hardly any row has just changed its cluster."""
+        return self.is_at_rest and self.arrivals.sum() <= SETTLED_SHARE * self.sizes.sum()
+
 
-def _cluster_sums(coordinates: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One row per centre: its points' weight, squared distances and coordinates, summed."""
-    distances = squared_distances(coordinates, centres)
-    membership = (distances.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-    inertias = np.einsum("ij,ij->i", membership, distances)
-    return np.column_stack([membership.sum(axis=1), inertias, membership @ coordinates])
+def _cluster_sums(batch: Batch, centres: np.ndarray, previous: np.ndarray | None) -> np.ndarray:
+    """One row per centre: its points' weight, squared distances, arrivals and coordinates."""
+    distances = squared_distances(batch.coordinates, centres)
+    labels = distances.argmin(axis=0)
+    membership = (labels == np.arange(len(centres))[:, None]) * batch.weights
+    before = -1 if previous is None else nearest_centre(batch.coordinates, previous)
+    inertias, arrivals = np.einsum("ij,ij->i", membership, distances), membership @ (labels != before)
+    return np.column_stack([membership.sum(1), inertias, arrivals, membership @ batch.coordinates])
 
 
 def _means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The mean of each cluster; an empty cluster keeps its centre."""
-    return np.divide(sums[:, 2:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
+    return np.divide(sums[:, 3:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
 
 
-def evaluate(points: Points, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
-    """Assign all points to the centres of every set, in a single pass."""
+def evaluate(
+    points: Points,
+    centre_sets: Sequence[np.ndarray],
+    previous_sets: Sequence[np.ndarray | None] = (),
+) -> list[Clustering]:
+    """Assign all points to the centres of every set, in a single pass.
+
+    Where no previous set is given, every row counts as having arrived.
+    """
     ends = np.cumsum([len(centres) for centres in centre_sets])
-    sums = np.zeros((ends[-1], centre_sets[0].shape[1] + 2))
+    steps = list(zip_longest(centre_sets, previous_sets))
+    sums = np.zeros((ends[-1], points.dimensions + 3))
     if points.count:
         sums = points.total(
-            lambda *batch: np.vstack([_cluster_sums(*batch, centres) for centres in centre_sets])
+            lambda batch: np.vstack([_cluster_sums(batch, *step) for step in steps])
         ).reshape(sums.shape)
     return [
-        Clustering(centres, own[:, 0].astype(int), own[:, 1], _means(own, centres))
+        Clustering(centres, own[:, 0].astype(int), own[:, 1], own[:, 2], _means(own, centres))
         for centres, own in zip(centre_sets, np.split(sums, ends[:-1]))
     ]
 
@@ -86,20 +112,19 @@ def fit(points: Points, cluster_counts: Iterable[int], starts: int = STARTS) ->
     counts = sorted({min(count, points.count) for count in cluster_counts} - {0})
     if not counts:
         return []
-    candidates = evaluate(points, _starting_centres(points, counts, starts))
-    fits = {
-        count: min((each for each in candidates if len(each.centres) == count), key=_rank)
-        for count in counts
-    }
+    fits, settled = evaluate(points, _starting_centres(points, counts, starts)), []
     for _ in range(MAX_ITERATIONS):
-        counts = [count for count in counts if not _has_settled(fits[count], points)]
-        if not counts:
+        settled += [each for each in fits if each.has_settled]
+        fits = [each for each in fits if not each.has_settled]
+        if not fits:
             break
-        moved = [_moved(fits[count], points) for count in counts]
-        fits.update(zip(counts, evaluate(points, moved)))
+        previous = [each.centres if each.is_at_rest else None for each in fits]
+        fits = evaluate(points, _next_centres(points, fits), previous)
     else:
-        logger.warning("K in %s had not settled after %d passes", counts, MAX_ITERATIONS)
-    return [_largest_first(clustering) for clustering in fits.values()]
+        logger.warning("%d fits had not settled after %d passes", len(fits), MAX_ITERATIONS)
+    ranked = sorted(settled + fits, key=_rank)
+    best = (next(each for each in ranked if len(each.centres) == count) for count in counts)
+    return [_largest_first(clustering) for clustering in best]
 
 
 def _rank(clustering: Clustering) -> float:
@@ -107,22 +132,19 @@ def _rank(clustering: Clustering) -> float:
     return float(f"{clustering.inertia:.9g}")
 
 
-def _has_settled(clustering: Clustering, points: Points) -> bool:
-    coordinates, weights = points.sample
-    shift = np.linalg.norm(clustering.means - clustering.centres, axis=1).max()
-    before = nearest_centre(coordinates, clustering.centres)
-    after = nearest_centre(coordinates, clustering.means)
-    moving_share = np.average(before != after, weights=weights)
-    return clustering.sizes.all() and shift <= SETTLED_SHIFT and moving_share <= SETTLED_SHARE
+def _next_centres(points: Points, fits: Sequence[Clustering]) -> list[np.ndarray]:
+    """The means of each fit, with one of its empty clusters put on its worst-served point."""
+    centre_sets = [each.means.copy() for each in fits]
+    lacking = [(centres, each.sizes) for centres, each in zip(centre_sets, fits) if 0 in each.sizes]
 
+    def farthest(batch: Batch) -> np.ndarray:
+        gaps = [_gaps(batch, centres[sizes > 0]) for centres, sizes in lacking]
+        return _winners(batch, np.array(gaps), np.zeros(len(gaps)))
 
-def _moved(clustering: Clustering, points: Points) -> np.ndarray:
-    """The next centres: the means, with each empty cluster put on the worst-served sample point."""
-    coordinates, _ = points.sample
-    centres = clustering.means.copy()
-    for empty in np.flatnonzero(clustering.sizes == 0):
-        centres[empty] = coordinates[squared_distances(coordinates, centres).min(axis=0).argmax()]
-    return centres
+    if lacking:
+        for (centres, sizes), winner in zip(lacking, _contest(points, farthest)):
+            centres[sizes.argmin()] = winner[2:]
+    return centre_sets
 
 
 def _largest_first(clustering: Clustering) -> Clustering:
@@ -130,53 +152,64 @@ def _largest_first(clustering: Clustering) -> Clustering:
     return Clustering(*(values[order] for values in vars(clustering).values()))
 
 
+def _gaps(batch: Batch, centres: np.ndarray) -> np.ndarray:
+    return squared_distances(batch.coordinates, centres).min(axis=0, initial=np.inf)
+
+
+def _winners(batch: Batch, bids: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """For each row of the points' ``bids``: a cost, the highest bid, and the point that made it."""
+    return np.column_stack([costs, bids.max(axis=1), batch.coordinates[bids.argmax(axis=1)]])
+
+
+def _better_winners(width: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    left, right = left.reshape(-1, width), right.reshape(-1, width)
+    merged = np.where(left[:, 1:2] >= right[:, 1:2], left, right)
+    merged[:, 0] = left[:, 0] + right[:, 0]
+    return merged.ravel()
+
+
+def _contest(points: Points, winners: Callable[[Batch], np.ndarray]) -> np.ndarray:
+    """The ``winners`` among all points, with the sums of their costs."""
+    width = points.dimensions + 2
+    return points.total(winners, partial(_better_winners, width)).reshape(-1, width)
+
+
+def _lottery(batch: Batch, salts: np.ndarray) -> np.ndarray:
+    """For each salt, bids with which a point wins in proportion to its weight.
+
+    They depend only on the point and the salt, so no partitioning or retry changes the winner.
+    """
+    bits = (batch.draws * 2**53).astype(np.uint64) * salts[:, None]
+    return batch.weights / -np.log(((bits >> 12) + 0.5) / 2**52)
+
+
 def _starting_centres(points: Points, counts: Sequence[int], starts: int) -> list[np.ndarray]:
-    """``starts`` sets of centres for each count, each fitted to the sample in a task."""
-    (coordinates, weights), seed = points.sample, points.seed
-
-    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for attempt in batch["id"].to_pylist():
-                start, place = divmod(attempt, len(counts))
-                random = np.random.default_rng([seed, counts[place], start])
-                centres = _spread_centres(coordinates, weights, counts[place], random)
-                settled = _settle(coordinates, weights, centres)
-                yield pa.record_batch({"centres": [settled.tolist()]})
-
-    spark, attempts = points.frame.sparkSession, len(counts) * starts
-    tasks = min(attempts, spark.sparkContext.defaultParallelism)
-    numbers = spark.range(attempts, numPartitions=tasks)
-    prepared = numbers.mapInArrow(prepare, "centres array<array<double>>")
-    return [np.array(row.centres) for row in prepared.collect()]
-
-
-def _spread_centres(
-    coordinates: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): each new centre is the best of a few."""
-    chosen = [random.choice(len(weights), p=weights / weights.sum())]
-    gaps = squared_distances(coordinates, coordinates[chosen])[0]
-    while len(chosen) < count and gaps.any():
-        costs = gaps * weights
-        trials = random.choice(len(weights), 2 + int(math.log(count)), p=costs / costs.sum())
-        trial_gaps = np.minimum(gaps, squared_distances(coordinates, coordinates[trials]))
-        best = (trial_gaps @ weights).argmin()
-        chosen.append(trials[best])
-        gaps = trial_gaps[best]
-    return coordinates[np.resize(chosen, count)]
-
-
-def _settle(coordinates: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iteration on the sample."""
-    count, moments = len(centres), coordinates.T * weights
-    for _ in range(MAX_ITERATIONS):
-        # A point's own length is the same for every centre, so it is left out of the comparison.
-        closeness = coordinates @ centres.T
-        closeness -= np.square(centres).sum(axis=1) / 2
-        labels = closeness.argmax(axis=1)
-        sizes = np.bincount(labels, weights, count)[:, None]
-        sums = np.column_stack([np.bincount(labels, axis, count) for axis in moments])
-        previous, centres = centres, np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
-        if np.linalg.norm(centres - previous) <= SETTLED_SHIFT:
-            break
-    return centres
+    """``starts`` sets of centres for each count, by greedy k-means++ over all points.
+
+    Each centre is the best of a few candidates (Arthur and Vassilvitskii, 2007). One pass rates the
+    candidates of all starts and draws successors for each, so there is a pass per centre. Smaller
+    counts take the first centres of each start.
+    """
+    random, trials = np.random.default_rng(points.seed), 2 + int(math.log(max(counts)))
+    salts = random.integers(2**64, size=(max(counts) + 1, starts, trials), dtype=np.uint64) | 1
+
+    def first(batch: Batch) -> np.ndarray:
+        return _winners(batch, _lottery(batch, salts[0, :, 0]), np.zeros(starts))
+
+    def rated(batch: Batch) -> np.ndarray:
+        rows = []
+        for centres, options, own_salts in zip(chosen, candidates, salts[chosen.shape[1] + 1]):
+            bids, gaps = _lottery(batch, own_salts), squared_distances(batch.coordinates, options)
+            for left in np.minimum(_gaps(batch, centres), gaps):
+                rows.append(_winners(batch, bids * left, np.full(trials, left @ batch.weights)))
+        return np.vstack(rows)
+
+    chosen, every = np.empty((starts, 0, points.dimensions)), np.arange(starts)
+    candidates = _contest(points, first)[:, None, 2:]
+    while chosen.shape[1] < max(counts):
+        outcomes = _contest(points, rated).reshape(*candidates.shape[:2], trials, -1)
+        # Single precision hides the last digits of the costs, which vary with the order of rows.
+        best = outcomes[:, :, 0, 0].astype(np.float32).argmin(axis=1)
+        chosen = np.concatenate([chosen, candidates[every, best, None]], axis=1)
+        candidates = outcomes[every, best, :, 2:]
+    return [centres[:count] for count in counts for centres in chosen]

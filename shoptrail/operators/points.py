@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,20 @@ from shoptrail.session import materialize
 
 SEED = 42
 
-# A sample has at most about this many points. Half of that is spent evenly on the rows, so a mean
-# of scores between -1 and 1 has a standard error near 0.005.
-SAMPLE_SIZE = 8192
-
-# Partial results are added up this many at a time.
+# Partial results are merged this many at a time.
 _FAN_IN = 16
 _PARTIAL = "task long, total binary"
 
+Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+class Batch(NamedTuple):
+    """Some points: their ``coordinates``, their ``weights``, and a fixed random draw for each."""
+
+    coordinates: np.ndarray
+    weights: np.ndarray
+    draws: np.ndarray
+
 
 def squared_distances(coordinates: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The squared distance from every centre (rows) to every point (columns)."""
@@ -39,22 +46,22 @@ def nearest_centre(coordinates: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return squared_distances(coordinates, centres).argmin(axis=0)
 
 
-def _unpack(points: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    *axes, weights = (column.to_numpy() for column in points.drop_columns(["draw"]).columns)
-    return np.stack(axes).T, weights.astype(float)
+def _unpack(points: pa.RecordBatch | pa.Table) -> Batch:
+    *axes, weights, draws = (column.to_numpy() for column in points.columns)
+    return Batch(np.stack(axes).T, weights.astype(float), draws)
 
 
 def _partial(task: int, total: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"task": [task], "total": [total.tobytes()]})
 
 
-def _add_up(partials: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(total) for total in partials.sort_by("task")["total"].to_pylist())
+def _combined(merge: Merge, partials: pa.Table) -> np.ndarray:
+    return reduce(merge, map(np.frombuffer, partials.sort_by("task")["total"].to_pylist()))
 
 
-def _merge(partials: pa.Table) -> pa.Table:
+def _merged_group(merge: Merge, partials: pa.Table) -> pa.Table:
     task = partials["task"][0].as_py() // _FAN_IN
-    return pa.Table.from_batches([_partial(task, _add_up(partials))])
+    return pa.Table.from_batches([_partial(task, _combined(merge, partials))])
 
 
 class Points:
@@ -71,43 +78,35 @@ class Points:
         drawn = distinct.withColumn("draw", uniform_draw(seed, *features))
         self.seed = seed
         self.frame = materialize(scaler.transform(drawn))
-        self._spread = sum(feature * feature for feature in features) * F.col("weight")
-        self.count, self.rows, self._total_spread = self.frame.agg(
-            F.count("*"), F.coalesce(F.sum("weight"), F.lit(0)), F.sum(self._spread)
+        self.dimensions = len(features)
+        self.count, self.rows = self.frame.agg(
+            F.count("*"), F.coalesce(F.sum("weight"), F.lit(0))
         ).first()
+        self._partitions = self.frame.rdd.getNumPartitions()
 
-    @cached_property
-    def sample(self) -> tuple[np.ndarray, np.ndarray]:
-        """Coordinates and weights of a sample of bounded size that stands in for all rows.
-
-        It is a lightweight coreset (Bachem, Lucic and Krause, 2018): common and outlying points are
-        the likeliest to be drawn, and each is weighted by the inverse of its chance.
-        """
-        chance = F.lit(1.0)
-        if self.count > SAMPLE_SIZE:
-            importance = (F.col("weight") / self.rows + self._spread / self._total_spread) / 2
-            chance = F.least(importance * SAMPLE_SIZE, chance)
+    def sample(self, rows: int) -> Batch:
+        """The points of about this many rows, each weighted by the inverse of its chance."""
+        chance = F.least(F.col("weight") / self.rows * rows, F.lit(1.0))
         drawn = self.frame.filter(F.col("draw") < chance)
         weighted = drawn.withColumn("weight", F.col("weight") / chance)
         return _unpack(weighted.toArrow().sort_by("draw"))
 
-    def total(self, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """The flattened sum of ``measure(coordinates, weights)`` over all batches of points.
+    def total(self, measure: Callable[[Batch], np.ndarray], merge: Merge = np.add) -> np.ndarray:
+        """The flattened results of ``measure`` for all batches of points, by default added up.
 
-        Each task yields one array. These are added in a tree, so that no task or client receives
+        Each task yields one array. These are merged in a tree, so that no task or client receives
         more than a few of them, however many partitions there are.
         """
 
         def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(measure(*_unpack(batch)) for batch in batches if batch.num_rows)
-            if isinstance(total, np.ndarray):
-                yield _partial(TaskContext.get().partitionId(), total)
+            results = (measure(_unpack(batch)).ravel() for batch in batches if batch.num_rows)
+            if (first := next(results, None)) is not None:
+                yield _partial(TaskContext.get().partitionId(), reduce(merge, results, first))
 
-        partials = self.frame.mapInArrow(task_total, _PARTIAL)
-        tasks = self.frame.rdd.getNumPartitions()
+        partials, tasks = self.frame.mapInArrow(task_total, _PARTIAL), self._partitions
         while tasks > _FAN_IN:
             group = F.floor(F.col("task") / _FAN_IN)
             grouped = partials.withColumn("group", group).groupBy("group")
-            partials = grouped.applyInArrow(_merge, _PARTIAL)
+            partials = grouped.applyInArrow(lambda rows: _merged_group(merge, rows), _PARTIAL)
             tasks = math.ceil(tasks / _FAN_IN)
-        return _add_up(partials.toArrow())
+        return _combined(merge, partials.toArrow())

@@ -4,6 +4,7 @@ A row's silhouette (Rousseeuw, 1987) is ``(b - a) / max(a, b)``, where ``a`` is
 the rest of its cluster and ``b`` its least mean distance to another cluster. A lone row scores 0.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,10 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import INFINITY, ratio_or_zero
-from shoptrail.operators.points import Points, nearest_centre
+from shoptrail.operators.points import Batch, Points, nearest_centre
 from shoptrail.operators.segments import squared_distance
 from shoptrail.session import materialize
 
+TOLERANCE = 0.02
+
+# A tolerance spans this many standard errors, even if the scores vary as widely as they can.
+_STANDARD_ERRORS = 3
+
 # Distances are computed for this many points by this many probes at a time, to stay in the cache.
 _TILE = 384
 
@@ -57,18 +63,20 @@ def squared_silhouettes(scaled: DataFrame, features: Sequence[str]) -> DataFrame
     return scores.withColumn("overall", overall.scalar())
 
 
-def euclidean_silhouettes(points: Points, centre_sets: Sequence[np.ndarray]) -> list[float | None]:
-    """The mean Euclidean silhouette of the grouping around each set of centres.
+def euclidean_silhouettes(
+    points: Points, centre_sets: Sequence[np.ndarray], tolerance: float = TOLERANCE
+) -> list[float | None]:
+    """The mean Euclidean silhouette of the grouping around each set of centres, to a ``tolerance``.
 
-    The points of the bounded sample serve as probes. One pass over all points gives every probe its
-    exact score under every grouping, so the only error is that of averaging over a sample, and
-    there is none if the sample holds all points. Fewer than two occupied clusters give ``None``.
+    About ``(3 / tolerance) ** 2`` rows are drawn as probes. One pass over all points gives every
+    probe its exact score under every grouping, so the only error is that of averaging over a
+    sample. Fewer than two occupied clusters give ``None``.
     """
     if not points.count or not centre_sets:
         return [None] * len(centre_sets)
-    probes, probe_weights = points.sample
+    probes, probe_weights, _ = points.sample(math.ceil((_STANDARD_ERRORS / tolerance) ** 2))
     ends = np.cumsum([len(centres) for centres in centre_sets])
-    sums = points.total(lambda *batch: _distance_sums(*batch, probes, centre_sets))
+    sums = points.total(lambda batch: _distance_sums(batch, probes, centre_sets))
     return [
         _mean_score(own[:, :-1], own[:, -1], nearest_centre(probes, centres), probe_weights)
         for centres, own in zip(centre_sets, np.split(sums.reshape(ends[-1], -1), ends[:-1]))
@@ -76,12 +84,10 @@ def euclidean_silhouettes(points: Points, centre_sets: Sequence[np.ndarray]) ->
 
 
 def _distance_sums(
-    coordinates: np.ndarray,
-    weights: np.ndarray,
-    probes: np.ndarray,
-    centre_sets: Sequence[np.ndarray],
+    batch: Batch, probes: np.ndarray, centre_sets: Sequence[np.ndarray]
 ) -> np.ndarray:
     """One row per cluster: its points' summed distance to each probe, and then their weight."""
+    coordinates, weights, _ = batch
     membership = weights * np.vstack(
         [nearest_centre(coordinates, each) == np.arange(len(each))[:, None] for each in centre_sets]
     )
