@@ -1,9 +1,19 @@
-"""Reading JSON documents whose syntax must be right while their fields may be anything."""
+"""Reading JSON documents whose syntax must be right while their fields may be anything.
+
+Spark reads any JSON value into a string field without complaint, lets the last of repeated keys
+count, and gives nested values as their text. But it does not tell the string ``"1"`` from the
+number. So every string in a document, keys included, is first made to begin with a mark. Each level
+is then read as strings, whose first character gives their JSON type.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
+_MARK = "s"
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -11,49 +21,49 @@ _STRICT_JSON = {
 }
 
 
-def _untyped(declared: DataType) -> DataType:
-    """The nesting of ``declared``, with leaves that take any JSON value."""
-    if isinstance(declared, StructType):
-        return StructType([StructField(field.name, _untyped(field.dataType)) for field in declared])
-    if isinstance(declared, ArrayType):
-        return ArrayType(_untyped(declared.elementType))
-    return VariantType()
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. As the argument of a function, the value is computed once for all uses."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _marked_fields(declared: StructType) -> StructType:
+    return StructType([StructField(_MARK + name, StringType()) for name in declared.names])
+
+
+def _typed_fields(texts: Column, declared: StructType) -> Column:
+    return F.struct(*(_typed(texts[_MARK + f.name], f.dataType).alias(f.name) for f in declared))
 
 
-def _typed(value: Column, declared: DataType) -> Column:
-    """``value`` as ``declared``, with null for each leaf of another JSON type."""
+def _typed(text: Column, declared: DataType) -> Column:
+    """The value of a marked JSON ``text``, or null if it is not of the ``declared`` type."""
     if isinstance(declared, StructType):
-        fields = (_typed(value[field.name], field.dataType).alias(field.name) for field in declared)
-        return F.when(value.isNotNull(), F.struct(*fields))
+        fields = F.from_json(text, _marked_fields(declared))
+        return F.when(text.startswith("{"), _once(fields, lambda f: _typed_fields(f, declared)))
     if isinstance(declared, ArrayType):
-        return F.transform(value, lambda element: _typed(element, declared.elementType))
-    has_type = F.schema_of_variant(value) == declared.simpleString().upper()
-    return F.when(has_type, value.cast(declared))
+        elements = F.when(text.startswith("["), F.from_json(text, "array<string>"))
+        return F.transform(elements, lambda element: _typed(element, declared.elementType))
+    if isinstance(declared, BooleanType):
+        return F.when(text.isin("true", "false"), text == "true")
+    return F.when(text.startswith(_MARK), F.substr(text, F.lit(2)))
 
 
 def parse_object(text: Column, declared: StructType) -> Column:
     """``text`` as a struct of the ``declared`` strings, booleans, lists and structs.
 
     The result is null unless the text is exactly one JSON object. Inside it, whatever has another
-    type than declared becomes null and leaves its neighbours intact. The exception is an object
-    that both repeats a key and has a misshapen list: neither of Spark's parsers reads it.
+    type than declared becomes null and leaves its neighbours intact. Of repeated keys the last
+    counts.
     """
-    # Spark's parsers stop at the end of the first value. Listing a marker after the text makes them
-    # read on, and no text can forge the marker, because it is that text's hash.
-    marker_field, marker = declared.names[0], F.md5(text)
-    marker_object = F.concat(F.lit(f'{{"{marker_field}":"'), marker, F.lit('"}'))
-    listed = F.concat(F.lit('{"values":['), text, F.lit(","), marker_object, F.lit("]}"))
-    shape = StructType().add("values", ArrayType(_untyped(declared))).add("unparsed", "string")
-    # The first parser copes with values of the wrong shape and the second with repeated keys.
-    parsed = F.coalesce(
-        F.try_parse_json(listed).try_cast(shape), F.from_json(listed, shape, _STRICT_JSON)
-    )
+    # Spark's parser stops at the end of the first value. Listing an object after the text makes it
+    # read on, and no text can forge that object, because its key has no mark.
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    listed = F.concat(F.lit('{"values":['), marked, F.lit(',{"end":true}]}'))
+    values = ArrayType(_marked_fields(declared).add("end", "boolean"))
+    shape = StructType().add("values", values).add("unparsed", "string")
 
     def sole_object(result: Column) -> Column:
-        values = result["values"]
-        ends_in_marker = F.get(values, 1)[marker_field].try_cast("string") == marker
-        is_whole = result["unparsed"].isNull() & ends_in_marker
-        return F.when(is_whole, _typed(F.get(values, 0), declared))
+        first, second = (F.get(result["values"], place) for place in (0, 1))
+        is_whole = result["unparsed"].isNull() & first.isNotNull() & second["end"]
+        return F.when(is_whole, _typed_fields(first, declared))
 
-    # As the argument of a function, the document is parsed once for all of its fields.
-    return F.get(F.transform(F.array(parsed), sole_object), 0)
+    return _once(F.from_json(listed, shape, _STRICT_JSON), sole_object)

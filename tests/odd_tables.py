@@ -247,11 +247,15 @@ def chat_files() -> list[dict]:
     ]
     bodies += [json.dumps(record) for record in oddly_typed]
     bodies += [
-        '{"id": "one", "id": "two", "messages": [{"role": "x", "role": "user", "content": "?"}]}'
+        '{"id": "one", "id": "two", "messages": [{"role": "x", "role": "user", "content": "?"}]}',
+        '{"id": "a", "id": "b", "messages": "oops"}',
+        '{"x":{"k":1,"k":2},"selected_results":"no","messages":[{"role":"user","content":"q"}]}',
+        '{"id": {"k": 1, "k": 2}, "model": "m", "model": null, "messages": [1, {"role": []}]}',
+        '{"\\u0069d": "escaped", "model": "{\\"a\\": \\"\\\\", "end": true, "created_at": 1e999}',
     ]
     bodies += [" {}\n", "", "null", "[{}]", '"{}"', '{"id": "cut', "{} {}", "{},{}", "{} x", "{}]}"]
     bodies += ["{'id': 'single'}", '{"id": "a",}', '{"id": "raw\ttab"}']
-    bodies += ['{"model": NaN}', '{"a": 01}']
+    bodies += ['{"model": NaN}', '{"a": 01}', '{},{"end":true}]}', '{"x": [1 2]}', '{"x": "\\q"}']
     names = [f"c{number}.json" for number in range(len(bodies))]
     others = [".hidden.json", "c1.JSON", "c1.json.bak"]
     others += ["c1 (copy).json", "twice.json.json", ".json"]
