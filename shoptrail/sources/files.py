@@ -3,9 +3,20 @@
 They go through Hadoop's file system layer, so they work on any storage that Spark can read.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class FileEntry(NamedTuple):
+    """A file's path within a listed folder, its bytes, and when it was last changed."""
+
+    name: str
+    size: int
+    modified_millis: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -23,12 +34,45 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme and host."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[FileEntry]:
+    """Every file below ``folder``, whatever its name or size."""
+    system, top = _locate(spark, folder)
+    pending = [(top, "")]
+    while pending:
+        location, prefix = pending.pop()
+        for status in system.listStatus(location):
+            name = prefix + (path := status.getPath()).getName()
+            if status.isDirectory():
+                pending.append((path, f"{name}/"))
+            else:
+                yield FileEntry(name, status.getLen(), status.getModificationTime())
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file. Fails if ``target`` is taken."""
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    ends = *_locate(spark, source), *_locate(spark, target)
+    utilities.copy(*ends, False, False, spark._jsc.hadoopConfiguration())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)

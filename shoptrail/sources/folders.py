@@ -1,14 +1,23 @@
 """Reading folders of loose files as the input tables that hold one file or one line per row.
 
-Spark's file listing leaves out empty files and names that begin with ``.`` or ``_``.
+Spark's readers pass over empty files and names that begin with ``.`` or ``_``. So the folder is also
+listed without that filter, and such files are read from copies under plain names in the shared
+folder. A file that cannot be read stops the job.
 """
 
+import re
+import uuid
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_lookup
-from shoptrail.session import materialize
+from shoptrail.session import materialize, shared_folder, small_frame
 from shoptrail.sources import files
+from shoptrail.sources.files import FileEntry
+
+_HIDDEN = r"(^|/)[._]|\._COPYING_$"
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
@@ -17,13 +26,33 @@ def _relative_path(spark: SparkSession, folder: str) -> Column:
     return F.substr(path, F.lit(len(files.absolute_path(spark, folder)) + 2))
 
 
+def _plain_copies(
+    spark: SparkSession, folder: str, entries: Sequence[FileEntry]
+) -> tuple[str, DataFrame]:
+    """A new folder with the ``entries`` under their numbers, and a list of the ``copy`` of each."""
+    copies = f"{shared_folder(spark)}/copies-{uuid.uuid4().hex}"
+    for number, entry in enumerate(entries):
+        files.copy(spark, f"{folder}/{entry.name}", f"{copies}/{number}")
+    rows = [(str(number), *entry) for number, entry in enumerate(entries)]
+    return copies, small_frame(spark, rows, "copy string, name string, size long, millis long")
+
+
 def _whole_files(spark: SparkSession, folder: str, name_column: str) -> DataFrame:
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return found.select(
-        _relative_path(spark, folder).alias(name_column),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
+    def read(path: str) -> DataFrame:
+        return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
+            _relative_path(spark, path).alias(name_column),
+            F.col("modificationTime").alias("modified_at"),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        )
+
+    visible = read(folder).filter(~F.col(name_column).rlike(_HIDDEN) & (F.col("body") != ""))
+    others = [e for e in files.walk(spark, folder) if not e.size or re.search(_HIDDEN, e.name)]
+    if not others:
+        return visible
+    copies, listed = _plain_copies(spark, folder, others)
+    restored = listed.join(read(copies).withColumnRenamed(name_column, "copy"), "copy", "left")
+    body = F.coalesce("body", F.lit(""))
+    return visible.union(restored.select("name", F.timestamp_millis("millis"), body))
 
 
 def read_chat_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,20 +65,39 @@ def read_attached_files(spark: SparkSession, folder: str) -> DataFrame:
     return _whole_files(spark, folder, "file_path").drop("modified_at")
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of CSV exports as the table ``event_csv_lines``.
+def csv_exports(spark: SparkSession, folder: str) -> list[FileEntry]:
+    """The files of a folder of exports. A hidden one counts only if its name ends in ``.csv``."""
+    entries = files.walk(spark, folder)
+    return [e for e in entries if e.name.lower().endswith(".csv") or not re.search(_HIDDEN, e.name)]
+
+
+def read_csv_lines(
+    spark: SparkSession, folder: str, names: Collection[str] | None = None
+) -> DataFrame:
+    """A folder of CSV exports, or just its files of these ``names``, as ``event_csv_lines``.
 
     A large file is read in splits by many tasks. A line's number is its place in its split plus the
     lines of the file's earlier splits, so the lines themselves are neither sorted nor shuffled.
     """
-    lines = materialize(
-        spark.read.text(folder, recursiveFileLookup=True).select(
-            _relative_path(spark, folder).alias("file_name"),
+
+    def read(path: str) -> DataFrame:
+        return spark.read.text(path, recursiveFileLookup=True).select(
+            _relative_path(spark, path).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("id"),
             F.col("value").alias("line_text"),
         )
-    )
+
+    wanted = [entry for entry in csv_exports(spark, folder) if names is None or entry.name in names]
+    hidden = [entry for entry in wanted if re.search(_HIDDEN, entry.name)]
+    # Spark applies a filter on the path to its list of files, so the others are never opened.
+    is_wanted = F.col("file_name").isin([entry.name for entry in set(wanted) - set(hidden)])
+    lines = read(folder).filter(is_wanted).withColumn("id", F.monotonically_increasing_id())
+    if hidden:
+        copies, listed = _plain_copies(spark, folder, hidden)
+        copied = read(copies).withColumn("id", F.monotonically_increasing_id())
+        restored = join_lookup(copied.withColumnRenamed("file_name", "copy"), listed, ["copy"])
+        lines = lines.union(restored.select("name", *lines.columns[1:]))
+    lines = materialize(lines)
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split"))
     shifts = lines.groupBy("file_name", "split").agg((lines_so_far - F.max("id")).alias("shift"))
     return join_lookup(lines, materialize(shifts), ["file_name", "split"]).select(

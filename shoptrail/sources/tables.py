@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shoptrail.operators.joins import join_lookup
+from shoptrail.session import small_frame
 from shoptrail.sources import files
-from shoptrail.sources.folders import FOLDER_READERS
+from shoptrail.sources.folders import FOLDER_READERS, csv_exports, read_csv_lines
 from shoptrail.sources.schemas import TABLES
 
 
@@ -49,6 +51,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return check_columns(spark.read.parquet(f"{path}.parquet"), TABLES[name], name)
 
 
+def _export_folder(spark: SparkSession, data_dir: str) -> str | None:
+    folder = f"{data_dir}/event_csv_lines"
+    is_loose = files.is_folder(spark, folder) and not has_table(spark, data_dir, "event_csv_lines")
+    return folder if is_loose else None
+
+
+def export_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``file_name`` of ``event_csv_lines`` with a ``size`` that grows when the file does."""
+    if folder := _export_folder(spark, data_dir):
+        sizes = [entry[:2] for entry in csv_exports(spark, folder)]
+        return small_frame(spark, sizes, "file_name string, size bigint")
+    lines = read_table(spark, data_dir, "event_csv_lines")
+    return lines.groupBy("file_name").count().toDF("file_name", "size")
+
+
+def read_exports(spark: SparkSession, data_dir: str, chosen: DataFrame) -> DataFrame:
+    """The rows of ``event_csv_lines`` whose ``file_name`` is in the materialized ``chosen``."""
+    names = chosen.select("file_name")
+    if folder := _export_folder(spark, data_dir):
+        return read_csv_lines(spark, folder, {name for (name,) in names.collect()})
+    return join_lookup(read_table(spark, data_dir, "event_csv_lines"), names, ["file_name"], "semi")
+
+
 def read_table_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
