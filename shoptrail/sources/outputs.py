@@ -8,10 +8,12 @@ Every execution of a job is a numbered run, and every table is plain Parquet par
 
 Readers see finished runs only. So the tables of a run appear together or not at all, a stopped run
 leaves nothing that could be mistaken for a result, and nothing is ever overwritten or deleted.
+A table with a key lies in hash buckets of it, so that neither reading nor joining it takes a shuffle.
 """
 
 import json
 import logging
+import math
 import threading
 import uuid
 from bisect import insort
@@ -25,14 +27,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.session import concurrently, shared_folder
+from shoptrail.session import concurrently, shared_folder, shuffle_partitions
 from shoptrail.sources import files
+from shoptrail.sources.buckets import read_buckets, write_buckets
 
 logger = logging.getLogger(__name__)
 
 RUN = "run"
 
-# An upserted table is written whole again once it is spread over this many runs.
+# Once an upserted table is spread over this many runs, the newer ones are folded into one.
 MAX_UPSERT_RUNS = 32
 
 # Every field is quoted and nothing is trimmed, so that any text survives the trip.
@@ -123,10 +126,11 @@ class OutputFolder:
 
     def runs_of(self, table: str) -> list[RunRecord]:
         """The runs that make up ``table``: the last to write it whole and those that add to it."""
-        writers = []
+        writers, folded_from = [], math.inf
         for run in self._newest_first():
-            if table in run.tables:
+            if table in run.tables and run.number < folded_from:
                 writers.append(run)
+                folded_from = run.tables[table].get("folded_from", folded_from)
                 if run.tables[table]["whole"]:
                     break
         return writers[::-1]
@@ -153,8 +157,13 @@ class OutputFolder:
 
     def read_runs(self, table: str, runs: Sequence[RunRecord]) -> DataFrame:
         """The rows that ``runs`` wrote to ``table``, with the run's number in column ``run``."""
-        schema = StructType.fromDDL(runs[-1].tables[table]["schema"]).add(RUN, "integer")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}")
+        layouts, base = [run.tables[table] for run in runs], f"{self.path}/{table}"
+        schema = StructType.fromDDL(layouts[-1]["schema"]).add(RUN, "integer")
+        key, buckets = layouts[-1]["key"], layouts[-1].get("buckets")
+        if buckets and all(layout.get("buckets") == buckets for layout in layouts):
+            numbers = ",".join(str(run.number) for run in runs)
+            return read_buckets(self.spark, base, f"{RUN}={{{numbers}}}", schema, key, buckets)
+        reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(self.location(table, run) for run in runs)).select(*schema.names)
 
     def read(self, table: str) -> DataFrame:
@@ -178,17 +187,18 @@ class Run:
         self.folder = folder
         self.record = record
 
-    def _store(
-        self,
-        table: str,
-        rows: DataFrame,
-        whole: bool,
-        key: Sequence[str] = (),
-        partition_by: str | None = None,
-    ) -> None:
+    def _store(self, table: str, rows: DataFrame, whole: bool, partition_by: str | None) -> None:
         rows.write.parquet(self.folder.location(table, self.record), partitionBy=partition_by)
-        schema = rows.schema.simpleString()
-        self.record.tables[table] = {"schema": schema, "whole": whole, "key": list(key)}
+        self._note(table, rows, whole=whole, key=[])
+
+    def _store_keyed(
+        self, table: str, rows: DataFrame, key: Sequence[str], buckets: int, **extent: Any
+    ) -> None:
+        write_buckets(rows, self.folder.location(table, self.record), key, buckets)
+        self._note(table, rows, key=list(key), buckets=buckets, **extent)
+
+    def _note(self, table: str, rows: DataFrame, **layout: Any) -> None:
+        self.record.tables[table] = {"schema": rows.schema.simpleString(), **layout}
 
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace the content of ``table``."""
@@ -203,16 +213,35 @@ class Run:
         """Add ``rows`` to ``table``."""
         self._store(table, rows, whole=False, partition_by=partition_by)
 
+    def write_keyed(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Replace the content of a table that will be upserted, with a bucket per shuffle task."""
+        self._store_keyed(table, rows, key, shuffle_partitions(self.folder.spark), whole=True)
+
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the rows of ``table`` whose ``key`` occurs in ``rows`` and leave the others.
 
         Only the changes are written; a reader takes each key from the newest run that has it.
         """
-        is_scattered = len(self.folder.runs_of(table)) >= MAX_UPSERT_RUNS
-        if is_scattered:
-            stored = self.folder.read_runs(table, self.folder.runs_of(table))
-            rows = _newest(stored.unionByName(rows.withColumn(RUN, F.lit(self.record.number))), key)
-        self._store(table, rows, whole=is_scattered, key=key)
+        runs, extent = self.folder.runs_of(table), {"whole": False}
+        earlier = runs[-1].tables[table] if runs else {}
+        buckets = earlier.get("buckets") or shuffle_partitions(self.folder.spark)
+        if len(runs) >= MAX_UPSERT_RUNS:
+            folded, latest = self._worth_folding(table, runs), F.lit(self.record.number)
+            rows = self.folder.read_runs(table, folded).unionByName(rows.withColumn(RUN, latest))
+            rows = _newest(rows.repartition(buckets, *key), key)
+            extent = {"whole": len(folded) == len(runs), "folded_from": folded[0].number}
+        self._store_keyed(table, rows, key, buckets, **extent)
+
+    def _worth_folding(self, table: str, runs: list[RunRecord]) -> list[RunRecord]:
+        """The newer half of ``runs``, and older ones as far as the later ones have half their size.
+
+        So a large table is written again only after changes of a comparable size.
+        """
+        sizes = [files.size(self.folder.spark, self.folder.location(table, run)) for run in runs]
+        start = len(runs) // 2
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return runs[start:]
 
     def read(self, table: str) -> DataFrame:
         """The rows that this run wrote to ``table``."""
@@ -253,8 +282,10 @@ class Run:
         self.report(**dict(zip(tables, concurrently(self.folder.spark, *counts))))
 
 
-def store_result(job: str, table: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
+def store_result(
+    job: str, table: str, rows: DataFrame, output_dir: str | None, label: str | None = None
+) -> DataFrame:
     """Run a job whose only output is one table, and return that table as stored."""
-    with OutputFolder(rows.sparkSession, output_dir).run(job) as run:
+    with OutputFolder(rows.sparkSession, output_dir).run(job, label) as run:
         run.write(table, rows)
     return run.read(table)

@@ -40,6 +40,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     exports = {
         "big.csv": [f"line {n}" if n % 7 else "" for n in range(300)],
         "may/a+b c.csv": ["é", "y"],
+        "_late/_june.csv": ["x", "", "z"],
     }
     for name, lines in exports.items():
         path = tmp_path / "event_csv_lines" / name
@@ -113,6 +114,19 @@ def test_upserts_replace_whole_keys_and_are_folded_in_time(spark, tmp_path, monk
         assert len(folder.runs_of("table")) <= 3
 
 
+def test_small_changes_are_folded_without_writing_the_table_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_UPSERT_RUNS", 3)
+    folder, rows = OutputFolder(spark, str(tmp_path)), spark.range(50_000).selectExpr("id", "id AS v")
+    with folder.run("job") as run:
+        run.write_keyed("table", rows, ["id"])
+    for number in range(1, 5):
+        with folder.run("job") as run:
+            run.upsert("table", small_frame(spark, [(number % 3, -number)], rows.schema), ["id"])
+    assert [run.number for run in folder.runs_of("table")] == [1, 4, 5]
+    assert_same_rows(folder.read("table").filter("id < 4"), [(0, -3), (1, -4), (2, -2), (3, 3)])
+    assert not spark.catalog.listTables()
+
+
 def test_any_text_survives_the_csv_export(spark, tmp_path):
     texts = ["", " a ", '"', '""', "a,b", "\\", '\\"', "\n", "a\r\nb", "a\rb"]
     texts += ["#", "\0", "key", "null", "茶🎁"]
