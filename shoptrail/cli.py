@@ -16,6 +16,7 @@ from shoptrail.plans import (
     mining,
     orders,
     preparation,
+    publishing,
     report,
     segmentation,
     segments,
@@ -39,6 +40,7 @@ MODULES = (
     segmentation,
     segments,
     report,
+    publishing,
     chats,
     live_events,
     live_baskets,

@@ -13,6 +13,7 @@ MESSAGE_CHARS = 8000
 HISTORY_MESSAGES = 20
 UNKNOWN_TYPE = "unknown"
 UNNAMED_ATTACHMENT = "未命名结果"
+UNNAMED_FILE = "未命名文件"
 UNNAMED_CHAT = "未命名历史对话"
 
 

@@ -1,4 +1,4 @@
-"""Small text formats: fallbacks, file endings, list text and delimited records.
+"""Small text formats: fallbacks, paths, file endings, list text and delimited records.
 
 The patterns use possessive quantifiers, so they run in linear time on text of any length.
 """
@@ -31,6 +31,17 @@ def strip_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def resolved_parts(path: Column) -> Column:
+    """The parts of a relative path without ``.`` and ``..``; null if it is absolute or climbs out."""
+
+    def follow(parts: Column, part: Column) -> Column:
+        parent = F.when(F.size(parts) > 0, F.slice(parts, 1, F.size(parts) - 1))
+        return F.when(part == "..", parent).otherwise(F.array_append(parts, part))
+
+    steps = F.filter(F.split(path, "/"), lambda part: ~part.isin("", "."))
+    return F.when(~path.startswith("/"), F.aggregate(steps, F.array().cast("array<string>"), follow))
+
+
 def has_extension(path: Column, extensions: Sequence[str]) -> Column:
     """Whether ``path`` ends in a dot and one of ``extensions``, in any case."""
     return path.rlike(rf"(?i)\.(?:{'|'.join(extensions)})\z")

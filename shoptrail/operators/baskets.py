@@ -4,17 +4,19 @@ A basket's length is bounded by the shop's category list, however many rows its
 task merges its rows into sets before the shuffle.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import uniform_draw
 from shoptrail.functions.text import is_list_text, list_text_items
-from shoptrail.operators.joins import join_lookup
+from shoptrail.operators.joins import fits_broadcast, join_lookup
 from shoptrail.operators.ranking import with_position
 from shoptrail.session import materialize
 
-# The first guess at how many events it takes to get one basket.
-_EVENTS_PER_BASKET = 20
+# A support's allowed error spans this many standard errors, which covers millions of sets at once.
+_STANDARD_ERRORS = 6
 
 
 def category_sets(rows: DataFrame, key: str, category: str) -> DataFrame:
@@ -38,20 +40,26 @@ def order_baskets(lines: DataFrame) -> DataFrame:
     return with_several_categories(category_sets(lines, "order_id", "product_category"))
 
 
+def sample_size(absolute_error: float, relative_error: float) -> int:
+    """How many baskets give every support to within the larger of these two errors."""
+    hardest = min(absolute_error / relative_error, 0.5)
+    return math.ceil(hardest * (1 - hardest) * (_STANDARD_ERRORS / absolute_error) ** 2)
+
+
 def sampled_session_baskets(events: DataFrame, size: int, seed: int = 42) -> DataFrame:
     """A uniform sample of at least ``size`` session baskets, or all of them if there are fewer.
 
-    Whole sessions are drawn while the events are scanned, so the others are never shuffled. If the
-    draw yields too few baskets it is widened.
+    Whole sessions are drawn while the events are scanned, so the others are never shuffled. The
+    first draw supposes two events for each basket, and is widened by as much as it falls short.
     """
-    fraction = size * _EVENTS_PER_BASKET / max(events.count(), 1)
+    fraction = 2 * size / max(events.count(), 1)
     while True:
         drawn = events.filter(uniform_draw(seed, F.col("user_session")) < fraction)
         baskets = materialize(session_baskets(drawn))
         found = baskets.count()
         if found >= size or fraction >= 1:
             return baskets
-        fraction *= 2 * size / max(found, 1)
+        fraction *= 1.1 * size / max(found, 1)
 
 
 def parse_saved_baskets(saved: DataFrame) -> DataFrame:
@@ -81,7 +89,16 @@ def item_vocabulary(baskets: DataFrame) -> DataFrame:
 def basket_matrix(
     baskets: DataFrame, vocabulary: DataFrame, key: str = "user_session"
 ) -> DataFrame:
-    """The basket-by-category matrix in sparse form: its width and each row's true columns."""
+    """The basket-by-category matrix in sparse form: its width and each row's true columns.
+
+    A vocabulary that measures small is handed to every task as one list, and nothing is shuffled.
+    """
+    if fits_broadcast(vocabulary):
+        codes = vocabulary.agg(F.sort_array(F.collect_list("category_code"))).scalar()
+        places = F.transform("categories", lambda code: F.array_position("_codes", code) - 1)
+        return baskets.withColumn("_codes", codes).select(
+            key, F.size("_codes").alias("width"), places.cast("array<int>").alias("item_indexes")
+        )
     cells = join_lookup(
         baskets.select(key, F.explode("categories").alias("category_code")),
         vocabulary.select("category_code", "item_index"),

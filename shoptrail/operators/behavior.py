@@ -13,7 +13,7 @@ from shoptrail.functions.bands import PRICE_BANDS
 from shoptrail.functions.numbers import money_sum, percentage
 from shoptrail.operators.events import CART, PURCHASE, VIEW, has_category, is_type, purchase_price
 from shoptrail.operators.joins import side_by_side
-from shoptrail.operators.ranking import top_per_group, with_position
+from shoptrail.operators.ranking import top_per_group
 
 COUNTS = ("events", "views", "carts", "purchases")
 TOP_CATEGORIES = 15
@@ -145,9 +145,9 @@ def category_conversion(activity: DataFrame, top: int = TOP_CATEGORIES) -> DataF
     categories = roll_up(activity.filter(has_category()), "category_code").select(
         "category_code", "views", "carts", "purchases", conversion()
     )
-    ranked = with_position(categories, [F.desc("views"), "category_code"], "view_rank")
-    rank = F.col("view_rank")
-    return ranked.withColumns({"view_rank": rank.cast("int"), "is_top": rank <= top})
+    # The shop's list of categories bounds this window, however many events there are.
+    rank = F.row_number().over(Window.orderBy(F.desc("views"), "category_code"))
+    return categories.withColumn("view_rank", rank).withColumn("is_top", F.col("view_rank") <= top)
 
 
 def price_band_conversion(activity: DataFrame) -> DataFrame:

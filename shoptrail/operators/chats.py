@@ -15,10 +15,13 @@ from shoptrail.functions import chat
 from shoptrail.functions.json_text import parse_object
 from shoptrail.functions.text import first_filled
 from shoptrail.functions.times import utc_file_stamp, utc_text
+from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ranking import with_position
+from shoptrail.session import materialize
 from shoptrail.sources.schemas import CHAT_RECORD
 
 OK, INVALID, IGNORED = "ok", "invalid", "ignored"
+NOT_FOUND, BROKEN = "history not found", "history file invalid"
 FIELDS = ("chat_id", "created_at", "updated_at", "model", "selected_results", "messages")
 
 # A save without a valid id opens a chat that is named after its time of arrival.
@@ -55,24 +58,48 @@ def parse_chat_files(files: DataFrame) -> DataFrame:
 
 
 def history_summaries(parsed: DataFrame) -> DataFrame:
-    """Reduce each parsed file to its first question, message count and attachment names."""
+    """Reduce each parsed file to its id, times, first question, message count and attachments."""
     questions = F.filter("messages", lambda message: message["role"] == "user")
     first_question = first_filled(F.get(questions, 0)["content"], default=chat.UNNAMED_CHAT)
+    details = "category", "created_at", "supplemented"
     return parsed.select(
         "file_name",
         "modified_at",
         "status",
+        "chat_id",
+        "created_at",
+        "updated_at",
         first_question.alias("first_question"),
         F.size("messages").alias("message_count"),
-        F.col("selected_results.name").alias("file_names"),
+        F.transform("selected_results", lambda a: a.dropFields(*details)).alias("selected_files"),
     )
 
 
 def history_index(summaries: DataFrame) -> DataFrame:
     """The summaries of the readable files, numbered newest first."""
     readable = summaries.filter(F.col("status") == OK)
-    return with_position(readable, [F.desc("modified_at"), "file_name"]).select(
-        "file_name", "position", "first_question", "message_count", "file_names"
+    numbered = with_position(readable, [F.desc("modified_at"), "file_name"])
+    return numbered.select("file_name", "position", *summaries.columns[3:])
+
+
+def fetch_chats(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """The whole record for each distinct id that ``requests`` name, or why there is none.
+
+    Only the files that are asked for are parsed.
+    """
+    chat_id = F.nullif(chat.valid_chat_id(F.col("requested_id")), F.lit(""))
+    ids = requests.select(_raw_id().alias("requested_id")).distinct()
+    wanted = materialize(ids.withColumn("file_name", F.concat(chat_id, F.lit(".json"))))
+    found = parse_chat_files(join_lookup(files, wanted.select("file_name"), ["file_name"], "semi"))
+    status = F.col("status")
+    outcome = F.when(status == OK, OK).when(status == INVALID, BROKEN).otherwise(NOT_FOUND)
+    return wanted.join(found, "file_name", "left").select(
+        "requested_id",
+        outcome.alias("status"),
+        F.when(status == OK, F.col("file_name")).alias("file_name"),
+        *FIELDS[:4],
+        "messages",
+        "selected_results",
     )
 
 

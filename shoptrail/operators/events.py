@@ -1,6 +1,8 @@
 """Cleaning and enriching the event log."""
 
-from functools import partial, reduce
+from bisect import bisect_left
+from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions import times
 from shoptrail.operators.ranking import with_position
 from shoptrail.operators.skew import KeySample, Step, summarize_by
-from shoptrail.session import concurrently
+from shoptrail.session import materialize
 from shoptrail.sources.schemas import EVENT_COLUMNS
 
 VIEW, CART, PURCHASE = "view", "cart", "purchase"
@@ -99,12 +101,8 @@ def prepared_events(raw: DataFrame) -> DataFrame:
     large files. A day that is too large for a task is split by session. Hot sessions, which include
     any flood of copies, are cleaned apart.
     """
-    dates = raw.select(F.substring("event_time", 1, 10).try_cast("date").alias("event_date"))
-    days, sessions = concurrently(
-        raw.sparkSession,
-        partial(KeySample.take, dates, "event_date"),
-        partial(KeySample.take, raw, "user_session"),
-    )
+    dated = raw.withColumn("event_date", F.substring("event_time", 1, 10).try_cast("date"))
+    days, sessions = KeySample.take_each(dated, ["event_date"], ["user_session"])
     date = times.utc_date(F.col("event_time")).alias("event_date")
     ordinary = valid_events(raw.filter(~sessions.is_hot)).select(*EVENT_COLUMNS, date)
     salt = F.pmod(F.hash("user_session"), "_salts").alias("_salt")
@@ -125,10 +123,17 @@ def purchase_records(events: DataFrame) -> DataFrame:
 def strided_sample(raw: DataFrame, step: int, stop: int) -> DataFrame:
     """Every ``step``-th of the first ``stop`` clean events in time order, counted from 0."""
     # Each of these seconds holds a clean event, so nothing after the first `stop` of them matters.
-    # They sort correctly as text, which lets the second scan skip later parts of the files.
-    seconds = raw.filter(is_valid()).select("event_time").distinct()
-    [last_second] = seconds.orderBy("event_time").limit(stop).agg(F.max("event_time")).first()
-    early = clean_events(raw.filter(F.col("event_time") <= F.lit(last_second)))
+    # They sort correctly as text, which lets the further scans skip later parts of the files.
+    seconds = raw.filter(is_valid()).groupBy("event_time").count().orderBy("event_time").take(stop)
+    rows_so_far, wanted = list(accumulate(count for _, count in seconds)), 2 * stop
+    while True:
+        # The counts include copies, so the cut is moved on until enough events remain.
+        cut = bisect_left(rows_so_far, wanted)
+        last_second = max((second for second, _ in seconds[: cut + 1]), default=None)
+        early = materialize(clean_events(raw.filter(F.col("event_time") <= F.lit(last_second))))
+        if cut + 1 >= len(seconds) or early.count() >= stop:
+            break
+        wanted = 2 * rows_so_far[cut]
     numbered = with_position(early, EVENT_COLUMNS, start=0)
     is_picked = (F.col("position") < stop) & (F.col("position") % step == 0)
     return numbered.filter(is_picked).select("position", *EVENT_COLUMNS)

@@ -1,61 +1,96 @@
 """Which delivered events are new, and what they change in the tables derived from all events.
 
-Stored ``events`` are clean, enriched and distinct, and carry in ``run`` the rising number of the
-run that stored them. Each function looks at the history once, however many deliveries are new.
+Nothing here reads the history of events. Sums and times are merged into the stored ones. Whether an
+event, a session's product or a day's user is new is looked up in a table of the 128-bit fingerprints
+of those ``seen`` so far. If the stored tables are bucketed by their keys, only the delivery is
+shuffled. ``added`` events carry in ``run`` the rising number of the run that stored them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators import behavior
+from shoptrail.operators import behavior, sessions
 from shoptrail.operators.events import valid_events, with_time_columns
-from shoptrail.operators.joins import join_lookup, narrowed_to
-from shoptrail.operators.sessions import session_features
 from shoptrail.operators.skew import summarize_by
 from shoptrail.session import materialize
 from shoptrail.sources.schemas import EVENT_COLUMNS
 
+FINGERPRINT = ["high_bits", "low_bits"]
+SESSION_FACET = ("user_session", "facet", "value")
+DAILY_USER = ("event_date", "user_id")
 
-def _on_days_of(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The partitions of ``stored`` for the dates in ``events``, which the calendar keeps few."""
-    # Day numbers reach the JVM unchanged, whereas dates before 1583 are shifted or refused.
-    day = F.unix_date("event_date")
-    days = [number for (number,) in events.select(day).distinct().collect()]
-    return stored.filter(day.isin(days))
+_TIMES = ("first_seen", "last_seen", "first_cart", "first_purchase")
 
 
-def unseen_events(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The valid ``delivered`` events that equal no stored one, each with its first delivery's date.
+def _with_fingerprint(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumns({half: F.xxhash64(F.lit(half), *columns) for half in FINGERPRINT})
 
-    Only the days that the delivered events touch are read.
-    """
-    first_delivery = F.min("delivery_date").alias("delivery_date")
-    distinct = valid_events(delivered).groupBy(*EVENT_COLUMNS).agg(first_delivery)
-    candidates = materialize(with_time_columns(distinct))
-    similar = narrowed_to(_on_days_of(stored, candidates), candidates, EVENT_COLUMNS)
-    return candidates.join(similar, EVENT_COLUMNS, "anti")
+
+def fingerprints(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct fingerprints of these columns."""
+    return _with_fingerprint(rows, columns).select(FINGERPRINT).distinct()
+
+
+def first_unseen(
+    rows: DataFrame, columns: Sequence[str], seen: DataFrame, order: str = "run"
+) -> DataFrame:
+    """Each unseen combination of ``columns``, with its fingerprint and its least ``order``."""
+    firsts = rows.groupBy(*columns).agg(F.min(order).alias(order))
+    return _with_fingerprint(firsts, columns).join(seen, FINGERPRINT, "anti")
+
+
+def unseen_events(delivered: DataFrame, seen: DataFrame) -> DataFrame:
+    """The valid ``delivered`` events that are new, each with its first delivery's date."""
+    valid = valid_events(delivered)
+    return with_time_columns(first_unseen(valid, EVENT_COLUMNS, seen, "delivery_date"))
+
+
+def session_facets(events: DataFrame) -> DataFrame:
+    """Each event's product and its category, as rows of a ``facet`` and its ``value``."""
+    values = [F.col(name).cast("string").alias(name) for name in sessions.SESSION_FACETS]
+    return events.unpivot(["run", "user_session"], values, "facet", "value")
+
+
+def _mergeable_features(totals: DataFrame, *leading: str) -> DataFrame:
+    times = F.struct(*_TIMES).alias("times")
+    return totals.select(*leading, *sessions.feature_columns(), "outcome", times)
 
 
 def starting_sessions(events: DataFrame) -> DataFrame:
-    """The features of all sessions before any later run, with the ``outcome`` ``unchanged``."""
-    features = summarize_by(events, "user_session", session_features)
-    return features.withColumn("outcome", F.lit("unchanged"))
+    """The features of all sessions, as yet ``unchanged``, with the ``times`` they follow from."""
+    totals = summarize_by(events, "user_session", sessions.session_totals)
+    return _mergeable_features(totals.withColumn("outcome", F.lit("unchanged")))
 
 
-def session_changes(events: DataFrame, since_run: int, first_run: int) -> DataFrame:
-    """For each run ``as_of`` after ``since_run``, the features of the sessions that it added to.
+def _running(stored: DataFrame, additions: DataFrame, key: str):
+    """Group each touched key's stored row with its additions up to each run ``as_of``.
 
-    ``outcome`` is ``updated`` for a session that has events from ``first_run``, else ``inserted``.
+    Both inputs have at most one row per key and run, however many events there are.
     """
-    additions = events.filter(F.col("run") > since_run)
-    touched = materialize(additions.select("user_session", F.col("run").alias("as_of")).distinct())
-    needed = events.select(
-        "run", "user_session", "event_time", "event_type", "product_id", "category_code", "price"
+    touched = additions.select(key, F.col("run").alias("as_of"))
+    before = stored.join(touched, key, "semi").withColumn("run", F.lit(0))
+    summands = additions.unionByName(before, allowMissingColumns=True)
+    return summands.join(touched, key).filter(F.col("run") <= F.col("as_of")).groupBy("as_of", key)
+
+
+def session_changes(stored: DataFrame, added: DataFrame, new_facets: DataFrame) -> DataFrame:
+    """For each run ``as_of``, the new rows of the sessions that it added to.
+
+    ``outcome`` is ``updated`` for a session that was among the starting ones, else ``inserted``.
+    """
+    key, counts = ["user_session", "run"], sessions.FACET_COUNTS.items()
+    tallies = sessions.with_tallies(added).groupBy(key).agg(*sessions.merged_tallies())
+    novelties = (F.count_if(F.col("facet") == facet).alias(name) for facet, name in counts)
+    additions = materialize(tallies.join(new_facets.groupBy(key).agg(*novelties), key, "left"))
+    was_there = F.bool_or(F.col("outcome") != "inserted")
+    totals = _running(stored.select("*", "times.*"), additions, "user_session").agg(
+        *sessions.merged_tallies(),
+        *(F.sum(name).alias(name) for _, name in counts),
+        F.when(was_there, "updated").otherwise("inserted").alias("outcome"),
     )
-    known = join_lookup(needed, touched, ["user_session"]).filter(F.col("run") <= F.col("as_of"))
-    features = session_features(known, ["as_of", "user_session"], [F.min("run").alias("run")])
-    outcome = F.when(F.col("run") == first_run, "updated").otherwise("inserted")
-    return features.withColumn("outcome", outcome).drop("run")
+    return _mergeable_features(totals, "as_of")
 
 
 def starting_days(events: DataFrame) -> DataFrame:
@@ -67,33 +102,14 @@ def starting_days(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_additions(events: DataFrame, since_run: int) -> DataFrame:
-    """What each run after ``since_run`` adds to each day's counts, revenue and distinct users."""
-    key, run = ["event_date", "user_id"], F.col("run")
-    fresh = behavior.activity(events.filter(run > since_run))
-    visits = materialize(behavior.roll_up(fresh, *key, "run"))
-    earlier = narrowed_to(_on_days_of(events.filter(run <= since_run), visits), visits, key)
-    new_users = (
-        visits.select(*key, "run")
-        .union(earlier.select(*key, "run"))
-        .groupBy(*key)
-        .agg(F.min("run").alias("run"), F.lit(1).alias("users"))
-        .filter(run > since_run)
-    )
-    by_day = visits.unionByName(new_users, allowMissingColumns=True).groupBy("run", "event_date")
-    return by_day.agg(*behavior.totals(), F.count("users").alias("users"))
-
-
-def day_changes(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    """For each run ``as_of`` in the materialized ``additions``, the totals of the days it added to.
-
-    Both inputs have at most one row per day and run, however many events there are.
-    """
-    touched = additions.select("event_date", F.col("run").alias("as_of"))
-    summands = additions.unionByName(stored.withColumn("run", F.lit(0)))
-    return (
-        summands.join(touched, "event_date")
-        .filter(F.col("run") <= F.col("as_of"))
-        .groupBy("as_of", "event_date")
-        .agg(*behavior.totals(), F.sum("users").alias("users"))
+def day_changes(stored: DataFrame, added: DataFrame, new_users: DataFrame) -> DataFrame:
+    """For each run ``as_of``, the new rows of the days that it added to."""
+    key = ["event_date", "run"]
+    revised = F.max("delivery_date").alias("last_revised")
+    sums = behavior.activity(added).groupBy(key).agg(*behavior.totals(), revised)
+    users = new_users.groupBy(key).agg(F.count("*").alias("users"))
+    return _running(stored, materialize(sums.join(users, key, "left")), "event_date").agg(
+        *behavior.totals(),
+        F.sum("users").alias("users"),
+        F.max("last_revised").alias("last_revised"),
     )

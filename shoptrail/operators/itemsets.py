@@ -20,6 +20,10 @@ from shoptrail.session import materialize
 
 MIN_SUPPORT = 0.01
 
+# The projections of the first levels are larger than the baskets, and cheaper to derive again than
+# to store. So they are stored at every third level, and no level replays more than two others.
+_LEVELS_PER_CUT = 3
+
 
 def frequent_itemsets(
     baskets: DataFrame,
@@ -55,6 +59,8 @@ def frequent_itemsets(
             break
         is_small = lookup_bytes <= broadcast_limit(growing)
         projections = _extend(join_lookup(projections, growing, [*by, "prefix"], is_small=is_small))
+        if size % _LEVELS_PER_CUT == 0:
+            projections = materialize(projections)
 
     return (
         reduce(DataFrame.unionByName, levels)

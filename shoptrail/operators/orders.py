@@ -30,7 +30,7 @@ CODE_NAMES = {
 }
 FLAGGED_COLUMN, FLAG_PREFIX = "payment_method", "Payment_"
 
-# The lines of a hot order are sorted in stretches of this many row numbers.
+# The lines of a hot order are listed in stretches of this many row numbers.
 ROWS_PER_STRETCH = 20_000
 
 MEASURES = (
@@ -245,25 +245,25 @@ def age_group_spend(lines: DataFrame) -> DataFrame:
     return cells.join(F.broadcast(groups), "age_group").select(*cells.columns, share)
 
 
-def order_item_lists(lines: DataFrame, rows_per_stretch: int = ROWS_PER_STRETCH) -> DataFrame:
+def order_item_parts(lines: DataFrame, rows_per_stretch: int = ROWS_PER_STRETCH) -> DataFrame:
     """The categories of each order's lines in export order, with repeats and nulls in place.
 
-    A hot order is listed stretch by stretch across the cluster. All that is left for one task is to
-    join those finished lists into the order's row.
+    An ordinary order is one row, whose ``part_no`` is null. A hot order has a row for each stretch
+    of the export, with a rising ``part_no``, so that no task or row has to hold all of it.
     """
     known = lines.filter(F.col("order_id").isNotNull())
     in_hot_order = KeySample.take(known, "order_id").is_hot
-    items = _in_export_order("product_category").alias("item_categories")
-    ordinary = known.filter(~in_hot_order).groupBy("order_id").agg(items)
-    hot = (
-        known.filter(in_hot_order)
-        .groupBy("order_id", F.floor(F.col("row_no") / rows_per_stretch))
-        .agg(F.min("row_no").alias("row_no"), items)
-        .groupBy("order_id")
-        .agg(F.flatten(_in_export_order("item_categories")))
-    )
-    return ordinary.union(hot)
+    part_no = F.when(in_hot_order, F.floor(F.col("row_no") / rows_per_stretch)).alias("part_no")
+    items = _in_order_of("row_no", "product_category").alias("item_categories")
+    return known.groupBy("order_id", part_no).agg(items)
+
+
+def order_item_lists(parts: DataFrame) -> DataFrame:
+    """One row per order from its stored parts. Only those of hot orders are shuffled."""
+    whole = parts.filter(F.isnull("part_no")).drop("part_no")
+    joined = F.flatten(_in_order_of("part_no", "item_categories"))
+    return whole.union(parts.dropna(subset="part_no").groupBy("order_id").agg(joined))
 
 
-def _in_export_order(name: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct("row_no", name)))[name]
+def _in_order_of(place: str, name: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(place, name)))[name]

@@ -1,6 +1,5 @@
 """Principal components of standardised features."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -21,13 +20,13 @@ class Components:
     explained_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, frame: DataFrame, features: Sequence[str], count: int = 2) -> "Components":
-        """Find the ``count`` main directions of a stored table.
+    def fit(cls, frame: DataFrame, scaler: Scaler, count: int = 2) -> "Components":
+        """Find the ``count`` main directions of a stored table that ``scaler`` was fitted to.
 
         Spark sums the covariance matrix, whose size depends on the features alone. A direction is
         signed so that its largest loading is positive, the earliest on ties.
         """
-        scaler = Scaler.fit(frame, features)
+        features = scaler.features
         products = [
             F.coalesce(F.avg(F.col(first) * F.col(second)), F.lit(0.0))
             for first, second in combinations_with_replacement(features, 2)

@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions import chat
-from shoptrail.functions.text import first_filled, has_extension, leading_records, strip_white_space
+from shoptrail.functions.text import (
+    first_filled,
+    has_extension,
+    leading_records,
+    resolved_parts,
+    strip_white_space,
+)
 from shoptrail.operators.joins import broadcast_limit, join_lookup, measured_bytes
 from shoptrail.session import materialize
 
@@ -17,13 +23,7 @@ PREVIEW_ROWS = 30
 
 OK, NO_QUESTION, UNSUPPORTED_MODEL = "ok", "question is required", "unsupported model"
 
-SYSTEM_TEXT = (
-    "You help the staff of a web shop to understand its analytics results. Base each answer on the "
-    "files attached to the question and on nothing else. Where they do not settle the question, "
-    "say so and name the data that would. Keep what the files show apart from what you conclude or "
-    "advise, and never invent a figure. Reply in Markdown, in the language of the question, and "
-    "end with steps that the shop can take."
-)
+SYSTEM_TEXT = "Answer the question below. The shop's result files that follow it are your source."
 NO_FILES_NOTE = "No files are attached."
 MISSING_FILE_NOTE = "This file was not found, so its content is not included."
 UNREADABLE_FILE_NOTE = "Files of this type cannot be read, so its content is not included."
@@ -51,6 +51,40 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def resolve_attachments(requests: DataFrame, files: DataFrame, root: str = "result") -> DataFrame:
+    """The ``status`` of every attachment of every request, with path and size if its file is found.
+
+    A null entry is ``malformed``, and a path that does not lead into the folder ``root`` is
+    ``refused``. Any other is ``found`` or ``missing``.
+    """
+    entry, parts = F.col("entry"), F.col("parts")
+    requested = first_filled(entry["path"], entry["name"], default="")
+    listed = (
+        requests.select("request_id", F.posexplode("selected_results").alias("at", "entry"))
+        .withColumn("parts", resolved_parts(requested))
+        .withColumn("file_path", F.when(F.get(parts, 0) == root, F.array_join(parts, "/")))
+    )
+    sizes = files.select("file_path", F.octet_length("body").cast("bigint").alias("size_bytes"))
+    is_found = F.isnotnull("size_bytes")
+    status = (
+        F.when(entry.isNull(), "malformed")
+        .when(F.isnull("file_path"), "refused")
+        .when(is_found, "found")
+        .otherwise("missing")
+    )
+    return join_lookup(listed, materialize(sizes), ["file_path"], "left").select(
+        "request_id",
+        (F.col("at") + 1).alias("position"),
+        first_filled(entry["name"], default=chat.UNNAMED_FILE).alias("name"),
+        first_filled(entry["type"], default=chat.UNKNOWN_TYPE).alias("type"),
+        requested.alias("requested_path"),
+        F.coalesce(entry["supplemented"], F.lit(False)).alias("supplemented"),
+        status.alias("status"),
+        F.when(is_found, F.col("file_path")).alias("file_path"),
+        "size_bytes",
+    )
+
+
 def _excerpt() -> Column:
     return F.substring("body", 1, EXCERPT_CHARS)
 

@@ -1,11 +1,11 @@
 """Putting associations to use: recommendations, coupons and products bought together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.baskets import category_sets
 from shoptrail.operators.events import PURCHASE, is_type
-from shoptrail.operators.joins import fits_broadcast, join_lookup
+from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ranking import with_position, with_position_in_group
 from shoptrail.operators.rules import SIDES
 from shoptrail.session import materialize, shuffle_partitions
@@ -13,6 +13,9 @@ from shoptrail.session import materialize, shuffle_partitions
 # A session that buys more products than this is cut into blocks of about this size.
 PRODUCTS_PER_BLOCK = 256
 
+# A product that may have more partners than this is ranked by a sort across many tasks.
+PARTNERS_PER_TASK = 1_000_000
+
 
 def recommend_categories(sessions: DataFrame, rules: DataFrame) -> DataFrame:
     """For each materialized session, the categories that rules suggest for it, strongest first.
@@ -54,6 +57,52 @@ def _suggestions(sets: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def evaluate(baskets: DataFrame, earlier: DataFrame, rules: DataFrame) -> DataFrame:
+    """Hit rates per hidden category, for the ``rules`` and the favourites of ``earlier`` baskets.
+
+    Equal baskets are tried once and weighted by their copies.
+    """
+    distinct = materialize(baskets.groupBy("categories").agg(F.count("*").alias("copies")))
+    trials = distinct.withColumn("category_code", F.explode("categories"))
+    outcomes = _by_rules(trials, rules).unionByName(_by_popularity(trials, earlier))
+    rank, copies = F.col("rank"), F.col("copies")
+
+    def trials_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, copies).otherwise(0))
+
+    return outcomes.groupBy("strategy", "category_code").agg(
+        F.sum(copies).alias("trials"),
+        trials_with(F.col("is_served")).alias("served"),
+        trials_with(rank == 1).alias("hits_at_1"),
+        trials_with(rank <= 5).alias("hits_at_5"),
+        (F.sum(F.coalesce(copies / rank, F.lit(0.0))) / F.sum(copies)).alias("mean_reciprocal_rank"),
+    )
+
+
+def _outcomes(trials: DataFrame, strategy: str, is_served: Column, rank: Column) -> DataFrame:
+    columns = {"strategy": F.lit(strategy), "is_served": is_served, "rank": rank}
+    return trials.withColumns(columns).select("category_code", "copies", *columns)
+
+
+def _by_rules(trials: DataFrame, rules: DataFrame) -> DataFrame:
+    known = trials.withColumn("categories", F.array_remove("categories", F.col("category_code")))
+    offers = _suggestions(known.select("categories").distinct(), rules)
+    rank = F.nullifzero(F.array_position("offers.category_code", F.col("category_code")))
+    # A set of known categories has at most one trial for each category of the shop.
+    return _outcomes(known.join(offers, "categories", "left"), "rules", F.isnotnull("offers"), rank)
+
+
+def _by_popularity(trials: DataFrame, earlier: DataFrame) -> DataFrame:
+    """A category's rank is its place among all, less the known categories that come before it."""
+    counts = earlier.select(F.explode("categories").alias("category_code")).groupBy("category_code")
+    places = with_position(counts.count(), [F.desc("count"), "category_code"], "place")
+    basket, place = Window.partitionBy("categories"), F.col("place")
+    known_ahead = F.count(place).over(basket.orderBy(place)) - 1
+    known_listed = F.count(place).over(basket) - place.isNotNull().cast("int")
+    placed = join_lookup(trials, places, ["category_code"], "left")
+    return _outcomes(placed, "popular", known_listed < places.count(), place - known_ahead)
+
+
 def coupon_targets(events: DataFrame, single_category_rules: DataFrame) -> DataFrame:
     """For each buyer, the unbought categories that a bought one leads to, by the surest rule."""
     offers = with_position(
@@ -76,32 +125,42 @@ def coupon_targets(events: DataFrame, single_category_rules: DataFrame) -> DataF
     )
 
 
-def copurchased_products(events: DataFrame, block_size: int = PRODUCTS_PER_BLOCK) -> DataFrame:
+def copurchased_products(
+    events: DataFrame,
+    block_size: int = PRODUCTS_PER_BLOCK,
+    partners_per_task: int = PARTNERS_PER_TASK,
+) -> DataFrame:
     """For each product, all products bought in the same sessions, the most frequent first.
 
     No partner is left out, so the result itself is quadratic in the largest purchase. The work is
-    proportional to it and evenly spread; see ``_product_tiles``.
+    proportional to it and evenly spread; see ``_product_tiles``. Products get their counts before
+    they are paired, so the pairs are never joined.
     """
     bought = materialize(
         events.filter(is_type(PURCHASE)).select("user_session", "product_id").distinct()
     )
     session_sizes = materialize(bought.groupBy("user_session").count())
-    buyers = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
-
+    products = materialize(
+        join_lookup(bought, session_sizes, ["user_session"])
+        .groupBy("product_id")
+        .agg(F.count("*").alias("buyers"), (F.sum("count") > partners_per_task).alias("is_hot"))
+    )
+    described = join_lookup(bought, products, ["product_id"])
+    described = described.select("user_session", F.struct(*products.columns).alias("product"))
     partners = (
-        _product_tiles(bought, session_sizes, block_size)
-        .withColumn("product_id", F.explode("products"))
-        .withColumn("other_product_id", F.explode("others"))
+        _product_tiles(described, session_sizes, block_size)
+        .select("copies", "others", F.inline("products"))
+        .select("*", F.inline("others").alias("other_product_id", "other_buyers", "other_is_hot"))
         .filter(F.col("product_id") != F.col("other_product_id"))
-        .groupBy("product_id", "other_product_id")
+        .groupBy(*products.columns, "other_product_id", "other_buyers")
         .agg(F.sum("copies").alias("sessions"))
     )
     commonest_first = [F.desc("sessions"), "other_product_id"]
-    ranked = with_position_in_group(partners, "product_id", commonest_first)
-    is_small = fits_broadcast(buyers)
-    ranked = join_lookup(ranked, buyers, ["product_id"], is_small=is_small)
-    other_buyers = buyers.toDF("other_product_id", "other_buyers")
-    ranked = join_lookup(ranked, other_buyers, ["other_product_id"], is_small=is_small)
+    position = F.row_number().over(Window.partitionBy("product_id").orderBy(*commonest_first))
+    ranked = partners.filter(~F.col("is_hot")).withColumn("position", position)
+    if not products.filter("is_hot").isEmpty():
+        hot = with_position_in_group(partners.filter("is_hot"), "product_id", commonest_first)
+        ranked = ranked.union(hot)
 
     confidence = F.col("sessions") / F.col("buyers")
     return ranked.select(
@@ -126,9 +185,9 @@ def _product_tiles(bought: DataFrame, session_sizes: DataFrame, block_size: int)
     blocks = (
         join_lookup(bought, bulk, ["user_session"], "left")
         .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("product_id"), "blocks"))
+        .withColumn("block", F.pmod(F.xxhash64("product"), "blocks"))
         .groupBy("user_session", "blocks", "block")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+        .agg(F.sort_array(F.collect_list("product")).alias("products"))
     )
     whole = blocks.filter((F.col("blocks") == 1) & (F.size("products") > 1))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

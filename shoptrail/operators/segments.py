@@ -138,20 +138,30 @@ def with_segment_names(profiles: DataFrame) -> DataFrame:
     return profiles.select("cluster_id", name.alias("segment_name"), *profiles.columns[1:])
 
 
-def top_spending_audience(events: DataFrame, sessions: DataFrame) -> DataFrame:
+def sessions_and_visits(events: DataFrame, model: SegmentModel) -> DataFrame:
+    """A row per session of the clean ``events`` with its cluster, and one per user of a session."""
+    labelled = model.assign(session_features(events))
+    amount = money_sum(purchase_price()).alias("purchase_amount")
+    return labelled.select("user_session", "cluster_id", "purchase_amount").unionByName(
+        events.groupBy("user_session", "user_id").agg(amount), allowMissingColumns=True
+    )
+
+
+def top_spending_audience(summary: DataFrame) -> DataFrame:
     """The users in the cluster with the highest mean purchase amount, with their part in it.
 
-    ``sessions`` are the materialized, labelled features of the clean ``events``.
+    ``summary`` is the materialized result of ``sessions_and_visits``.
     """
-    mean_amount = money_sum(F.col("purchase_amount")) / F.count("*")
-    clusters = sessions.groupBy("cluster_id").agg(mean_amount.alias("mean"))
+    sessions, visits = summary.dropna(subset="cluster_id"), summary.dropna(subset="user_id")
+    amount = money_sum(F.col("purchase_amount"))
+    clusters = sessions.groupBy("cluster_id").agg((amount / F.count("*")).alias("mean"))
     [target] = clusters.agg(F.min_by("cluster_id", F.struct(-F.col("mean"), "cluster_id"))).first()
     members = sessions.filter(F.col("cluster_id") == F.lit(target)).select("user_session")
-    visits = join_lookup(events, members, ["user_session"], "semi")
-    return visits.groupBy("user_id").agg(
+    audience = join_lookup(visits, members, ["user_session"], "semi").groupBy("user_id")
+    return audience.agg(
         F.lit(target).cast("long").alias("cluster_id"),
-        F.count_distinct("user_session").alias("sessions"),
-        money_sum(purchase_price()).alias("purchase_amount"),
+        F.count("*").alias("sessions"),
+        amount.alias("purchase_amount"),
     )
 
 

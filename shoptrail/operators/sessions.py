@@ -25,8 +25,9 @@ CLUSTERING_FEATURES = (
     "unique_categories",
 )
 
-# The columns whose distinct values a session counts.
-SESSION_FACETS = ("product_id", "category_code")
+# The columns whose distinct values a session counts, and the names of those counts.
+FACET_COUNTS = {"product_id": "unique_products", "category_code": "unique_categories"}
+SESSION_FACETS = tuple(FACET_COUNTS)
 
 
 def with_tallies(events: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def with_tallies(events: DataFrame) -> DataFrame:
     )
 
 
-def _merged_tallies() -> list[Column]:
+def merged_tallies() -> list[Column]:
+    """Aggregates that merge rows of tallies into one such row."""
     merges = {
         "event_count": F.sum,
         "cart_count": F.sum,
@@ -61,19 +63,14 @@ def _merged_tallies() -> list[Column]:
 
 
 def _distinct_counts() -> list[Column]:
-    return [
-        F.count("product_id").alias("unique_products"),
-        F.count("category_code").alias("unique_categories"),
-    ]
+    return [F.count(facet).alias(name) for facet, name in FACET_COUNTS.items()]
 
 
 def _cart_before_purchase() -> Column:
     return F.coalesce(F.col("first_cart") < F.col("first_purchase"), F.lit(False))
 
 
-def _facet_tallies(
-    events: DataFrame, key: Sequence[str], facets: Sequence[str], carried: Sequence[Column] = ()
-) -> DataFrame:
+def _facet_tallies(events: DataFrame, key: str, facets: Sequence[str]) -> DataFrame:
     """One row per ``key`` and value of each facet, with null for the other facets.
 
     The events are tallied under the first facet. Grouping sets would give such rows too, but after
@@ -86,17 +83,23 @@ def _facet_tallies(
             **{name: F.when(facet == name, F.col(name)) for name in facets},
         }
     )
-    return with_tallies(repeated).groupBy(*key, *facets).agg(*_merged_tallies(), *carried)
+    return with_tallies(repeated).groupBy(key, *facets).agg(*merged_tallies())
 
 
-def features_of_tallies(
-    tallies: DataFrame, key: Sequence[str] = ("user_session",), carried: Sequence[Column] = ()
-) -> DataFrame:
-    """Session features from tallies that name each product and category of a session once."""
-    merged = tallies.groupBy(*key).agg(*carried, *_merged_tallies(), *_distinct_counts())
+def _totals(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("user_session").agg(*merged_tallies(), *_distinct_counts())
+
+
+def session_totals(events: DataFrame) -> DataFrame:
+    """The merged tallies and the distinct counts of each session of the clean ``events``."""
+    return _totals(_facet_tallies(events, "user_session", SESSION_FACETS))
+
+
+def feature_columns() -> list[Column | str]:
+    """A session's feature row, from its totals."""
     duration = times.minutes_between(F.col("first_seen"), F.col("last_seen"))
-    return merged.select(
-        *merged.columns[: len(key) + len(carried)],
+    return [
+        "user_session",
         "event_count",
         "unique_products",
         (F.col("purchase_count") > 0).alias("has_purchase"),
@@ -106,22 +109,22 @@ def features_of_tallies(
         "purchase_amount",
         _cart_before_purchase().alias("cart_to_purchase"),
         "unique_categories",
-    )
+    ]
 
 
-def session_features(
-    events: DataFrame, key: Sequence[str] = ("user_session",), carried: Sequence[Column] = ()
-) -> DataFrame:
-    """One feature row per session of the clean ``events``.
+def features_of_tallies(tallies: DataFrame) -> DataFrame:
+    """Session features from tallies that name each product and category of a session once."""
+    return _totals(tallies).select(feature_columns())
 
-    ``carried`` are further aggregates that can be applied to their own results, like a minimum.
-    """
-    return features_of_tallies(_facet_tallies(events, key, SESSION_FACETS, carried), key, carried)
+
+def session_features(events: DataFrame) -> DataFrame:
+    """One feature row per session of the clean ``events``."""
+    return session_totals(events).select(feature_columns())
 
 
 def session_tallies(events: DataFrame) -> DataFrame:
     """The merged tallies of each session of the clean ``events``."""
-    return with_tallies(events).groupBy("user_session").agg(*_merged_tallies())
+    return with_tallies(events).groupBy("user_session").agg(*merged_tallies())
 
 
 def daily_session_funnel(sessions: DataFrame) -> DataFrame:
@@ -143,9 +146,9 @@ def user_features(events: DataFrame) -> DataFrame:
     Events are first reduced per user and session, product or category. That spreads a shared guest
     id over the whole cluster, and leaves only sums and counts for the step per user.
     """
-    tallies = _facet_tallies(events, ["user_id"], ["user_session", *SESSION_FACETS])
+    tallies = _facet_tallies(events, "user_id", ["user_session", *SESSION_FACETS])
     users = tallies.groupBy("user_id").agg(
-        *_merged_tallies(),
+        *merged_tallies(),
         *_distinct_counts(),
         F.count("user_session").alias("sessions"),
         F.count_if(_cart_before_purchase()).alias("cart_to_purchase_sessions"),

@@ -5,7 +5,8 @@ that is judged wrongly costs time and never changes a result.
 """
 
 import math
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,17 +53,26 @@ class KeySample:
     @classmethod
     def take(cls, frame: DataFrame, *key: str) -> "KeySample":
         """Sample the ``key`` columns of ``frame``."""
+        return cls.take_each(frame, key)[0]
+
+    @classmethod
+    def take_each(cls, frame: DataFrame, *keys: Sequence[str]) -> list["KeySample"]:
+        """Sample several keys of ``frame`` in one scan."""
         spark = frame.sparkSession
         fraction = min(_SIGHTINGS / _hot_key_rows(spark), 1.0)
-        counts = frame.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key)).count()
-        total, seen = counts.agg(F.sum("count").alias("count")), F.col("count")
+        drawn = frame.select(*{name: None for key in keys for name in key}).sample(fraction, seed=0)
+        hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("kind", "hash")
+        counts, seen = drawn.select(hashes).groupBy("kind", "hash").count(), F.col("count")
+        total = counts.agg((F.sum(seen) / len(keys)).cast("long").alias("count"))
         half_a_task = total.scalar() / shuffle_partitions(spark) / 2
         hot = counts.filter((seen >= _SIGHTINGS) & (seen > half_a_task))
-        # The total comes back as the row without a hash.
-        found = dict(hot.unionByName(total, allowMissingColumns=True).collect())
-        sampled = found.pop(None) or 0
-        shares = {value: count / sampled for value, count in found.items()}
-        return cls(key, round(sampled / fraction), shares)
+        # The total comes back as the row without a kind.
+        found = defaultdict(dict)
+        for kind, value, count in hot.unionByName(total, allowMissingColumns=True).collect():
+            found[kind][value] = count
+        sampled = found[None][None] or 0
+        shares = ({at: n / sampled for at, n in found[kind].items()} for kind in range(len(keys)))
+        return [cls(tuple(key), round(sampled / fraction), hot) for key, hot in zip(keys, shares)]
 
     @property
     def is_hot(self) -> Column:

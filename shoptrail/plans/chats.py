@@ -12,11 +12,14 @@ from shoptrail.sources.tables import read_table
 __all__ = [
     "load_chat_history",
     "chat_history_index",
+    "chat_history_summaries",
+    "fetch_chats_by_id",
     "upsert_chat_history",
     "validate_chat_ids",
     "normalize_messages",
     "normalize_attachments",
     "prepare_chat_requests",
+    "resolve_attachments",
     "render_chat_prompts",
     "pack_file_context",
     "table_file_preview",
@@ -32,7 +35,7 @@ QUARANTINED_SAVES = "quarantined_chat_saves"
 def _load_history(folder: OutputFolder, data_dir: str) -> DataFrame:
     parsed = materialize(chats.parse_chat_files(read_table(folder.spark, data_dir, "chat_files")))
     invalid = parsed.filter(F.col("status") == chats.INVALID)
-    with folder.run("load_chat_history") as run:
+    with folder.run("load_chat_history", data_dir) as run:
         run.write_all(
             {
                 CHAT_RECORDS: chats.records_of_files(parsed),
@@ -57,21 +60,36 @@ def chat_history_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the list of readable chats, newest first, with first question, size and attachments."""
-    parsed = chats.parse_chat_files(read_table(spark, data_dir, "chat_files"))
-    index = chats.history_index(materialize(chats.history_summaries(parsed)))
+    names = F.col("selected_files.name").alias("file_names")
+    index = chat_history_summaries(spark, data_dir).select(
+        "file_name", "position", "first_question", "message_count", names
+    )
     return store_result("chat_history_index", "chat_history_index", index, output_dir)
 
 
+def chat_history_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full list of readable chats, newest first, with ids, times and each attachment's path."""
+    parsed = chats.parse_chat_files(read_table(spark, data_dir, "chat_files"))
+    return chats.history_index(materialize(chats.history_summaries(parsed)))
+
+
+def fetch_chats_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole stored chat for each id that a save names, or that it is missing or broken."""
+    saves = read_table(spark, data_dir, "chat_saves")
+    return chats.fetch_chats(saves, read_table(spark, data_dir, "chat_files"))
+
+
 def upsert_chat_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the save requests that have not been handled yet to the stored chat records.
 
-    The history is loaded first if the output folder has none. A save onto a broken file is
-    quarantined. Returns the final state of every record that saves have been applied to.
+    The history is loaded first if the output folder has none for this input. A save onto a broken
+    file is quarantined. Returns the final state of every record that saves have been applied to.
     """
     folder = OutputFolder(spark, output_dir)
-    if not folder.has(CHAT_RECORDS):
+    loaded = folder.last_run("load_chat_history")
+    if loaded is None or loaded.label != data_dir:
         _load_history(folder, data_dir)
     saves = read_table(spark, data_dir, "chat_saves")
     is_freshly_loaded = folder.runs_of(CHAT_RECORDS)[-1].job == "load_chat_history"
@@ -135,6 +153,12 @@ def prepare_chat_requests(
     return accepted.union(refused).drop("selected_results")
 
 
+def resolve_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every attached path: refuse those outside the result folder, and size the others."""
+    requests = read_table(spark, data_dir, "chat_requests")
+    return prompts.resolve_attachments(requests, read_table(spark, data_dir, "attached_files"))
+
+
 def render_chat_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete message list for each valid question, ready to be sent to a chat model.
 

@@ -4,6 +4,8 @@ Each input is derived from the raw events in ``data_dir``. If that is an output
 work starts from what earlier jobs have stored there, so that nothing is cleaned or mined twice.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import baskets, events, itemsets, rules, sessions
@@ -15,6 +17,7 @@ from shoptrail.sources.tables import check_columns, has_table, read_table
 
 INGESTED_EVENTS = "ingested_events"
 PREPARED_EVENTS = "prepared_events"
+QUARANTINED_DELIVERIES = "quarantined_deliveries"
 PURCHASE_RECORDS = "purchase_records"
 SESSION_FEATURES = "session_features"
 ACTIVITY_CUBE = "activity_cube"
@@ -66,8 +69,9 @@ def summarize_events(spark: SparkSession, data_dir: str, key: str, summarize: St
 
 def shop_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session features."""
-    if folder := _folder_with(spark, data_dir, SESSION_FEATURES):
-        return folder.read(SESSION_FEATURES).drop("outcome")
+    folder = _folder_with(spark, data_dir, SESSION_FEATURES)
+    if folder and not _lags(folder, SESSION_FEATURES):
+        return folder.read(SESSION_FEATURES).drop("outcome", "times")
     return summarize_events(spark, data_dir, "user_session", sessions.session_features)
 
 
@@ -103,9 +107,63 @@ def stored_model(spark: SparkSession, data_dir: str, path: str | None = None) ->
     return SegmentModel.from_frame(table, sessions.CLUSTERING_FEATURES)
 
 
+def is_made_from(folder: OutputFolder, table: str, data_dir: str) -> bool:
+    """Whether ``table`` is stored and comes from ``data_dir``.
+
+    If that is the folder itself, any stored table will do unless exports have been loaded since.
+    """
+    runs = folder.runs_of(table)
+    if runs and data_dir == folder.path:
+        return all(load.number < runs[0].number for load in folder.runs_of(INGESTED_EVENTS))
+    return bool(runs) and runs[0].label == data_dir
+
+
+def _lags(folder: OutputFolder, table: str) -> bool:
+    """Whether the folder has prepared events that a table derived from them does not cover.
+
+    A run that derives a table from the stored events is labelled with the number of the last event
+    run that it has read. One that starts from raw events is labelled with their folder.
+    """
+    sources, writers = folder.runs_of(PREPARED_EVENTS), folder.runs_of(table)
+    if not sources or not writers:
+        return bool(sources)
+    latest, writer = sources[-1], writers[-1]
+    return writer.number < latest.number or writer.label not in (str(latest.number), latest.label)
+
+
+def refresh_derived_tables(folder: OutputFolder, *tables: str) -> None:
+    """Derive the purchases or session features again if they lag behind the prepared events."""
+    derivations = {
+        PURCHASE_RECORDS: events.purchase_records,
+        SESSION_FEATURES: lambda rows: summarize_by(rows, "user_session", sessions.session_features),
+    }
+    if stale := [table for table in tables if _lags(folder, table)]:
+        prepared, latest = folder.read(PREPARED_EVENTS), folder.runs_of(PREPARED_EVENTS)[-1]
+        with folder.run("refresh_derived_tables", str(latest.number)) as run:
+            run.write_all({table: derivations[table](prepared) for table in stale})
+
+
 def ensure_prepared_events(folder: OutputFolder, data_dir: str) -> None:
-    """Store the prepared events in ``folder``, unless an earlier job has."""
-    if not folder.has(PREPARED_EVENTS):
+    """Store the prepared events of ``data_dir`` in ``folder``, unless an earlier job has."""
+    if not is_made_from(folder, PREPARED_EVENTS, data_dir):
         raw = raw_events(folder.spark, data_dir)
-        with folder.run("store_events") as run:
+        with folder.run("store_events", data_dir) as run:
             run.write(PREPARED_EVENTS, events.prepared_events(raw), "event_date")
+
+
+def ensure_session_features(folder: OutputFolder, data_dir: str) -> None:
+    """Store the session features of ``data_dir``, and of any deliveries merged into its events."""
+    if is_made_from(folder, PREPARED_EVENTS, data_dir):
+        refresh_derived_tables(folder, SESSION_FEATURES)
+    elif not is_made_from(folder, SESSION_FEATURES, data_dir):
+        with folder.run("session_features", data_dir) as run:
+            run.write(SESSION_FEATURES, shop_sessions(folder.spark, data_dir))
+
+
+def category_touches(folder: OutputFolder, data_dir: str) -> DataFrame:
+    """Session and category of all raw events, and of the deliveries that were merged into them."""
+    parts = [raw_events(folder.spark, data_dir)]
+    merges = folder.runs_of(PREPARED_EVENTS)[1:]
+    if merges and is_made_from(folder, PREPARED_EVENTS, data_dir):
+        parts += folder.read_runs(PREPARED_EVENTS, merges), folder.read(QUARANTINED_DELIVERIES)
+    return reduce(DataFrame.union, (part.select("user_session", "category_code") for part in parts))

@@ -3,27 +3,43 @@
 Each delivery is merged into the prepared events by a run of its own, which stores just the events
 that are new. The derived tables follow those runs one by one. A job can therefore stop anywhere: it
 goes on with the first delivery that has no finished run, and never applies one twice.
+
+The history is read once, to fill the tables of fingerprints. These and the derived tables lie in
+hash buckets, so from then on only the deliveries are shuffled.
 """
 
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import events, increments
+from shoptrail.operators.increments import FINGERPRINT
 from shoptrail.operators.skew import Step
-from shoptrail.plans.common import PREPARED_EVENTS, SESSION_FEATURES, ensure_prepared_events
+from shoptrail.plans.common import (
+    PREPARED_EVENTS,
+    QUARANTINED_DELIVERIES,
+    SESSION_FEATURES,
+    ensure_prepared_events,
+)
 from shoptrail.session import concurrently, materialize, small_frame
-from shoptrail.sources.outputs import OutputFolder, Run, RunRecord
+from shoptrail.sources.outputs import OutputFolder, Run
+from shoptrail.sources.schemas import EVENT_COLUMNS
 from shoptrail.sources.tables import read_table
 
 __all__ = ["merge_event_deliveries", "upsert_session_features", "refresh_daily_funnel"]
 
-QUARANTINED_DELIVERIES = "quarantined_deliveries"
 DAILY_FUNNEL = "daily_funnel"
+SEEN_EVENTS = "seen_events"
 
-_MERGE_FIGURES = ("rows_read", "rejected", "duplicates", "inserted", "stored_rows")
+_LOG = (
+    "delivery_date date, rows_read bigint, rejected bigint, duplicates bigint, inserted bigint, "
+    "stored_rows bigint"
+)
 
 
 def merge_event_deliveries(
@@ -31,78 +47,134 @@ def merge_event_deliveries(
 ) -> DataFrame:
     """Add the unseen events of each delivery to the prepared events, oldest delivery first.
 
-    A delivery is merged once, so it must be complete when it appears in the input. Invalid rows are
-    quarantined. Returns the log of all merged deliveries with their counts.
+    A delivery that has grown since it was merged is merged again. Invalid rows are quarantined.
+    Returns the log of all merged deliveries with their counts.
     """
-    folder = OutputFolder(spark, output_dir)
-    _, *merges = _merge_deliveries(folder, data_dir)
-    rows = [
-        (date.fromisoformat(run.label), *(run.figures[name] for name in _MERGE_FIGURES))
-        for run in merges
-    ]
-    schema = ", ".join(["delivery_date date", *(f"{name} bigint" for name in _MERGE_FIGURES)])
-    return small_frame(spark, rows, schema)
-
-
-def _merge_deliveries(folder: OutputFolder, data_dir: str) -> list[RunRecord]:
-    """Merge all pending deliveries. Returns the event table's first run, then one per delivery."""
-    ensure_prepared_events(folder, data_dir)
-    merged = [date.fromisoformat(run.label) for run in folder.runs_of(PREPARED_EVENTS)[1:]]
-    delivery = F.col("delivery_date")
-    pending = read_table(folder.spark, data_dir, "event_deliveries").filter(~delivery.isin(merged))
-    sizes = pending.groupBy(delivery).agg(F.count("*"), F.count_if(~events.is_valid())).collect()
-    if not sizes:
-        return folder.runs_of(PREPARED_EVENTS)
-
-    stored = folder.read(PREPARED_EVENTS)
-    arrivals = materialize(increments.unseen_events(pending, stored))
-    insertions, stored_rows = dict(arrivals.groupBy(delivery).count().collect()), stored.count()
-    for day, rows_read, rejected in sorted(sizes):
-        inserted = insertions.get(day, 0)
+    folder, by_day = OutputFolder(spark, output_dir), defaultdict(list)
+    _merge_deliveries(folder, data_dir)
+    merges = folder.runs_of(PREPARED_EVENTS)[1:]
+    for merge in merges:
+        by_day[date.fromisoformat(merge.label)].append(merge.figures)
+    rows, stored_rows = [], merges[0].figures["stored_before"] if merges else 0
+    for day, figures in sorted(by_day.items()):
+        read, rejected = figures[-1]["rows_read"], figures[-1]["rejected"]
+        inserted = sum(each["inserted"] for each in figures)
         stored_rows += inserted
+        rows.append((day, read, rejected, read - rejected - inserted, inserted, stored_rows))
+    return small_frame(spark, rows, _LOG)
+
+
+def _all_rows(folder: OutputFolder, table: str) -> DataFrame:
+    """A keyed table in which no key is written twice, so that no newest row has to be sought."""
+    return folder.read_runs(table, folder.runs_of(table))
+
+
+def _merge_deliveries(folder: OutputFolder, data_dir: str) -> None:
+    """Merge each delivery that has more rows than the log knows of."""
+    ensure_prepared_events(folder, data_dir)
+    sources, delivery = folder.runs_of(PREPARED_EVENTS), F.col("delivery_date")
+    merged = {date.fromisoformat(run.label): run.figures["rows_read"] for run in sources[1:]}
+    delivered = read_table(folder.spark, data_dir, "event_deliveries")
+    sizes = dict(delivered.groupBy(delivery).count().collect())
+    days = sorted(day for day, rows in sizes.items() if rows > merged.get(day, 0))
+    if not days:
+        return
+
+    stored, pending = folder.read(PREPARED_EVENTS), delivered.filter(delivery.isin(days))
+    if all(run.number < sources[-1].number for run in folder.runs_of(SEEN_EVENTS)):
+        with folder.run("index_events") as run:
+            run.write_keyed(SEEN_EVENTS, increments.fingerprints(stored, EVENT_COLUMNS), FINGERPRINT)
+    arrivals = materialize(increments.unseen_events(pending, _all_rows(folder, SEEN_EVENTS)))
+    rejects = events.rejected_events(pending)
+    insertions, rejections, stored_rows = concurrently(
+        folder.spark,
+        arrivals.groupBy(delivery).count().collect,
+        rejects.groupBy(delivery).count().collect,
+        stored.count,
+    )
+    for day in days:
+        inserted, refused = dict(insertions).get(day, 0), rejects.filter(delivery == day)
+        if day in merged:
+            refused = refused.exceptAll(folder.read(QUARANTINED_DELIVERIES).filter(delivery == day))
         with folder.run("merge_event_deliveries", day.isoformat()) as run:
-            _store_delivery(run, pending.filter(delivery == day), arrivals.filter(delivery == day))
+            _store_delivery(run, arrivals.filter(delivery == day), refused)
             run.report(
-                rows_read=rows_read,
-                rejected=rejected,
-                duplicates=rows_read - rejected - inserted,
+                rows_read=sizes[day],
+                rejected=dict(rejections).get(day, 0),
                 inserted=inserted,
-                stored_rows=stored_rows,
+                stored_before=stored_rows,
             )
-    return folder.runs_of(PREPARED_EVENTS)
+        stored_rows += inserted
 
 
-def _store_delivery(run: Run, delivered: DataFrame, arrivals: DataFrame) -> None:
+def _store_delivery(run: Run, arrivals: DataFrame, refused: DataFrame) -> None:
     # Rebalancing gives each date few, full files and still splits an oversized one.
-    new_events = arrivals.drop("delivery_date").hint("rebalance", "event_date")
+    new_events = arrivals.drop("delivery_date", *FINGERPRINT).hint("rebalance", "event_date")
     # The first delivery after a fresh preparation starts the quarantine afresh too.
     quarantine = run.write if len(run.folder.runs_of(PREPARED_EVENTS)) == 1 else run.append
     concurrently(
         run.folder.spark,
         partial(run.append, PREPARED_EVENTS, new_events, "event_date"),
-        partial(quarantine, QUARANTINED_DELIVERIES, events.rejected_events(delivered)),
+        partial(run.upsert, SEEN_EVENTS, arrivals.select(FINGERPRINT), FINGERPRINT),
+        partial(quarantine, QUARANTINED_DELIVERIES, refused),
     )
 
 
-def _unapplied_merges(
-    folder: OutputFolder, job: str, table: str, starting_rows: Step
-) -> tuple[int, list[RunRecord]]:
-    """The number of the last event run that ``job`` has applied, and the merges after it.
+class _Follower(NamedTuple):
+    """A ``job`` that keeps a ``table`` with one row per ``key`` in step with the prepared events.
 
-    Its runs are labelled with those numbers. Unless it was the last to write ``table``, and did so
-    from the events as they are now prepared, the table's starting rows are stored first.
+    It counts the distinct values that the columns ``counted`` have in ``facts`` about the events,
+    and keeps their fingerprints in the table ``seen``. Its runs are labelled with the number of the
+    last event run that they include.
     """
-    first, *merges = folder.runs_of(PREPARED_EVENTS)
-    writers = folder.runs_of(table)
-    if not writers or writers[-1].job != job or int(writers[-1].label) < first.number:
-        with folder.run(job, str(first.number)) as run:
-            run.write(table, starting_rows(folder.read_runs(PREPARED_EVENTS, [first])))
-    applied = int(folder.last_run(job).label)
-    return applied, [merge for merge in merges if merge.number > applied]
 
+    job: str
+    table: str
+    key: str
+    starting_rows: Step
+    changes: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+    seen: str
+    counted: Sequence[str]
+    facts: Step = lambda rows: rows
+
+    def _start(self, folder: OutputFolder) -> None:
+        """Store the starting rows, unless this job has kept the table since events were prepared."""
+        first, writers = folder.runs_of(PREPARED_EVENTS)[0], folder.runs_of(self.table)
+        if writers and writers[-1].job == self.job and int(writers[-1].label) >= first.number:
+            return
+        history = folder.read_runs(PREPARED_EVENTS, [first])
+        seen = increments.fingerprints(self.facts(history), self.counted)
+        with folder.run(self.job, str(first.number)) as run:
+            concurrently(
+                folder.spark,
+                partial(run.write_keyed, self.table, self.starting_rows(history), [self.key]),
+                partial(run.write_keyed, self.seen, seen, FINGERPRINT),
+            )
 
-def _changed_by(changes: DataFrame, merge: RunRecord) -> DataFrame:
-    return changes.filter(F.col("as_of") == merge.number).drop("as_of")
+    def catch_up(self, folder: OutputFolder, data_dir: str) -> DataFrame:
+        """Merge pending deliveries, apply each merge that is new to the table, and return it."""
+        _merge_deliveries(folder, data_dir)
+        self._start(folder)
+        applied = int(folder.last_run(self.job).label)
+        pending = [run for run in folder.runs_of(PREPARED_EVENTS) if run.number > applied]
+        if not pending:
+            return folder.read(self.table)
+        days = F.create_map(*(F.lit(part) for run in pending for part in (run.number, run.label)))
+        added = folder.read_runs(PREPARED_EVENTS, pending)
+        added = added.withColumn("delivery_date", days[F.col("run")].cast("date"))
+        seen = _all_rows(folder, self.seen)
+        news = materialize(increments.first_unseen(self.facts(added), self.counted, seen))
+        changes = materialize(self.changes(folder.read(self.table), added, news))
+        for merge in pending:
+            rows = changes.filter(F.col("as_of") == merge.number).drop("as_of")
+            sightings = news.filter(F.col("run") == merge.number).select(FINGERPRINT)
+            with folder.run(self.job, str(merge.number)) as run:
+                concurrently(
+                    folder.spark,
+                    partial(run.upsert, self.table, rows, [self.key]),
+                    partial(run.upsert, self.seen, sightings, FINGERPRINT),
+                )
+        return folder.read(self.table)
 
 
 def upsert_session_features(
@@ -112,16 +184,17 @@ def upsert_session_features(
 
     Returns the whole table, in which ``outcome`` tells what the deliveries did to a session.
     """
-    folder, job = OutputFolder(spark, output_dir), "upsert_session_features"
-    table, sources = SESSION_FEATURES, _merge_deliveries(folder, data_dir)
-    applied, pending = _unapplied_merges(folder, job, table, increments.starting_sessions)
-    if pending:
-        history = folder.read_runs(PREPARED_EVENTS, sources)
-        changes = materialize(increments.session_changes(history, applied, sources[0].number))
-        for merge in pending:
-            with folder.run(job, str(merge.number)) as run:
-                run.upsert(table, _changed_by(changes, merge), ["user_session"])
-    return folder.read(table)
+    follower = _Follower(
+        job="upsert_session_features",
+        table=SESSION_FEATURES,
+        key="user_session",
+        starting_rows=increments.starting_sessions,
+        changes=increments.session_changes,
+        seen="seen_session_facets",
+        counted=increments.SESSION_FACET,
+        facts=increments.session_facets,
+    )
+    return follower.catch_up(OutputFolder(spark, output_dir), data_dir).drop("times")
 
 
 def refresh_daily_funnel(
@@ -131,16 +204,13 @@ def refresh_daily_funnel(
 
     Returns the whole table, in which ``last_revised`` is the last delivery to change a day.
     """
-    folder, job = OutputFolder(spark, output_dir), "refresh_daily_funnel"
-    table, sources = DAILY_FUNNEL, _merge_deliveries(folder, data_dir)
-    applied, pending = _unapplied_merges(folder, job, table, increments.starting_days)
-    if pending:
-        history = folder.read_runs(PREPARED_EVENTS, sources)
-        additions = materialize(increments.daily_additions(history, applied))
-        stored = folder.read(table).drop("last_revised")
-        changes = materialize(increments.day_changes(stored, additions))
-        for merge in pending:
-            revised = F.lit(date.fromisoformat(merge.label)).alias("last_revised")
-            with folder.run(job, str(merge.number)) as run:
-                run.upsert(table, _changed_by(changes, merge).select("*", revised), ["event_date"])
-    return folder.read(table)
+    follower = _Follower(
+        job="refresh_daily_funnel",
+        table=DAILY_FUNNEL,
+        key="event_date",
+        starting_rows=increments.starting_days,
+        changes=increments.day_changes,
+        seen="seen_daily_users",
+        counted=increments.DAILY_USER,
+    )
+    return follower.catch_up(OutputFolder(spark, output_dir), data_dir)

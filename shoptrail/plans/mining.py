@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import baskets, events, itemsets, recommendations, rules
@@ -14,6 +14,7 @@ from shoptrail.plans.common import (
     ASSOCIATION_RULES,
     FREQUENT_ITEMSETS,
     SESSION_BASKETS,
+    category_touches,
     raw_events,
     shop_baskets,
     shop_itemsets,
@@ -42,6 +43,7 @@ __all__ = [
     "rule_drift",
     "rules_by_segment",
     "recommend_categories",
+    "evaluate_recommendations",
     "coupon_targets",
     "copurchased_products",
 ]
@@ -50,9 +52,6 @@ logger = logging.getLogger(__name__)
 
 NETWORK_RULES = 20
 
-# With this many baskets, six standard errors of a support are within 0.002 or a twentieth of it.
-SAMPLED_BASKETS = 350_000
-
 
 def mine_association_rules(
     spark: SparkSession,
@@ -63,28 +62,35 @@ def mine_association_rules(
 ) -> DataFrame:
     """Store session baskets, frequent itemsets, and all rules that reach the least lift.
 
-    Rules carry twelve metrics and are stored strongest first, also as CSV. Returns the rules.
+    Itemsets are stored most frequent first, and rules, with twelve metrics, strongest first; both
+    also as CSV. Deliveries that were merged in the output folder count too. Returns the rules.
     """
-    raw = raw_events(spark, data_dir)
-    with OutputFolder(spark, output_dir).run("mine_association_rules", data_dir) as run:
+    folder, counts = OutputFolder(spark, output_dir), []
+
+    def counted(rows: DataFrame, figure: str) -> DataFrame:
+        counts.append(Observation())
+        return rows.observe(counts[-1], F.count("*").alias(figure))
+
+    raw = category_touches(folder, data_dir)
+    with folder.run("mine_association_rules", data_dir) as run:
         _, (raw_rows, rows_with_category) = concurrently(
             spark,
-            partial(run.write, SESSION_BASKETS, baskets.session_baskets(raw)),
+            partial(run.write, SESSION_BASKETS, counted(baskets.session_baskets(raw), "baskets")),
             raw.agg(F.count("*"), F.count_if(events.has_category())).first,
         )
         frequent = itemsets.frequent_itemsets(run.read(SESSION_BASKETS), min_support)
         found = materialize(rules.association_rules(frequent, min_lift))
-        ranked = found.orderBy(*rules.strongest_first())
+        listed, ranked = itemsets.by_falling_support(frequent), found.orderBy(rules.strongest_first())
         concurrently(
             spark,
-            partial(run.write, FREQUENT_ITEMSETS, itemsets.by_falling_support(frequent)),
-            partial(run.write, ASSOCIATION_RULES, ranked),
+            partial(run.write, FREQUENT_ITEMSETS, counted(listed, "itemsets")),
+            partial(run.write, ASSOCIATION_RULES, counted(ranked, "rules")),
+            partial(run.export_csv, "frequent_itemsets_csv", listed.select("itemset", "support")),
             partial(run.export_csv, "association_rules_csv", ranked.select(*SIDE_TEXTS, *METRICS)),
         )
         run.report(raw_rows=raw_rows, rows_with_category=rows_with_category)
-        run.report_rows(
-            baskets=SESSION_BASKETS, itemsets=FREQUENT_ITEMSETS, rules=ASSOCIATION_RULES
-        )
+        for observation in counts:
+            run.report(**observation.get)
         if run.record.figures["itemsets"] == 0:
             logger.warning("no set of categories is frequent, so the itemsets and rules are empty")
     return run.read(ASSOCIATION_RULES).select(*SIDES, *METRICS, *SIDE_TEXTS)
@@ -149,11 +155,20 @@ def frequent_itemsets(
 
 
 def approx_frequent_itemsets(
-    spark: SparkSession, data_dir: str, sample_size: int = SAMPLED_BASKETS
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = MIN_SUPPORT,
+    absolute_error: float = 0.002,
+    relative_error: float = 0.05,
 ) -> DataFrame:
-    """The frequent category sets of a sample of sessions: a quick look before mining everything."""
-    sample = baskets.sampled_session_baskets(raw_events(spark, data_dir), sample_size)
-    return itemsets.frequent_itemsets(sample).select("itemset", "support")
+    """The frequent category sets of a sample of sessions: a quick look before mining everything.
+
+    The sample is large enough for every support to be right to within the larger of the two errors,
+    so only a set that close to ``min_support`` can be wrongly listed or missed.
+    """
+    size = baskets.sample_size(absolute_error, relative_error)
+    sample = baskets.sampled_session_baskets(raw_events(spark, data_dir), size)
+    return itemsets.frequent_itemsets(sample, min_support).select("itemset", "support")
 
 
 def top_itemsets(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -231,6 +246,19 @@ def recommend_categories(
     return store_result("recommend_categories", "category_recommendations", suggested, output_dir)
 
 
+def evaluate_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store how well the rules of the saved, earlier baskets predict today's, against popularity.
+
+    Each category of each current basket is hidden in turn, and recommended for from the others.
+    """
+    earlier = materialize(parse_saved_baskets(spark, data_dir))
+    current = shop_baskets(spark, data_dir)
+    scores = recommendations.evaluate(current, earlier, rules.mine_rules(earlier))
+    return store_result("evaluate_recommendations", "recommendation_scores", scores, output_dir)
+
+
 def coupon_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store which buyers should get a coupon for a category that goes with one they have bought."""
     found = rules.single_category_rules(shop_baskets(spark, data_dir))

@@ -208,3 +208,33 @@ FROM bought AS a
 JOIN bought AS b ON a.user_session = b.user_session AND a.product_id <> b.product_id
 GROUP BY a.product_id, b.product_id, a.buyers, b.buyers
 """
+
+RECOMMENDATION_SCORES = f"""
+WITH RECURSIVE {SAVED_BASKETS}, {RULES},
+trials AS (
+    SELECT basket_id, hidden, [x FOR x IN categories IF x <> hidden] AS known
+    FROM (SELECT *, unnest(categories) AS hidden
+          FROM ({baskets_of("shop_events", "user_session", "category_code")}))
+),
+offers AS (
+    SELECT 'rules' AS strategy, basket_id, hidden, unnest(consequents) AS item, lift AS merit
+    FROM trials
+    JOIN rules ON list_has_all(known, antecedents) AND NOT list_has_any(known, consequents)
+    UNION ALL
+    SELECT 'popular', basket_id, hidden, item, n
+    FROM trials
+    JOIN (SELECT item, count(*) AS n FROM members GROUP BY item) ON NOT list_contains(known, item)
+),
+ranks AS (
+    SELECT strategy, basket_id, hidden, true AS is_served,
+           list_position(list(item ORDER BY merit DESC, item), hidden) AS rank
+    FROM (SELECT strategy, basket_id, hidden, item, max(merit) AS merit FROM offers GROUP BY ALL)
+    GROUP BY strategy, basket_id, hidden
+)
+SELECT strategy, hidden AS category_code, count(*) AS trials, count(is_served) AS served,
+       count(*) FILTER (rank = 1) AS hits_at_1, count(*) FILTER (rank <= 5) AS hits_at_5,
+       avg(coalesce(1 / rank, 0)) AS mean_reciprocal_rank
+FROM (SELECT *, unnest(['rules', 'popular']) AS strategy FROM trials)
+LEFT JOIN ranks USING (strategy, basket_id, hidden)
+GROUP BY strategy, hidden
+"""

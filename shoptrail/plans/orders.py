@@ -56,8 +56,8 @@ def prepare_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
             run.report(customers=customers.count())
 
         def store_orders() -> None:
-            run.write(ITEM_LISTS, orders.order_item_lists(prepared))
-            run.report(orders=run.read(ITEM_LISTS).count())
+            run.write(ITEM_LISTS, orders.order_item_parts(prepared))
+            run.report(orders=orders.order_item_lists(run.read(ITEM_LISTS)).count())
 
         def report_quality() -> None:
             quality = prepared.agg(
@@ -85,9 +85,12 @@ def customer_features(
 def order_item_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each order as the list of its lines' product categories."""
-    lists = orders.order_item_lists(_lines(spark, data_dir))
-    return store_result("order_item_lists", ITEM_LISTS, lists, output_dir)
+    """Store each order as the list of its lines' product categories.
+
+    A very large order is stored in numbered parts, and put together only in the returned result.
+    """
+    parts = orders.order_item_parts(_lines(spark, data_dir))
+    return orders.order_item_lists(store_result("order_item_lists", ITEM_LISTS, parts, output_dir))
 
 
 def order_code_books(

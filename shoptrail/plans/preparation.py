@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import events, profiling, sessions
 from shoptrail.operators.csv_lines import parse_lines, unexpected_headers
+from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.skew import summarize_by
 from shoptrail.plans.common import (
     INGESTED_EVENTS,
@@ -21,7 +22,7 @@ from shoptrail.plans.common import (
 from shoptrail.session import concurrently, materialize
 from shoptrail.sources.outputs import OutputFolder, store_result
 from shoptrail.sources.schemas import EVENT, EVENT_COLUMNS
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.tables import export_sizes, read_exports, read_table
 
 __all__ = [
     "ingest_event_csv",
@@ -36,6 +37,7 @@ __all__ = [
 
 logger = logging.getLogger(__name__)
 
+INGESTED_FILES = "ingested_files"
 QUARANTINED_LINES = "quarantined_csv_lines"
 QUARANTINED_EVENTS = "quarantined_events"
 
@@ -45,9 +47,9 @@ def ingest_event_csv(
 ) -> DataFrame:
     """Load the well-formed lines of CSV exports as raw events, and quarantine the other lines.
 
-    A line that an earlier run has handled is not loaded again. Other jobs find the events if they
-    are given the output folder as their input. Returns every line handled so far, with its values
-    or with the reason for refusing it.
+    A file that an earlier run has finished is skipped, and of one that has grown only the new lines
+    are loaded. Other jobs find the events if they are given the output folder as their input.
+    Returns every line handled so far, with its values or with the reason for refusing it.
     """
     folder = OutputFolder(spark, output_dir)
 
@@ -55,14 +57,19 @@ def ingest_event_csv(
         quarantined = folder.read(QUARANTINED_LINES)
         return folder.read(INGESTED_EVENTS).unionByName(quarantined, allowMissingColumns=True)
 
-    lines, place = read_table(spark, data_dir, "event_csv_lines"), ["file_name", "line_no"]
+    pending, place = export_sizes(spark, data_dir), ["file_name", "line_no"]
+    logged = folder.read(INGESTED_FILES) if folder.has(INGESTED_FILES) else pending.limit(0)
+    pending = materialize(pending.join(logged, pending.columns, "anti"))
+    lines = read_exports(spark, data_dir, pending)
     odd_headers = unexpected_headers(lines, EVENT).count()
     if odd_headers:
         logger.warning("%d files have another header; fields are read by position", odd_headers)
-    if folder.has(INGESTED_EVENTS):
-        lines = lines.join(handled().select(place), place, "anti")
+    grown = pending.join(logged, "file_name", "semi")
+    if not grown.isEmpty():
+        known = join_lookup(handled().select(place), grown, ["file_name"], "semi")
+        lines = lines.join(known, place, "anti")
 
-    parsed, accepted = materialize(parse_lines(lines, EVENT)), F.isnull("reason")
+    parsed, accepted = parse_lines(lines, EVENT), F.isnull("reason")
     loaded = parsed.filter(accepted).drop("line_text", "reason")
     refused = parsed.filter(~accepted).drop(*EVENT_COLUMNS)
     with folder.run("ingest_event_csv") as run:
@@ -70,6 +77,7 @@ def ingest_event_csv(
             spark,
             partial(run.append, INGESTED_EVENTS, loaded),
             partial(run.append, QUARANTINED_LINES, refused),
+            partial(run.append, INGESTED_FILES, pending),
         )
         run.report_rows(loaded_lines=INGESTED_EVENTS, refused_lines=QUARANTINED_LINES)
     return handled().select(
@@ -119,7 +127,7 @@ def session_features(
 ) -> DataFrame:
     """Store one row per session: its size, variety, length, spending and cart-to-purchase flag."""
     features = summarize_events(spark, data_dir, "user_session", sessions.session_features)
-    return store_result("session_features", SESSION_FEATURES, features, output_dir)
+    return store_result("session_features", SESSION_FEATURES, features, output_dir, data_dir)
 
 
 def user_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from shoptrail.plans.common import (
     PREPARED_EVENTS,
     STORED_MODEL_PROFILES,
     ensure_prepared_events,
+    is_made_from,
 )
 from shoptrail.plans.mining import mine_association_rules
 from shoptrail.plans.segments import segment_profiles
@@ -49,7 +50,7 @@ Findings = Mapping[str, list[Row]]
 def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the report with the stored model's segments, and return its headline figures.
 
-    Any table that the report needs and the output folder lacks is produced first.
+    Any table that the report needs and the output folder lacks for this input is produced first.
     """
     folder = OutputFolder(spark, output_dir)
     producers = {
@@ -57,7 +58,8 @@ def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None =
         STORED_MODEL_PROFILES: partial(segment_profiles, spark, data_dir, folder.path),
         ASSOCIATION_RULES: partial(mine_association_rules, spark, data_dir, folder.path),
     }
-    concurrently(spark, *(job for table, job in producers.items() if not folder.has(table)))
+    missing = (job for table, job in producers.items() if not is_made_from(folder, table, data_dir))
+    concurrently(spark, *missing)
     return write_report(spark, folder.path, STORED_MODEL_PROFILES)
 
 
@@ -74,7 +76,7 @@ def write_report(
     headline = _headline(findings)
     with folder.run("write_report") as run:
         run.write_document("report.md", _report_text(findings))
-        run.write_document("index.md", _index_text(folder, headline))
+        run.write_document("index.md", _index_text(folder, findings))
         run.report(**headline)
     return small_frame(spark, [headline.values()], _HEADLINE)
 
@@ -137,7 +139,7 @@ def _cell(value, style: str = TEXT) -> str:
     return "–" if value is None else " ".join(style.format(value).replace("|", r"\|").splitlines())
 
 
-def _table(rows: Sequence, **columns: tuple[str, str]) -> str:
+def markdown_table(rows: Sequence, **columns: tuple[str, str]) -> str:
     """A Markdown table; each keyword names a column of ``rows`` and gives its title and style."""
     lines = [[title for title, _ in columns.values()], ["---"] * len(columns)]
     lines += [[_cell(row[name], style) for name, (_, style) in columns.items()] for row in rows]
@@ -153,10 +155,17 @@ def _time_extremes(findings: Findings) -> list[dict]:
     ]
 
 
-def _ranking(findings: Findings, ranking: str, style: str) -> str:
-    rows = sorted(row for row in findings["categories"] if row.ranking == ranking)
-    measure = (ranking.capitalize(), style)
-    return _table(rows, position=("#", COUNT), category_code=("Category", TEXT), measure=measure)
+def ranking_tables(leaders: Sequence[Row]) -> list[str]:
+    """A Markdown table of the leading categories by views, by purchases and by revenue."""
+    return [
+        markdown_table(
+            sorted(row for row in leaders if row.ranking == ranking),
+            position=("#", COUNT),
+            category_code=("Category", TEXT),
+            measure=(ranking.capitalize(), style),
+        )
+        for ranking, style in (("views", COUNT), ("purchases", COUNT), ("revenue", AMOUNT))
+    ]
 
 
 def _report_text(findings: Findings) -> str:
@@ -168,7 +177,7 @@ def _report_text(findings: Findings) -> str:
     blocks = [
         "# Shop behaviour report",
         "## Scale",
-        _table(
+        markdown_table(
             findings["scale"],
             events=("Events", COUNT),
             users=("Users", COUNT),
@@ -176,7 +185,7 @@ def _report_text(findings: Findings) -> str:
             categories=("Categories", COUNT),
         ),
         "## Funnel",
-        _table(
+        markdown_table(
             findings["funnel"],
             stage=("Stage", TEXT),
             events=("Events", COUNT),
@@ -184,20 +193,20 @@ def _report_text(findings: Findings) -> str:
             pct_of_previous=("Of the stage before", RATE),
         ),
         "## Times (UTC)",
-        _table(
+        markdown_table(
             _time_extremes(findings),
             dimension=("By", TEXT),
             extreme=("Activity", TEXT),
             label=("When", TEXT),
             measure=("Events", COUNT),
         ),
-        _table(days, days=("Days", TEXT), events=("Events", COUNT), share_pct=("Share", SHARE)),
+        markdown_table(
+            days, days=("Days", TEXT), events=("Events", COUNT), share_pct=("Share", SHARE)
+        ),
         "## Leading categories",
-        _ranking(findings, "views", COUNT),
-        _ranking(findings, "purchases", COUNT),
-        _ranking(findings, "revenue", AMOUNT),
+        *ranking_tables(findings["categories"]),
         "## Price bands",
-        _table(
+        markdown_table(
             sorted(findings["bands"], key=lambda row: row.band_no),
             price_range=("Price", TEXT),
             views=("Views", COUNT),
@@ -206,7 +215,7 @@ def _report_text(findings: Findings) -> str:
         ),
         _price_finding(headline),
         "## Session segments",
-        _table(
+        markdown_table(
             sorted(findings["segments"]),
             cluster_id=("Segment", TEXT),
             segment_name=("Kind", TEXT),
@@ -216,7 +225,7 @@ def _report_text(findings: Findings) -> str:
         ),
         "## Association rules",
         _rule_finding(headline),
-        _table(
+        markdown_table(
             sorted(findings["rules"]),
             position=("#", COUNT),
             antecedents_str=("If", TEXT),
@@ -240,7 +249,8 @@ def _rule_finding(headline: dict) -> str:
     return f"{finding} The strongest is {sides}, with a lift of {headline['top_lift']:.2f}."
 
 
-def _index_text(folder: OutputFolder, headline: dict) -> str:
+def _index_text(folder: OutputFolder, findings: Findings) -> str:
+    headline = _headline(findings)
     key_findings = [
         f"{headline['users']:,} users made {headline['events']:,} events in "
         f"{headline['sessions']:,} sessions, which fall into {headline['clusters']} segments.",
@@ -259,7 +269,10 @@ def _index_text(folder: OutputFolder, headline: dict) -> str:
         "The details are in [the report](report.md).",
         "## Key findings",
         "\n".join(f"- {finding}" for finding in key_findings),
+        *ranking_tables([row for row in findings["categories"] if row.position == 1]),
         "## Stored tables",
-        _table(outputs, table=("Table", TEXT), job=("Written by", TEXT), folder=("Folder", TEXT)),
+        markdown_table(
+            outputs, table=("Table", TEXT), job=("Written by", TEXT), folder=("Folder", TEXT)
+        ),
     ]
     return "\n\n".join(blocks) + "\n"

@@ -19,6 +19,7 @@ from shoptrail.plans.common import (
     FITTED_PROFILES,
     SESSION_FEATURES,
     SESSION_SEGMENTS,
+    ensure_session_features,
     shop_sessions,
     stored_model,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "standardize_sessions",
     "scaler_check",
     "segment_sessions",
+    "project_fitted_segments",
     "segment_customers",
     "k_sweep",
     "kmeans_session_model",
@@ -41,6 +43,9 @@ __all__ = [
     "segment_map",
 ]
 
+FITTED_PLACES = "session_segment_places"
+FITTED_COMPONENTS = "session_components"
+
 
 def _session_table(spark: SparkSession, data_dir: str, keys: Sequence[str] = ()) -> DataFrame:
     """The clustering features of all sessions, materialized because they are read several times."""
@@ -80,9 +85,9 @@ def scaler_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return Scaler.fit(sessions, CLUSTERING_FEATURES).check(sessions)
 
 
-def _memberships(labelled: DataFrame, key: str, model: SegmentModel) -> DataFrame:
+def _memberships(labelled: DataFrame, key: str, model: SegmentModel, *more: str) -> DataFrame:
     k = F.lit(len(model.cluster_ids)).alias("k")
-    return labelled.select(key, k, F.col("cluster_id").cast("int"))
+    return labelled.select(key, k, F.col("cluster_id").cast("int"), *more)
 
 
 def segment_sessions(
@@ -95,29 +100,49 @@ def segment_sessions(
     """Segment the sessions with the K that has the best silhouette, and store model and results.
 
     Works on the session features in the output folder, and stores those first if there are none.
-    The model, the sweep, the labels and the profiles become visible together. Returns the labels.
+    The model, the sweep, the labels, the profiles and the view in the principal plane become
+    visible together. Returns the labels.
     """
     folder = OutputFolder(spark, output_dir)
-    if not folder.has(SESSION_FEATURES):
-        with folder.run("session_features") as run:
-            run.write(SESSION_FEATURES, shop_sessions(spark, data_dir))
+    ensure_session_features(folder, data_dir)
     sessions = folder.read(SESSION_FEATURES)
     sweep = Sweep.run(sessions, CLUSTERING_FEATURES, min_k, max_k)
-    labelled = sweep.model.assign(sessions)
+    labelled, components = sweep.model.assign(sessions), Components.fit(sessions, sweep.scaler)
+    profiles, places = segments.profiles(labelled, CLUSTERING_FEATURES), components.project(labelled)
     with folder.run("segment_sessions") as run:
         run.write_all(
             {
                 "session_k_sweep": sweep.to_frame(spark),
                 FITTED_MODEL: sweep.model.to_frame(spark),
                 SESSION_SEGMENTS: _memberships(labelled, "user_session", sweep.model),
-                FITTED_PROFILES: segments.profiles(labelled, CLUSTERING_FEATURES),
+                FITTED_PROFILES: profiles,
                 "session_segment_funnel": segments.funnel(labelled),
+                FITTED_PLACES: _memberships(places, "user_session", sweep.model, "pc1", "pc2"),
+                FITTED_COMPONENTS: components.to_frame(spark),
             }
         )
+        run.export_csv(f"{FITTED_PROFILES}_csv", profiles.orderBy("cluster_id"))
         run.report(k=len(sweep.model.cluster_ids))
     return run.read(SESSION_SEGMENTS)
 
 
+def project_fitted_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each session's fitted segment and place in the principal plane, with the variance explained.
+
+    The segments are fitted first, unless the output folder has them for this input.
+    """
+    folder = OutputFolder(spark, output_dir)
+    ensure_session_features(folder, data_dir)
+    if not folder.has_run_since("segment_sessions", SESSION_FEATURES):
+        segment_sessions(spark, data_dir, folder.path)
+        folder = OutputFolder(spark, folder.path)
+    ratios = dict(folder.read(FITTED_COMPONENTS).select("component", "explained_ratio").collect())
+    shares = {f"pc{number}_ratio": F.lit(ratio) for number, ratio in sorted(ratios.items())}
+    return folder.read(FITTED_PLACES).withColumns(shares)
+
+
 def segment_customers(
     spark: SparkSession,
     data_dir: str,
@@ -204,12 +229,13 @@ def refine_segment_centres(
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two main directions in which sessions differ, and the share of variance along each."""
-    return Components.fit(_session_table(spark, data_dir), CLUSTERING_FEATURES).to_frame(spark)
+    sessions = _session_table(spark, data_dir)
+    return Components.fit(sessions, Scaler.fit(sessions, CLUSTERING_FEATURES)).to_frame(spark)
 
 
 def _projected_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = _session_table(spark, data_dir, ["user_session"])
-    return Components.fit(sessions, CLUSTERING_FEATURES).project(sessions)
+    return Components.fit(sessions, Scaler.fit(sessions, CLUSTERING_FEATURES)).project(sessions)
 
 
 def pca_projection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,6 @@ from shoptrail.operators.points import Points
 from shoptrail.operators.sessions import CLUSTERING_FEATURES
 from shoptrail.plans.common import (
     STORED_MODEL_PROFILES,
-    enriched_events,
     raw_events,
     shop_sessions,
     stored_model,
@@ -67,7 +66,7 @@ def segment_profiles(
     """Store each segment's size, share and mean features: as a table, as CSV and in long form."""
     profiles = _profiles(spark, data_dir)
     long_form = segments.long_form(profiles, CLUSTERING_FEATURES)
-    with OutputFolder(spark, output_dir).run("segment_profiles") as run:
+    with OutputFolder(spark, output_dir).run("segment_profiles", data_dir) as run:
         run.write_all({STORED_MODEL_PROFILES: profiles, "segment_feature_means": long_form})
         run.export_csv("segment_profiles_csv", profiles.orderBy("cluster_id"))
     return run.read(STORED_MODEL_PROFILES)
@@ -92,11 +91,9 @@ def target_segment_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the users of the segment that spends most per session, as a marketing audience."""
-    labelled = _labelled_sessions(spark, data_dir)
-    audience = segments.top_spending_audience(
-        enriched_events(spark, data_dir),
-        materialize(labelled.select("user_session", "cluster_id", "purchase_amount")),
-    )
+    summarize = partial(segments.sessions_and_visits, model=stored_model(spark, data_dir))
+    summary = materialize(summarize_events(spark, data_dir, "user_session", summarize))
+    audience = segments.top_spending_audience(summary)
     return store_result("target_segment_users", "target_audience", audience, output_dir)
 
 
@@ -116,11 +113,13 @@ def silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:
     return silhouette.squared_silhouettes(labelled, features)
 
 
-def silhouette_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's mean Euclidean silhouette over all sessions, estimated to within 0.02."""
+def silhouette_euclidean(
+    spark: SparkSession, data_dir: str, tolerance: float = silhouette.TOLERANCE
+) -> DataFrame:
+    """The model's mean Euclidean silhouette over all sessions, by default to within 0.02."""
     model = stored_model(spark, data_dir)
     points = Points(shop_sessions(spark, data_dir), model.scaler)
     [clustering] = kmeans.evaluate(points, [model.centres])
-    [score] = silhouette.euclidean_silhouettes(points, [model.centres])
+    [score] = silhouette.euclidean_silhouettes(points, [model.centres], tolerance)
     row = points.rows, int(np.count_nonzero(clustering.sizes)), score
     return small_frame(spark, [row], "sessions bigint, clusters int, silhouette double")

@@ -47,11 +47,9 @@ class Stage(NamedTuple):
 
 # A stage reads only what earlier waves have stored, so the stages of a wave run side by side.
 WAVES = (
+    (Stage("prepare_events", prepare_events, (common.INGESTED_EVENTS,)),),
     (
-        Stage("prepare_events", prepare_events, (common.INGESTED_EVENTS,)),
-        Stage("mine_association_rules", mine_association_rules, (common.INGESTED_EVENTS,)),
-    ),
-    (
+        Stage("mine_association_rules", mine_association_rules, (common.PREPARED_EVENTS,)),
         Stage("analyze_behavior", analyze_behavior, (common.PREPARED_EVENTS,)),
         Stage("segment_sessions", segment_sessions, (common.SESSION_FEATURES,)),
     ),
@@ -79,11 +77,14 @@ def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Run preparation, behaviour analysis, segmentation, rule mining and the report.
 
     Stages that have finished in ``output_dir`` are skipped, so calling this again after a stop
-    resumes the work. Returns the row count of each main output as stored.
+    resumes the work. After deliveries have been merged there, all outputs are brought up to date
+    with them. Returns the row count of each main output as stored.
     """
     path = OutputFolder(spark, output_dir).path
     for wave in WAVES:
         concurrently(spark, *(partial(stage.resume, spark, data_dir, path) for stage in wave))
+        derived = common.PURCHASE_RECORDS, common.SESSION_FEATURES
+        common.refresh_derived_tables(OutputFolder(spark, path), *derived)
     folder = OutputFolder(spark, path)
     counts = (
         folder.read(name).agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import ratio_at_least
-from shoptrail.operators.events import has_category
+from shoptrail.operators.baskets import session_baskets
 from shoptrail.operators.itemsets import MIN_SUPPORT
 from shoptrail.operators.rules import pair_statistics
 from shoptrail.sources.outputs import Run
-from shoptrail.streaming.distinct import first_arrivals
 from shoptrail.streaming.runner import Pace, StreamJob
 
 __all__ = ["stream_pair_support"]
@@ -17,26 +16,11 @@ _COUNTS = "itemset array<string>, baskets bigint"
 _PAIRS = "item_a string, item_b string, baskets bigint, support double, lift double"
 
 
-def _growing_baskets(raw: DataFrame) -> DataFrame:
-    """For each basket that a micro-batch changes, the categories ``counted`` before and ``added``.
-
-    A session's first category is not counted until a second one makes the session a basket.
-    """
-    # In a stream, the current time is that of the micro-batch, even when the batch is repeated.
-    this_batch = F.current_timestamp()
-    usable = raw.filter(F.isnotnull("user_session") & has_category())
-    sessions = (
-        first_arrivals(usable.select("user_session", "category_code"))
-        .withColumn("batch", this_batch)
-        .groupBy("user_session")
-        .agg(F.collect_list(F.struct("category_code", "batch")).alias("seen"))
-        .filter(F.size("seen") > 1)
-        .withColumn("batch", this_batch)
-    )
-    earlier = F.filter("seen", lambda entry: entry["batch"] != F.col("batch"))["category_code"]
-    counted = F.when(F.size(earlier) > 1, earlier).otherwise(F.array())
-    added = F.array_except("seen.category_code", counted)
-    return sessions.select(F.sort_array(counted), F.sort_array(added)).toDF("counted", "added")
+def _growth(current: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each ``current`` basket, the categories ``counted`` before and those ``added`` since."""
+    both = current.join(stored.toDF("user_session", "counted"), "user_session", "left")
+    counted = F.coalesce("counted", F.array())
+    return both.select(counted, F.array_except("categories", counted)).toDF("counted", "added")
 
 
 def _additions(baskets: DataFrame) -> DataFrame:
@@ -68,15 +52,18 @@ def stream_pair_support(
 ) -> DataFrame:
     """Keep the category pairs that are in at least 1% of all baskets current, with their lift.
 
-    A batch only adds to stored counts, whose number depends on the categories, not on the events.
+    A batch's baskets are compared with the stored ones, and what they have gained is added to
+    stored counts, whose number depends on the categories, not on the events.
     """
     job = StreamJob("stream_pair_support", spark, output_dir, pace)
 
     def store(run: Run, batch: DataFrame) -> None:
-        summands = _additions(batch).union(job.current("itemset_counts", _COUNTS))
+        run.upsert("baskets", batch, ["user_session"])
+        grown = _growth(run.read("baskets"), job.current("baskets", batch.schema))
+        summands = _additions(grown).union(job.current("itemset_counts", _COUNTS))
         counts = summands.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
         run.write("itemset_counts", counts)
         run.write("frequent_pairs", _frequent_pairs(run.read("itemset_counts")))
 
-    job.apply(_growing_baskets(job.read(data_dir, "shop_events")), store)
+    job.apply(session_baskets(job.read(data_dir, "shop_events")), store)
     return job.current("frequent_pairs", _PAIRS)

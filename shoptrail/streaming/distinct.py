@@ -1,21 +1,24 @@
 """Dropping copies from a stream without sending a flood of them to one task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, *excerpts: Sequence[str]) -> DataFrame:
     """Each distinct row of ``stream`` once, in the micro-batch that first brings it.
 
+    The same goes for each of the ``excerpts``: a row with just those columns, and null in the rest.
+
     Unlike its batch form, streaming de-duplication shuffles every row, so all copies of a row would
     meet in one task. Each Arrow batch therefore sheds its own copies before the shuffle.
     """
-    return stream.mapInArrow(_drop_nearby_copies, stream.schema).dropDuplicates()
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.table, batches):
+            keys = rows.column_names, *excerpts
+            parts = (rows.group_by(key, use_threads=False).aggregate([]) for key in keys)
+            yield from pa.concat_tables(parts, promote_options="default").to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()

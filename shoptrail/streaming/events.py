@@ -1,12 +1,13 @@
 """Live versions of event preparation, the funnel, category rankings and session scoring."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_hour_start
 from shoptrail.operators import behavior, events
 from shoptrail.operators.sessions import SESSION_FACETS, features_of_tallies, with_tallies
-from shoptrail.plans.common import stored_model
+from shoptrail.plans.common import PREPARED_EVENTS, stored_model
+from shoptrail.session import materialize
 from shoptrail.sources.outputs import Run
 from shoptrail.sources.schemas import EVENT_COLUMNS
 from shoptrail.streaming.distinct import first_arrivals
@@ -41,16 +42,20 @@ def stream_prepare_events(
     Rows that fail cleaning go to a quarantine table.
     """
     job = StreamJob("stream_prepare_events", spark, output_dir, pace)
-    raw = job.read(data_dir, "event_deliveries")
-    clean, rejected = _clean_events(raw), events.rejected_events(raw)
-    path = f"{job.folder.path}/prepared_events"
-    job.run(
-        events=clean.writeStream.format("parquet").partitionBy("event_date").option("path", path),
-        rejects=rejected.writeStream.format("parquet").option(
-            "path", f"{job.folder.path}/quarantined_events"
-        ),
+    # A rejected row keeps its date and its place in the input, so that its copies are all kept.
+    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    marks = {"delivery_date": F.col("delivery_date"), "origin": origin}
+    marked = job.read(data_dir, "event_deliveries").withColumns(
+        {name: F.when(~events.is_valid(), mark) for name, mark in marks.items()}
     )
-    return spark.read.schema(clean.schema).parquet(path).drop("event_date")
+
+    def store(run: Run, batch: DataFrame) -> None:
+        arrivals = materialize(batch.drop("origin"))
+        run.append(PREPARED_EVENTS, events.prepared_events(arrivals), "event_date")
+        run.append("quarantined_events", events.rejected_events(arrivals))
+
+    job.apply(first_arrivals(_with_plain_zero(marked)), store)
+    return job.current(PREPARED_EVENTS, _clean_events(marked).schema).drop("event_date")
 
 
 def stream_hourly_funnel(
@@ -99,13 +104,9 @@ def _session_features(raw: DataFrame) -> DataFrame:
     event also yields a row for its product and one for its category. De-duplication lets the first
     of each through, and the aggregate merely counts them.
     """
-
-    def fact(*kept: str) -> Column:
-        fields = (name if name in kept else F.lit(None).alias(name) for name in EVENT_COLUMNS)
-        return F.struct(*fields)
-
-    facts = F.array(fact(*EVENT_COLUMNS), *(fact("user_session", name) for name in SESSION_FACETS))
-    new_facts = first_arrivals(_with_plain_zero(events.valid_events(raw)).select(F.inline(facts)))
+    excerpts = (["user_session", name] for name in SESSION_FACETS)
+    valid = events.valid_events(raw).select(*EVENT_COLUMNS)
+    new_facts = first_arrivals(_with_plain_zero(valid), *excerpts)
     named_once = {name: F.when(F.isnull("event_type"), F.col(name)) for name in SESSION_FACETS}
     return features_of_tallies(with_tallies(new_facts).withColumns(named_once))
 

@@ -61,21 +61,15 @@ class StreamJob:
         """An input table as a stream with its declared schema."""
         return read_table_stream(self.spark, data_dir, table, self.pace.files_per_batch)
 
-    def run(self, **writers: DataStreamWriter) -> None:
-        """Run the named queries side by side. If one fails, stop the others and raise its error."""
-        interval = self.pace.interval
+    def _run(self, writer: DataStreamWriter) -> None:
+        interval, checkpoint = self.pace.interval, f"{self.folder.path}/_checkpoints/updates"
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        queries = []
+        with _state_defaults(self.spark):
+            query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         try:
-            with _state_defaults(self.spark):
-                for name, writer in writers.items():
-                    checkpoint = f"{self.folder.path}/_checkpoints/{name}"
-                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-            while queries:
-                queries = [query for query in queries if not query.awaitTermination(1)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
     def apply(self, updates: DataFrame, store: Callable[[Run, DataFrame], None]) -> None:
         """Hand the changed rows of each micro-batch to ``store``, in a run of their own.
@@ -94,7 +88,7 @@ class StreamJob:
             with self.folder.run(self.name, str(batch_id)) as run:
                 store(run, batch)
 
-        self.run(updates=updates.writeStream.outputMode("update").foreachBatch(handle))
+        self._run(updates.writeStream.outputMode("update").foreachBatch(handle))
 
     def upsert(self, table: str, updates: DataFrame, key: Sequence[str]) -> DataFrame:
         """Keep ``table`` equal to a streaming aggregate, and return it."""

@@ -1,6 +1,7 @@
 """Building input rows and tables, and staging failures."""
 
 import csv
+import uuid
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,9 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shoptrail.operators.joins import BROADCAST_BYTES_SETTING
 from shoptrail.sources import files
 from shoptrail.sources.schemas import TABLES
 
+NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def event(session="s", kind="view", at="2025-03-10 12:00:00", **changes) -> dict:
     """A valid raw event, with any columns replaced by ``changes``."""
@@ -69,6 +73,23 @@ def settings(spark, values: Mapping[str, str]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def counting_shuffled_rows(spark):
+    """Gives a list that, after the block, has the rows that each of its stages sent to a shuffle."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    counts += (scheduler.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
+
+
 def _job_of(marker: Path) -> str:
     return marker.with_suffix(".started").read_text()
 

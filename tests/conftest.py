@@ -4,12 +4,11 @@ import os
 
 import pytest
 
-from shoptrail.operators.joins import BROADCAST_BYTES_SETTING
 from shoptrail.operators.skew import HOT_KEY_ROWS_SETTING
 from shoptrail.session import session_builder
 from shoptrail.sources.schemas import TABLES
 from tests import odd_tables
-from tests.builders import settings, write_table
+from tests.builders import NO_BROADCASTS, settings, write_table
 
 # The tests run thousands of tiny jobs, each with generated code of its own.
 QUICK_JVM = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -85,11 +84,6 @@ def filled_dir(request):
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the paths of large ones: hot keys, no broadcasts, many tasks."""
-    large = {
-        HOT_KEY_ROWS_SETTING: "1",
-        BROADCAST_BYTES_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    large = {HOT_KEY_ROWS_SETTING: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, large | NO_BROADCASTS):
         yield

@@ -15,6 +15,8 @@ from shoptrail.plans import (
     orders_sql,
     preparation,
     preparation_sql,
+    publishing,
+    publishing_sql,
     report,
     report_sql,
     segmentation,
@@ -78,6 +80,7 @@ SQL_OF = {
     mining.rule_drift: mining_sql.RULE_DRIFT,
     mining.rules_by_segment: mining_sql.RULES_BY_SEGMENT,
     mining.recommend_categories: mining_sql.CATEGORY_RECOMMENDATIONS,
+    mining.evaluate_recommendations: mining_sql.RECOMMENDATION_SCORES,
     mining.coupon_targets: mining_sql.COUPON_TARGETS,
     mining.copurchased_products: mining_sql.COPURCHASED_PRODUCTS,
     segmentation.describe_session_features: segmentation_sql.SESSION_FEATURE_DESCRIPTION,
@@ -91,6 +94,7 @@ SQL_OF = {
     segments.segment_top_categories: segments_sql.SEGMENT_TOP_CATEGORIES,
     segments.silhouette_squared: segments_sql.SQUARED_SILHOUETTES,
     report.analysis_report: report_sql.HEADLINE_FIGURES,
+    publishing.publish_results: publishing_sql.PUBLISHED_FIGURES,
     chats.validate_chat_ids: chats_sql.CHAT_ID_VERDICTS,
     chats.normalize_messages: chats_sql.NORMALIZED_MESSAGES,
     chats.normalize_attachments: chats_sql.NORMALIZED_ATTACHMENTS,

@@ -1,7 +1,9 @@
 """Chat history, against a model that handles one file and one save at a time."""
 
 import json
+import os
 import string
+from datetime import UTC, datetime
 
 import pytest
 
@@ -141,6 +143,87 @@ def test_index_is_numbered_across_partitions(spark, odd_dir):
     assert_same_rows(chats.chat_history_index(spark, odd_dir), _expected_index(odd_dir))
 
 
+def _message(holder: dict) -> tuple:
+    texts = (_text(holder, name) for name in ("role", "content", "reasoning", "created_at", "model"))
+    return *(text[:8000] for text in texts), holder.get("is_error") is True
+
+
+def _attachment(holder: dict) -> tuple:
+    return (
+        _text(holder, "type", "category", "file_type") or "unknown",
+        _text(holder, "category", "type", "file_type") or "unknown",
+        _text(holder, "name", "file_name", "path", "file_path") or "未命名结果",
+        _text(holder, "path", "file_path", "name", "file_name"),
+        _text(holder, "created_at", "file_created_at"),
+        holder.get("supplemented") is True,
+    )
+
+
+def _whole_records(data_dir: str) -> dict[str, tuple | None]:
+    """Id, times, model, messages and attachments by file name; ``None`` for a broken file."""
+    records = {}
+    for file in table_rows(data_dir, "chat_files"):
+        name, record = file["file_name"], _object(file["body"])
+        records[name] = None
+        if record is not None:
+            modified, messages = file["modified_at"].strftime(TIME), record.get("messages")
+            records[name] = (
+                _safe_id(_text(record, "id")) or name.removesuffix(".json"),
+                *(_text(record, time) or modified for time in ("created_at", "updated_at")),
+                record["model"] if isinstance(record.get("model"), str) else None,
+                [_message(each) for each in _objects(messages) if _turns([each])],
+                [_attachment(each) for each in _objects(record.get("selected_results"))],
+            )
+    return records
+
+
+def test_full_summaries_add_ids_times_and_paths_to_the_index(spark, any_dir):
+    records, expected = _whole_records(any_dir), []
+    for name, position, question, count, _ in _expected_index(any_dir):
+        attached = [(kind, shown, path) for kind, _, shown, path, *_ in records[name][-1]]
+        expected.append((name, position, *records[name][:3], question, count, attached))
+    assert_same_rows(chats.chat_history_summaries(spark, any_dir), expected)
+
+
+def _expected_fetches(data_dir: str) -> list[tuple]:
+    records, rows = _whole_records(data_dir), []
+    for requested in {_text(save, "id", "history_id") for save in table_rows(data_dir, "chat_saves")}:
+        name = _safe_id(requested) + ".json"
+        if not _safe_id(requested) or name not in records:
+            rows.append((requested, "history not found", *[None] * 7))
+        elif records[name] is None:
+            rows.append((requested, "history file invalid", *[None] * 7))
+        else:
+            rows.append((requested, "ok", name, *records[name]))
+    return rows
+
+
+def test_chats_are_fetched_whole_or_reported_missing_or_broken(spark, any_dir):
+    assert_same_rows(chats.fetch_chats_by_id(spark, any_dir), _expected_fetches(any_dir))
+
+
+def test_every_file_that_is_json_can_be_fetched_and_takes_saves(spark, tmp_path):
+    files, now = odd_tables.chat_files(), datetime(2025, 5, 1, tzinfo=UTC)
+    saves = [{"save_id": n, "received_at": now, "id": f["file_name"]} for n, f in enumerate(files)]
+    write_table(tmp_path, "chat_saves", saves)
+    data_dir = write_table(tmp_path, "chat_files", files)
+    assert_same_rows(chats.fetch_chats_by_id(spark, data_dir), _expected_fetches(data_dir))
+    expected = _after_saves(files, table_rows(data_dir, "chat_saves"))
+    assert_same_rows(chats.upsert_chat_history(spark, data_dir), expected)
+
+
+def test_a_folder_gives_the_same_rows_as_its_table(spark, tmp_path):
+    bodies = {"a.json": "{}", "_b.json": '{"model": "m"}', "c.json": "", ".d.json": "{}", "_e=1": ""}
+    (tmp_path / "chat_files").mkdir()
+    for name, body in bodies.items():
+        (tmp_path / "chat_files" / name).write_text(body)
+        os.utime(tmp_path / "chat_files" / name, (86400, 86400))
+    modified = datetime(1970, 1, 2, tzinfo=UTC)
+    rows = [{"file_name": n, "modified_at": modified, "body": body} for n, body in bodies.items()]
+    expected = chats.load_chat_history(spark, write_table(tmp_path / "table", "chat_files", rows))
+    assert_same_rows(chats.load_chat_history(spark, str(tmp_path)), expected)
+
+
 def test_saves_give_the_records_of_applying_them_one_by_one(spark, any_dir):
     expected = _after_saves(table_rows(any_dir, "chat_files"), table_rows(any_dir, "chat_saves"))
     assert_same_rows(chats.upsert_chat_history(spark, any_dir), expected)

@@ -1,6 +1,7 @@
 """Loading CSV exports line by line."""
 
 import csv
+import gzip
 
 from shoptrail.plans import preparation
 from shoptrail.sources.outputs import OutputFolder
@@ -76,3 +77,18 @@ def test_no_line_is_loaded_twice_across_stops_and_reruns(spark, tmp_path):
     for _ in range(2):
         result = preparation.ingest_event_csv(spark, data_dir, output_dir)
         assert_same_rows(result.drop("reason"), _expected(lines))
+
+
+def test_a_finished_file_is_not_opened_again_and_a_grown_one_is_continued(spark, tmp_path):
+    exports, line = tmp_path / "event_csv_lines", "t,v,1,2,c,b,1,3,{}\n".format
+    exports.mkdir()
+    with gzip.open(exports / "done.csv.gz", "wt") as file:
+        file.write("header\n" + line("a"))
+    (exports / "open.csv").write_text("header\n" + line("b"))
+    preparation.ingest_event_csv(spark, str(tmp_path), f"{tmp_path}/out")
+
+    # Deliberately corrupted for the test: opening this file again would fail.
+    (exports / "done.csv.gz").write_bytes(b"?" * (exports / "done.csv.gz").stat().st_size)
+    (exports / "open.csv").write_text("header\n" + line("b") + line("c"))
+    result = preparation.ingest_event_csv(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(result.select("user_session"), [("a",), ("b",), ("c",)])

@@ -7,7 +7,14 @@ import pytest
 from shoptrail.plans import common, deliveries, preparation
 from shoptrail.sources.outputs import OutputFolder
 from tests import odd_tables
-from tests.builders import event, stopping_at_run, write_table
+from tests.builders import (
+    NO_BROADCASTS,
+    counting_shuffled_rows,
+    event,
+    settings,
+    stopping_at_run,
+    write_table,
+)
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.sql_definitions import SQL_OF
 
@@ -42,7 +49,7 @@ def _two_days_and_a_late_event(folder) -> str:
     stored = [event("a", at="2025-03-10 09:00:00"), event("b", at="2025-03-11 09:00:00")]
     delivered = [stored[0], event("b", "cart", at="2025-03-11 09:05:00"), event("c", price=None)]
     dated = [{"delivery_date": date(2025, 4, 1), **row} for row in delivered]
-    write_table(folder, "event_deliveries", dated)
+    write_table(folder, "event_deliveries", dated, part="first")
     return write_table(folder, "shop_events", stored)
 
 
@@ -64,6 +71,34 @@ def test_a_delivery_rewrites_only_what_it_changes(spark, tmp_path):
     )
 
 
+def test_a_delivery_that_has_grown_is_merged_again(spark, tmp_path):
+    data_dir, output_dir = _two_days_and_a_late_event(tmp_path), f"{tmp_path}/out"
+    later = {"delivery_date": date(2025, 4, 2), **event("d", at="2025-03-11 10:00:00")}
+    write_table(tmp_path, "event_deliveries", [later], part="later")
+    deliveries.refresh_daily_funnel(spark, data_dir, output_dir)
+
+    stragglers = [event("e", at="2025-03-11 08:00:00", user_id=2), event("c", price=None)]
+    dated = [{"delivery_date": date(2025, 4, 1), **row} for row in stragglers]
+    write_table(data_dir, "event_deliveries", dated, part="stragglers")
+    for job in (deliveries.refresh_daily_funnel, deliveries.merge_event_deliveries):
+        assert_matches_sql(job(spark, data_dir, output_dir), data_dir, SQL_OF[job])
+    assert OutputFolder(spark, output_dir).read(deliveries.QUARANTINED_DELIVERIES).count() == 2
+
+
+def test_a_further_delivery_shuffles_none_of_the_history(spark, tmp_path):
+    history = [event(f"s{number}", user_id=number) for number in range(5000)]
+    data_dir, output_dir = write_table(tmp_path, "shop_events", history), f"{tmp_path}/out"
+    with settings(spark, NO_BROADCASTS):
+        for day in (1, 2):
+            rows = [history[day], event(f"s{day}", "cart", user_id=-day), event(f"new{day}")]
+            dated = [{"delivery_date": date(2025, 4, day), **row} for row in rows]
+            write_table(tmp_path, "event_deliveries", dated, part=str(day))
+            with counting_shuffled_rows(spark) as shuffled:
+                deliveries.upsert_session_features(spark, data_dir, output_dir).collect()
+                deliveries.refresh_daily_funnel(spark, data_dir, output_dir).collect()
+            assert sum(shuffled) > len(history) if day == 1 else sum(shuffled) < 200
+
+
 def test_deliveries_are_applied_again_after_a_fresh_preparation(spark, tmp_path):
     data_dir, output_dir = _two_days_and_a_late_event(tmp_path), f"{tmp_path}/out"
     job = deliveries.refresh_daily_funnel

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.functions.bands import SPENDING_LEVELS
 from shoptrail.operators import baskets
@@ -16,6 +17,7 @@ from shoptrail.plans import (
 )
 from shoptrail.plans.baskets_sql import SESSION_BASKETS
 from shoptrail.plans.common_sql import CLEAN
+from shoptrail.sources.schemas import EVENT
 from shoptrail.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
@@ -73,14 +75,22 @@ def test_few_baskets_are_all_mined(spark, any_dir):
     assert_same_rows(mining.approx_frequent_itemsets(spark, any_dir), exact)
 
 
-def test_supports_from_a_sample_are_within_six_standard_errors(spark, large_shop_dir):
-    size = 3000
-    exact = dict(rows_of(run_sql(large_shop_dir, mining_sql.FREQUENT_ITEMSETS).select([0, 2])))
-    estimates = dict(rows_of(mining.approx_frequent_itemsets(spark, large_shop_dir, size)))
-    assert estimates != exact
-    for itemset, support in exact.items():
-        margin = 6 * (support * (1 - support) / size) ** 0.5
-        assert estimates.get(itemset, 0.01) == pytest.approx(support, abs=margin)
+def test_a_real_sample_misses_no_frequent_set_and_lists_no_rare_one(spark, tmp_path):
+    per_mille = {"a": 12, "b": 12, "c": 7, "d": 7, "e": 40, "f": 922}
+    cycle = F.lit([code for code, count in per_mille.items() for _ in range(count)])
+    codes = F.array(F.lit("all"), F.get(cycle, (F.col("id") % 1000).cast("int")))
+    blank = {field.name: F.lit(None).cast(field.dataType) for field in EVENT.fields}
+    filled = {"user_session": F.col("id").cast("string"), "category_code": F.explode(codes)}
+    spark.range(800_000).withColumns(blank | filled).write.parquet(f"{tmp_path}/shop_events.parquet")
+
+    exact = {("all",): 1.0}
+    for code, count in per_mille.items():
+        exact |= dict.fromkeys([(code,), tuple(sorted(["all", code]))], count / 1000)
+    estimates = dict(rows_of(mining.approx_frequent_itemsets(spark, str(tmp_path))))
+    assert all(itemset in estimates for itemset, support in exact.items() if support >= 0.012)
+    assert all(exact[itemset] >= 0.008 for itemset in estimates)
+    wanted = {itemset: exact[itemset] for itemset in estimates}
+    assert wanted != estimates == pytest.approx(wanted, rel=0.05, abs=0.002)
 
 
 def test_a_basket_sample_holds_whole_baskets_and_is_widened_until_it_suffices(

@@ -90,3 +90,42 @@ def test_the_budget_cuts_one_section_and_drops_the_rest(spark, tmp_path):
 def test_a_question_without_files_says_so(spark, tmp_path):
     row, context = _render(spark, tmp_path, None)
     assert (context, row.files, row.truncated) == (prompts.NO_FILES_NOTE, 0, False)
+
+
+def _resolved(path: str) -> str | None:
+    parts = []
+    for part in path.split("/"):
+        if part == ".." and not parts:
+            return None
+        parts = parts[:-1] if part == ".." else parts + [part] * (part not in ("", "."))
+    return "/".join(parts) if parts[:1] == ["result"] and not path.startswith("/") else None
+
+
+def test_attached_paths_are_resolved_part_by_part(spark, any_dir):
+    bodies = {row["file_path"]: row["body"] for row in table_rows(any_dir, "attached_files")}
+    expected = []
+    for request in table_rows(any_dir, "chat_requests"):
+        for position, entry in enumerate(request["selected_results"] or [], start=1):
+            get = (entry or {}).get
+            path = _resolved(requested := get("path") or get("name") or "")
+            outcome = "malformed" if entry is None else "missing" if path else "refused", None, None
+            if path in bodies:
+                outcome = "found", path, len(bodies[path].encode())
+            shown = get("name") or "未命名文件", get("type") or "unknown", requested
+            expected.append((request["request_id"], position, *shown, bool(get("supplemented")), *outcome))
+    assert_same_rows(chats.resolve_attachments(spark, any_dir), expected)
+
+
+def test_no_path_leads_out_of_the_result_folder(spark, tmp_path):
+    paths = {
+        "found": ["result/é.md", ".//result/x/../é.md/", "other/../result/é.md"],
+        "missing": ["result", "result/É.md", "result/..\\secret"],
+        "refused": ["", "/result/é.md", "../result/é.md", "result/../secret", "result/../../result"],
+    }
+    expected = [(path, status) for status in paths for path in paths[status]]
+    entries = [{"path": path} for path, _ in expected]
+    write_table(tmp_path, "chat_requests", [{"request_id": 1, "selected_results": entries}])
+    files = [{"file_path": path, "body": "é"} for path in ("result/é.md", "secret")]
+    result = chats.resolve_attachments(spark, write_table(tmp_path, "attached_files", files))
+    sized = [(path, status, 2 if status == "found" else None) for path, status in expected]
+    assert_same_rows(result.select("requested_path", "status", "size_bytes"), sized)

@@ -7,11 +7,11 @@ import pytest
 
 from shoptrail.operators import events
 from shoptrail.operators.segments import SegmentModel
-from shoptrail.plans import behavior, chats, common, orders, segments
+from shoptrail.plans import behavior, chats, common, mining, orders, preparation, segments
 from shoptrail.session import materialize, shared_folder
 from shoptrail.sources import files
 from shoptrail.sources.tables import read_table
-from tests.builders import settings
+from tests.builders import NO_BROADCASTS, counting_shuffled_rows, event, settings, write_table
 
 # HotSpot interprets a method of more bytes than this instead of compiling it.
 LARGEST_COMPILED_METHOD = 8000
@@ -59,6 +59,27 @@ def test_baskets_read_two_columns_and_filter_at_the_scan(spark, shop_dir, plan_o
     assert re.search(r"PushedFilters: .*Not\(EqualTo\(category_code,\)\)", plan)
 
 
+def test_an_audience_takes_one_shuffle_of_the_events(spark, shop_dir):
+    clean_rows = common.enriched_events(spark, shop_dir).count()
+    with settings(spark, NO_BROADCASTS), counting_shuffled_rows(spark) as shuffled:
+        segments.target_segment_users(spark, shop_dir)
+    assert sum(rows >= clean_rows for rows in shuffled) == 1
+
+
+def test_a_strided_sample_sorts_little_more_than_it_needs_despite_copies(spark, tmp_path):
+    rows = [event(f"s{n:04}", at=f"2025-03-10 12:00:{n // 100:02}") for n in range(6000)]
+    data_dir = write_table(tmp_path, "shop_events", rows + rows[:1] * 400)
+    with counting_shuffled_rows(spark) as shuffled:
+        sample = preparation.strided_event_sample(spark, data_dir, step=70, stop=150).collect()
+    assert sorted(row.user_session for row in sample) == ["s0000", "s0070", "s0140"]
+    assert max(shuffled) < 1000
+
+
+def test_pairs_of_products_are_neither_joined_nor_sorted_as_a_whole(spark, shop_dir, plan_of):
+    after_pairing = plan_of(mining.copurchased_products(spark, shop_dir)).split("Generate")[0]
+    assert "Window" in after_pairing and not re.search("Join|rangepartitioning", after_pairing)
+
+
 def test_scoring_with_a_large_model_is_compiled(spark, shop_dir, plan_of):
     scaler = common.stored_model(spark, shop_dir).scaler
     model = SegmentModel(scaler, tuple(range(30)), np.random.default_rng(0).normal(size=(30, 7)))

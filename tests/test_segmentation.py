@@ -48,18 +48,22 @@ def _lloyd_step(values: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np
     return np.array(means), labels
 
 
-def _ten_start_inertia(values: np.ndarray, k: int) -> float:
+def _ten_start_inertia(rows: np.ndarray, k: int) -> float:
+    values, copies = np.unique(rows, axis=0, return_counts=True)
     dice, best = np.random.default_rng(k), np.inf
     for _ in range(10):
-        centres = values[[dice.integers(len(values))]]
+        centres, previous = rows[[dice.integers(len(rows))]], np.inf
+        gaps = _gaps(values, centres)[:, 0]
         while len(centres) < k:
-            gaps = _gaps(values, centres).min(1)
-            trials = values[dice.choice(len(values), 4, p=gaps / gaps.sum())]
-            gains = np.minimum(gaps[:, None], _gaps(values, trials)).sum(0)
-            centres = np.vstack([centres, trials[gains.argmin()]])
-        while not np.allclose(centres, moved := _lloyd_step(values, centres)[0], atol=1e-3):
-            centres = moved
-        best = min(best, _gaps(values, centres).min(1).sum())
+            trials = values[dice.choice(len(values), 4, p=gaps * copies / (gaps @ copies))]
+            left = np.minimum(gaps[:, None], _gaps(values, trials))
+            winner = (copies @ left).argmin()
+            centres, gaps = np.vstack([centres, trials[winner]]), left[:, winner]
+        while not np.allclose(centres, previous, atol=1e-3):
+            labels = ((centres**2).sum(1) - 2 * values @ centres.T).argmin(1)
+            sizes, *sums = (np.bincount(labels, copies * axis, k) for axis in (1, *values.T))
+            previous, centres = centres, np.where(sizes, sums / np.maximum(sizes, 1), centres.T).T
+        best = min(best, _gaps(values, centres).min(1) @ copies)
     return best
 
 
@@ -106,14 +110,14 @@ def test_sweep_gives_tight_fits_and_true_silhouettes(spark, filled_dir):
     assert [row.k for row in sweep if row.is_best] == [2 + np.argmax(exact)]
 
 
-def test_sweep_stays_accurate_where_starts_and_probes_are_sampled(spark, large_shop_dir, caplog):
+def test_sweep_stays_accurate_on_many_distinct_sessions(spark, large_shop_dir, caplog):
     values = _standardised(_sessions(large_shop_dir)[1])
-    assert len(np.unique(values, axis=0)) > points.SAMPLE_SIZE
+    assert len(np.unique(values, axis=0)) > 20_000
     with caplog.at_level(logging.WARNING):
         sweep = segmentation.k_sweep(spark, large_shop_dir).orderBy("k").collect()
     exact = _silhouettes(values, [_gaps(values, row.centres).argmin(1) for row in sweep])
     assert [row.silhouette for row in sweep] == pytest.approx(exact, abs=0.01)
-    assert sweep[3].inertia <= 1.1 * _ten_start_inertia(values, sweep[3].k)
+    assert all(row.inertia <= 1.1 * _ten_start_inertia(values, row.k) for row in sweep)
     assert ("end of the range" in caplog.text) == (sweep[0].is_best or sweep[-1].is_best)
 
 
@@ -132,9 +136,44 @@ def test_session_segments_are_stored_with_their_model(spark, filled_dir, tmp_pat
         assert means == pytest.approx(raw[labels == cluster].mean(0))
 
 
-def test_customer_segments(spark, filled_dir):
+def test_the_fitted_segments_are_shown_in_the_principal_plane(spark, odd_dir, tmp_path):
+    shown = segmentation.project_fitted_segments(spark, odd_dir, str(tmp_path))
+    labels = OutputFolder(spark, str(tmp_path)).read("session_segments")
+    expected = labels.join(segmentation.pca_projection(spark, odd_dir), "user_session")
+    ratios = dict(rows_of(segmentation.pca_components(spark, odd_dir).drop("feature", "loading")))
+    assert_same_rows(shown, [(*row, ratios[1], ratios[2]) for row in rows_of(expected)])
+
+
+def test_customer_segments_are_stored_with_their_model(spark, filled_dir, tmp_path):
     keys, raw = _matrix(filled_dir, orders_sql.CUSTOMER_FEATURES, CUSTOMER_FEATURES)
-    _assert_good_segments(segmentation.segment_customers(spark, filled_dir), keys, raw)
+    result = segmentation.segment_customers(spark, filled_dir, str(tmp_path))
+    labels = _assert_good_segments(result, keys, raw)
+    stored = OutputFolder(spark, str(tmp_path)).read("customer_segment_model")
+    model = SegmentModel.from_frame(stored, CUSTOMER_FEATURES)
+    scaled = (raw - model.scaler.means) / model.scaler.scales
+    assert (_gaps(scaled, model.centres).argmin(1) == labels).all()
+
+
+def test_all_starts_settle_on_all_of_many_customers(spark, tmp_path, monkeypatch):
+    dice = np.random.default_rng(0)
+    amounts, minutes = dice.normal(size=(2, 10_000)) + 20 * dice.integers(2, size=(2, 10_000))
+    lines = [
+        {"row_no": n, "customer_id": n, "total_amount": amount, "session_duration_minutes": length}
+        for n, (amount, length) in enumerate(zip(amounts, minutes))
+    ]
+    data_dir, evaluate, passes = write_table(tmp_path, "shop_orders", lines), kmeans.evaluate, []
+    monkeypatch.setattr(kmeans, "evaluate", lambda *a: passes.append(evaluate(*a)) or passes[-1])
+    result = segmentation.segment_customers(spark, data_dir, min_k=3, max_k=4)
+    _assert_good_segments(result, *_matrix(data_dir, orders_sql.CUSTOMER_FEATURES, CUSTOMER_FEATURES))
+    fits = [fit for each in passes for fit in each]
+    assert {fit.sizes.sum() for fit in fits} == {10_000}
+    assert sum(fit.has_settled for fit in fits) == 2 * kmeans.STARTS
+
+
+def test_seeding_finds_a_lone_outlier_among_many_points(spark):
+    frame = spark.range(50_000, numPartitions=3).selectExpr("if(id = 7, 1e6d, id / 5e4d) AS x")
+    cloud = points.Points(frame, Scaler(("x",), (0.0,), (1.0,)))
+    assert all(centres.max() == 1e6 for centres in kmeans._starting_centres(cloud, [2], 10))
 
 
 def test_reloaded_model_has_ten_settled_clusters(spark, filled_dir):
@@ -189,6 +228,7 @@ def test_missing_and_infinite_features_count_as_zero(spark):
         segmentation.kmeans_session_model,
         segmentation.segment_customers,
         segmentation.segment_sessions,
+        segmentation.project_fitted_segments,
         segmentation.pca_projection,
         segmentation.segment_map,
         segment_jobs.name_segments,
@@ -227,6 +267,14 @@ def test_silhouettes_of_the_stored_model_equal_those_from_all_pairs(spark, fille
     assert overall == pytest.approx(squared)
 
 
+def test_a_sampled_silhouette_keeps_its_tolerance(spark, large_shop_dir):
+    model = stored_model(spark, large_shop_dir)
+    values = _scaled_by(model, large_shop_dir)
+    [exact] = _silhouettes(values, [_gaps(values, model.centres).argmin(1)])
+    estimate = segment_jobs.silhouette_euclidean(spark, large_shop_dir).first().silhouette
+    assert 1e-7 < abs(estimate - exact) <= 0.02
+
+
 @pytest.mark.parametrize("sessions", [0, 2])
 def test_fewer_than_two_clusters_have_no_silhouette(spark, tmp_path, sessions):
     write_table(tmp_path, "segment_model", odd_tables.segment_model())

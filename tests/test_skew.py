@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators import events, joins, recommendations, skew
-from shoptrail.operators.orders import order_item_lists
+from shoptrail.operators.orders import order_item_lists, order_item_parts
 from shoptrail.plans import behavior, deliveries, mining, orders, preparation, segments
 from shoptrail.session import materialize
 from shoptrail.sources.tables import read_table
@@ -58,8 +58,15 @@ def test_hot_keys_do_not_change_a_result(spark, skewed_dir, as_if_large, job):
 
 
 def test_the_stretches_of_a_hot_order_are_joined_in_export_order(spark, skewed_dir, as_if_large):
-    lists = order_item_lists(read_table(spark, skewed_dir, "shop_orders"), rows_per_stretch=50)
-    assert_matches_sql(lists, skewed_dir, SQL_OF[orders.order_item_lists])
+    parts = order_item_parts(read_table(spark, skewed_dir, "shop_orders"), rows_per_stretch=50)
+    assert parts.agg(F.max(F.size("item_categories"))).first()[0] <= 50
+    assert_matches_sql(order_item_lists(parts), skewed_dir, SQL_OF[orders.order_item_lists])
+
+
+def test_products_with_many_partners_are_ranked_apart_and_alike(spark, skewed_dir):
+    valid = events.valid_events(read_table(spark, skewed_dir, "shop_events"))
+    ranked = recommendations.copurchased_products(valid, partners_per_task=20)
+    assert_matches_sql(ranked, skewed_dir, SQL_OF[mining.copurchased_products])
 
 
 def _skewed_keys(spark, rows: int = 90_000):
@@ -130,7 +137,7 @@ def test_a_busy_day_is_prepared_by_many_tasks(spark, tmp_path, as_if_large):
 
 
 def test_the_tiles_of_a_bulk_purchase_go_to_all_tasks(spark):
-    bought = spark.range(200).select(F.lit("bulk"), "id").toDF("user_session", "product_id")
+    bought = spark.range(200).select(F.lit("bulk"), "id").toDF("user_session", "product")
     sizes = materialize(bought.groupBy("user_session").count())
     tiles = recommendations._product_tiles(bought, sizes, block_size=10)
     tasks = Counter(row[0] for row in tiles.select(F.spark_partition_id(), "*").collect())

@@ -17,6 +17,7 @@ from shoptrail.plans import (
     preparation,
     preparation_sql,
     report,
+    segmentation,
     stages,
 )
 from shoptrail.sources.outputs import MissingOutput, OutputFolder
@@ -71,6 +72,28 @@ def test_an_analysis_of_nothing_is_empty_even_where_other_input_was_prepared(
     assert_same_rows(counts, [(name, 0) for name in OUTPUT_SQL])
 
 
+def test_after_a_merge_the_analysis_equals_one_of_both_tables(spark, tmp_path):
+    late = [event("new", "purchase"), event("new", category_code="tea", brand=None)]
+    delivered = [{"delivery_date": date(2025, 4, 1), **row} for row in late]
+    write_table(tmp_path, "event_deliveries", delivered)
+    data_dir, output_dir = write_table(tmp_path, "shop_events", [event("old")]), f"{tmp_path}/out"
+    stages.run_all_stages(spark, data_dir, output_dir)
+    deliveries.merge_event_deliveries(spark, data_dir, output_dir)
+    assert common.shop_sessions(spark, output_dir).count() == 2
+    both_dir = write_table(tmp_path / "both", "shop_events", [event("old"), *late])
+    assert_same_rows(stages.run_all_stages(spark, data_dir, output_dir), _expected_counts(both_dir))
+    assert OutputFolder(spark, output_dir).last_run("write_report").figures["sessions"] == 2
+
+
+def test_another_input_is_never_answered_from_the_old_tables(spark, tmp_path):
+    for sessions in (1, 2):
+        rows = [event(str(number)) for number in range(sessions)]
+        data_dir = write_table(tmp_path / str(sessions), "shop_events", rows)
+        assert segmentation.segment_sessions(spark, data_dir, f"{tmp_path}/out").count() == sessions
+        summary = behavior.analyze_behavior(spark, data_dir, f"{tmp_path}/out")
+        assert summary.first().sessions == sessions
+
+
 def test_preparation_reports_quarantines_and_is_replaced_by_a_rerun(spark, tmp_path):
     good = event(kind="purchase")
     rows = [good, good, event(brand=None), event(price=float("nan")), event(event_time="soon")]
@@ -101,7 +124,8 @@ def test_the_order_job_stores_its_tables_beside_those_of_the_events(spark, odd_d
     assert not set(event_run.tables) & set(order_run.tables)
     customers = orders.customer_features(spark, odd_dir)
     assert_same_rows(folder.read(orders.CUSTOMER_FEATURES), customers)
-    assert_same_rows(folder.read(orders.ITEM_LISTS), orders.order_item_lists(spark, odd_dir))
+    lists = orders.order_item_lists(spark, odd_dir)
+    assert_same_rows(folder.read(orders.ITEM_LISTS).drop("part_no"), lists)
     assert {"gender", "gender_code"} <= set(folder.read(orders.PREPARED_LINES).columns)
 
     [counts] = run_sql(

@@ -6,7 +6,10 @@ from unittest import mock
 
 import pytest
 
+from shoptrail.operators.events import rejected_events
 from shoptrail.sources import files
+from shoptrail.sources.outputs import OutputFolder
+from shoptrail.sources.tables import read_table
 from shoptrail.streaming import baskets, chats, events
 from shoptrail.streaming.runner import Pace
 from tests import odd_tables
@@ -68,8 +71,11 @@ def test_each_delivered_row_is_appended_or_quarantined_once(spark, tmp_path):
     assert_matches_sql(job(spark, data_dir, str(output_dir)), data_dir, SQL_OF[job])
 
     stored = output_dir / "stream_prepare_events"
-    assert (stored / "prepared_events" / "event_date=2025-01-01").is_dir()
-    rejects = spark.read.parquet(str(stored / "quarantined_events"))
+    days = list(stored.glob("prepared_events/run=*/event_date=*"))
+    assert "event_date=2025-01-01" in {day.name for day in days}
+    assert {len(list(day.glob("*.parquet"))) for day in days} == {1}
+    rejects = OutputFolder(spark, str(stored)).read("quarantined_events")
+    assert_same_rows(rejects, rejected_events(read_table(spark, data_dir, "event_deliveries")))
     reasons = Counter(rows_of(rejects.select("event_time", "reason")))
     assert reasons["soon", "unreadable time"] == 1
 
