@@ -214,7 +214,8 @@ def _fit_to_votes(corpus: DataFrame, voters: TermCounts) -> LabelModel:
 
 def _fit_classifier(examples: DataFrame, vocabulary: TermCounts) -> np.ndarray:
     # Before any example, one hit of a written voter leaves a text clean, and a second does not.
-    dense_prior = np.concatenate([np.full(_WRITTEN, 2.0), np.zeros(_INDUCED + 1), [-3.0]])
+    # An induced lexicon counts by its grade, and the length not at all.
+    dense_prior = np.concatenate([np.full(_WRITTEN, 2.0), np.arange(_INDUCED) // 2, [0.0, -3.0]])
 
     def described(texts: pa.Array, own_labels: pa.Array) -> list:
         found = vocabulary.features(texts, own_labels)
@@ -231,7 +232,7 @@ def _fit_classifier(examples: DataFrame, vocabulary: TermCounts) -> np.ndarray:
         len(vocabulary.terms),
     )
     prior = np.append(dense_prior, np.zeros(features.width))
-    penalties = np.append(np.full(len(dense_prior), 0.25), np.full(features.width, 2.0))
+    penalties = np.append(np.full(len(dense_prior), 0.25), np.full(features.width, 0.5))
     return fit_logistic(features, targets.to_numpy(), prior, penalties)
 
 
