@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import gathered
 from shoptrail.llm.workspace import Workspace
 from shoptrail.operators.joins import join_lookup
 
@@ -40,8 +39,9 @@ def smallest_reachable(
     """
 
     def contracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches, edges_per_task):
-            ends = _stars(*(column.to_numpy() for column in batch.columns))
+        # The stars of all of a task's edges do not depend on their order, so a retry repeats them.
+        if held := list(batches):
+            ends = _stars(*(column.to_numpy() for column in pa.concat_batches(held).columns))
             yield pa.record_batch(ends, ["doc", "component"])
 
     tasks, schema = links.count() // edges_per_task + 1, "doc bigint, component bigint"

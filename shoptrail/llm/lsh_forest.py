@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
-from shoptrail.llm.batches import gathered
 from shoptrail.llm.words import WHITE_SPACE, split_words
 
 SIGNATURE_COLUMNS = "n_shingles bigint, fingerprint binary, paths binary, sketch binary"
@@ -51,6 +50,18 @@ def _as_rows(column: pa.Array, dtype: type) -> np.ndarray:
     return arrays.bytes_of(column)[0].view(dtype).reshape(len(column), -1)
 
 
+def _scans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches, so that few regions are cut in two."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _ROWS_PER_SCAN:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 @dataclass(frozen=True)
 class LshForest:
     """The shape of a forest.
@@ -77,7 +88,8 @@ class LshForest:
             sets = filled[part]
             block, starts = values[offsets[sets[0]] : offsets[sets[-1] + 1]], offsets[sets]
             starts -= starts[0]
-            minima[sets] = np.transpose([np.minimum.reduceat(block * a, starts) for a in multipliers])
+            by_hash = [np.minimum.reduceat(block * factor, starts) for factor in multipliers]
+            minima[sets] = np.transpose(by_hash)
         mixed = arrays.mix(minima)
         parts = np.column_stack(sums), mixed.astype(np.uint16), np.packbits(mixed >> 63, axis=1)
         return [sizes, *map(_as_binary, parts)]
@@ -90,15 +102,15 @@ class LshForest:
         range and includes the id, so a region of any size is spread evenly over the tasks.
         """
         size = 2 * self.max_depth
-        paths = F.array(*(F.substring("paths", 1 + tree * size, size) for tree in range(self.trees)))
+        paths = [F.substring("paths", 1 + tree * size, size) for tree in range(self.trees)]
         limit = self._distance_limit(threshold)
 
         def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (self._scan(rows, limit) for rows in gathered(batches, _ROWS_PER_SCAN))
+            return (self._scan(rows, limit) for rows in _scans(batches))
 
         # Each tree has hash functions of its own, so one sort holds all trees without mixing them.
         return (
-            signatures.select(F.explode(paths).alias("path"), "doc", "sketch")
+            signatures.select(F.explode(F.array(paths)).alias("path"), "doc", "sketch")
             .repartitionByRange("path", "doc")
             .sortWithinPartitions("path", "doc")
             .mapInArrow(neighbours, "doc bigint, partner bigint, distance bigint")
@@ -115,11 +127,12 @@ class LshForest:
         docs, paths = rows["doc"].to_numpy(), _as_rows(rows["path"], np.uint16)
         shared = np.append(np.logical_and.accumulate(paths[1:] == paths[:-1], 1).sum(1), 0)
         depths = np.full(len(docs), self.min_depth)
-        for depth in range(self.max_depth, self.min_depth - 1, -1):
+        for depth in range(self.min_depth, self.max_depth + 1):
             nodes = np.cumsum(np.roll(shared, 1) < depth)
             depths += np.bincount(nodes)[nodes] > self.leaf_size
         # The first and the last region may go on in the rows of another scan.
-        crowded = np.unique(docs[(depths > self.min_depth) | (nodes == 1) | (nodes == nodes[-1])])
+        regions = np.cumsum(np.roll(shared, 1) < self.min_depth)
+        crowded = np.unique(docs[(depths > self.min_depth) | np.isin(regions, regions[[0, -1]])])
 
         left = np.flatnonzero(shared >= self.min_depth)
         pairs = [[left, left + 1]]

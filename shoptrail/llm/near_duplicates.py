@@ -135,8 +135,8 @@ def _prefix_entries(sets: DataFrame, similarity: Fraction, work: Workspace) -> D
     """
     above, below = similarity.as_integer_ratio()
     size, rest = F.col("size"), F.col("rest")
-    members = sets.select("doc", "version", F.size("shingles").cast("bigint").alias("size"), "shingles")
-    members = members.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    sized = sets.withColumn("size", F.size("shingles").cast("bigint"))
+    members = sized.select("doc", "version", size, F.explode("shingles").alias("shingle"))
     shared = work.store(members.groupBy("shingle").count().filter("count > 1"))
     commonest_first = Window.partitionBy("doc", "version").orderBy(F.desc("count"), "shingle")
     entries = work.store(
