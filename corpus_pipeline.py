@@ -3,10 +3,11 @@
 Each stage takes the documents that the one before it kept, and learns what it needs from them. Its
 result is stored as Parquet in the shared folder before the next one starts.
 
-In every stage, repeated rows are judged alike, extra columns pass through untouched whatever their
-names, and no rows give no rows. Texts of any length are read whole.
+In every stage, texts of any length are read whole, repeated rows are judged alike, and no rows give
+no rows. All but the last pass extra columns through untouched, whatever their names.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,10 @@ from shoptrail.llm import jobs
 from shoptrail.llm.batches import text_of
 from shoptrail.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
 from shoptrail.llm.decontamination import find_benchmark_passages
+from shoptrail.llm.language_id import fit_language_filters, identify_languages
 from shoptrail.llm.near_duplicates import drop_near_duplicates
 from shoptrail.llm.workspace import Workspace
+from shoptrail.session import session_builder
 
 # A text is in a known language if that language holds this share of its n-grams.
 MIN_LANGUAGE_SCORE = 0.5
@@ -40,15 +43,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or fit none of the corpus's languages."""
+    """Drop the documents that are null, have no letter, or fit none of the corpus's languages.
+
+    If no document has a ``lang`` to learn from, all that have a letter stay.
+    """
+    filters = fit_language_filters(docs)
+    if not filters.languages:
+        return docs.filter(text_of("text").rlike(r"\p{L}"))
     fits = F.col("score") >= MIN_LANGUAGE_SCORE
-    return _rows_passing(docs, lambda rows: jobs.with_language(rows).filter(fits))
+    return _rows_passing(docs, lambda rows: identify_languages(rows, filters).filter(fits))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80% of its five-word shingles.
 
-    Documents without words or without an id are in no group, and stay.
+    Documents without words or without an id are in no group, and stay. A repeated row stays once.
     """
     return drop_near_duplicates(docs)
 
@@ -85,3 +94,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = work.store(stage(spark, docs, sf_dir))
         work.keep_only(docs)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write its result as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder of the input tables")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    with session_builder("corpus pipeline").getOrCreate() as spark:
+        run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

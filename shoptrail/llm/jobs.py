@@ -23,6 +23,19 @@ from shoptrail.llm.token_counts import PieceCounter, count_tokens, read_piece_sc
 from shoptrail.llm.toxicity import fit_toxicity, score_toxicity
 from shoptrail.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, label_by_words
 
+__all__ = [
+    "document_toxicity",
+    "document_languages",
+    "token_digests",
+    "benchmark_overlap",
+    "duplicate_groups",
+    "url_verdicts",
+    "embedding_neighbours",
+    "page_texts",
+    "document_likelihoods",
+    "document_token_counts",
+]
+
 BYTE_BPE_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_BPE_FILE = "piece_bpe_32k.model"
 
@@ -62,17 +75,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_toxicity(docs, labels).select("doc_id", "held_out", "score", "predicted")
 
 
-def with_language(docs: DataFrame) -> DataFrame:
-    """Learn languages from three of four folds, and add ``held_out``, ``lang_pred``, ``score``."""
-    held_out = in_fold(2, 4)
-    filters = fit_language_filters(docs.filter(~held_out))
-    return identify_languages(docs, filters).withColumn("held_out", held_out)
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, with the share of its n-grams that fit it."""
-    identified = with_language(corpus_table(spark, data_dir, "documents"))
-    return identified.select("doc_id", "held_out", "lang_pred", "score")
+    """The language of every document, learned from three of four folds, and how well it fits."""
+    docs, held_out = corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
+    identified = identify_languages(docs, fit_language_filters(docs.filter(~held_out)))
+    return identified.select("doc_id", held_out, "lang_pred", "score")
 
 
 def token_digests(

@@ -66,6 +66,11 @@ def test_a_stage_drops_its_own_faults_and_changes_nothing_else(spark, corpus_dir
     assert stage(spark, docs.limit(0), corpus_dir).isEmpty()
 
 
+def test_without_any_known_language_only_texts_without_letters_go(spark, corpus_dir):
+    docs = small_frame(spark, [("é", None), ("1", None), (None, None)], "text string, lang string")
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, corpus_dir)) == [("é", None)]
+
+
 def test_the_whole_pipeline_leaves_the_tokens_of_the_clean_documents(spark, corpus_dir):
     result = corpus_pipeline.run(spark, corpus_dir)
     assert_same_rows(result.select("doc_id", "round_trips"), [(number, True) for number in CLEAN])
