@@ -74,7 +74,8 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
 
 def places_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The index of each value in the distinct values ``known``, or -1."""
-    return pc.index_in(values, pa.array(known)).fill_null(-1).to_numpy()
+    places = pc.index_in(values, pa.array(known), memory_pool=pa.system_memory_pool())
+    return places.fill_null(-1).to_numpy()
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -102,7 +103,8 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def distinct(values: pa.Array | np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The distinct values in order of appearance, and the index of each value among them."""
-    encoded = pc.dictionary_encode(values)
+    # Arrow's own pool would hold on to the hash table's memory, which NumPy could then not reuse.
+    encoded = pc.dictionary_encode(values, memory_pool=pa.system_memory_pool())
     return encoded.dictionary, encoded.indices.to_numpy()
 
 

@@ -54,12 +54,19 @@ def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps a Python worker for its later tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _sliced(columns: Sequence[pa.Array], slice_bytes: int) -> Iterator[list[pa.Array]]:
     """Cut the columns between rows, by the size of the first, which holds texts or lists."""
     is_list = pa.types.is_list(columns[0].type)
     sizes = pc.list_value_length(columns[0]) if is_list else pc.binary_length(columns[0])
     for rows in bounded_slices(sizes.fill_null(0).to_numpy(), slice_bytes):
         yield [column[rows] for column in columns]
+    release_memory()
 
 
 def with_computed(

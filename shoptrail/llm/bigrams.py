@@ -4,12 +4,13 @@ A corpus has about as many distinct pairs as it has words, so a Spark row for ea
 times the text. A task therefore sends one row to each shard, with all its pairs for that shard.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ END = np.uint64(0)
 RARE = np.uint64(2**63)
 
 _SAMPLE_BYTES = 64 * 2**20
+_SPLIT_BYTES = 2**20
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -55,11 +57,6 @@ def unpack(packet: bytes) -> list[np.ndarray]:
     return columns
 
 
-def unpack_all(packets: list[bytes]) -> list[np.ndarray]:
-    """The arrays of several packets of one kind, end to end."""
-    return [np.concatenate(parts) for parts in zip(*map(unpack, packets))]
-
-
 def groups_of(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct number below 2**31, with the places that hold it in rising order."""
     packed = np.sort(numbers.astype(np.int64) << 32 | np.arange(len(numbers)))
@@ -68,17 +65,22 @@ def groups_of(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(numbers[start]), places[start:end]
 
 
-def sorted_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in rising order, and the index of each key among them."""
-    vocabulary, codes = arrays.distinct(keys)
-    vocabulary, ranks = np.unique(vocabulary.to_numpy(), return_inverse=True)
-    return vocabulary, ranks[codes]
+def sorted_union(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """The distinct values of all ``parts`` in rising order."""
+    values = np.concatenate(list(parts))
+    values.sort()
+    return values[arrays.run_starts(values)]
 
 
-def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts, WHITE_SPACE)
-    hashes = np.insert(words.hashes(), words.offsets[1:], END) | RARE
-    return hashes, words.offsets + np.arange(len(words.offsets))
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the number of words in each text."""
+    hashes, counts = [], []
+    # Splitting takes far more memory than its result, so it is done in small parts.
+    for rows in arrays.bounded_slices(pc.binary_length(texts).to_numpy(), _SPLIT_BYTES):
+        words = split_words(texts[rows], WHITE_SPACE)
+        hashes.append(words.hashes() | RARE)
+        counts.append(words.counts)
+    return np.concatenate(hashes), np.concatenate(counts)
 
 
 @dataclass(frozen=True)
@@ -97,9 +99,8 @@ class Layout:
     def of(cls, texts: DataFrame, n_bytes: int, shards: int, common_words: int) -> "Layout":
         """Find the common words in a sample of ``texts``, which have ``n_bytes`` in all."""
 
-        def counted(batch: pa.Array) -> list:
-            hashes, codes = arrays.distinct(split_words(batch, WHITE_SPACE).hashes() | RARE)
-            return [hashes.view(pa.int64()), np.bincount(codes)]
+        def counted(batch: pa.Array) -> tuple:
+            return np.unique(_word_hashes(batch)[0].view(np.int64), return_counts=True)
 
         sample = texts.sample(min(_SAMPLE_BYTES / max(n_bytes, 1), 1.0), seed=0)
         counts = flat_mapped(sample, counted, "hash bigint, n bigint", SLICE_BYTES).groupBy("hash")
@@ -108,12 +109,12 @@ class Layout:
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sorted keys of the texts' tokens, each token's index among them, and the offsets."""
-        hashes, offsets = _token_hashes(texts)
-        hashes, codes = arrays.distinct(hashes)
+        hashes, counts = _word_hashes(texts)
+        hashes, codes = arrays.distinct(np.insert(hashes, np.cumsum(counts), self.common[END]))
         ranks = arrays.places_in(self.common, hashes)
         keys = np.where(ranks < 0, hashes.to_numpy(), ranks.astype(np.uint64))
         keys, places = np.unique(keys, return_inverse=True)
-        return keys, places[codes], offsets
+        return keys, places[codes], arrays.offsets_of(counts + 1)
 
     def hashes(self, keys: np.ndarray) -> np.ndarray:
         """The hashes of the words with these keys, which are the same in any layout."""

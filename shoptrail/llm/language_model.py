@@ -18,13 +18,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays, bigrams
-from shoptrail.llm.batches import arrow_schema, flat_mapped, record_batch, text_of, unused_name
-from shoptrail.llm.bigrams import END, RARE, Layout, groups_of, pack, unpack, unpack_all
+from shoptrail.llm.batches import (
+    arrow_schema,
+    flat_mapped,
+    record_batch,
+    release_memory,
+    text_of,
+    unused_name,
+)
+from shoptrail.llm.bigrams import END, RARE, Layout, groups_of, pack, sorted_union, unpack
 from shoptrail.llm.seating import PitmanYor, gamma
 from shoptrail.llm.workspace import Workspace
 from shoptrail.operators.joins import join_lookup
@@ -79,7 +85,9 @@ def _per_shard(rows: DataFrame, step: Callable[[list[dict]], Iterable], outputs:
     schema = arrow_schema(outputs)
 
     def applied(table: pa.Table) -> pa.Table:
-        return pa.table(record_batch(_columns(step(table.to_pylist()), outputs), schema))
+        made = record_batch(_columns(step(table.to_pylist()), outputs), schema)
+        release_memory()
+        return pa.table(made)
 
     return rows.groupBy("shard").applyInArrow(applied, outputs)
 
@@ -109,10 +117,17 @@ class _Sampler:
         return _columns(packets, _PACKETS)
 
     def first_seating(self, packets: list[dict]) -> Iterator[tuple]:
-        contexts, words, counts = unpack_all([packet["data"] for packet in packets])
-        keys, codes = bigrams.sorted_distinct(np.concatenate([contexts, words]))
-        pairs, codes = bigrams.sorted_distinct(codes[: len(counts)] << 32 | codes[len(counts) :])
-        customers = _sums_by(codes, counts, len(pairs))
+        """Add up a shard's packets, of which only one at a time is unpacked."""
+        keys = sorted_union(side for packet in packets for side in unpack(packet["data"])[:2])
+
+        def numbered() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for contexts, words, counts in (unpack(packet["data"]) for packet in packets):
+                yield _search(keys, contexts) << 32 | _search(keys, words), counts
+
+        pairs = sorted_union(pairs for pairs, _ in numbered())
+        customers = np.zeros(len(pairs), np.uint64)
+        for some, counts in numbered():
+            customers[_search(pairs, some)] += counts
         tables = np.round(customers**self.children.discount)
         shard = _Pairs(keys, pairs >> 32, pairs & 0xFFFFFFFF, customers, tables, 0 * customers)
         yield packets[0]["shard"], pack(*shard)
@@ -136,7 +151,7 @@ class _Sampler:
         """Answer each report with its words' parent customers, parent tables and own tables."""
         parts, shard = [unpack(report["data"]) for report in reports], reports[0]["shard"]
         keys, *counts = map(np.concatenate, zip(*parts))
-        keys, codes = bigrams.sorted_distinct(keys)
+        keys, codes = np.unique(keys, return_inverse=True)
         tokens, customers, own_tables = (_sums_by(codes, column, len(keys)) for column in counts)
         tables = np.ones_like(customers)
         if self.history:
@@ -251,10 +266,10 @@ class _Scorer:
             packets.append((shard, pack(*columns)))
         return _columns(packets, _PACKETS)
 
-    def answer(self, shard: list[bytes], packets: list[bytes]) -> list:
+    def answer(self, shard: list[bytes], packets: Iterable[bytes]) -> list:
         """The columns of ``_SUMS``: what one shard adds to each text that asked it."""
-        model = unpack(shard[0]) if shard else [np.zeros(0, np.uint64)] * 7
-        keys, contexts, words, gains, word_keys, tokens, terms = model
+        data = shard[0] if shard else pack(*[np.zeros(0)] * 7)
+        keys, contexts, words, gains, word_keys, tokens, terms = unpack(data)
         word_terms = self.word_terms(tokens, terms)
         gains = np.append(gains.astype(np.uint32).view(np.float32), 0)
         known_pairs = (contexts << 32 | words).view(np.int64)
@@ -377,7 +392,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
     def answered(shard: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(asked):
             return schema.empty_table()
-        sums = scorer.answer(shard["data"].to_pylist(), asked["data"].to_pylist())
+        sums = scorer.answer(shard["data"].to_pylist(), (each.as_py() for each in asked["data"]))
         return pa.table(record_batch(sums, schema))
 
     parts = shards.groupBy("shard", "copy").cogroup(packets.groupBy("shard", "copy"))
