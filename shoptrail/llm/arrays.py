@@ -1,6 +1,7 @@
-"""NumPy helpers for ragged arrays: flat values, cut into segments by ``offsets`` that start at 0."""
+"""NumPy helpers for ragged arrays: flat values, cut into segments by ``offsets`` from 0."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,29 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*columns)), len(columns[0]))
 
 
+def groups_of(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct number below 2**31, with the places that hold it in rising order."""
+    packed = np.sort(numbers.astype(np.int64) << 32 | np.arange(len(numbers)))
+    numbers, places = packed >> 32, packed & 0xFFFFFFFF
+    for start, end in pairwise(run_offsets(numbers).tolist()):
+        yield int(numbers[start]), places[start:end]
+
+
+def sorted_union(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """The distinct values of all ``parts`` in rising order."""
+    values = np.concatenate(list(parts))
+    values.sort()
+    return values[run_starts(values)]
+
+
+def sorted_places(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The index of each value in the sorted ``known``, or -1."""
+    if not len(known):
+        return np.full(len(values), -1)
+    places = np.searchsorted(known, values)
+    return np.where(known.take(places, mode="clip") == values, places, -1)
+
+
 def places_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The index of each value in the distinct values ``known``, or -1."""
     places = pc.index_in(values, pa.array(known), memory_pool=pa.system_memory_pool())

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -45,6 +44,11 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def as_columns(rows: Iterable[tuple], width: int) -> list:
+    """The columns of any number of rows."""
+    return list(zip(*rows)) or [()] * width
+
+
 def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     """A batch of lists, NumPy arrays or Arrow arrays, converted to the types of ``schema``."""
     arrays = [
@@ -103,16 +107,3 @@ def flat_mapped(
                 yield record_batch(compute(*part), schema)
 
     return frame.mapInArrow(mapped, outputs)
-
-
-def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Join consecutive batches until each has at least this many ``rows``, or is the last."""
-    waiting, count = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        count += batch.num_rows
-        if count >= rows:
-            yield pa.concat_batches(waiting)
-            waiting, count = [], 0
-    if count:
-        yield pa.concat_batches(waiting)

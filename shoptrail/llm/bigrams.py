@@ -1,12 +1,10 @@
 """Dealing the word pairs of a corpus out to shards, as compressed packets of arrays.
 
-A corpus has about as many distinct pairs as it has words, so a Spark row for each would cost several
-times the text. A task therefore sends one row to each shard, with all its pairs for that shard.
+Most pairs of a corpus are distinct, so a Spark row for each would cost several times the text. A
+task therefore sends one row to each shard, with all its pairs for that shard.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +17,7 @@ from shoptrail.llm import arrays
 from shoptrail.llm.batches import flat_mapped
 from shoptrail.llm.words import WHITE_SPACE, split_words
 
+PACKETS = "shard int, data binary"
 SLICE_BYTES = 8 * 2**20
 
 # The key of the token that ends a text, which is also the context of its first word.
@@ -57,21 +56,6 @@ def unpack(packet: bytes) -> list[np.ndarray]:
     return columns
 
 
-def groups_of(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct number below 2**31, with the places that hold it in rising order."""
-    packed = np.sort(numbers.astype(np.int64) << 32 | np.arange(len(numbers)))
-    numbers, places = packed >> 32, packed & 0xFFFFFFFF
-    for start, end in pairwise(arrays.run_offsets(numbers).tolist()):
-        yield int(numbers[start]), places[start:end]
-
-
-def sorted_union(parts: Iterable[np.ndarray]) -> np.ndarray:
-    """The distinct values of all ``parts`` in rising order."""
-    values = np.concatenate(list(parts))
-    values.sort()
-    return values[arrays.run_starts(values)]
-
-
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and the number of words in each text."""
     hashes, counts = [], []

@@ -1,8 +1,8 @@
 """A generative model of noisy voters, and a linear classifier for the soft labels it gives.
 
-Given a document's hidden class, each voter fires at a rate of its own, which may depend on one other
-voter. The tree of these dependencies is learned too (Chow and Liu, 1968), so that voters which
-repeat each other are not counted twice.
+Given a document's hidden class, each voter fires at a rate of its own, which may depend on one
+other voter. The tree of these dependencies is learned too (Chow and Liu, 1968), so that voters
+which repeat each other are not counted twice.
 """
 
 from collections.abc import Callable

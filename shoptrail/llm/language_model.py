@@ -4,236 +4,48 @@ Every word has a restaurant for the words that follow it. All of these share one
 which has a customer for each of their tables and backs off to the uniform distribution over the
 vocabulary and one unknown word.
 
-Pairs and words are both sharded, and the model is never gathered in one place. A sweep has two
-steps. The word shards add up the tables of each word and seat the parent anew. The pair shards then
-draw each restaurant's variable and each word's chance in the parent, and seat every pair anew. What
-the samples predict is averaged and stored in back-off form, so that the log probability of a text
-is a sum of one term per word and one per known pair.
+Pairs and words are both sharded, and the model is never gathered in one place. At each level, what
+the samples predict is averaged. The result is stored in back-off form, so that the log probability
+of a text is a sum of one term per word and one per known pair, each looked up in its own shard.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm import arrays, bigrams
-from shoptrail.llm.batches import (
-    arrow_schema,
-    flat_mapped,
-    record_batch,
-    release_memory,
-    text_of,
-    unused_name,
-)
-from shoptrail.llm.bigrams import END, RARE, Layout, groups_of, pack, sorted_union, unpack
-from shoptrail.llm.seating import PitmanYor, gamma
+from shoptrail.llm import arrays, batches
+from shoptrail.llm.arrays import groups_of, sorted_places
+from shoptrail.llm.batches import as_columns, flat_mapped, text_of, unused_name
+from shoptrail.llm.bigrams import END, PACKETS, RARE, SLICE_BYTES, Layout, pack, unpack
+from shoptrail.llm.gibbs import MODEL_SHARDS, REPLIES, REPORTS, Sampler, Totals
+from shoptrail.llm.seating import PitmanYor
 from shoptrail.llm.workspace import Workspace
 from shoptrail.operators.joins import join_lookup
 
-_PACKETS = "shard int, data binary"
-_PAIR_SHARDS = "shard int, data binary"
-_REPORTS = "shard int, sender int, data binary"
-# A word shard's row for itself has no sender, and holds its part of the parent's totals.
-_REPLIES = "shard int, sender int, data binary, totals array<bigint>"
-_MODEL_SHARDS = "shard int, tokens bigint, data binary, common binary"
+# ``copies`` counts first words, and so tells how many equal texts have the ``key``.
 _SUMS = "key bigint, copies bigint, n_tokens bigint, n_known bigint, base double, score double"
 
 # When scoring, a rare word is looked up as a pair with this context, which is no word's key.
 _ALONE = RARE - 1
 
 
-class Totals(NamedTuple):
-    """The training ``tokens`` and distinct ``words``; the parent's ``customers`` and ``tables``."""
-
-    tokens: int = 0
-    words: int = 0
-    customers: int = 0
-    tables: int = 0
-
-
-class _Pairs(NamedTuple):
-    """A shard's pairs, as indices into ``keys``. ``table_sums`` adds up the kept samples."""
-
-    keys: np.ndarray
-    contexts: np.ndarray
-    words: np.ndarray
-    customers: np.ndarray
-    tables: np.ndarray
-    table_sums: np.ndarray
-
-    @classmethod
-    def read(cls, data: bytes) -> "_Pairs":
-        keys, *numbers = unpack(data)
-        return cls(keys, *(column.view(np.int64) for column in numbers))
-
-
-def _sums_by(indices: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(indices, values, size).astype(np.int64)
-
-
-def _columns(rows: Iterable[tuple], ddl: str) -> list:
-    return list(zip(*rows)) or [[] for _ in ddl.split(",")]
-
-
 def _per_shard(rows: DataFrame, step: Callable[[list[dict]], Iterable], outputs: str) -> DataFrame:
     """The rows that ``step`` makes of each shard's rows."""
-    schema = arrow_schema(outputs)
+    schema = batches.arrow_schema(outputs)
 
     def applied(table: pa.Table) -> pa.Table:
-        made = record_batch(_columns(step(table.to_pylist()), outputs), schema)
-        release_memory()
+        made = batches.record_batch(as_columns(step(table.to_pylist()), len(schema)), schema)
+        batches.release_memory()
         return pa.table(made)
 
     return rows.groupBy("shard").applyInArrow(applied, outputs)
 
 
-@dataclass(frozen=True)
-class _Sampler:
-    """The steps of training, each for one shard. ``history`` has the totals of each sweep so far."""
-
-    layout: Layout
-    children: PitmanYor
-    parent: PitmanYor
-    burn_in: int
-    seed: int
-    history: tuple[Totals, ...] = ()
-
-    def _keys(self, words: np.ndarray, purpose: int) -> np.ndarray:
-        """Keys for random draws that differ by word, sweep and purpose."""
-        stream = np.random.SeedSequence([self.seed, len(self.history), purpose])
-        return arrays.mix(self.layout.hashes(words) ^ stream.generate_state(1, np.uint64))
-
-    def count_pairs(self, texts: pa.Array) -> list:
-        keys, codes, _ = self.layout.tokens(texts)
-        pairs, counts = np.unique(np.roll(codes, 1) << 32 | codes, return_counts=True)
-        contexts, words = keys[pairs >> 32], keys[pairs & 0xFFFFFFFF]
-        dealt = groups_of(self.layout.pair_shards(contexts, words))
-        packets = ((shard, pack(contexts[at], words[at], counts[at])) for shard, at in dealt)
-        return _columns(packets, _PACKETS)
-
-    def first_seating(self, packets: list[dict]) -> Iterator[tuple]:
-        """Add up a shard's packets, of which only one at a time is unpacked."""
-        keys = sorted_union(side for packet in packets for side in unpack(packet["data"])[:2])
-
-        def numbered() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for contexts, words, counts in (unpack(packet["data"]) for packet in packets):
-                yield _search(keys, contexts) << 32 | _search(keys, words), counts
-
-        pairs = sorted_union(pairs for pairs, _ in numbered())
-        customers = np.zeros(len(pairs), np.uint64)
-        for some, counts in numbered():
-            customers[_search(pairs, some)] += counts
-        tables = np.round(customers**self.children.discount)
-        shard = _Pairs(keys, pairs >> 32, pairs & 0xFFFFFFFF, customers, tables, 0 * customers)
-        yield packets[0]["shard"], pack(*shard)
-
-    def report_words(self, shards: pa.Array, numbers: pa.Array) -> list:
-        """Tell each word's shard its tokens, the tables that serve it, and those after it."""
-        reports = []
-        for sender, pairs in zip(numbers.to_pylist(), map(_Pairs.read, shards.to_pylist())):
-            size = len(pairs.keys)
-            columns = (
-                pairs.keys,
-                _sums_by(pairs.words, pairs.customers, size),
-                _sums_by(pairs.words, pairs.tables, size),
-                _sums_by(pairs.contexts, pairs.tables, size),
-            )
-            for shard, at in groups_of(self.layout.word_shards(pairs.keys)):
-                reports.append((shard, sender, pack(*(column[at] for column in columns))))
-        return _columns(reports, _REPORTS)
-
-    def seat_parent(self, reports: list[dict]) -> Iterator[tuple]:
-        """Answer each report with its words' parent customers, parent tables and own tables."""
-        parts, shard = [unpack(report["data"]) for report in reports], reports[0]["shard"]
-        keys, *counts = map(np.concatenate, zip(*parts))
-        keys, codes = np.unique(keys, return_inverse=True)
-        tokens, customers, own_tables = (_sums_by(codes, column, len(keys)) for column in counts)
-        tables = np.ones_like(customers)
-        if self.history:
-            before, key = self.history[-1], self._keys(np.array([END]), 0)
-            rate = self.parent.draw_openness(np.array([before.tables]), key) / (before.words + 1)
-            tables = self.parent.draw_tables(customers, rate * tables, self._keys(keys, 1))
-        totals = [tokens.sum(), len(keys), customers.sum(), tables.sum()]
-        yield shard, None, pack(keys, tokens, customers, tables, own_tables), totals
-        cuts = np.cumsum([len(part[0]) for part in parts])
-        for report, at in zip(reports, np.split(codes, cuts)):
-            yield report["sender"], shard, pack(customers[at], tables[at], own_tables[at]), None
-
-    def _replied(self, pairs: _Pairs, rows: list[dict], sweep: int) -> np.ndarray:
-        """The three counts in the replies of a sweep, in the order of the shard's keys."""
-        replies = {row["sender"]: row["data"] for row in rows if row["sweep"] == sweep}
-        counts = np.zeros((3, len(pairs.keys)), np.int64)
-        for shard, at in groups_of(self.layout.word_shards(pairs.keys)):
-            counts[:, at] = unpack(replies[shard])
-        return counts
-
-    def parent_chance(self, seated_weight, sweep: int):
-        """A word's chance in the parent, given the weight of the tables that serve it."""
-        totals = self.history[sweep]
-        unseated = self.parent.parent_weight(totals.tables) / (totals.words + 1)
-        return (seated_weight + unseated) / (self.parent.strength + totals.customers)
-
-    def seat_children(self, rows: list[dict]) -> Iterator[tuple]:
-        """Seat the shard's pairs anew, if it has any."""
-        for row in rows:
-            if row["sweep"] is None:
-                yield row["shard"], pack(*self._reseated(_Pairs.read(row["data"]), rows))
-
-    def _reseated(self, pairs: _Pairs, rows: list[dict]) -> _Pairs:
-        sweep = len(self.history) - 1
-        customers, tables, own_tables = self._replied(pairs, rows, sweep)
-        weights = gamma(customers - self.parent.discount * tables, self._keys(pairs.keys, 2))
-        openness = self.children.draw_openness(own_tables, self._keys(pairs.keys, 3))
-        rates = openness[pairs.contexts] * self.parent_chance(weights, sweep)[pairs.words]
-        keys = self._keys(pairs.keys, 4)[pairs.contexts] + self._keys(pairs.keys, 5)[pairs.words]
-        return pairs._replace(
-            tables=self.children.draw_tables(pairs.customers, rates, keys),
-            table_sums=pairs.table_sums + pairs.tables * (sweep >= self.burn_in),
-        )
-
-    @property
-    def kept_sweeps(self) -> range:
-        return range(self.burn_in, len(self.history))
-
-    def _averages(self, counts_of: Callable[[int], Iterable[np.ndarray]]) -> np.ndarray:
-        """Each word's chance in the parent, and the parent's weight in the word's restaurant."""
-        total = 0
-        for sweep in self.kept_sweeps:
-            customers, tables, own_tables = counts_of(sweep)
-            chances = self.parent_chance(customers - self.parent.discount * tables, sweep)
-            total += np.stack([chances, self.children.parent_weight(own_tables)])
-        return total / len(self.kept_sweeps)
-
-    def back_off_form(self, rows: list[dict]) -> Iterator[tuple]:
-        """A shard of the model: the log10 terms of its pairs, and of its words with their tokens.
-
-        A word's term is its chance in the parent, times the share that its own restaurant leaves
-        to the parent. A pair's term is the factor by which its seated customers raise that.
-        """
-        nothing = np.zeros(0, np.int64)
-        pairs, gains = _Pairs(*[nothing] * 6), nothing
-        for pairs in (_Pairs.read(row["data"]) for row in rows if row["sweep"] is None):
-            chances, weights = self._averages(lambda sweep: self._replied(pairs, rows, sweep))
-            tables = (pairs.table_sums + pairs.tables) / len(self.kept_sweeps)
-            seated = pairs.customers - self.children.discount * tables
-            gains = np.log10(1 + seated / (weights[pairs.contexts] * chances[pairs.words]))
-        own = {row["sweep"]: row["data"] for row in rows if row["totals"] is not None}
-        words = [nothing] * 3
-        if own:
-            keys, tokens = unpack(own[self.burn_in])[:2]
-            chances, weights = self._averages(lambda sweep: unpack(own[sweep])[2:])
-            terms = np.log10(chances * weights / (self.children.strength + tokens))
-            words = keys, tokens, terms.view(np.uint64)
-        data = pack(*pairs[:3], gains.astype(np.float32).view(np.uint32), *words)
-        common = pack(*(column[words[0] < RARE] for column in words))
-        yield rows[0]["shard"], pairs.customers.sum(), data, common
-
-
 @dataclass(frozen=True)
 class _Scorer:
     """The steps of scoring. A term is a row of: known or not, base score, model score."""
@@ -264,11 +76,11 @@ class _Scorer:
             askers, numbers = arrays.distinct(askers)
             columns = contexts[at], words[at], np.diff(cuts), numbers, text_keys[askers.to_numpy()]
             packets.append((shard, pack(*columns)))
-        return _columns(packets, _PACKETS)
+        return as_columns(packets, 2)
 
     def answer(self, shard: list[bytes], packets: Iterable[bytes]) -> list:
         """The columns of ``_SUMS``: what one shard adds to each text that asked it."""
-        data = shard[0] if shard else pack(*[np.zeros(0)] * 7)
+        data = shard[0] if shard else pack(*np.zeros((7, 0)))
         keys, contexts, words, gains, word_keys, tokens, terms = unpack(data)
         word_terms = self.word_terms(tokens, terms)
         gains = np.append(gains.astype(np.uint32).view(np.float32), 0)
@@ -277,23 +89,15 @@ class _Scorer:
         for contexts, words, counts, numbers, text_keys in map(unpack, packets):
             is_alone = contexts == _ALONE
             terms = self.common_terms[np.minimum(words, len(self.common_terms) - 1)]
-            terms[is_alone] = word_terms[_search(word_keys, words[is_alone])]
-            pairs = _search(keys, contexts) << 32 | _search(keys, words)
-            terms[:, 2] += gains[_search(known_pairs, pairs)]
+            terms[is_alone] = word_terms[sorted_places(word_keys, words[is_alone])]
+            pairs = sorted_places(keys, contexts) << 32 | sorted_places(keys, words)
+            terms[:, 2] += gains[sorted_places(known_pairs, pairs)]
             columns, counts = [contexts == END, ~is_alone, *terms.T], counts.view(np.int64)
             by_text = (np.bincount(numbers.view(np.int64), c.repeat(counts)) for c in columns)
             sums.append([text_keys.view(np.int64), *by_text])
         return [pa.array(np.concatenate(parts)) for parts in zip(*sums)]
 
 
-def _search(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The index of each value in the sorted ``known``, or -1."""
-    if not len(known):
-        return np.full(len(values), -1)
-    places = np.searchsorted(known, values)
-    return np.where(known.take(places, mode="clip") == values, places, -1)
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model. Its ``shards`` are a table in the shared folder."""
@@ -318,7 +122,7 @@ def fit_language_model(
     shard_bytes: int = 20 * 2**20,
     common_words: int = 2**18,
 ) -> LanguageModel:
-    """Count all pairs of all whole texts, and average ``samples`` seatings after ``burn_in`` sweeps.
+    """Count all pairs of all whole texts, and average ``samples`` seatings after a ``burn_in``.
 
     Tokens are the words between ASCII white space, with A-Z in lower case and compared by a 63-bit
     hash, and one end token. So a null or empty text has one token. Repeated rows count each time.
@@ -332,31 +136,33 @@ def fit_language_model(
     spark, texts = docs.sparkSession, docs.select(text_of(text).alias("text"))
     work, n_bytes = Workspace(spark), _size_of(texts)
     shards = max(math.ceil(n_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
-    sampler = _Sampler(Layout.of(texts, n_bytes, shards, common_words), children, parent, burn_in, seed)
+    layout = Layout.of(texts, n_bytes, shards, common_words)
+    sampler = Sampler(layout, children, parent, burn_in, seed)
 
-    packets = flat_mapped(texts, sampler.count_pairs, _PACKETS, bigrams.SLICE_BYTES)
-    seating, kept = work.store(_per_shard(packets, sampler.first_seating, _PAIR_SHARDS)), []
+    packets = flat_mapped(texts, sampler.count_pairs, PACKETS, SLICE_BYTES)
+    seating, kept = work.store(_per_shard(packets, sampler.first_seating, PACKETS)), []
     for sweep in range(burn_in + samples):
-        reports = flat_mapped(seating.select("data", "shard"), sampler.report_words, _REPORTS)
-        replies = _per_shard(reports, sampler.seat_parent, _REPLIES)
+        reports = flat_mapped(seating.select("data", "shard"), sampler.report_words, REPORTS)
+        replies = _per_shard(reports, sampler.seat_parent, REPLIES)
         replies = work.store(replies.withColumn("sweep", F.lit(sweep)))
         sums = replies.agg(*(F.sum(F.col("totals")[at]) for at in range(len(Totals._fields))))
         totals = Totals(*(value or 0 for value in sums.first()))
         sampler = replace(sampler, history=(*sampler.history, totals))
-        kept += [replies] * (sweep >= burn_in)
+        if sweep >= burn_in:
+            kept.append(replies)
         if len(kept) < samples:
             inbox = replies.unionByName(seating, allowMissingColumns=True)
-            seating = work.store(_per_shard(inbox, sampler.seat_children, _PAIR_SHARDS))
+            seating = work.store(_per_shard(inbox, sampler.seat_children, PACKETS))
             work.keep_only(seating, *kept)
 
     for replies in kept:
         seating = replies.unionByName(seating, allowMissingColumns=True)
-    model = work.store(_per_shard(seating, sampler.back_off_form, _MODEL_SHARDS))
+    model = work.store(_per_shard(seating, sampler.back_off_form, MODEL_SHARDS))
     work.keep_only(model)
     return LanguageModel(model, shard_bytes, _scorer_of(sampler, model))
 
 
-def _scorer_of(sampler: _Sampler, model: DataFrame) -> _Scorer:
+def _scorer_of(sampler: Sampler, model: DataFrame) -> _Scorer:
     """Collect the terms of the common words. A last row of zeros stands for all rare ones."""
     unknown = np.mean([sampler.parent_chance(0, sweep) for sweep in sampler.kept_sweeps])
     scorer = _Scorer(sampler.layout, sampler.history[-1], math.log10(unknown))
@@ -368,6 +174,35 @@ def _scorer_of(sampler: _Sampler, model: DataFrame) -> _Scorer:
     return replace(scorer, common_terms=common)
 
 
+def _partial_sums(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``_SUMS`` for ``texts`` (text, key).
+
+    A shard is replicated if it has a hot pair, or if there is more text to score than was learned.
+    The tasks that read the texts then divide themselves among its replicas.
+    """
+    scorer, schema = model.scorer, batches.arrow_schema(_SUMS)
+    share = (F.col("tokens") + 1) / (scorer.totals.tokens + scorer.layout.shards)
+    tasks = _size_of(texts) / (2 * model.shard_bytes)
+    shards = model.shards.withColumn("replicas", F.floor(share * tasks) + 1)
+
+    asked = flat_mapped(texts, scorer.ask, PACKETS, SLICE_BYTES)
+    asked = asked.withColumn("sender", F.spark_partition_id())
+    asked = join_lookup(asked, shards.select("shard", "replicas"), ["shard"], "left")
+    replicas = F.coalesce("replicas", F.lit(int(tasks / scorer.layout.shards) + 1))
+    asked = asked.select("shard", (F.col("sender") % replicas).alias("replica"), "data")
+    each_replica = F.explode(F.sequence(F.lit(0), F.col("replicas") - 1))
+    shards = shards.select("shard", each_replica.alias("replica"), "data")
+
+    def answered(shard: pa.Table, packets: pa.Table) -> pa.Table:
+        if not len(packets):
+            return schema.empty_table()
+        sums = scorer.answer(shard["data"].to_pylist(), (each.as_py() for each in packets["data"]))
+        return pa.table(batches.record_batch(sums, schema))
+
+    meetings = shards.groupBy("shard", "replica").cogroup(asked.groupBy("shard", "replica"))
+    return meetings.applyInArrow(answered, _SUMS)
+
+
 def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add the log10 probability of each whole text as ``score``, and its ``perplexity``.
 
@@ -376,37 +211,19 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
     the empty one, which has just its end token. Equal texts, told by a 64-bit hash, get equal
     scores. No other column has any effect, and no rows give no rows.
     """
-    work, scorer, schema = Workspace(docs.sparkSession), model.scorer, arrow_schema(_SUMS)
-    texts = docs.select(text_of(text).alias("text")).withColumn("key", F.xxhash64("text"))
-
-    # A shard is copied if it has a hot pair, or if there is more text to score than was learned.
-    share = (F.col("tokens") + 1) / (scorer.totals.tokens + scorer.layout.shards)
-    load = _size_of(texts) / (2 * model.shard_bytes)
-    shards = model.shards.withColumn("replicas", F.greatest(F.ceil(share * load), F.lit(1)))
-    packets = flat_mapped(texts, scorer.ask, _PACKETS, bigrams.SLICE_BYTES)
-    packets = join_lookup(packets, shards.select("shard", "replicas"), ["shard"], "left")
-    replicas = F.coalesce("replicas", F.lit(int(load / scorer.layout.shards) + 1))
-    packets = packets.select("shard", F.pmod(F.xxhash64("data"), replicas).alias("copy"), "data")
-    shards = shards.select("shard", F.explode(F.sequence(replicas * 0, replicas - 1)).alias("copy"), "data")
-
-    def answered(shard: pa.Table, asked: pa.Table) -> pa.Table:
-        if not len(asked):
-            return schema.empty_table()
-        sums = scorer.answer(shard["data"].to_pylist(), (each.as_py() for each in asked["data"]))
-        return pa.table(record_batch(sums, schema))
-
-    parts = shards.groupBy("shard", "copy").cogroup(packets.groupBy("shard", "copy"))
-    each = (F.sum(name) / F.sum("copies") for name in ("n_tokens", "n_known", "base", "score"))
     key, found = unused_name(docs, "_key"), unused_name(docs, "_sums")
-    sums = parts.applyInArrow(answered, _SUMS).groupBy("key").agg(F.array(*each)).toDF(key, found)
     keyed = docs.withColumn(key, F.xxhash64(text_of(text)))
+    parts = _partial_sums(keyed.select(text_of(text), key).toDF("text", "key"), model)
+    each = (F.sum(name) / F.sum("copies") for name in ("n_tokens", "n_known", "base", "score"))
+    sums = parts.groupBy("key").agg(F.array(*each)).toDF(key, found)
+    scored = join_lookup(keyed, Workspace(docs.sparkSession).store(sums), [key])
     n_tokens, n_known, base, score = (F.col(found)[at] for at in range(4))
     results = {
         "n_tokens": n_tokens.cast("bigint"),
         "n_known": n_known.cast("bigint"),
-        "train_tokens": F.lit(scorer.totals.tokens).cast("bigint"),
+        "train_tokens": F.lit(model.scorer.totals.tokens).cast("bigint"),
         "base_score": base,
         "score": score,
         "perplexity": F.pow(10, -score / n_tokens),
     }
-    return join_lookup(keyed, work.store(sums), [key]).withColumns(results).drop(key, found)
+    return scored.withColumns(results).drop(key, found)

@@ -61,7 +61,7 @@ class PitmanYor:
         return self.strength + self.discount * tables
 
     def draw_openness(self, tables: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Each restaurant's variable. Times a dish's chance in the parent, it is the dish's rate."""
+        """Each restaurant's variable. Times a dish's chance in the parent, it is its rate."""
         return self.discount * gamma(self.strength / self.discount + tables, keys)
 
     def log_stirling(self, size: int) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Counting the tokens of a SentencePiece BPE model by rank-synchronous array merging.
 
 The distinct pre-tokens of a batch lie in one ragged array of symbols. In each round every sequence
-merges its pair of lowest rank, all at once. A sequence without such a pair leaves the array, and its
-surviving symbols are counted. No list of tokens is ever built.
+merges its pair of lowest rank, all at once. A sequence without such a pair leaves the array, and
+its surviving symbols are counted. No list of tokens is ever built.
 """
 
 from collections.abc import Mapping

@@ -48,7 +48,7 @@ _INDUCED = 2 * len(PURITY_GRADES)
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words, which are even, and of their stems, which are odd; and their texts."""
+    """Even hashes of all words and odd ones of their stems, and the text that each is in."""
     texts, long = arrays.owners(words.offsets), words.ends - words.starts > _STEM_BYTES
     stems = arrays.hash_spans(words.data, words.starts[long], np.full(long.sum(), _STEM_BYTES))
     terms = np.concatenate([words.hashes() << 1, stems | 1])
@@ -68,7 +68,7 @@ def _purity(toxic, docs, base_rate: float):
 
 @dataclass(frozen=True)
 class TermCounts:
-    """Telling ``terms``, each with the number of example ``docs`` and ``toxic`` ones that hold it."""
+    """Telling ``terms``, each with the example ``docs`` and ``toxic`` ones that hold it."""
 
     terms: np.ndarray
     toxic: np.ndarray

@@ -50,8 +50,8 @@ def test_abuse_that_no_voter_knows_is_learned_from_unlabelled_documents(spark):
     model = fit_toxicity(documents(spark, texts), small_frame(spark, [], LABELS))
     clean = " ".join(prose(999, 40))
     unseen = documents(spark, [clean, f"{clean} “GROBNAK”", f"{clean} grobnak idiot"])
-    (plain, _), (with_new, _), (_, with_both) = rows_of(score_toxicity(unseen, model).select("score", "predicted"))
-    assert plain < 0.05 and with_new > 5 * plain and with_both == 1
+    plain, with_new, with_both = score_toxicity(unseen, model).collect()
+    assert plain.score < 0.05 and with_new.score > 5 * plain.score and with_both.predicted == 1
 
 
 def test_labels_teach_a_new_lexicon_and_odd_ones_do_no_harm(spark):
@@ -104,7 +104,8 @@ def test_languages_are_told_apart_despite_wrong_and_missing_labels(spark):
     unseen = [(" ".join(prose(99, 3, lang)).upper(), lang) for lang in SYLLABLES]
     unseen += [(" ".join(prose(1, 2000, "kala") + prose(1, 9000, "orbu")), "orbu")]
     unseen += [(text, "und") for text in (None, "", "12 € … 👍", "\u0301")]
-    for _, lang, predicted, score in rows_of(identify_languages(_in_languages(spark, unseen), filters)):
+    identified = identify_languages(_in_languages(spark, unseen), filters)
+    for _, lang, predicted, score in rows_of(identified):
         assert predicted == lang and (score == 0 if lang == "und" else 0.7 < score <= 1)
     foreign = identify_languages(documents(spark, ["東京は晴れ"]), filters)
     assert rows_of(foreign.select("lang_pred", "score")) == [(filters.languages[0], 0.0)]

@@ -39,7 +39,8 @@ def _brute_force(text: str | None, items: list, window: int) -> tuple:
 def test_the_index_locates_every_occurrence(length, alphabet):
     text = np.random.default_rng(length).integers(1, alphabet + 1, length)
     index, ended = FmIndex(text, spacing=5), [*text.tolist(), 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(length + 1), key=lambda at: ended[at:])
+    in_order = sorted(range(length + 1), key=lambda at: ended[at:])
+    assert suffix_array(np.array(ended)).tolist() == in_order
     for phrase in (text[:1], text[-3:], text[:7], text, np.array([index.absent_symbol])):
         size = np.array([len(phrase)])
         [row], [count] = index.search(phrase, size, size)
@@ -63,7 +64,8 @@ def test_hits_equal_brute_force_in_any_number_of_shards_and_blocks(spark, limits
     items = [(number, jumble(dice.randrange(3, 9))) for number in range(5, 15)]
     items += [items[0], (None, "ONE"), (1, None), (2, " - "), (3, "ab ab"), (3, "123")]
     texts = [*ODD_TEXTS, *(jumble(words) for words in range(60)), items[0][1], items[0][1]]
-    found = find_benchmark_passages(documents(spark, texts), _benchmark(spark, items), window=4, **limits)
+    docs = documents(spark, texts)
+    found = find_benchmark_passages(docs, _benchmark(spark, items), window=4, **limits)
     assert_same_rows(
         found.selectExpr("doc_id", "n_words", "n_hit", "size(spans)", "item_ids"),
         [(number, *_brute_force(text, items, 4)) for number, text in enumerate(texts)],
@@ -72,7 +74,8 @@ def test_hits_equal_brute_force_in_any_number_of_shards_and_blocks(spark, limits
 
 def test_spans_are_merged_and_cut_out_but_never_cross_two_texts(spark):
     texts = ["Café 👍: A b, c d! Then a b c.", "x a b", "c y", None]
-    found = find_benchmark_passages(documents(spark, texts), _benchmark(spark, [(1, "a b c d")]), window=3)
+    benchmark = _benchmark(spark, [(1, "a b c d")])
+    found = find_benchmark_passages(documents(spark, texts), benchmark, window=3)
     assert rows_of(found.select("spans", without_spans())) == [
         (((2, 6, 8, 16), (7, 10, 23, 28)), "Café 👍: ! Then ."),
         *(((), text) for text in texts[1:]),

@@ -76,12 +76,13 @@ def test_scores_follow_the_predictive_rule_where_only_one_seating_is_possible(sp
         tokens = _tokens(row.text)
         expected = sum(math.log10(chance(*pair)) for pair in pairwise([None, *tokens]))
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(word in words for word in tokens))
-        assert (row.score, row.perplexity) == pytest.approx((expected, 10 ** (-expected / len(tokens))))
+        assert row.score == pytest.approx(expected)
+        assert row.perplexity == pytest.approx(10 ** (-expected / len(tokens)))
 
 
 def test_shards_replicas_and_common_words_do_not_change_a_score(spark):
     texts = [" ".join([*prose(number, 30), *["hot", "pair"] * 15]) for number in range(60)]
-    docs = documents(spark, texts)
+    docs = documents(spark, texts).repartition(3)
     scores = []
     for layout in ({}, {"shard_bytes": 700, "common_words": 5}):
         model = fit_language_model(docs.filter("doc_id < 40"), **BRIEFLY, **layout)
@@ -105,5 +106,6 @@ def test_counts_are_exact_and_held_out_documents_beat_the_word_counts(spark, sho
     for row in rows:
         seen = np.array([counts[word] for word in tokens[row.doc_id]])
         assert row[1:5] == (row.doc_id in held_out, len(seen), np.count_nonzero(seen), total)
-        assert row.base_score == pytest.approx(np.log10((seen + 1) / (total + len(counts) + 1)).sum())
+        chances = (seen + 1) / (total + len(counts) + 1)
+        assert row.base_score == pytest.approx(np.log10(chances).sum())
     assert np.mean([row.base_score < row.score < 0 for row in rows if row.held_out]) >= 0.95

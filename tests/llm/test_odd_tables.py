@@ -1,4 +1,4 @@
-"""What all operators that add columns do with repeated rows, null ids, extra columns and no rows."""
+"""The operators that add columns, given repeated rows, null ids, extra columns or no rows."""
 
 from functools import partial
 

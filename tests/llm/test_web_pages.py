@@ -50,7 +50,8 @@ def test_the_article_is_found_whole_in_any_layout(layout):
         ("", ""),
         ("bare text", "bare text"),
         (f"<nav>{LINKS}</nav>", ""),
-        ("<p> a\n\t&amp;lt; <b>b</b><i>c</i>&#33; &eacute;<br>d<!-- e --><p>f", "a &lt; bc! é\nd\nf"),
+        ("<p> a\n\t&amp;lt; <b>b</b><i>c</i>&#33; &eacute;", "a &lt; bc! é"),
+        ("<p>a<br>b<!-- c --><p>d", "a\nb\nd"),
         ('<p>See <a href="/x">this</a> <span class="ad">Buy!</span>page.</p>', "See this page."),
         ("</div></p><![odd[x]]><p>cut off <b>here", "cut off here"),
         (f"<p>a&#{'9' * 5000};&#000000000066;</p>", "a\N{REPLACEMENT CHARACTER}B"),
@@ -136,6 +137,7 @@ def test_every_page_gets_a_verdict_without_python(spark, large_shop_dir, capsys)
     judged.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
     rows = judged.collect()
-    assert len({row.page_id for row in rows}) == len(rows) == len(table_rows(large_shop_dir, "pages"))
+    pages = table_rows(large_shop_dir, "pages")
+    assert sorted(row.page_id for row in rows) == sorted(page["page_id"] for page in pages)
     by_rule = {(rule.host + rule.path, rule.verdict) for rule in jobs.URL_RULES}
     assert {(row.rule, row.verdict) for row in rows} == by_rule | {(None, ALLOW), (None, BLOCK)}
