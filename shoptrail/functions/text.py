@@ -32,14 +32,15 @@ def strip_white_space(text: Column) -> Column:
 
 
 def resolved_parts(path: Column) -> Column:
-    """The parts of a relative path without ``.`` and ``..``; null if it is absolute or climbs out."""
+    """The parts of a path without ``.`` and ``..``; null if it is absolute or climbs out."""
 
     def follow(parts: Column, part: Column) -> Column:
         parent = F.when(F.size(parts) > 0, F.slice(parts, 1, F.size(parts) - 1))
         return F.when(part == "..", parent).otherwise(F.array_append(parts, part))
 
     steps = F.filter(F.split(path, "/"), lambda part: ~part.isin("", "."))
-    return F.when(~path.startswith("/"), F.aggregate(steps, F.array().cast("array<string>"), follow))
+    followed = F.aggregate(steps, F.array().cast("array<string>"), follow)
+    return F.when(~path.startswith("/"), followed)
 
 
 def has_extension(path: Column, extensions: Sequence[str]) -> Column:

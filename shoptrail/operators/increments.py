@@ -1,14 +1,14 @@
 """Which delivered events are new, and what they change in the tables derived from all events.
 
 Nothing here reads the history of events. Sums and times are merged into the stored ones. Whether an
-event, a session's product or a day's user is new is looked up in a table of the 128-bit fingerprints
-of those ``seen`` so far. If the stored tables are bucketed by their keys, only the delivery is
+event, a session's product or a day's user is new is looked up among the 128-bit fingerprints of
+those ``seen`` so far. If the stored tables are bucketed by their keys, only the delivery is
 shuffled. ``added`` events carry in ``run`` the rising number of the run that stored them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shoptrail.operators import behavior, sessions
@@ -64,7 +64,7 @@ def starting_sessions(events: DataFrame) -> DataFrame:
     return _mergeable_features(totals.withColumn("outcome", F.lit("unchanged")))
 
 
-def _running(stored: DataFrame, additions: DataFrame, key: str):
+def _running(stored: DataFrame, additions: DataFrame, key: str) -> GroupedData:
     """Group each touched key's stored row with its additions up to each run ``as_of``.
 
     Both inputs have at most one row per key and run, however many events there are.

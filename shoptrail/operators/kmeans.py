@@ -59,12 +59,13 @@ class Clustering:
 
 def _cluster_sums(batch: Batch, centres: np.ndarray, previous: np.ndarray | None) -> np.ndarray:
     """One row per centre: its points' weight, squared distances, arrivals and coordinates."""
-    distances = squared_distances(batch.coordinates, centres)
-    labels = distances.argmin(axis=0)
-    membership = (labels == np.arange(len(centres))[:, None]) * batch.weights
-    before = -1 if previous is None else nearest_centre(batch.coordinates, previous)
-    inertias, arrivals = np.einsum("ij,ij->i", membership, distances), membership @ (labels != before)
-    return np.column_stack([membership.sum(1), inertias, arrivals, membership @ batch.coordinates])
+    coordinates, weights, _ = batch
+    labels = nearest_centre(coordinates, centres)
+    before = -1 if previous is None else nearest_centre(coordinates, previous)
+    gaps = np.square(coordinates.T - centres.T[:, labels]).sum(axis=0)
+    membership = (labels == np.arange(len(centres))[:, None]) * weights
+    sums = (membership @ values for values in (gaps, labels != before, coordinates))
+    return np.column_stack([membership.sum(axis=1), *sums])
 
 
 def _means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:

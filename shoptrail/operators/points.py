@@ -43,7 +43,14 @@ def squared_distances(coordinates: np.ndarray, centres: np.ndarray) -> np.ndarra
 
 def nearest_centre(coordinates: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each point's nearest centre, the first on ties."""
-    return squared_distances(coordinates, centres).argmin(axis=0)
+    # A matrix product settles nearly all points. Only close calls need the exact distances.
+    lengths = np.square(centres).sum(axis=1, keepdims=True)
+    closeness = centres @ coordinates.T - lengths / 2
+    highest = closeness.max(axis=0)
+    is_close = closeness >= highest - 1e-9 * (np.abs(highest) + lengths.max())
+    rivals, labels = np.stack([np.ones(len(centres)), np.arange(len(centres))]) @ is_close
+    labels[rivals != 1] = squared_distances(coordinates[rivals != 1], centres).argmin(axis=0)
+    return labels.astype(int)
 
 
 def _unpack(points: pa.RecordBatch | pa.Table) -> Batch:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.numbers import ratio_or_zero
 from shoptrail.operators.baskets import category_sets
 from shoptrail.operators.events import PURCHASE, is_type
 from shoptrail.operators.joins import join_lookup
@@ -75,7 +76,7 @@ def evaluate(baskets: DataFrame, earlier: DataFrame, rules: DataFrame) -> DataFr
         trials_with(F.col("is_served")).alias("served"),
         trials_with(rank == 1).alias("hits_at_1"),
         trials_with(rank <= 5).alias("hits_at_5"),
-        (F.sum(F.coalesce(copies / rank, F.lit(0.0))) / F.sum(copies)).alias("mean_reciprocal_rank"),
+        ratio_or_zero(F.sum(copies / rank), F.sum(copies)).alias("mean_reciprocal_rank"),
     )
 
 

@@ -4,7 +4,7 @@ Each input is derived from the raw events in ``data_dir``. If that is an output
 work starts from what earlier jobs have stored there, so that nothing is cleaned or mined twice.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -133,10 +133,8 @@ def _lags(folder: OutputFolder, table: str) -> bool:
 
 def refresh_derived_tables(folder: OutputFolder, *tables: str) -> None:
     """Derive the purchases or session features again if they lag behind the prepared events."""
-    derivations = {
-        PURCHASE_RECORDS: events.purchase_records,
-        SESSION_FEATURES: lambda rows: summarize_by(rows, "user_session", sessions.session_features),
-    }
+    features = partial(summarize_by, key="user_session", summarize=sessions.session_features)
+    derivations = {PURCHASE_RECORDS: events.purchase_records, SESSION_FEATURES: features}
     if stale := [table for table in tables if _lags(folder, table)]:
         prepared, latest = folder.read(PREPARED_EVENTS), folder.runs_of(PREPARED_EVENTS)[-1]
         with folder.run("refresh_derived_tables", str(latest.number)) as run:

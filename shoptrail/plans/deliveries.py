@@ -82,8 +82,9 @@ def _merge_deliveries(folder: OutputFolder, data_dir: str) -> None:
 
     stored, pending = folder.read(PREPARED_EVENTS), delivered.filter(delivery.isin(days))
     if all(run.number < sources[-1].number for run in folder.runs_of(SEEN_EVENTS)):
+        seen = increments.fingerprints(stored, EVENT_COLUMNS)
         with folder.run("index_events") as run:
-            run.write_keyed(SEEN_EVENTS, increments.fingerprints(stored, EVENT_COLUMNS), FINGERPRINT)
+            run.write_keyed(SEEN_EVENTS, seen, FINGERPRINT)
     arrivals = materialize(increments.unseen_events(pending, _all_rows(folder, SEEN_EVENTS)))
     rejects = events.rejected_events(pending)
     insertions, rejections, stored_rows = concurrently(
@@ -138,7 +139,7 @@ class _Follower(NamedTuple):
     facts: Step = lambda rows: rows
 
     def _start(self, folder: OutputFolder) -> None:
-        """Store the starting rows, unless this job has kept the table since events were prepared."""
+        """Store the starting rows, unless this job has kept the table since the preparation."""
         first, writers = folder.runs_of(PREPARED_EVENTS)[0], folder.runs_of(self.table)
         if writers and writers[-1].job == self.job and int(writers[-1].label) >= first.number:
             return

@@ -80,7 +80,8 @@ def mine_association_rules(
         )
         frequent = itemsets.frequent_itemsets(run.read(SESSION_BASKETS), min_support)
         found = materialize(rules.association_rules(frequent, min_lift))
-        listed, ranked = itemsets.by_falling_support(frequent), found.orderBy(rules.strongest_first())
+        listed = itemsets.by_falling_support(frequent)
+        ranked = found.orderBy(*rules.strongest_first())
         concurrently(
             spark,
             partial(run.write, FREQUENT_ITEMSETS, counted(listed, "itemsets")),

@@ -108,7 +108,8 @@ def segment_sessions(
     sessions = folder.read(SESSION_FEATURES)
     sweep = Sweep.run(sessions, CLUSTERING_FEATURES, min_k, max_k)
     labelled, components = sweep.model.assign(sessions), Components.fit(sessions, sweep.scaler)
-    profiles, places = segments.profiles(labelled, CLUSTERING_FEATURES), components.project(labelled)
+    profiles = segments.profiles(labelled, CLUSTERING_FEATURES)
+    places = components.project(labelled)
     with folder.run("segment_sessions") as run:
         run.write_all(
             {

@@ -1,7 +1,7 @@
 """Reading folders of loose files as the input tables that hold one file or one line per row.
 
-Spark's readers pass over empty files and names that begin with ``.`` or ``_``. So the folder is also
-listed without that filter, and such files are read from copies under plain names in the shared
+Spark's readers pass over empty files and names that begin with ``.`` or ``_``. So the folder is
+also listed without that filter, and such files are read from copies under plain names in the shared
 folder. A file that cannot be read stops the job.
 """
 

@@ -8,7 +8,7 @@ Every execution of a job is a numbered run, and every table is plain Parquet par
 
 Readers see finished runs only. So the tables of a run appear together or not at all, a stopped run
 leaves nothing that could be mistaken for a result, and nothing is ever overwritten or deleted.
-A table with a key lies in hash buckets of it, so that neither reading nor joining it takes a shuffle.
+A table with a key lies in hash buckets of it, so that it is read and joined without a shuffle.
 """
 
 import json

@@ -75,7 +75,7 @@ def settings(spark, values: Mapping[str, str]):
 
 @contextmanager
 def counting_shuffled_rows(spark):
-    """Gives a list that, after the block, has the rows that each of its stages sent to a shuffle."""
+    """Gives a list that, after the block, has the rows that each of its stages shuffled."""
     context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.addJobTag(tag)
     try:

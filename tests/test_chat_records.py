@@ -144,8 +144,8 @@ def test_index_is_numbered_across_partitions(spark, odd_dir):
 
 
 def _message(holder: dict) -> tuple:
-    texts = (_text(holder, name) for name in ("role", "content", "reasoning", "created_at", "model"))
-    return *(text[:8000] for text in texts), holder.get("is_error") is True
+    names = "role", "content", "reasoning", "created_at", "model"
+    return *(_text(holder, name)[:8000] for name in names), holder.get("is_error") is True
 
 
 def _attachment(holder: dict) -> tuple:
@@ -186,8 +186,8 @@ def test_full_summaries_add_ids_times_and_paths_to_the_index(spark, any_dir):
 
 
 def _expected_fetches(data_dir: str) -> list[tuple]:
-    records, rows = _whole_records(data_dir), []
-    for requested in {_text(save, "id", "history_id") for save in table_rows(data_dir, "chat_saves")}:
+    records, saves, rows = _whole_records(data_dir), table_rows(data_dir, "chat_saves"), []
+    for requested in {_text(save, "id", "history_id") for save in saves}:
         name = _safe_id(requested) + ".json"
         if not _safe_id(requested) or name not in records:
             rows.append((requested, "history not found", *[None] * 7))
@@ -213,7 +213,7 @@ def test_every_file_that_is_json_can_be_fetched_and_takes_saves(spark, tmp_path)
 
 
 def test_a_folder_gives_the_same_rows_as_its_table(spark, tmp_path):
-    bodies = {"a.json": "{}", "_b.json": '{"model": "m"}', "c.json": "", ".d.json": "{}", "_e=1": ""}
+    bodies = {"a.json": "{}", "_b.json": '{"id": "b"}', "c.json": "", ".d.json": "{}", "_e=1": ""}
     (tmp_path / "chat_files").mkdir()
     for name, body in bodies.items():
         (tmp_path / "chat_files" / name).write_text(body)

@@ -81,7 +81,8 @@ def test_a_real_sample_misses_no_frequent_set_and_lists_no_rare_one(spark, tmp_p
     codes = F.array(F.lit("all"), F.get(cycle, (F.col("id") % 1000).cast("int")))
     blank = {field.name: F.lit(None).cast(field.dataType) for field in EVENT.fields}
     filled = {"user_session": F.col("id").cast("string"), "category_code": F.explode(codes)}
-    spark.range(800_000).withColumns(blank | filled).write.parquet(f"{tmp_path}/shop_events.parquet")
+    events = spark.range(800_000).withColumns(blank | filled)
+    events.write.parquet(f"{tmp_path}/shop_events.parquet")
 
     exact = {("all",): 1.0}
     for code, count in per_mille.items():

@@ -111,8 +111,9 @@ def test_attached_paths_are_resolved_part_by_part(spark, any_dir):
             outcome = "malformed" if entry is None else "missing" if path else "refused", None, None
             if path in bodies:
                 outcome = "found", path, len(bodies[path].encode())
-            shown = get("name") or "未命名文件", get("type") or "unknown", requested
-            expected.append((request["request_id"], position, *shown, bool(get("supplemented")), *outcome))
+            shown = get("name") or "未命名文件", get("type") or "unknown"
+            details = requested, bool(get("supplemented")), *outcome
+            expected.append((request["request_id"], position, *shown, *details))
     assert_same_rows(chats.resolve_attachments(spark, any_dir), expected)
 
 
@@ -120,7 +121,7 @@ def test_no_path_leads_out_of_the_result_folder(spark, tmp_path):
     paths = {
         "found": ["result/é.md", ".//result/x/../é.md/", "other/../result/é.md"],
         "missing": ["result", "result/É.md", "result/..\\secret"],
-        "refused": ["", "/result/é.md", "../result/é.md", "result/../secret", "result/../../result"],
+        "refused": ["", "/result/é.md", "../result/é.md", "result/../secret", "x/../../result"],
     }
     expected = [(path, status) for status in paths for path in paths[status]]
     entries = [{"path": path} for path, _ in expected]

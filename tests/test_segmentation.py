@@ -164,7 +164,8 @@ def test_all_starts_settle_on_all_of_many_customers(spark, tmp_path, monkeypatch
     data_dir, evaluate, passes = write_table(tmp_path, "shop_orders", lines), kmeans.evaluate, []
     monkeypatch.setattr(kmeans, "evaluate", lambda *a: passes.append(evaluate(*a)) or passes[-1])
     result = segmentation.segment_customers(spark, data_dir, min_k=3, max_k=4)
-    _assert_good_segments(result, *_matrix(data_dir, orders_sql.CUSTOMER_FEATURES, CUSTOMER_FEATURES))
+    keys, raw = _matrix(data_dir, orders_sql.CUSTOMER_FEATURES, CUSTOMER_FEATURES)
+    _assert_good_segments(result, keys, raw)
     fits = [fit for each in passes for fit in each]
     assert {fit.sizes.sum() for fit in fits} == {10_000}
     assert sum(fit.has_settled for fit in fits) == 2 * kmeans.STARTS

@@ -116,7 +116,8 @@ def test_upserts_replace_whole_keys_and_are_folded_in_time(spark, tmp_path, monk
 
 def test_small_changes_are_folded_without_writing_the_table_again(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(outputs, "MAX_UPSERT_RUNS", 3)
-    folder, rows = OutputFolder(spark, str(tmp_path)), spark.range(50_000).selectExpr("id", "id AS v")
+    folder = OutputFolder(spark, str(tmp_path))
+    rows = spark.range(50_000).selectExpr("id", "id AS value")
     with folder.run("job") as run:
         run.write_keyed("table", rows, ["id"])
     for number in range(1, 5):

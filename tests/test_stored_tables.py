@@ -7,7 +7,7 @@ import pytest
 
 from shoptrail.operators.rules import METRICS
 from shoptrail.operators.sessions import CLUSTERING_FEATURES
-from shoptrail.plans import baskets, behavior, mining, publishing, segmentation, segments
+from shoptrail.plans import baskets, mining, publishing, segmentation, segments
 from shoptrail.sources.outputs import OutputFolder
 from tests.builders import event, stored_rows, write_table
 from tests.comparison import assert_same_rows, rows_of
