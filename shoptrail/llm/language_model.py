@@ -25,10 +25,12 @@ from shoptrail.llm.bigrams import END, PACKETS, RARE, SLICE_BYTES, Layout, pack,
 from shoptrail.llm.gibbs import MODEL_SHARDS, REPLIES, REPORTS, Sampler, Totals
 from shoptrail.llm.seating import PitmanYor
 from shoptrail.llm.workspace import Workspace
-from shoptrail.operators.joins import join_lookup
+from shoptrail.operators.joins import fits_broadcast, join_lookup
 
-# ``copies`` counts first words, and so tells how many equal texts have the ``key``.
-_SUMS = "key bigint, copies bigint, n_tokens bigint, n_known bigint, base double, score double"
+_SUMS = "key bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+
+# Partial sums travel as whole multiples of these units: three counts, then two log probabilities.
+_UNITS = np.array([[1], [1], [1], [2**-32], [2**-32]])
 
 # When scoring, a rare word is looked up as a pair with this context, which is no word's key.
 _ALONE = RARE - 1
@@ -79,13 +81,13 @@ class _Scorer:
         return as_columns(packets, 2)
 
     def answer(self, shard: list[bytes], packets: Iterable[bytes]) -> list:
-        """The columns of ``_SUMS``: what one shard adds to each text that asked it."""
+        """Send what one shard adds to each text that asked it to the shard of the text's key."""
         data = shard[0] if shard else pack(*np.zeros((7, 0)))
         keys, contexts, words, gains, word_keys, tokens, terms = unpack(data)
         word_terms = self.word_terms(tokens, terms)
         gains = np.append(gains.astype(np.uint32).view(np.float32), 0)
         known_pairs = (contexts << 32 | words).view(np.int64)
-        sums = []
+        askers, sums = [], []
         for contexts, words, counts, numbers, text_keys in map(unpack, packets):
             is_alone = contexts == _ALONE
             terms = self.common_terms[np.minimum(words, len(self.common_terms) - 1)]
@@ -93,9 +95,25 @@ class _Scorer:
             pairs = sorted_places(keys, contexts) << 32 | sorted_places(keys, words)
             terms[:, 2] += gains[sorted_places(known_pairs, pairs)]
             columns, counts = [contexts == END, ~is_alone, *terms.T], counts.view(np.int64)
-            by_text = (np.bincount(numbers.view(np.int64), c.repeat(counts)) for c in columns)
-            sums.append([text_keys.view(np.int64), *by_text])
-        return [pa.array(np.concatenate(parts)) for parts in zip(*sums)]
+            askers.append(text_keys)
+            sums.append([np.bincount(numbers.view(np.int64), c.repeat(counts)) for c in columns])
+        askers, sums = _added_up(np.concatenate(askers), np.concatenate(sums, axis=1))
+        sums = np.round(sums / _UNITS).astype(np.int64)
+        dealt = groups_of(self.layout.word_shards(askers))
+        return as_columns(((shard, pack(askers[at], *sums[:, at])) for shard, at in dealt), 2)
+
+
+def _added_up(keys: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys, numbers = np.unique(keys, return_inverse=True)
+    return keys, np.array([np.bincount(numbers, column) for column in columns])
+
+
+def _whole_sums(answers: list[dict]) -> Iterable[tuple]:
+    """The rows of ``_SUMS``. The count of first words tells how many equal texts have a key."""
+    keys, *columns = map(np.concatenate, zip(*(unpack(answer["data"]) for answer in answers)))
+    keys, sums = _added_up(keys.view(np.int64), (column.view(np.int64) for column in columns))
+    _, n_tokens, n_known, base_score, score = sums * _UNITS / sums[0]
+    return zip(keys, n_tokens.astype(np.int64), n_known.astype(np.int64), base_score, score)
 
 
 @dataclass(frozen=True)
@@ -174,13 +192,13 @@ def _scorer_of(sampler: Sampler, model: DataFrame) -> _Scorer:
     return replace(scorer, common_terms=common)
 
 
-def _partial_sums(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``_SUMS`` for ``texts`` (text, key).
+def _answers(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Packets of what each shard of the model adds to the sums of ``texts`` (text, key).
 
     A shard is replicated if it has a hot pair, or if there is more text to score than was learned.
     The tasks that read the texts then divide themselves among its replicas.
     """
-    scorer, schema = model.scorer, batches.arrow_schema(_SUMS)
+    scorer, schema = model.scorer, batches.arrow_schema(PACKETS)
     share = (F.col("tokens") + 1) / (scorer.totals.tokens + scorer.layout.shards)
     tasks = _size_of(texts) / (2 * model.shard_bytes)
     shards = model.shards.withColumn("replicas", F.floor(share * tasks) + 1)
@@ -200,7 +218,7 @@ def _partial_sums(texts: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.table(batches.record_batch(sums, schema))
 
     meetings = shards.groupBy("shard", "replica").cogroup(asked.groupBy("shard", "replica"))
-    return meetings.applyInArrow(answered, _SUMS)
+    return meetings.applyInArrow(answered, PACKETS)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -213,17 +231,16 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
     """
     key, found = unused_name(docs, "_key"), unused_name(docs, "_sums")
     keyed = docs.withColumn(key, F.xxhash64(text_of(text)))
-    parts = _partial_sums(keyed.select(text_of(text), key).toDF("text", "key"), model)
-    each = (F.sum(name) / F.sum("copies") for name in ("n_tokens", "n_known", "base", "score"))
-    sums = parts.groupBy("key").agg(F.array(*each)).toDF(key, found)
-    scored = join_lookup(keyed, Workspace(docs.sparkSession).store(sums), [key])
-    n_tokens, n_known, base, score = (F.col(found)[at] for at in range(4))
+    answers = _answers(keyed.select(text_of(text), key).toDF("text", "key"), model)
+    sums = Workspace(docs.sparkSession).store(_per_shard(answers, _whole_sums, _SUMS))
+    lookup = sums.select(F.col("key").alias(key), F.struct(sums.columns[1:]).alias(found))
     results = {
-        "n_tokens": n_tokens.cast("bigint"),
-        "n_known": n_known.cast("bigint"),
+        "n_tokens": F.col(found).n_tokens,
+        "n_known": F.col(found).n_known,
         "train_tokens": F.lit(model.scorer.totals.tokens).cast("bigint"),
-        "base_score": base,
-        "score": score,
-        "perplexity": F.pow(10, -score / n_tokens),
+        "base_score": F.col(found).base_score,
+        "score": F.col(found).score,
+        "perplexity": F.pow(10, -F.col(found).score / F.col(found).n_tokens),
     }
+    scored = join_lookup(keyed, lookup, [key], is_small=fits_broadcast(sums))
     return scored.withColumns(results).drop(key, found)
