@@ -80,8 +80,8 @@ class _Scorer:
             packets.append((shard, pack(*columns)))
         return as_columns(packets, 2)
 
-    def answer(self, shard: list[bytes], packets: Iterable[bytes]) -> list:
-        """Send what one shard adds to each text that asked it to the shard of the text's key."""
+    def answer(self, shard: list[bytes], packets: Iterable[bytes], parts: int) -> list:
+        """What one shard adds to each text that asked it, dealt into ``parts`` by their keys."""
         data = shard[0] if shard else pack(*np.zeros((7, 0)))
         keys, contexts, words, gains, word_keys, tokens, terms = unpack(data)
         word_terms = self.word_terms(tokens, terms)
@@ -99,7 +99,7 @@ class _Scorer:
             sums.append([np.bincount(numbers.view(np.int64), c.repeat(counts)) for c in columns])
         askers, sums = _added_up(np.concatenate(askers), np.concatenate(sums, axis=1))
         sums = np.round(sums / _UNITS).astype(np.int64)
-        dealt = groups_of(self.layout.word_shards(askers))
+        dealt = groups_of(askers % parts)
         return as_columns(((shard, pack(askers[at], *sums[:, at])) for shard, at in dealt), 2)
 
 
@@ -214,7 +214,8 @@ def _answers(texts: DataFrame, model: LanguageModel) -> DataFrame:
     def answered(shard: pa.Table, packets: pa.Table) -> pa.Table:
         if not len(packets):
             return schema.empty_table()
-        sums = scorer.answer(shard["data"].to_pylist(), (each.as_py() for each in packets["data"]))
+        questions = (each.as_py() for each in packets["data"])
+        sums = scorer.answer(shard["data"].to_pylist(), questions, parts=int(2 * tasks) + 1)
         return pa.table(batches.record_batch(sums, schema))
 
     meetings = shards.groupBy("shard", "replica").cogroup(asked.groupBy("shard", "replica"))
