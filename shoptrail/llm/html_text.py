@@ -209,13 +209,16 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _dense_lines(lines: list[_Line], is_text: np.ndarray) -> np.ndarray:
-    """The lines whose own and smoothed ratios lie in the upper cluster, or else the best one."""
+    """The lines whose ratio lies in the upper cluster of the smoothed ones, or else the best one.
+
+    Smoothing must leave a line half the threshold, which a lone line among markup seldom keeps.
+    """
     ratios = [(len(line.text) - line.link_chars) / line.tags for line in lines]
     ratios = np.sqrt(np.minimum(ratios, _FULL_RATIO)) * is_text
     smoothed = gaussian_smoothed(ratios)
     # The 0 stands for the page's head, so that a page of nothing but content is not cut in two.
     threshold = two_means_threshold(np.append(smoothed, 0))
-    density = np.minimum(ratios, smoothed)
+    density = np.minimum(ratios, 2 * smoothed)
     return np.flatnonzero((density >= min(threshold, density.max())) & (density > 0))
 
 

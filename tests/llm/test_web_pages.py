@@ -1,6 +1,7 @@
 """URL verdicts and the main text of pages. All addresses and pages are made up for the tests."""
 
 import html
+import random
 import re
 
 import numpy as np
@@ -64,6 +65,20 @@ def test_references_white_space_and_broken_markup(source, text):
     assert main_text(source) == text
 
 
+def test_a_single_paragraph_under_the_title_beats_longer_remarks():
+    remarks = f'<div class="k2">{f"<p>{ASIDE}</p>" * 3}</div>'
+    source = f'<ul>{LINKS}</ul><div class="k1"><h1>Title</h1><p>{FIRST}</p></div><ul>{LINKS}</ul>'
+    assert main_text(source + remarks) == f"Title\n{FIRST}"
+
+
+def test_no_jumble_of_markup_stops_the_parser():
+    parts = "<p> </p> <div> </div> <article> <nav> <script> <!-- <![ <a href=x> <h1> < & &#x ; word"
+    dice = random.Random(0)
+    for _ in range(1000):
+        lines = main_text(" ".join(dice.choices(parts.split(), k=12))).splitlines()
+        assert all(line and line == " ".join(line.split()) for line in lines)
+
+
 def test_the_threshold_lies_between_the_two_clusters():
     assert two_means_threshold(np.array([9.0, 0.0, 1.0, 2.0, 11.0])) == 5.5
 
