@@ -15,7 +15,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
@@ -25,9 +25,12 @@ from shoptrail.session import materialize
 # Half the width of a window, in radii. It best tells apart distances close to the radius.
 _HALF_WIDTH = 1.4
 # Distances on the unit sphere lie between 0 and 2.
-_FIRST_RADIUS, _DIAMETER = 0.5, 2.0
+_SMALLEST_RADIUS, _DIAMETER = 0.05, 2.0
+# A window's edges move along its sorted array in this many steps, so that a place fits in a byte.
+_STEPS = 255
+_PILOT_QUERIES = 8
 _CELLS_IN_CACHE = 2**18
-_PAIRS_PER_SCORING = 2**13
+_PAIRS_PER_SCORING = 2**10
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,13 @@ class CollisionSearch:
     block_rows: int = 16_384
     seed: int = 0
 
+    @property
+    def threshold(self) -> int:
+        """The number of collisions from which a vector is scored."""
+        chance = 2 * NormalDist().cdf(_HALF_WIDTH) - 1
+        mean = self.projections * chance
+        return int(NormalDist(mean, math.sqrt(mean * (1 - chance))).inv_cdf(self.miss_rate))
+
 
 def _directions(dimensions: int, count: int, seed: int) -> np.ndarray:
     """Random directions in orthogonal sets, scaled so that unit vectors project to variance 1."""
@@ -61,21 +71,26 @@ class CollisionIndex:
     which queries are 0. The nearest vector is then the one with the largest inner product.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: CollisionSearch):
-        self._ids, self._vectors, self._search = ids, vectors, search
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, search: CollisionSearch):
+        self._ids, self._vectors, self._k, self._search = ids, vectors, k, search
         norms = np.hypot.reduce(vectors, axis=1, initial=0)
         self._scale = norms.max()
         lifted = np.column_stack([vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)])
         self._directions = _directions(lifted.shape[1], search.projections, search.seed)
         projected = self._directions @ lifted.T
         order = np.argsort(projected, axis=1)
-        self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(len(ids)))
-        np.put_along_axis(self._places, order, np.arange(len(ids)), axis=1)
-        chance = 2 * NormalDist().cdf(_HALF_WIDTH) - 1
-        mean = search.projections * chance
-        self._threshold = int(NormalDist(mean, math.sqrt(mean - mean * chance)).inv_cdf(search.miss_rate))
+        # Of the sorted values, only the first and last of each step are needed to find a window.
+        steps = np.arange(len(ids)) * min(_STEPS, len(ids)) // len(ids)
+        cuts = arrays.run_offsets(steps)
+        self._firsts = np.take_along_axis(projected, order[:, cuts[:-1]], axis=1)
+        self._lasts = np.take_along_axis(projected, order[:, cuts[1:] - 1], axis=1)
+        self._places = np.empty(order.shape, np.uint8)
+        np.put_along_axis(self._places, order, steps, axis=1)
         self.verified = 0
+        # Searches start a little below the radius that some of the shard's own vectors need.
+        pilots = np.argsort(ids)[:_PILOT_QUERIES]
+        _, radii = self._widen(ids[pilots], vectors[pilots], _SMALLEST_RADIUS)
+        self._first_radius = np.median(radii) / math.sqrt(search.growth)
 
     def _collisions(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
         """In how many of each query's windows each vector lies.
@@ -83,11 +98,14 @@ class CollisionIndex:
         A window often holds much of its array, so it is faster to test every vector's place than to
         walk along it. Places before the window wrap around to large unsigned numbers.
         """
-        edges = centres[:, None] + _HALF_WIDTH * np.stack([-radii, radii])
-        windows = np.array(list(map(np.searchsorted, self._sorted, edges)), self._places.dtype)
-        counts = np.zeros((len(radii), len(self._ids)), np.min_scalar_type(len(windows)))
-        for places, (start, end) in zip(self._places, windows[..., None]):
-            counts += (places - start < end - start).view(np.uint8)
+        low, high = (centres[..., None] + side * _HALF_WIDTH * radii[:, None] for side in (-1, 1))
+        starts = (self._lasts[:, None] < low).sum(axis=2, dtype=np.uint8, keepdims=True)
+        ends = (self._firsts[:, None] <= high).sum(axis=2, dtype=np.uint8, keepdims=True)
+        counts = np.zeros((len(radii), len(self._ids)), np.min_scalar_type(len(centres)))
+        inside = np.empty(counts.shape, np.uint8)
+        for places, start, width in zip(self._places, starts, ends - starts):
+            np.less(np.subtract(places, start, out=inside), width, out=inside.view(bool))
+            counts += inside
         return counts
 
     def _scores(self, queries: np.ndarray, asked: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -96,17 +114,22 @@ class CollisionIndex:
         parts = zip(np.split(asked, cuts), np.split(found, cuts))
         return np.concatenate([(queries[a] * self._vectors[b]).sum(axis=1) for a, b in parts])
 
-    def _search_few(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
-        """Widen each query's windows until its ``k`` best vectors lie within the radius."""
+    def _widen(
+        self, ids: np.ndarray, queries: np.ndarray, first_radius: float
+    ) -> tuple[list[np.ndarray], np.ndarray]:
+        """Widen each query's windows until its best vectors lie within the radius.
+
+        Returns those vectors, and each query's last radius.
+        """
         norms = np.hypot.reduce(queries, axis=1, initial=0)
         centres = self._directions[:, :-1] @ (queries / norms[:, None]).T
         is_settled = self._ids == ids[:, None]
-        going, radii = np.arange(len(ids)), np.full(len(ids), _FIRST_RADIUS)
+        going, radii, k = np.arange(len(ids)), np.full(len(ids), first_radius), self._k
         best = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         while len(going):
-            is_due = self._collisions(centres[:, going], radii) >= self._threshold
-            is_due[radii >= _DIAMETER] = True
-            rows, found = np.nonzero(is_due & ~is_settled[going])
+            is_due = self._collisions(centres[:, going], radii[going]) >= self._search.threshold
+            is_due[radii[going] >= _DIAMETER] = True
+            rows, found = np.divmod(np.flatnonzero(is_due & ~is_settled[going]), len(self._ids))
             is_settled[going] |= is_due
             news = going[rows], self._ids[found], self._scores(queries, going[rows], found)
             asked, found, scores = map(np.concatenate, zip(best, news))
@@ -117,16 +140,15 @@ class CollisionIndex:
             last, needed = order[ranks == k - 1], np.full(len(ids), _DIAMETER)
             cosines = scores[last] / norms[asked[last]] / self._scale
             needed[asked[last]] = np.sqrt(np.clip(2 - 2 * cosines, 0, _DIAMETER**2))
-            is_short = needed[going] > radii
-            going = going[is_short]
-            radii = np.minimum(radii[is_short] * self._search.growth, needed[going])
-        return [ids[best[0]], *best[1:]]
+            going = np.flatnonzero(needed > radii)
+            radii[going] = np.minimum(radii[going] * self._search.growth, needed[going])
+        return [ids[best[0]], *best[1:]], radii
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[list[np.ndarray]]:
+    def search(self, ids: np.ndarray, queries: np.ndarray) -> Iterator[list[np.ndarray]]:
         """Batches of query id, vector id and score: each query's ``k`` best with other ids."""
         step = max(_CELLS_IN_CACHE // len(self._ids), 1)
-        for start in range(0, len(ids), step):
-            yield self._search_few(ids[start : start + step], queries[start : start + step], k)
+        for some in (slice(start, start + step) for start in range(0, len(ids), step)):
+            yield self._widen(ids[some], queries[some], self._first_radius)[0]
 
 
 def _usable(frame: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -137,6 +159,7 @@ def _usable(frame: DataFrame, vec_id: str, vector: str) -> DataFrame:
 
 
 def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    rows = rows.sort_by("id")
     values = rows["vector"].combine_chunks().flatten().to_numpy()
     return rows["id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)
 
@@ -168,7 +191,7 @@ def nearest_neighbours(
     def each(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    def tiled(frame: DataFrame, shard: Column, block: Column):
+    def tiled(frame: DataFrame, shard: Column, block: Column) -> GroupedData:
         tile = {"length": F.size("vector"), "shard": shard, "block": block}
         return frame.withColumns(tile).groupBy(*tile)
 
@@ -177,7 +200,7 @@ def nearest_neighbours(
     def searched(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return schema.empty_table()
-        found = CollisionIndex(*_as_matrix(shard), search).search(*_as_matrix(block), k)
+        found = CollisionIndex(*_as_matrix(shard), k, search).search(*_as_matrix(block))
         return pa.Table.from_batches(pa.record_batch(columns, schema) for columns in found)
 
     tiles = tiled(vectors, own(shards), each(blocks)).cogroup(

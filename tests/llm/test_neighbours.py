@@ -46,13 +46,13 @@ def test_recall_across_shards_and_blocks_with_unequal_norms(spark):
 def test_most_vectors_are_never_scored():
     vectors = np.random.default_rng(0).normal(size=(8000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    index = CollisionIndex(np.arange(8000), vectors, CollisionSearch())
-    assert sum(len(ids) for ids, *_ in index.search(np.arange(40), vectors[:40], 10)) == 400
+    index = CollisionIndex(np.arange(8000), vectors, 10, CollisionSearch())
+    assert sum(len(ids) for ids, *_ in index.search(np.arange(40), vectors[:40])) == 400
     assert index.verified < 40 * 8000 / 8
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 0.0]), (9, [2.0, 1.0]), (4, [2.0, 1.0]), (4, [2.0, 1.0]), (5, [-1e200, 0.0])]
+    usable = [(0, [1.0, 0.0]), (9, [2.0, 1.0]), *[(4, [2.0, 1.0])] * 2, (5, [-1e200, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [*usable, *enumerate(unusable, 10), (None, [3.0, 3.0]), (20, [1.0, 2.0, 3.0])]
     frame = with_clashing_columns(small_frame(spark, rows, COLUMNS))
