@@ -17,44 +17,45 @@ class FileEntry(NamedTuple):
     modified_millis: int
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of ``path``, and the path as an object for it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isDirectory(location)
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files in a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().getPath()
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` in full, with its scheme and host."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def walk(spark: SparkSession, folder: str) -> Iterator[FileEntry]:
     """Every file below ``folder``, whatever its name or size."""
-    system, top = _locate(spark, folder)
+    system, top = locate(spark, folder)
     pending = [(top, "")]
     while pending:
         location, prefix = pending.pop()
@@ -69,13 +70,13 @@ def walk(spark: SparkSession, folder: str) -> Iterator[FileEntry]:
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file. Fails if ``target`` is taken."""
     utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-    ends = *_locate(spark, source), *_locate(spark, target)
+    ends = *locate(spark, source), *locate(spark, target)
     utilities.copy(*ends, False, False, spark._jsc.hadoopConfiguration())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -83,7 +84,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -93,7 +94,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file. Fails if ``path`` is taken."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode("utf-8"))
@@ -103,5 +104,5 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a working folder that the caller has made, with all that is in it."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.delete(location, True)
