@@ -36,4 +36,5 @@ class Workspace:
     def keep_only(self, *tables: DataFrame) -> None:
         """Delete what this workspace has stored, apart from ``tables``."""
         for table in self._paths.keys() - set(tables):
-            files.delete(self._spark, self._paths.pop(table))
+            system, location = files.locate(self._spark, self._paths.pop(table))
+            system.delete(location, True)
