@@ -100,9 +100,3 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-
-
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove a working folder that the caller has made, with all that is in it."""
-    system, location = locate(spark, path)
-    system.delete(location, True)
