@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import jobs
 from shoptrail.llm.batches import text_of
-from shoptrail.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
+from shoptrail.llm.byte_bpe import ByteBpe, encode_texts
 from shoptrail.llm.decontamination import find_benchmark_passages
 from shoptrail.llm.language_id import fit_language_filters, identify_languages
 from shoptrail.llm.near_duplicates import drop_near_duplicates
@@ -73,9 +73,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, none if it is null, and whether they decode to its text."""
     tokenizer = ByteBpe.from_file(jobs.tokenizer_file(jobs.BYTE_BPE_FILE))
-    decoded = decode_tokens(encode_texts(docs.select("doc_id", "text"), tokenizer), tokenizer)
-    round_trips = F.col("decoded") == text_of("text").cast("binary")
-    return decoded.select("doc_id", "n_tokens", "token_ids", round_trips.alias("round_trips"))
+    return encode_texts(docs.select("doc_id", "text"), tokenizer, verify=True).drop("text")
 
 
 STAGES = [

@@ -86,9 +86,10 @@ def with_computed(
     """
     schema = arrow_schema(outputs)
 
-    def computed(*columns: pa.Array) -> pa.Array:
-        parts = [record_batch(compute(*part), schema) for part in _sliced(columns, slice_bytes)]
-        return pa.Table.from_batches(parts, schema).to_struct_array().combine_chunks()
+    def computed(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in _sliced(batch if isinstance(batch, tuple) else [batch], slice_bytes):
+                yield record_batch(compute(*part), schema).to_struct_array()
 
     # The mark keeps Spark from running the function a second time for a filter on its result.
     function = F.arrow_udf(computed, StructType.fromDDL(outputs)).asNondeterministic()

@@ -25,8 +25,7 @@ from shoptrail.llm.words import split_before_spaces
 # The pre-tokens of the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Equal words of a slice are encoded once, so it pays to take large slices.
-_SLICE_BYTES = 8 * 2**20
+# A task remembers the ids of this many merged pre-tokens, of at most this many bytes.
 _MOST_REMEMBERED = 2**19
 _LONGEST_REMEMBERED = 64
 _ID_BYTES = 4
@@ -130,24 +129,35 @@ class ByteBpe:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer: ByteBpe, text: str = "text", packed: bool = False
+    docs: DataFrame,
+    tokenizer: ByteBpe,
+    text: str = "text",
+    packed: bool = False,
+    verify: bool = False,
 ) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each whole text. Nothing is shuffled.
 
     The ids are a list, or if ``packed`` one binary value of little-endian 32-bit integers, which a
-    training loader can map straight into memory. Null and empty texts have no tokens. Strings that
-    look like special tokens are ordinary text. Of pairs with equal rank the leftmost merges first.
-    Repeated rows get equal ids, and other columns may hold anything.
+    training loader can map straight into memory. With ``verify`` they are decoded again on the
+    spot, and ``round_trips`` tells whether that gave the text.
+
+    Null and empty texts have no tokens. Strings that look like special tokens are ordinary text. Of
+    pairs with equal rank the leftmost merges first. Repeated rows get equal ids, and other columns
+    may hold anything.
     """
 
     def encoded(texts: pa.Array) -> list:
         ids, offsets = tokenizer.encode(texts)
+        columns = [pa.LargeListArray.from_arrays(offsets, ids), np.diff(offsets)]
         if packed:
-            return [arrays.binary_array(ids.astype("<u4"), offsets * _ID_BYTES), np.diff(offsets)]
-        return [pa.LargeListArray.from_arrays(offsets, ids), np.diff(offsets)]
+            columns[0] = arrays.binary_array(ids.astype("<u4"), offsets * _ID_BYTES)
+        if verify:
+            columns.append(pc.equal(tokenizer.decode(ids, offsets), texts.cast(pa.large_binary())))
+        return columns
 
     outputs = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
-    return with_computed(docs, [text_of(text)], encoded, outputs, _SLICE_BYTES)
+    outputs += ", round_trips boolean" if verify else ""
+    return with_computed(docs, [text_of(text)], encoded, outputs)
 
 
 def decode_tokens(docs: DataFrame, tokenizer: ByteBpe, token_ids: str = "token_ids") -> DataFrame:
