@@ -42,6 +42,7 @@ PURITY_GRADES = (0.4, 0.55, 0.7, 0.85)
 
 _STEM_BYTES = 5
 _DOUBT = 3  # A term is judged as if this many more documents of average toxicity held it.
+_SHORT_TEXT_WORDS = 100  # A longer text counts as less than one document for each of its terms.
 _SLICE_BYTES = 4 * 2**20
 _WRITTEN = len(PATTERNS) + len(LEXICONS)
 _INDUCED = 2 * len(PURITY_GRADES)
@@ -55,10 +56,27 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return terms.view(np.int64), np.concatenate([texts, texts[long]])
 
 
-def _distinct_pairs(texts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _counted_pairs(texts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of a text and a term's number, and how often each occurs."""
     pairs = np.sort(texts << 32 | numbers)
-    pairs = pairs[arrays.run_starts(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    offsets = arrays.run_offsets(pairs)
+    pairs = pairs[offsets[:-1]]
+    return pairs >> 32, pairs & 0xFFFFFFFF, np.diff(offsets)
+
+
+def _summable(values: np.ndarray) -> np.ndarray:
+    """The nearest multiples of a power of two, which add up to the same sums in any order."""
+    return np.round(values * 1024) / 1024
+
+
+def _evidence(repeats: np.ndarray, text_words: np.ndarray) -> np.ndarray:
+    """As how many documents a text counts for a term that it holds ``repeats`` times.
+
+    A long text holds many rare terms by chance, so its label says little about any one of them,
+    unless that one keeps coming back.
+    """
+    dilution = np.sqrt(np.maximum(text_words / _SHORT_TEXT_WORDS, 1))
+    return _summable(np.log2(1 + repeats) / dilution)
 
 
 def _purity(toxic, docs, base_rate: float):
@@ -68,7 +86,7 @@ def _purity(toxic, docs, base_rate: float):
 
 @dataclass(frozen=True)
 class TermCounts:
-    """Telling ``terms``, each with the example ``docs`` and ``toxic`` ones that hold it."""
+    """Telling ``terms``, each with the evidence of all example ``docs`` and of ``toxic`` ones."""
 
     terms: np.ndarray
     toxic: np.ndarray
@@ -80,14 +98,17 @@ class TermCounts:
         """Count the terms of stored ``examples`` (text, label), and keep the purest."""
 
         def counted(texts: pa.Array, labels: pa.Array) -> list:
-            terms, in_text = _terms(letter_words(texts))
+            words = letter_words(texts)
+            terms, in_text = _terms(words)
             terms, numbers = arrays.distinct(terms)
-            in_text, numbers = _distinct_pairs(in_text, numbers)
-            return [terms, np.bincount(numbers, labels.to_numpy()[in_text]), np.bincount(numbers)]
+            in_text, numbers, repeats = _counted_pairs(in_text, numbers)
+            evidence = _evidence(repeats, words.counts[in_text])
+            blame = evidence * labels.to_numpy()[in_text]
+            return [terms, np.bincount(numbers, blame), np.bincount(numbers, evidence)]
 
         toxic, docs = examples.agg(F.sum("label"), F.count("label")).first()
         base_rate = (toxic or 0) / (docs + 1)
-        columns = "term bigint, toxic double, docs bigint"
+        columns = "term bigint, toxic double, docs double"
         purity = _purity(F.col("toxic"), F.col("docs"), base_rate)
         purest = (
             flat_mapped(examples.select("text", "label"), counted, columns, _SLICE_BYTES)
@@ -116,14 +137,15 @@ class TermCounts:
         np.add.at(hits, (in_text[entries >= 0], columns), 1)
 
         numbers = arrays.places_in(self.terms, terms)
-        in_text, numbers = _distinct_pairs(in_text[numbers >= 0], numbers[numbers >= 0])
+        in_text, numbers, repeats = _counted_pairs(in_text[numbers >= 0], numbers[numbers >= 0])
         toxic, docs = self.toxic[numbers], self.docs[numbers]
         if own_labels is not None:
             own = own_labels.to_numpy(False)[in_text]
-            toxic, docs = toxic - np.nan_to_num(own), docs - ~np.isnan(own)
+            evidence = _evidence(repeats, words.counts[in_text]) * ~np.isnan(own)
+            toxic, docs = toxic - evidence * np.nan_to_num(own), docs - evidence
         grades = np.searchsorted(PURITY_GRADES, _purity(toxic, docs, self.base_rate) + 1e-9) - 1
         columns = _WRITTEN + 2 * grades + self.terms[numbers] % 2
-        np.add.at(hits, (in_text[grades >= 0], columns[grades >= 0]), 1)
+        np.add.at(hits, (in_text[grades >= 0], columns[grades >= 0]), repeats[grades >= 0])
 
         dense = np.column_stack([np.log2(1 + hits), np.log10(1 + words.counts), np.ones(len(hits))])
         offsets = np.searchsorted(in_text, np.arange(len(texts) + 1))
@@ -175,8 +197,7 @@ def fit_toxicity(
 
     def believed(batch: pa.Array, own_labels: pa.Array) -> list:
         posterior = label_model.posterior(voters.votes(batch, own_labels))
-        # Multiples of a power of two add up to the same sums in any order.
-        return [np.round(pc.coalesce(own_labels, posterior).to_numpy() * 1024) / 1024]
+        return [_summable(pc.coalesce(own_labels, posterior).to_numpy())]
 
     examples = work.store(with_computed(examples, ["text", "label"], believed, "label double"))
     vocabulary = TermCounts.of(examples, max_terms)

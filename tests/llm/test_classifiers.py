@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm import jobs
 from shoptrail.llm.label_model import Features, fit_label_model, fit_logistic, sigmoid
 from shoptrail.llm.language_id import LanguageFilters, fit_language_filters, identify_languages
-from shoptrail.llm.toxicity import fit_toxicity, score_toxicity
+from shoptrail.llm.toxicity import TermCounts, fit_toxicity, score_toxicity
 from shoptrail.session import small_frame
 from tests.builders import table_rows
 from tests.comparison import assert_same_rows, rows_of
@@ -67,6 +67,16 @@ def test_labels_teach_a_new_lexicon_and_odd_ones_do_no_harm(spark):
     assert scored[150][2:] == scored[151][2:]
 
 
+def test_a_repeated_insult_outweighs_chance_mentions_in_long_texts(spark):
+    # The words are made up for the test. Each is in two toxic texts, and the first in clean ones.
+    filler = "word " * 10_000
+    rows = 2 * [("zorf zorf zorf", 1.0), (f"{filler} quib", 1.0)]
+    rows += 4 * [(f"{filler} zorf", 0.0)] + 40 * [("word", 0.0)]
+    lexicon = TermCounts.of(small_frame(spark, rows, "text string, label double"), max_terms=10)
+    found = lexicon.features(pa.array(["zorf", "quib", "word"]))
+    assert np.diff(found.offsets).tolist() == [1, 0, 0]
+
+
 def test_without_any_document_the_written_voters_decide(spark):
     model = fit_toxicity(documents(spark, []), small_frame(spark, [], LABELS))
     # Made up for the test. The abuse comes at the very end of a long text.
