@@ -26,6 +26,10 @@ MAX_ITERATIONS = 300
 SETTLED_SHIFT = 0.01
 SETTLED_SHARE = 0.003
 
+# A centre that keeps drifting one way moves this many times as far as to its mean, which saves
+# passes. Any factor below 2 still lowers the inertia.
+_DRIFT_STRIDE = 1.9
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -113,14 +117,18 @@ def fit(points: Points, cluster_counts: Iterable[int], starts: int = STARTS) ->
     counts = sorted({min(count, points.count) for count in cluster_counts} - {0})
     if not counts:
         return []
-    fits, settled = evaluate(points, _starting_centres(points, counts, starts)), []
+    origins = _starting_centres(points, counts, starts)
+    fits, settled = evaluate(points, origins), []
     for _ in range(MAX_ITERATIONS):
         settled += [each for each in fits if each.has_settled]
+        origins = [origin for origin, each in zip(origins, fits) if not each.has_settled]
         fits = [each for each in fits if not each.has_settled]
         if not fits:
             break
+        centre_sets = _next_centres(points, fits, origins)
+        origins = [each.centres for each in fits]
         previous = [each.centres if each.is_at_rest else None for each in fits]
-        fits = evaluate(points, _next_centres(points, fits), previous)
+        fits = evaluate(points, centre_sets, previous)
     else:
         logger.warning("%d fits had not settled after %d passes", len(fits), MAX_ITERATIONS)
     ranked = sorted(settled + fits, key=_rank)
@@ -133,9 +141,18 @@ def _rank(clustering: Clustering) -> float:
     return float(f"{clustering.inertia:.9g}")
 
 
-def _next_centres(points: Points, fits: Sequence[Clustering]) -> list[np.ndarray]:
-    """The means of each fit, with one of its empty clusters put on its worst-served point."""
-    centre_sets = [each.means.copy() for each in fits]
+def _stepped(clustering: Clustering, origin: np.ndarray) -> np.ndarray:
+    """The means, or a place beyond for each centre that goes on the way it came from ``origin``."""
+    shifts = clustering.means - clustering.centres
+    goes_on = (shifts * (clustering.centres - origin)).sum(axis=1, keepdims=True) > 0
+    return clustering.means + (_DRIFT_STRIDE - 1) * shifts * (goes_on & (not clustering.is_at_rest))
+
+
+def _next_centres(
+    points: Points, fits: Sequence[Clustering], origins: Sequence[np.ndarray]
+) -> list[np.ndarray]:
+    """A step for each fit, with one of its empty clusters put on its worst-served point."""
+    centre_sets = list(map(_stepped, fits, origins))
     lacking = [(centres, each.sizes) for centres, each in zip(centre_sets, fits) if 0 in each.sizes]
 
     def farthest(batch: Batch) -> np.ndarray:

@@ -215,6 +215,24 @@ def test_an_empty_cluster_is_given_a_new_place(spark, monkeypatch):
     assert sorted(clustering.centres.ravel()) == [0.5, 10.5]
 
 
+def test_drifting_centres_save_passes_and_never_raise_the_inertia(spark, monkeypatch):
+    frame = spark.range(1000, numPartitions=1).selectExpr("id / 100d AS x")
+    line, evaluate = points.Points(frame, Scaler(("x",), (0.0,), (1.0,))), kmeans.evaluate
+    monkeypatch.setattr(kmeans, "_starting_centres", lambda *_: [np.arange(4.0)[:, None] / 10])
+
+    def inertias() -> list[float]:
+        seen = []
+        monkeypatch.setattr(kmeans, "evaluate", lambda *a: seen.append(evaluate(*a)) or seen[-1])
+        kmeans.fit(line, [4])
+        return [fit.inertia for (fit,) in seen]
+
+    quick = inertias()
+    monkeypatch.setattr(kmeans, "_DRIFT_STRIDE", 1)
+    plain = inertias()
+    assert quick == sorted(quick, reverse=True) and quick[-1] <= 1.001 * plain[-1]
+    assert len(quick) <= 0.75 * len(plain)
+
+
 def test_missing_and_infinite_features_count_as_zero(spark):
     values = [None, float("nan"), float("inf"), -float("inf"), 5.0]
     frame = small_frame(spark, [(value, 0.1) for value in values], "x double, constant double")
