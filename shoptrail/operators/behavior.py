@@ -11,7 +11,18 @@ from pyspark.sql import functions as F
 from shoptrail.functions import times
 from shoptrail.functions.bands import PRICE_BANDS
 from shoptrail.functions.numbers import money_sum, percentage
-from shoptrail.operators.events import CART, PURCHASE, VIEW, has_category, is_type, purchase_price
+from shoptrail.operators.events import (
+    CART,
+    FINGERPRINT,
+    PURCHASE,
+    VIEW,
+    has_category,
+    is_type,
+    purchase_price,
+    valid_events,
+    with_fingerprint,
+    with_time_columns,
+)
 from shoptrail.operators.joins import side_by_side
 from shoptrail.operators.ranking import top_per_group
 
@@ -22,11 +33,13 @@ TOP_CATEGORIES = 15
 SKETCH_BITS = 14
 
 
-def activity(events: DataFrame) -> DataFrame:
-    """Enriched events with their price band and what each adds to the counts and the revenue."""
+def _with_band(events: DataFrame) -> DataFrame:
+    return events.withColumn("band_no", PRICE_BANDS.number(F.col("price")))
+
+
+def _with_measures(events: DataFrame) -> DataFrame:
     return events.withColumns(
         {
-            "band_no": PRICE_BANDS.number(F.col("price")),
             "events": F.lit(1),
             "views": is_type(VIEW).cast("int"),
             "carts": is_type(CART).cast("int"),
@@ -36,6 +49,23 @@ def activity(events: DataFrame) -> DataFrame:
     )
 
 
+def activity(events: DataFrame) -> DataFrame:
+    """Enriched events with their price band and what each adds to the counts and the revenue."""
+    return _with_measures(_with_band(events))
+
+
+def clean_activity(raw: DataFrame, *dimensions: str) -> DataFrame:
+    """The activity of the clean ones among ``raw`` events, with their type and ``dimensions``.
+
+    Copies are told by their fingerprints, so the shuffle carries only what the statistic reads.
+    """
+    valid = valid_events(with_fingerprint(raw))
+    if not set(dimensions) <= set(valid.columns):
+        valid = _with_band(with_time_columns(valid))
+    needed = valid.select(*FINGERPRINT, "event_type", purchase_price().alias("price"), *dimensions)
+    return _with_measures(needed.distinct()).drop(*FINGERPRINT, "price")
+
+
 def totals() -> list[Column]:
     """Aggregates: the five measures of activity, 0 where there is none."""
     counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS]

@@ -1,6 +1,7 @@
 """Cleaning and enriching the event log."""
 
 from bisect import bisect_left
+from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 from operator import and_
@@ -16,6 +17,8 @@ from shoptrail.sources.schemas import EVENT_COLUMNS
 
 VIEW, CART, PURCHASE = "view", "cart", "purchase"
 
+FINGERPRINT = ["high_bits", "low_bits"]
+
 
 def is_type(event_type: str) -> Column:
     """Whether an event is of exactly this type; variants in case or blanks are other types."""
@@ -68,6 +71,11 @@ def clean_events(raw: DataFrame) -> DataFrame:
     return valid_events(raw).select(*EVENT_COLUMNS).distinct()
 
 
+def with_fingerprint(rows: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """Add the two halves of a 128-bit hash that stands in for these columns, if none is null."""
+    return rows.withColumns({half: F.xxhash64(F.lit(half), *columns) for half in FINGERPRINT})
+
+
 def summarize_clean(raw: DataFrame, key: str, summarize: Step) -> DataFrame:
     """``summarize(clean_events(raw))`` for a summary by ``key``, such as the session or the user.
 

@@ -12,25 +12,25 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shoptrail.operators import behavior, sessions
-from shoptrail.operators.events import valid_events, with_time_columns
+from shoptrail.operators.events import (
+    FINGERPRINT,
+    valid_events,
+    with_fingerprint,
+    with_time_columns,
+)
 from shoptrail.operators.skew import summarize_by
 from shoptrail.session import materialize
 from shoptrail.sources.schemas import EVENT_COLUMNS
 
-FINGERPRINT = ["high_bits", "low_bits"]
 SESSION_FACET = ("user_session", "facet", "value")
 DAILY_USER = ("event_date", "user_id")
 
 _TIMES = ("first_seen", "last_seen", "first_cart", "first_purchase")
 
 
-def _with_fingerprint(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.withColumns({half: F.xxhash64(F.lit(half), *columns) for half in FINGERPRINT})
-
-
 def fingerprints(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct fingerprints of these columns."""
-    return _with_fingerprint(rows, columns).select(FINGERPRINT).distinct()
+    return with_fingerprint(rows, columns).select(FINGERPRINT).distinct()
 
 
 def first_unseen(
@@ -38,7 +38,7 @@ def first_unseen(
 ) -> DataFrame:
     """Each unseen combination of ``columns``, with its fingerprint and its least ``order``."""
     firsts = rows.groupBy(*columns).agg(F.min(order).alias(order))
-    return _with_fingerprint(firsts, columns).join(seen, FINGERPRINT, "anti")
+    return with_fingerprint(firsts, columns).join(seen, FINGERPRINT, "anti")
 
 
 def unseen_events(delivered: DataFrame, seen: DataFrame) -> DataFrame:

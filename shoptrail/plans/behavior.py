@@ -9,6 +9,7 @@ from shoptrail.plans.common import (
     PREPARED_EVENTS,
     enriched_events,
     ensure_prepared_events,
+    shop_activity,
     summarize_events,
 )
 from shoptrail.session import materialize
@@ -66,58 +67,55 @@ def analyze_behavior(
     return behavior.summary(*map(run.read, (DATA_SCALE, "hourly_activity", "top_categories")))
 
 
-def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return behavior.activity(enriched_events(spark, data_dir))
-
-
 def funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, carts and purchases, and the conversion from each stage to the next."""
-    return behavior.funnel(_activity(spark, data_dir))
+    return behavior.funnel(shop_activity(spark, data_dir))
 
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean events by type, which reveals the types that the funnel does not count."""
-    return behavior.event_type_counts(_activity(spark, data_dir))
+    return behavior.event_type_counts(shop_activity(spark, data_dir))
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events by UTC hour of the day, in total and by funnel stage."""
-    return behavior.hourly_activity(_activity(spark, data_dir))
+    return behavior.hourly_activity(shop_activity(spark, data_dir, "hour"))
 
 
 def weekday_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events by UTC day of the week."""
-    return behavior.weekday_activity(_activity(spark, data_dir))
+    return behavior.weekday_activity(shop_activity(spark, data_dir, "weekday"))
 
 
 def weekend_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """How events divide between weekends and working days."""
-    return behavior.weekend_split(_activity(spark, data_dir))
+    return behavior.weekend_split(shop_activity(spark, data_dir, "weekday"))
 
 
 def activity_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak and the low of the day and of the week, and the best and worst price band."""
-    return behavior.extremes(_activity(spark, data_dir))
+    return behavior.extremes(shop_activity(spark, data_dir, "hour", "weekday", "band_no"))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 leading categories by views, by purchases and by revenue."""
-    return behavior.top_categories(_activity(spark, data_dir))
+    return behavior.top_categories(shop_activity(spark, data_dir, "category_code"))
 
 
 def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category's funnel and purchases per hundred views, with the 15 most viewed marked."""
-    return behavior.category_conversion(_activity(spark, data_dir))
+    return behavior.category_conversion(shop_activity(spark, data_dir, "category_code"))
 
 
 def price_band_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price band's funnel and purchases per hundred views."""
-    return behavior.price_band_conversion(_activity(spark, data_dir))
+    return behavior.price_band_conversion(shop_activity(spark, data_dir, "band_no"))
 
 
 def category_price_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion by price band within each category, to show where prices put buyers off."""
-    return behavior.category_price_conversion(_activity(spark, data_dir))
+    activity = shop_activity(spark, data_dir, "category_code", "band_no")
+    return behavior.category_price_conversion(activity)
 
 
 def daily_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

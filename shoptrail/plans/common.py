@@ -8,7 +8,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import baskets, events, itemsets, rules, sessions
+from shoptrail.operators import baskets, behavior, events, itemsets, rules, sessions
 from shoptrail.operators.segments import SegmentModel
 from shoptrail.operators.skew import Step, summarize_by
 from shoptrail.sources.outputs import OutputFolder
@@ -60,6 +60,13 @@ def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.valid_events(raw_events(spark, data_dir))
 
 
+def shop_activity(spark: SparkSession, data_dir: str, *dimensions: str) -> DataFrame:
+    """What each clean shop event adds to counts and revenue, with at least these ``dimensions``."""
+    if folder := _folder_with(spark, data_dir, PREPARED_EVENTS):
+        return behavior.activity(folder.read(PREPARED_EVENTS))
+    return behavior.clean_activity(raw_events(spark, data_dir), *dimensions)
+
+
 def summarize_events(spark: SparkSession, data_dir: str, key: str, summarize: Step) -> DataFrame:
     """A summary of the clean shop events by ``key``, such as the session or the user."""
     if folder := _folder_with(spark, data_dir, PREPARED_EVENTS):

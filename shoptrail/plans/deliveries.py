@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import events, increments
-from shoptrail.operators.increments import FINGERPRINT
+from shoptrail.operators.events import FINGERPRINT
 from shoptrail.operators.skew import Step
 from shoptrail.plans.common import (
     PREPARED_EVENTS,

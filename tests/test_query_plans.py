@@ -59,6 +59,21 @@ def test_baskets_read_two_columns_and_filter_at_the_scan(spark, shop_dir, plan_o
     assert re.search(r"PushedFilters: .*Not\(EqualTo\(category_code,\)\)", plan)
 
 
+def test_statistics_shuffle_only_the_columns_that_they_read(spark, shop_dir, plan_of):
+    shuffles = " ".join(re.findall("Exchange.*", plan_of(behavior.top_categories(spark, shop_dir))))
+    assert "high_bits" in shuffles and not re.search("user_|product_id|brand|event_time", shuffles)
+
+
+def test_events_that_differ_in_any_one_value_are_no_copies(spark, tmp_path):
+    ids = [{name: 2} for name in ("product_id", "category_id", "user_id")]
+    texts = [{name: "other"} for name in ("category_code", "brand", "session")]
+    shifted = {"category_code": "home.lampa", "brand": "cme"}
+    changes = [{}, *ids, *texts, shifted, {"at": "2025-03-10 12:00:01"}, {"price": 0.0}]
+    rows = [event(**change) for change in changes] * 3 + [event(price=-0.0)]
+    counts = behavior.event_type_counts(spark, write_table(tmp_path, "shop_events", rows))
+    assert counts.collect() == [("view", len(changes))]
+
+
 def test_an_audience_takes_one_shuffle_of_the_events(spark, shop_dir):
     clean_rows = common.enriched_events(spark, shop_dir).count()
     with settings(spark, NO_BROADCASTS), counting_shuffled_rows(spark) as shuffled:
