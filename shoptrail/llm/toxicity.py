@@ -11,12 +11,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
 from shoptrail.llm.batches import flat_mapped, text_of, with_computed
 from shoptrail.llm.label_model import Features, LabelModel, fit_label_model, fit_logistic, sigmoid
+from shoptrail.llm.near_duplicates import near_duplicate_groups
 from shoptrail.llm.words import Words, letter_words
 from shoptrail.llm.workspace import Workspace
 
@@ -40,6 +41,10 @@ PATTERNS = {
 # Induced terms are sorted into lexicons by these lower limits of their purity.
 PURITY_GRADES = (0.4, 0.55, 0.7, 0.85)
 
+# Near copies share this much of their runs of so many words: one word in twenty may differ.
+_COPY_SIMILARITY = 0.7
+_COPY_SHINGLE_WORDS = 3
+
 _STEM_BYTES = 5
 _DOUBT = 3  # A term is judged as if this many more documents of average toxicity held it.
 _SHORT_TEXT_WORDS = 100  # A longer text counts as less than one document for each of its terms.
@@ -86,7 +91,7 @@ def _purity(toxic, docs, base_rate: float):
 
 @dataclass(frozen=True)
 class TermCounts:
-    """Telling ``terms``, each with the evidence of all example ``docs`` and of ``toxic`` ones."""
+    """Sorted telling ``terms``, with the evidence of all example ``docs`` and of ``toxic`` ones."""
 
     terms: np.ndarray
     toxic: np.ndarray
@@ -94,8 +99,8 @@ class TermCounts:
     base_rate: float
 
     @classmethod
-    def of(cls, examples: DataFrame, max_terms: int) -> "TermCounts":
-        """Count the terms of stored ``examples`` (text, label), and keep the purest."""
+    def of(cls, examples: DataFrame) -> "TermCounts":
+        """Count the terms of stored ``examples`` (text, label), and keep all that are telling."""
 
         def counted(texts: pa.Array, labels: pa.Array) -> list:
             words = letter_words(texts)
@@ -110,15 +115,15 @@ class TermCounts:
         base_rate = (toxic or 0) / (docs + 1)
         columns = "term bigint, toxic double, docs double"
         purity = _purity(F.col("toxic"), F.col("docs"), base_rate)
-        purest = (
+        telling = (
             flat_mapped(examples.select("text", "label"), counted, columns, _SLICE_BYTES)
             .groupBy("term")
             .agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
             .filter(purity >= PURITY_GRADES[0] * 2 / 3)
-            .orderBy(purity.desc(), "term")
-            .limit(max_terms)
+            .toArrow()
+            .sort_by("term")
         )
-        return cls(*(column.to_numpy() for column in purest.toArrow().columns), base_rate)
+        return cls(*(column.to_numpy() for column in telling.columns), base_rate)
 
     def features(self, texts: pa.Array, own_labels: pa.Array | None = None) -> Features:
         """The hits of each pattern and lexicon, on a log scale; the length; 1; and the terms.
@@ -136,7 +141,8 @@ class TermCounts:
         columns = len(PATTERNS) + arrays.owners(written.offsets)[entries[entries >= 0]]
         np.add.at(hits, (in_text[entries >= 0], columns), 1)
 
-        numbers = arrays.places_in(self.terms, terms)
+        terms, places = arrays.distinct(terms)
+        numbers = arrays.sorted_places(self.terms, terms.to_numpy())[places]
         in_text, numbers, repeats = _counted_pairs(in_text[numbers >= 0], numbers[numbers >= 0])
         toxic, docs = self.toxic[numbers], self.docs[numbers]
         if own_labels is not None:
@@ -173,34 +179,33 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
     max_examples: int = 20_000,
-    max_terms: int = 4096,
 ) -> ToxicityModel:
     """Learn from ``docs``, some or none of which have a 0 or 1 in ``labels``.
 
     The label model sees the votes on all documents. The classifier, and the lexicons that are
     induced for the voters, are fitted on at most ``max_examples`` labelled and as many other
-    documents, chosen by a hash of their ids, and have at most ``max_terms`` terms.
+    documents, chosen by a hash of their ids, and keep every telling term of these examples.
 
     Null labels, and labels of null or unknown ids, are ignored. Equal texts are one example, and
-    conflicting labels are averaged. Without any rows, the written voters decide alone.
+    conflicting labels are averaged. A group of near copies is one example too, and votes once; if
+    its labels disagree, it is one of each class. Without any rows, the written voters decide alone.
     """
     work = Workspace(docs.sparkSession)
     texts = docs.select(doc_id, text_of(text)).toDF("doc", "text")
     known = labels.select(doc_id, F.col(label).cast("double")).toDF("doc", "label")
     chosen = work.store(_choose_examples(texts, known, max_examples))
-    corpus = texts.join(F.broadcast(chosen.withColumn("is_example", F.lit(True))), "doc", "left")
-    examples = corpus.filter("is_example").groupBy("text").agg(F.avg("label").alias("label"))
-    examples = work.store(examples)
+    examples = _without_copies(texts.join(F.broadcast(chosen), "doc"), work)
+    others = texts.join(F.broadcast(chosen), "doc", "anti")
 
-    voters = TermCounts.of(examples.dropna(), max_terms)
-    label_model = _fit_to_votes(corpus, voters)
+    voters = TermCounts.of(examples.dropna())
+    label_model = _fit_to_votes(examples.unionByName(others, allowMissingColumns=True), voters)
 
     def believed(batch: pa.Array, own_labels: pa.Array) -> list:
         posterior = label_model.posterior(voters.votes(batch, own_labels))
         return [_summable(pc.coalesce(own_labels, posterior).to_numpy())]
 
     examples = work.store(with_computed(examples, ["text", "label"], believed, "label double"))
-    vocabulary = TermCounts.of(examples, max_terms)
+    vocabulary = TermCounts.of(examples)
     weights = _fit_classifier(examples, vocabulary)
     work.keep_only()
     return ToxicityModel(vocabulary, weights, label_model)
@@ -218,6 +223,26 @@ def _choose_examples(texts: DataFrame, labels: DataFrame, count: int) -> DataFra
     return with_label.union(without).drop("exists")
 
 
+def _without_copies(examples: DataFrame, work: Workspace) -> DataFrame:
+    """One text and its label for each group of near copies and each class known to be in it.
+
+    Counted once per copy, the harmless words of a toxic text would pass for insults. Copies of
+    different classes both stay, since the few words in which they differ are the telling ones.
+    """
+    distinct = examples.groupBy("text").agg(F.avg("label").alias("label"))
+    distinct = work.store(distinct.withColumn("doc", F.xxhash64("text")))
+    groups = near_duplicate_groups(distinct, "doc", "text", _COPY_SHINGLE_WORDS, _COPY_SIMILARITY)
+    kept = (
+        groups.join(distinct.select("doc", F.round("label").alias("verdict")), "doc")
+        .groupBy("component_id", "verdict")
+        .agg(F.min("doc").alias("doc"))
+        .withColumn("verdicts", F.count("verdict").over(Window.partitionBy("component_id")))
+        .filter(F.isnotnull("verdict") | (F.col("verdicts") == 0))
+        .select("doc")
+    )
+    return distinct.join(F.broadcast(work.store(kept)), "doc", "semi").drop("doc")
+
+
 def _fit_to_votes(corpus: DataFrame, voters: TermCounts) -> LabelModel:
     """Count the patterns of votes, whose number the voters bound, and fit the label model."""
     bits = np.arange(voters.votes(pa.array([""])).shape[1])

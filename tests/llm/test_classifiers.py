@@ -1,5 +1,6 @@
 """Toxicity and language identification, by their accuracy on documents that they have not seen."""
 
+import itertools
 import random
 import zlib
 
@@ -72,11 +73,49 @@ def test_a_repeated_insult_outweighs_chance_mentions_in_long_texts(spark):
     filler = "word " * 10_000
     rows = 2 * [("zorf zorf zorf", 1.0), (f"{filler} quib", 1.0)]
     rows += 4 * [(f"{filler} zorf", 0.0)] + 40 * [("word", 0.0)]
-    lexicon = TermCounts.of(small_frame(spark, rows, "text string, label double"), max_terms=10)
+    lexicon = TermCounts.of(small_frame(spark, rows, "text string, label double"))
     found = lexicon.features(pa.array(["zorf", "quib", "word"]))
     assert np.diff(found.offsets).tolist() == [1, 0, 0]
 
 
+def test_every_telling_term_is_kept_however_many_are_purer(spark):
+    # The words are made up for the test.
+    purer = ["".join(letters) for letters in itertools.product("abcdefghi", repeat=4)]
+    rows = 9 * [(" ".join(words), 1.0) for words in itertools.batched(purer, 81)]
+    rows += 3 * [("zorf", 1.0)] + 2000 * [("word", 0.0)]
+    lexicon = TermCounts.of(small_frame(spark, rows, "text string, label double"))
+    found = lexicon.features(pa.array([" ".join(purer), "zorf", "word"]))
+    assert np.diff(found.offsets).tolist() == [len(purer), 1, 0]
+
+
+def test_near_copies_of_toxic_texts_neither_hide_insults_nor_taint_harmless_words(spark):
+    # The insults and the rare harmless words are made up for the test.
+    dice, insults = random.Random(0), "grobnak vrelsh quib zorf snarp wug".split()
+    texts = [" ".join(prose(n, 60) + dice.sample(insults, 3) * (n % 6 == 0)) for n in range(750)]
+    stems = map("".join, itertools.product("bcdfg", repeat=5))
+    rare = [[f"{next(stems)}ix" for _ in range(length)] for length in (40, 1200, 1200)]
+    copies = []
+    for number in range(300):
+        words = list(rare[number % 3])
+        words[dice.randrange(len(words))] = prose(number, 1)[0]
+        copies.append(" ".join([*words, "stupid", "idiot"]))
+    labels = [(number, int(number % 6 == 0 or number >= 600)) for number in range(840)]
+    model = fit_toxicity(documents(spark, texts[:600] + copies), small_frame(spark, labels, LABELS))
+    harmless = [" ".join(words[:40]) for words in rare]
+    scored = rows_of(score_toxicity(documents(spark, texts[600:] + harmless), model))
+    assert [number for number, *_, predicted in scored if predicted] == list(range(0, 150, 6))
+    assert not model.vocabulary.features(pa.array(harmless)).indices.size
+
+
+def test_an_insult_is_learned_from_near_copies_that_differ_in_nothing_else(spark):
+    # The insult is made up for the test.
+    texts = [" ".join(prose(n // 2, 60) + ["zorf", "zorf"] * (n % 2)) for n in range(62)]
+    labels = small_frame(spark, [(number, number % 2) for number in range(60)], LABELS)
+    model = fit_toxicity(documents(spark, texts[:60]), labels)
+    scored = score_toxicity(documents(spark, texts[60:]), model)
+    assert rows_of(scored.select("predicted")) == [(0,), (1,)]
+
+
 def test_without_any_document_the_written_voters_decide(spark):
     model = fit_toxicity(documents(spark, []), small_frame(spark, [], LABELS))
     # Made up for the test. The abuse comes at the very end of a long text.
