@@ -11,6 +11,7 @@ lookups are broadcast if they measure small and salted otherwise, so a host may
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -29,6 +30,10 @@ UNWANTED_WORDS = "betting bets casino jackpot poker adult porn xxx pills viagra
 _URL_PARTS = "://([^/?#]*)([^?#]*)"
 _ID = "(?i)(?<![a-z0-9])(?=[a-f]{0,31}[0-9])[0-9a-f]{8}[0-9a-f-]{8,}+(?![a-z0-9])"
 _COUNTS = "urls", "blocked", "allowed"
+_NODE = ["host", "node"]
+_PARENT = [*_NODE, "level"]
+_BRANCH = [*_PARENT, "segment"]
+_WILDCARD = "*"
 _CHI_SQUARE_AT_5_PERCENT = 3.841
 _GRADES_PER_RADIAN = 4
 
@@ -45,13 +50,12 @@ class UrlRule(NamedTuple):
 class TemplateTree:
     """How templates are grown and judged.
 
-    The last of the ``levels`` holds all the rest of a path. A branch of fewer than ``min_urls`` is
+    Every segment of a path is a level of the tree, however deep. A branch of under ``min_urls`` is
     a wildcard. Purity is the blocked share of a template's labelled URLs and of ``smoothing`` more,
     half of them blocked. It rejects the template from ``min_purity`` on, provided that
     ``min_labelled_share`` of the template's URLs have a label.
     """
 
-    levels: int = 5
     min_urls: int = 3
     smoothing: float = 2.0
     min_purity: float = 0.8
@@ -102,29 +106,49 @@ def _grade(outcome: str) -> Column:
     return F.round(F.asin(F.sqrt(F.col(outcome) / F.col("urls"))) * _GRADES_PER_RADIAN).cast("int")
 
 
-def _descend(shapes: DataFrame, segment: Column, min_urls: int) -> DataFrame:
-    """Move each shape that has a further ``segment`` from its ``node`` to a child of it."""
-    parent, branch = ["host", "node"], ["host", "node", "segment"]
-    shapes = shapes.withColumn("segment", segment)
-    branches = materialize(shapes.dropna(subset="segment").groupBy(*branch).agg(*_sums()))
-    parents = materialize(branches.groupBy(*parent).agg(*_sums("all_")))
+def _children(shapes: DataFrame, min_urls: int) -> DataFrame:
+    """The ``child`` of each segment at each ``level`` below a node, if no level above it forks."""
+    steps = shapes.select(*_NODE, *_COUNTS, F.posexplode("rest").alias("level", "segment"))
+    branches = materialize(steps.groupBy(*_BRANCH).agg(*_sums()))
+    parents = materialize(branches.groupBy(*_PARENT).agg(*_sums("all_")))
     is_distinct = _differs_from_siblings("blocked") | _differs_from_siblings("allowed")
-    named = (
-        join_lookup(branches.filter(F.col("urls") >= min_urls), parents, parent)
-        .filter(is_distinct | (F.col("urls") == F.col("all_urls")))
-        .select(*branch, F.concat_ws(":", _grade("blocked"), _grade("allowed")).alias("child"))
+    is_named = (F.col("urls") >= min_urls) & (is_distinct | (F.col("urls") == F.col("all_urls")))
+    grades = F.concat_ws(":", _grade("blocked"), _grade("allowed"))
+    child = F.when(is_named, grades).otherwise(_WILDCARD).alias("child")
+    return materialize(join_lookup(branches, parents, _PARENT).select(*_BRANCH, child))
+
+
+def _trunks(children: DataFrame) -> DataFrame:
+    """Each node's first ``level`` that forks, or its last, and the children above as ``trunk``."""
+    levels = children.groupBy(*_PARENT).agg(
+        F.min("child").alias("child"), (F.min("child") != F.max("child")).alias("forks")
+    )
+    nodes = levels.groupBy(*_NODE).agg(
+        F.coalesce(F.min(F.when(F.col("forks"), F.col("level"))), F.max("level")).alias("level"),
+        F.sort_array(F.collect_list(F.struct("level", "child")))["child"].alias("trunk"),
     )
+    return materialize(nodes.withColumn("trunk", F.slice("trunk", 1, F.col("level"))))
 
-    def extended(name: str, step: Column) -> Column:
-        longer = F.concat(name, F.lit("/"), F.coalesce(step, F.lit("*")))
-        return F.when(F.isnull("segment"), F.col(name)).otherwise(longer)
 
+def _descend(shapes: DataFrame, min_urls: int) -> DataFrame:
+    """Move each shape along the ``rest`` of its segments, past the next fork below its ``node``.
+
+    Levels that keep a node's shapes together are passed in one go, so depth alone costs no passes.
+    """
+    children = _children(shapes, min_urls)
+    placed = join_lookup(shapes, _trunks(children), _NODE)
+    placed = placed.withColumn("segment", F.get("rest", F.col("level")))
+    placed = join_lookup(placed, children.filter(F.col("child") != _WILDCARD), _BRANCH, "left")
+    way = F.slice(F.array_append("trunk", F.coalesce("child", F.lit(_WILDCARD))), 1, F.size("rest"))
+    names = F.transform(
+        way, lambda child, at: F.when(child == _WILDCARD, child).otherwise(F.get("rest", at))
+    )
     steps = {
-        "node": extended("node", F.col("child")),
-        "template": extended("template", F.when(F.isnotnull("child"), F.col("segment"))),
+        "node": F.sha2(F.concat_ws("/", "node", way), 256),
+        "template": F.concat_ws("/", "template", names),
+        "rest": F.slice("rest", F.col("level") + 2, F.size("rest")),
     }
-    placed = join_lookup(shapes, materialize(named), branch, "left")
-    return materialize(placed.withColumns(steps).drop("segment", "child"))
+    return materialize(placed.withColumns(steps).select(*shapes.columns))
 
 
 def learn_templates(urls: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -138,10 +162,13 @@ def learn_templates(urls: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
         F.count_if(F.col("label") == BLOCK).alias("blocked"),
         F.count_if(F.col("label") == ALLOW).alias("allowed"),
     )
-    shapes = materialize(shapes.withColumns({"node": F.lit(""), "template": F.lit("")}))
-    segments = F.array_remove(F.split("shape", "/", tree.levels), "")
-    for level in range(shapes.agg(F.max(F.size(segments))).first()[0] or 0):
-        shapes = _descend(shapes, F.get(segments, level), tree.min_urls)
+    segments, goes_on = F.array_remove(F.split("shape", "/"), ""), F.size("rest") > 0
+    at_root = {"node": F.lit(""), "template": F.lit(""), "rest": segments}
+    shapes, ended = materialize(shapes.withColumns(at_root)), []
+    while not shapes.filter(goes_on).isEmpty():
+        ended.append(shapes.filter(~goes_on))
+        shapes = _descend(shapes.filter(goes_on), tree.min_urls)
+    shapes = reduce(DataFrame.union, ended, shapes).drop("rest")
     labelled = F.col("blocked") + F.col("allowed")
     purity = F.try_divide(F.col("blocked") + tree.smoothing / 2, labelled + tree.smoothing)
     rejected = (purity >= tree.min_purity) & (labelled >= tree.min_labelled_share * F.col("urls"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import jobs
 from shoptrail.llm.html_text import extract_main_text, main_text, two_means_threshold
-from shoptrail.llm.url_filter import ALLOW, BLOCK, TemplateTree, UrlRule, judge_urls, label_by_words
+from shoptrail.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, label_by_words
 from shoptrail.session import small_frame
 from tests.builders import table_rows
 from tests.comparison import assert_same_rows, rows_of
@@ -127,7 +127,7 @@ def test_templates_generalise_merge_and_reject(spark):
     rows = [(f"http://big.test/{path}", label) for path, label in rows]
     rows += [("http://small.test/tag/x/page1", BLOCK)]
     pages = small_frame(spark, rows, "url string, known string")
-    judged = judge_urls(pages, [], F.col("known"), tree=TemplateTree(levels=3))
+    judged = judge_urls(pages, [], F.col("known"))
     assert_same_rows(
         judged.groupBy("host", F.left("template", F.lit(14)), "verdict", "purity").count(),
         [
@@ -141,6 +141,20 @@ def test_templates_generalise_merge_and_reject(spark):
     )
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    slugs, rows, expected = list(dict.fromkeys(prose(0, 400)))[:100], [], []
+    for host, trunk, casinos in (("few", "a/b/c/d", 8), ("most", "x/" * 300 + "{0}/y", 80)):
+        for number, slug in enumerate(slugs):
+            kind = "casino" if number < casinos else "news"
+            rows.append((f"http://{host}.test/{trunk.format(slug)}/{kind}/{slug}",))
+        expected.append((f"/{trunk.format('*')}/casino/*", BLOCK, casinos))
+        expected.append((f"/{trunk.format('*')}/news/*", ALLOW, 100 - casinos))
+    rows += [("http://few.test/a/b",), ("http://few.test/",)]
+    expected += [("/a/b", ALLOW, 1), ("", ALLOW, 1)]
+    judged = judge_urls(small_frame(spark, rows, "url string"), [], label_by_words())
+    assert_same_rows(judged.groupBy("template", "verdict").count(), expected)
+
+
 def test_only_whole_unwanted_words_label_a_url(spark):
     rows = [("casino-x.test", "/"), ("a.test", "/Poker2"), ("alphabets.test", "/adulthood")]
     labels = small_frame(spark, rows, "host string, path string").select(label_by_words())
