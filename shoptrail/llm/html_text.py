@@ -3,7 +3,8 @@
 Parser events cut a page into lines, one per block of text. Each line's ratio of text to tags is
 smoothed with its neighbours', and two-means clustering finds the threshold between dense and sparse
 lines. The containers of the dense lines are candidate regions, and those of one kind that hold the
-most text are the article. They are kept whole, so that it does not lose its short paragraphs.
+most text are the article. They keep their short paragraphs, but not sparse boxes full of markup.
+What tags and class names say about a line weighs on its ratio and on its text.
 """
 
 import re
@@ -51,12 +52,21 @@ _RADIUS_LINES = 3
 _FULL_RATIO = 400
 # The text that follows the title counts this many times when regions are compared.
 _TITLE_BONUS = 4
+# How many times a character counts in these parts of a page.
+_FURNITURE_WEIGHT = 0.002
+_MAIN_WEIGHT = 8
+_ARTICLE_WEIGHT = 2
+_TITLED_ARTICLE_WEIGHT = 8
 
 
 class _Scope(NamedTuple):
-    """What the open elements say about the text in them. Elements are numbered from 1."""
+    """What the open elements say about the text in them. Elements are numbered from 1.
+
+    ``box`` is the innermost container. The boxes of an article compete as one ``container``.
+    """
 
     block: str = "body"
+    box: int = 0
     container: int = 0
     article: int = 0
     furniture: int = 0
@@ -116,7 +126,7 @@ class _LineReader(HTMLParser):
             self._scope = self._scope_in(tag, dict(attrs))
 
     def _scope_in(self, tag: str, attributes: dict[str, str | None]) -> _Scope:
-        block, container, article, furniture, in_main, in_link, is_unseen = self._scope
+        block, box, container, article, furniture, in_main, in_link, is_unseen = self._scope
         self._elements = number = self._elements + 1
         is_main = tag == "main" or attributes.get("role") == "main"
         if attributes or tag in _FURNITURE:
@@ -125,12 +135,14 @@ class _LineReader(HTMLParser):
                 furniture = number
         if tag in _BLOCKS:
             block = tag
+        if tag in _CONTAINERS:
+            box = number
         if tag == "article" or tag in _CONTAINERS and not article:
             self.containers[number] = _Kind(container, tag, attributes.get("class"))
             container, article = number, number if tag == "article" else 0
         in_main, in_link = in_main or is_main, in_link or tag == "a" and "href" in attributes
         is_unseen = is_unseen or tag in _UNSEEN
-        return _Scope(block, container, article, furniture, in_main, in_link, is_unseen)
+        return _Scope(block, box, container, article, furniture, in_main, in_link, is_unseen)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS and not self._scope.is_unseen:
@@ -170,26 +182,33 @@ class _LineReader(HTMLParser):
         self._end_line()
 
 
-def _counts_as_text(lines: list[_Line]) -> np.ndarray:
-    """Which lines hold text at all, rather than the wording of the page's furniture.
+def _furniture(lines: list[_Line]) -> np.ndarray:
+    """For each line the piece of the page's furniture that it is in, or 0.
 
     An element that is named like furniture but holds the title and most of the text only wraps the
-    page. If a page marks up an article or a main part, what lies outside is furniture too.
+    page.
     """
     sizes = Counter()
     for line in lines:
         sizes[line.scope.furniture] += len(line.text)
     titled = {line.scope.furniture for line in lines if line.scope.block == "h1"}
     wrappers = {0} | {element for element in titled if 2 * sizes[element] > sizes.total()}
-    counts = np.array([line.scope.furniture in wrappers for line in lines])
-    in_main = counts & [line.scope.in_main for line in lines]
-    counts = in_main if in_main.any() else counts
-    in_article = counts & [line.scope.article > 0 for line in lines]
-    is_title = counts & [line.scope.block == "h1" for line in lines]
-    lengths = np.array([len(line.text) for line in lines])
-    # Articles that have neither the title nor a fair share of the text are teasers.
-    is_declared = (in_article & is_title).any() or 3 * lengths @ in_article > lengths @ counts
-    return in_article if is_declared else counts
+    pieces = (line.scope.furniture for line in lines)
+    return np.array([0 if piece in wrappers else piece for piece in pieces])
+
+
+def _weights(lines: list[_Line], furniture: np.ndarray, titles: list[int]) -> np.ndarray:
+    """How much the markup around each line speaks for it. No line has a weight of 0.
+
+    The more articles a page has, the likelier they are teasers, so they share their weight.
+    """
+    articles = np.array([line.scope.article for line in lines])
+    count = len(set(articles[furniture == 0].tolist()) - {0})
+    weights = np.where(articles, _ARTICLE_WEIGHT ** (1 / max(count, 1)), 1.0)
+    if len(titled := set(articles[titles].tolist())) == 1 and 0 not in titled:
+        weights[articles == titled.pop()] = _TITLED_ARTICLE_WEIGHT
+    weights *= [_MAIN_WEIGHT if line.scope.in_main else 1 for line in lines]
+    return np.where(furniture, _FURNITURE_WEIGHT, weights)
 
 
 def gaussian_smoothed(values: np.ndarray) -> np.ndarray:
@@ -208,13 +227,13 @@ def two_means_threshold(values: np.ndarray) -> float:
     return (low[best] + high[best]) / 2
 
 
-def _dense_lines(lines: list[_Line], is_text: np.ndarray) -> np.ndarray:
+def _dense_lines(lines: list[_Line], weights: np.ndarray) -> np.ndarray:
     """The lines whose ratio lies in the upper cluster of the smoothed ones, or else the best one.
 
     Smoothing must leave a line half the threshold, which a lone line among markup seldom keeps.
     """
     ratios = [(len(line.text) - line.link_chars) / line.tags for line in lines]
-    ratios = np.sqrt(np.minimum(ratios, _FULL_RATIO)) * is_text
+    ratios = np.sqrt(np.minimum(ratios, _FULL_RATIO) * weights)
     smoothed = gaussian_smoothed(ratios)
     # The 0 stands for the page's head, so that a page of nothing but content is not cut in two.
     threshold = two_means_threshold(np.append(smoothed, 0))
@@ -222,33 +241,43 @@ def _dense_lines(lines: list[_Line], is_text: np.ndarray) -> np.ndarray:
     return np.flatnonzero((density >= min(threshold, density.max())) & (density > 0))
 
 
-def _content_regions(lines: list[_Line], is_text: np.ndarray, kinds: dict[int, _Kind]) -> set[int]:
-    """The containers with dense lines that are of the weightiest kind, or lie inside those."""
-    dense, weights = _dense_lines(lines, is_text).tolist(), Counter()
-    if not dense:
-        return set()
-    titles = [at for at in np.flatnonzero(is_text) if lines[at].scope.block == "h1"]
+def _content_regions(
+    lines: list[_Line], furniture: np.ndarray, kinds: dict[int, _Kind]
+) -> list[int]:
+    """The dense lines of the containers that are of the weightiest kind, or lie inside those."""
+    titles = [at for at, line in enumerate(lines) if line.scope.block == "h1" and not furniture[at]]
     titled = {lines[at].scope.container for at in titles}
+    weights, totals = _weights(lines, furniture, titles), Counter()
+    dense = _dense_lines(lines, weights).tolist()
 
     def kind_of(at: int) -> tuple:
         scope = lines[at].scope
-        return kinds[scope.container], scope.block in _CONTAINERS, scope.article in titled - {0}
+        is_titled = scope.article in titled and scope.article > 0
+        return furniture[at], kinds[scope.container], scope.block in _CONTAINERS, is_titled
 
     for at in dense:
-        weights[kind_of(at)] += len(lines[at].text)
-    for at in [at for at in dense if titles and at > titles[0]][:1]:
-        weights[kind_of(at)] *= _TITLE_BONUS
-    best = max(weights, key=weights.get)
+        totals[kind_of(at)] += weights[at] * len(lines[at].text)
+    # Furniture that weighs less than one plain character makes no article.
+    if max(totals.values(), default=0) < 1:
+        return []
+    for at in [at for at in dense if titles and at > titles[0] and not furniture[at]][:1]:
+        totals[kind_of(at)] *= _TITLE_BONUS
+    best = max(totals, key=totals.get)
     inside = {lines[at].scope.container for at in dense if kind_of(at) == best}
     for container, kind in kinds.items():
         if kind.parent in inside and kind.tag != "article":
             inside.add(container)
-    return (inside | titled) & {lines[at].scope.container for at in dense}
+    inside |= titled
+    dense = [at for at in dense if furniture[at] in (0, best[0])]
+    return [at for at in dense if lines[at].scope.container in inside]
 
 
 def _content_lines(lines: list[_Line], kinds: dict[int, _Kind]) -> list[_Line]:
-    is_text = _counts_as_text(lines)
-    regions = _content_regions(lines, is_text, kinds)
+    furniture = _furniture(lines)
+    dense = _content_regions(lines, furniture, kinds)
+    regions = {lines[at].scope.container for at in dense}
+    dense_boxes = regions | {lines[at].scope.box for at in dense}
+    is_text = (furniture == 0) | (furniture == furniture[dense].max(initial=0))
     last_lines = {line.scope.container: at for at, line in enumerate(lines) if is_text[at]}
     kept, headings, region_end = [], [], -1
     for number in np.flatnonzero(is_text).tolist():
@@ -256,8 +285,10 @@ def _content_lines(lines: list[_Line], kinds: dict[int, _Kind]) -> list[_Line]:
         scope = line.scope
         if scope.container in regions:
             region_end = max(region_end, last_lines[scope.container])
-        is_prose = scope.block in _PROSE and (scope.article or line.tags <= 2)
-        if 2 * line.link_chars > len(line.text) and not is_prose:
+        is_sparse = scope.box not in dense_boxes and line.tags > 2 and scope.block != "h1"
+        is_prose = scope.block in _PROSE and not is_sparse and (scope.article or line.tags <= 2)
+        is_insert = is_sparse and scope.block == "div" and line.link_chars > 0
+        if is_insert or 2 * line.link_chars > len(line.text) and not is_prose:
             headings = []
         elif number <= region_end:
             kept += [*headings, line]

@@ -36,6 +36,14 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul></td><td>{BODY}</td></tr></table>",
     "wrapped": f'<form><div class="has-sidebar"><nav>{LINKS}</nav><div>{BODY}</div></div></form>',
     "teasers": f'<div>{BODY}</div><ul>{LINKS}</ul><article><a href="/x">More</a> here</article>',
+    "long teasers": f"<div>{BODY}</div><ul>{LINKS}</ul>"
+    + f'<article><h2><a href="/x">More</a></h2><p>{ASIDE}</p></article>' * 2,
+    "misplaced main": f"<main><p>Welcome!</p></main><div>{BODY}</div>",
+    "advert": f'<article>{BODY}<div><img><b>Shoes</b> at half price, <a href="/x">here</a></div>'
+    '<div><img><p><a href="/x">Buy now</a></p></div></article>',
+    "boxes": f'<article><div><h1><a href="/">Title</a></h1></div><div class="k1">{FIRST}</div>'
+    f"<div>Yes.</div><table><tr><td>one<td>two</table><section><p>{SECOND}</p></section>"
+    "<div><div><p><b>End.</b></p></div></div></article>",
     "hidden": f'<script>"</p>"</script><p hidden>{ASIDE}</p>{BODY}<p style="display: none">x</p>',
 }
 
@@ -71,6 +79,13 @@ def test_a_single_paragraph_under_the_title_beats_longer_remarks():
     assert main_text(source + remarks) == f"Title\n{FIRST}"
 
 
+def test_a_story_outweighs_a_misleading_class_but_a_footer_makes_no_article():
+    story = f'<div class="with-sidebar"><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div>'
+    frame = f"<nav>{LINKS}</nav>{{}}<footer>© 2025 Nobody</footer>"
+    assert main_text(frame.format(story)) == f"{FIRST}\nYes.\n{SECOND}"
+    assert main_text(frame.format("")) == ""
+
+
 def test_no_jumble_of_markup_stops_the_parser():
     parts = "<p> </p> <div> </div> <article> <nav> <script> <!-- <![ <a href=x> <h1> < & &#x ; word"
     dice = random.Random(0)
